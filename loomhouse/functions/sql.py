@@ -1,0 +1,45 @@
+"""Small pieces for composing Spark SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for `select` and `agg`: `named(orders="count(*)")`."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
+def listed(expressions: Iterable[str]) -> str:
+    """The expressions as an argument list."""
+    return ", ".join(expressions)
+
+
+def record(**fields: str) -> str:
+    """A struct with one field per keyword."""
+    return f"struct({listed(f'{expression} AS {name}' for name, expression in fields.items())})"
+
+
+def rows_of(records: Iterable[str]) -> str:
+    """A generator that turns each input row into one row per struct, with the fields as columns."""
+    return f"inline(array({listed(records)}))"
+
+
+def all_present(columns: Iterable[str]) -> str:
+    """True when none of the columns is null."""
+    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+
+
+def names_where(**conditions: str) -> str:
+    """An array of the keywords whose condition is true, in the order given."""
+    names = listed(f"CASE WHEN {condition} THEN '{name}' END" for name, condition in conditions.items())
+    return f"array_compact(array({names}))"
+
+
+def varies(columns: Iterable[str]) -> str:
+    """Aggregate: whether the rows of a group differ in these columns. Null is a value."""
+    values = f"struct({listed(columns)})"
+    return f"min({values}) != max({values})"

@@ -1,0 +1,19 @@
+"""The statuses of an order. Only these exact spellings count."""
+
+from __future__ import annotations
+
+from loomhouse.functions.sql import listed
+
+# In the order in which an order passes through them.
+STATUSES = ("created", "in progress", "delivery", "done")
+
+IS_DONE = "order_status = 'done'"
+# Null for a missing status, so such an order counts neither as done nor as not done.
+IS_NOT_DONE = "order_status != 'done'"
+IS_OPEN = f"order_status IN ({listed(repr(status) for status in STATUSES[:-1])})"
+
+
+def stage_of(status: str) -> str:
+    """How far an order has come: 1 to 4, or 0 for a missing or unknown status."""
+    branches = " ".join(f"WHEN '{name}' THEN {stage}" for stage, name in enumerate(STATUSES, start=1))
+    return f"CASE {status} {branches} ELSE 0 END"
