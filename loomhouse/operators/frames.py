@@ -22,7 +22,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
 
 
-def observed(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, Observation]:
     """The rows with aggregates attached that are filled in by the next action on them."""
     observation = Observation()
     return rows.observe(observation, *named(**metrics)), observation
