@@ -1 +1 @@
-"""Business rules as Spark SQL expressions: each helper takes expressions as text and returns one."""
+"""The business rules that many jobs share, as column expressions."""

@@ -4,40 +4,41 @@ from __future__ import annotations
 
 from datetime import date, datetime, time
 
-DAYS_TO_COMPLETE = "datediff(order_completion_date, order_created_date)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+# What the order systems store when they do not know a birthday.
+UNKNOWN_BIRTHDAY = date(1900, 1, 1)
+_MONTH_ZERO = date(1970, 1, 1)
 
-def date_literal(day: date) -> str:
-    return f"DATE'{day.isoformat()}'"
 
-
-def time_literal(moment: datetime) -> str:
+def wall_clock(moment: datetime) -> Column:
     """A timestamp without time zone, as load times are stored."""
     if moment.tzinfo is not None:
         raise ValueError(f"load times carry no time zone, got {moment.isoformat()}")
-    return f"TIMESTAMP_NTZ'{moment.isoformat(sep=' ')}'"
+    return F.to_timestamp_ntz(F.lit(moment.isoformat()))
 
 
-def midnight(day: date) -> str:
+def midnight(day: date) -> Column:
     """The start of the day, comparable with load times."""
-    return time_literal(datetime.combine(day, time.min))
+    return wall_clock(datetime.combine(day, time.min))
 
 
-def period_of(day: str) -> str:
+def period_of(day: Column | str) -> Column:
     """A date's reporting period, such as 2024-11."""
-    return f"date_format({day}, 'yyyy-MM')"
+    return F.date_format(day, "yyyy-MM")
 
 
-def month_number(day: str) -> str:
-    """Months since the year 0, so that consecutive months differ by one."""
-    return f"(year({day}) * 12 + month({day}) - 1)"
+def month_number(day: Column | str) -> Column:
+    """A date's month as a number, so that consecutive months differ by one."""
+    return F.year(day) * 12 + F.month(day) - (_MONTH_ZERO.year * 12 + _MONTH_ZERO.month)
 
 
-def period_of_month(number: str) -> str:
+def period_of_month(number: Column | str) -> Column:
     """The reporting period of a `month_number`."""
-    return period_of(f"make_date(CAST(({number}) DIV 12 AS INT), ({number}) % 12 + 1, 1)")
+    return period_of(F.add_months(F.lit(_MONTH_ZERO), number))
 
 
-def known_birthday(birthday: str) -> str:
-    """The birthday, or null for 1900-01-01, which the order systems store when they do not know it."""
-    return f"nullif({birthday}, DATE'1900-01-01')"
+def known_birthday(birthday: Column | str) -> Column:
+    """The birthday, or null for the placeholder."""
+    return F.nullif(birthday, F.lit(UNKNOWN_BIRTHDAY))

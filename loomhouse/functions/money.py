@@ -4,24 +4,29 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+PRICE = "decimal(15,2)"
 MONEY = "decimal(25,2)"
+# The platform's share of every sale.
 COMMISSION_RATE = Decimal("0.1")
 
 
-def total(amount: str) -> str:
+def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, null if there are none."""
-    return f"CAST(sum({amount}) AS {MONEY})"
+    return F.sum(amount).cast(MONEY)
 
 
-def or_zero(amount: str) -> str:
-    return f"CAST(coalesce({amount}, 0) AS {MONEY})"
+def or_zero(amount: Column | str) -> Column:
+    return F.coalesce(amount, F.lit(0)).cast(MONEY)
 
 
-def commission(amount: str) -> str:
+def commission(amount: Column) -> Column:
     """The platform's share in whole units. A bare cast would cut the fraction off instead of rounding."""
-    return f"CAST(round({amount} * {COMMISSION_RATE}) AS BIGINT)"
+    return F.round(amount * COMMISSION_RATE).cast("bigint")
 
 
-def mean_price(amount: str, count: str) -> str:
-    """Amount per item in cents. Spark's `avg` keeps only six decimals, which would round twice."""
-    return f"CAST(try_divide({amount}, {count}) AS decimal(15,2))"
+def mean_price(amount: Column, count: Column) -> Column:
+    """Amount per item in cents. Spark's `avg` keeps only six decimals, so its result is rounded twice."""
+    return F.try_divide(amount, count).cast(PRICE)

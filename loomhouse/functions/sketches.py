@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # 2**14 buckets give a standard error of 0.8% in at most 16 KB.
 LOG2_BUCKETS = 14
 
 
-def distinct_sketch(value: str) -> str:
-    """Aggregate: a sketch of the non-null values, which must be whole numbers."""
-    return f"hll_sketch_agg({value}, {LOG2_BUCKETS})"
-
-
-def distinct_estimate(sketch: str) -> str:
-    return f"hll_sketch_estimate({sketch})"
+def distinct_sketch(column: str) -> Column:
+    """Aggregate: a sketch of the column's non-null values, to be read with `hll_sketch_estimate`."""
+    # The sketch takes neither dates nor decimals and skips empty strings, so it is given hashes.
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), LOG2_BUCKETS)

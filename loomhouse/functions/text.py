@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from loomhouse.functions.sql import listed
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def folded(text: str) -> str:
+def folded(text: Column | str) -> Column:
     """Lower case without outer spaces; null if nothing is left."""
-    return f"lower(nullif(trim({text}), ''))"
+    return F.lower(F.nullif(F.trim(text), F.lit("")))
 
 
-def digest(columns: Iterable[str]) -> str:
+def digest(columns: Sequence[str]) -> Column:
     """Sixteen bytes of SHA-256 that stand in for the columns' whole values in a shuffle or an index.
 
-    Each value is written with its length, so neither nulls nor text moving between columns can collide.
+    The lengths are hashed with the values, so neither nulls nor text moving between columns can collide.
     """
-    parts = listed(
-        f"coalesce(concat(octet_length(CAST({column} AS STRING)), ':', {column}), '-')" for column in columns
-    )
-    return f"unhex(substring(sha2(concat({parts}), 256), 1, 32))"
+    lengths = [F.coalesce(F.octet_length(column), F.lit(-1)) for column in columns]
+    hashed = F.sha2(F.concat_ws(":", *lengths, *columns), 256)
+    # The digest is never null. Saying so keeps Spark from computing it a second time just to test that.
+    return F.coalesce(F.unhex(F.substring(hashed, 1, 32)), F.lit(b""))

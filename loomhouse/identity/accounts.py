@@ -5,25 +5,27 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loomhouse.functions.dates import known_birthday
-from loomhouse.functions.sql import named
 from loomhouse.functions.text import folded
 from loomhouse.operators.frames import union_all
 
-# Empty and placeholder values become null, so that they never make two accounts alike.
-FIELDS = {
-    "name": folded("customer_name"),
-    "email": folded("customer_email"),
-    "address": folded("customer_address"),
-    "birthday": known_birthday("customer_birthday"),
-}
+ACCOUNT = ("origin", "customer_id")
+FIELDS = ("name", "email", "address", "birthday")
 
 
 def comparable(customers: DataFrame) -> DataFrame:
-    return customers.select("customer_id", *named(**FIELDS))
+    """Empty and placeholder values become null, so that they never make two accounts alike."""
+    return customers.select(
+        "customer_id",
+        folded("customer_name").alias("name"),
+        folded("customer_email").alias("email"),
+        folded("customer_address").alias("address"),
+        known_birthday("customer_birthday").alias("birthday"),
+    )
 
 
 def account_rows(origins: Mapping[str, DataFrame]) -> DataFrame:
     """An account is an `origin` with a `customer_id`. It may have several rows, some of them outdated."""
-    return union_all(comparable(rows).selectExpr(f"'{name}' AS origin", "*") for name, rows in origins.items())
+    return union_all(comparable(rows).withColumn("origin", F.lit(name)) for name, rows in origins.items())

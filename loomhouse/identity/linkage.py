@@ -1,65 +1,57 @@
-"""How likely two accounts are the same person, learned without labels (Fellegi and Sunter, 1969).
-
-Two accounts are compared field by field. How often each outcome occurs between strangers is measured on
-random pairs; how often within one person is learned by expectation-maximisation. Spark forms, compares and
-counts the pairs. The fit sees only the count of each combination of outcomes, of which there are under 1,000.
-"""
+"""How likely two accounts are the same person: pairing them up, comparing them and scoring the pairs."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from itertools import combinations
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import all_present, listed, named, record
-from loomhouse.identity.accounts import FIELDS, account_rows
+from loomhouse.functions.columns import all_present
+from loomhouse.identity.accounts import ACCOUNT, FIELDS, account_rows
+from loomhouse.identity.weights import fit_weights
 from loomhouse.operators.frames import observed
 from loomhouse.operators.joins import splittable_join
 from loomhouse.operators.numbering import with_new_ids
 from loomhouse.operators.winners import greatest_row
 from loomhouse.storage.scratch import Scratch
 
-# Outcomes between 'same' and 'different', best first, each with its test on the accounts a and b.
+
+def _first_name(name: Column | str) -> Column:
+    return F.substring_index(name, " ", 1)
+
+
+def _surname(name: Column | str) -> Column:
+    return F.substring_index(name, " ", -1)
+
+
+def _mailbox(email: Column | str) -> Column:
+    return F.substring_index(email, "@", 1)
+
+
+# Outcomes between 'same' and 'different', best first, each with its test on the two values.
 _PARTIAL_AGREEMENT = {
     "name": {
-        "misspelt": "levenshtein(a.name, b.name, 2) >= 0",
-        "one_part": "substring_index(a.name, ' ', 1) = substring_index(b.name, ' ', 1)"
-        " OR substring_index(a.name, ' ', -1) = substring_index(b.name, ' ', -1)",
+        "misspelt": lambda a, b: F.levenshtein(a, b, 2) >= 0,
+        "one_part": lambda a, b: (_first_name(a) == _first_name(b)) | (_surname(a) == _surname(b)),
     },
-    "email": {"other_provider": "substring_index(a.email, '@', 1) = substring_index(b.email, '@', 1)"},
+    "email": {"other_provider": lambda a, b: _mailbox(a) == _mailbox(b)},
 }
-OUTCOMES = {field: ("same", *_PARTIAL_AGREEMENT.get(field, {}), "different") for field in FIELDS}
+OUTCOMES = {f"{field}_match": ("same", *_PARTIAL_AGREEMENT.get(field, {}), "different") for field in FIELDS}
 
-# Accounts are paired within blocks that agree in some fields. A birthday alone says too little.
+# Accounts are paired within blocks that agree in some fields. A birthday alone says too little, but with
+# half of the name it finds people who were misspelt and have changed everything else.
+_TRAINING_FIELDS = ("name", "email", "address")
 _BLOCKS = [
-    fields for size in range(1, len(FIELDS) + 1) for fields in combinations(FIELDS, size) if fields != ("birthday",)
+    *((field,) for field in _TRAINING_FIELDS),
+    *(fields for size in range(2, len(FIELDS) + 1) for fields in combinations(FIELDS, size)),
+    ("birthday", "first_name"),
+    ("birthday", "surname"),
 ]
-_TRAINING_BLOCKS = {index: fields[0] for index, fields in enumerate(_BLOCKS) if len(fields) == 1}
 _RANDOM_BLOCK = len(_BLOCKS)
 _RANDOM_BLOCK_SIZE = 16
-_ITERATIONS = 50
-_SMOOTHING = 0.5
-
-
-@dataclass(frozen=True)
-class LinkageModel:
-    """The log odds that two arbitrary accounts are one person, and what each field's outcome adds to them."""
-
-    prior: float
-    weights: Mapping[str, Mapping[str, float]]
-
-    @property
-    def probability(self) -> str:
-        """An expression over the `<field>_match` columns. A missing value adds nothing."""
-        terms = (
-            f"CASE {field}_match {' '.join(f'WHEN {name!r} THEN {w:.6f}D' for name, w in weights.items())} ELSE 0 END"
-            for field, weights in self.weights.items()
-        )
-        return f"1 / (1 + exp(-({self.prior:.6f}D + {' + '.join(terms)})))"
 
 
 def link_accounts(origins: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,92 +63,69 @@ def link_accounts(origins: Mapping[str, DataFrame]) -> DataFrame:
     """
     records = account_rows(origins).distinct()
     scratch = Scratch(records.sparkSession)
-    records, seen = observed(records, **{name: f"count_if(origin = '{name}')" for name in origins})
+    records, seen = observed(records, **{name: F.count_if(F.col("origin") == name) for name in origins})
     records, _ = with_new_ids(records, "record_id", 0, scratch)
-    sizes = seen.get
-    pairs = scratch.table(_compared(_candidates(records, sum(sizes.values())), records))
-
-    matches = [f"{field}_match" for field in FIELDS]
-    patterns = (
-        pairs.selectExpr(*matches, f"explode(array({listed(map(str, [*_TRAINING_BLOCKS, _RANDOM_BLOCK]))})) AS block", "blocks")
-        .where("getbit(blocks, block) = 1")
-        .groupBy("block", *matches)
-        .count()
-    )
-    patterns = pd.DataFrame(sorted(patterns.collect()), columns=["block", *FIELDS, "pairs"])
-    model = fit(patterns, possible_pairs=sum(a * b for a, b in combinations(sizes.values(), 2)))
-
-    scored = pairs.where(f"blocks != {1 << _RANDOM_BLOCK}").selectExpr("*", f"{model.probability} AS match_probability")
-    accounts = ["origin_a", "customer_id_a", "origin_b", "customer_id_b"]
-    return greatest_row(scored, accounts, ["match_probability", *matches])
-
-
-def fit(patterns: pd.DataFrame, possible_pairs: int) -> LinkageModel:
-    """Learn the model from counts of `pairs` per `block` and combination of outcomes.
+    sizes = seen.get.values()
 
-    Pairs that were formed because a field agrees teach nothing about that field, so it is hidden from them.
-    """
-    strangers = patterns[patterns.block == _RANDOM_BLOCK]
-    by_chance = {field: _shares(strangers[field], strangers.pairs) for field in FIELDS}
-    seen = patterns[patterns.block != _RANDOM_BLOCK]
-    hidden = seen.assign(**{field: seen[field].mask(seen.block == index) for index, field in _TRAINING_BLOCKS.items()})
-
-    same_person = (hidden[list(FIELDS)] == "same").any(axis=1) * 0.8 + 0.1
-    for _ in range(_ITERATIONS):
-        true_pairs = (seen.pairs * same_person).astype(float)
-        weights = {field: np.log(_shares(hidden[field], true_pairs) / by_chance[field]) for field in FIELDS}
-        true_in_block = true_pairs.groupby(seen.block).transform("sum")
-        false_in_block = (seen.pairs - true_pairs).astype(float).groupby(seen.block).transform("sum")
-        evidence = sum(hidden[field].map(weights[field]).astype(float).fillna(0) for field in FIELDS)
-        same_person = 1 / (1 + np.exp(-evidence) * (false_in_block + _SMOOTHING) / (true_in_block + _SMOOTHING))
-
-    # A pair was counted in one block per field in which it agrees.
-    found = (true_pairs / (seen[list(_TRAINING_BLOCKS.values())] == "same").sum(axis=1)).sum()
-    prior = np.log((found + _SMOOTHING) / (possible_pairs - found + _SMOOTHING))
-    return LinkageModel(float(prior), {field: weight.to_dict() for field, weight in weights.items()})
+    pairs = scratch.table(_compared(_candidates(records, sum(sizes)), records))
+    possible_pairs = sum(a * b for a, b in combinations(sizes, 2))
+    weights = fit_weights(_patterns(pairs), OUTCOMES, possible_pairs)
 
-
-def _shares(outcomes: pd.Series, pairs: pd.Series) -> pd.Series:
-    counts = pairs.astype(float).groupby(outcomes).sum().reindex(OUTCOMES[outcomes.name], fill_value=0) + _SMOOTHING
-    return counts / counts.sum()
+    alike = pairs.where(F.col("blocks") != 1 << _RANDOM_BLOCK)
+    scored = alike.withColumn("match_probability", weights.probability())
+    both_accounts = [f"{column}_{side}" for side in "ab" for column in ACCOUNT]
+    return greatest_row(scored, both_accounts, ["match_probability", *OUTCOMES])
 
 
 def _candidates(records: DataFrame, record_count: int) -> DataFrame:
-    """Each record with the first record of every other origin in each of its blocks, as a bit set."""
-    content = listed(["origin", "customer_id", *FIELDS])
-    keys = [f"IF({all_present(fields)}, xxhash64({listed(fields)}), NULL)" for fields in _BLOCKS]
-    keys.append(f"pmod(xxhash64({content}), {record_count // _RANDOM_BLOCK_SIZE + 1})")
-    members = records.selectExpr(
-        "record_id", "origin", f"xxhash64({content}) AS draw", f"posexplode(array({listed(keys)})) AS (block, key)"
-    ).where("key IS NOT NULL")
-    anchors = members.groupBy("block", "key", *named(anchor_origin="origin")).agg(
-        *named(anchor_id="min_by(record_id, draw)")
+    """Each record with one record of every other origin in each of its blocks; `blocks` is a bit set."""
+    records = records.withColumns({"first_name": _first_name("name"), "surname": _surname("name")})
+    draw = F.xxhash64(*ACCOUNT, *FIELDS)
+    keys = [F.when(all_present(fields), F.xxhash64(*fields)) for fields in _BLOCKS]
+    keys.append(F.pmod(draw, record_count // _RANDOM_BLOCK_SIZE + 1))
+    members = records.select(
+        "record_id", "origin", draw.alias("draw"), F.posexplode(F.array(keys)).alias("block", "key")
+    ).where(F.isnotnull("key"))
+    anchors = members.groupBy("block", "key", F.col("origin").alias("anchor_origin")).agg(
+        F.min_by("record_id", "draw").alias("anchor_id")
     )
+    own, anchor = F.col("record_id"), F.col("anchor_id")
+    comes_first = F.col("origin") < F.col("anchor_origin")
     return (
         splittable_join(members, anchors, ["block", "key"])
-        .where("origin != anchor_origin")
+        .where(F.col("origin") != F.col("anchor_origin"))
         .groupBy(
-            *named(
-                a_id="IF(origin < anchor_origin, record_id, anchor_id)",
-                b_id="IF(origin < anchor_origin, anchor_id, record_id)",
-            )
+            F.when(comes_first, own).otherwise(anchor).alias("a_id"),
+            F.when(comes_first, anchor).otherwise(own).alias("b_id"),
         )
-        .agg(*named(blocks="bit_or(shiftleft(1, block))"))
+        .agg(F.expr("bit_or(shiftleft(1, block))").alias("blocks"))
     )
 
 
 def _compared(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    content = record(**{column: column for column in ("origin", "customer_id", *FIELDS)})
+    contents = records.select("record_id", F.struct(*ACCOUNT, *FIELDS))
     for side in "ab":
-        pairs = pairs.join(records.selectExpr(f"record_id AS {side}_id", f"{content} AS {side}"), f"{side}_id")
-    accounts = {f"{column}_{side}": f"{side}.{column}" for side in "ab" for column in ("origin", "customer_id")}
-    return pairs.select("blocks", *named(**accounts, **{f"{field}_match": _outcome(field) for field in FIELDS}))
-
-
-def _outcome(field: str) -> str:
-    tests = {
-        "missing": f"a.{field} IS NULL OR b.{field} IS NULL",
-        "same": f"a.{field} = b.{field}",
-        **_PARTIAL_AGREEMENT.get(field, {}),
-    }
-    return "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items()) + " ELSE 'different' END"
+        pairs = pairs.join(contents.toDF(f"{side}_id", side), f"{side}_id")
+    accounts = (F.col(side)[column].alias(f"{column}_{side}") for side in "ab" for column in ACCOUNT)
+    return pairs.select("blocks", *accounts, *(_outcome(field).alias(f"{field}_match") for field in FIELDS))
+
+
+def _outcome(field: str) -> Column:
+    a, b = F.col("a")[field], F.col("b")[field]
+    outcome = F.when(F.isnull(a) | F.isnull(b), "missing").when(a == b, "same")
+    for name, test in _PARTIAL_AGREEMENT.get(field, {}).items():
+        outcome = outcome.when(test(a, b), name)
+    return outcome.otherwise("different")
+
+
+def _patterns(pairs: DataFrame) -> pd.DataFrame:
+    """Pairs per block of one field, or random block, and combination of outcomes: under 1,000 rows."""
+    paired_on = {block: f"{field}_match" for block, field in enumerate(_TRAINING_FIELDS)}
+    counts = (
+        pairs.withColumn("block", F.explode(F.lit([*paired_on, _RANDOM_BLOCK])))
+        .where(F.getbit("blocks", "block") == 1)
+        .groupBy("block", *OUTCOMES)
+        .count()
+    )
+    rows = [(paired_on.get(block), *rest) for block, *rest in sorted(counts.collect())]
+    return pd.DataFrame(rows, columns=["paired_on", *OUTCOMES, "pairs"])

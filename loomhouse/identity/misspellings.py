@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import all_present, named
+from loomhouse.functions.columns import all_present
 from loomhouse.identity.accounts import comparable
 from loomhouse.operators.edit_join import within_two_edits
+from loomhouse.operators.joins import splittable_join
+from loomhouse.operators.winners import first_by
 from loomhouse.schemas import CUSTOMER
 
 
@@ -17,32 +20,25 @@ def suggest_matches(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     smallest id. Accounts with no such customer give no row.
     """
     usable = all_present(["name", "birthday"])
-    known = accounts.join(customers.select(*CUSTOMER.key).distinct(), list(CUSTOMER.key), "left_semi")
-    unknown = (
-        comparable(accounts)
-        .where(usable)
-        .select("customer_id", "birthday", "name")
-        .distinct()
-        .join(known.select("customer_id").distinct(), "customer_id", "left_anti")
-        .toDF("ext_customer_id", "birthday", "ext_name")
-    )
+    known = splittable_join(accounts, customers.select(*CUSTOMER.key).distinct(), CUSTOMER.key, "left_semi")
+    spellings = comparable(accounts).where(usable).select("customer_id", "birthday", "name").distinct()
+    unknown = splittable_join(spellings, known.select("customer_id").distinct(), ["customer_id"], "left_anti")
+    unknown = unknown.withColumnsRenamed({"customer_id": "ext_customer_id", "name": "ext_name"})
     # Namesakes with one birthday are compared once, however many they are.
     namesakes = (
         comparable(customers)
         .where(usable)
         .groupBy("birthday", "name")
-        .agg(*named(first_id="min(customer_id)", customers="count(*)"))
+        .agg(F.min("customer_id").alias("first_id"), F.count("*").alias("customers"))
     )
     return (
         within_two_edits(unknown, "ext_name", namesakes, "name", block=["birthday"])
         .groupBy("ext_customer_id", "first_id", "customers")
-        .agg(*named(distance="min(distance)"))
+        .agg(F.min("distance").alias("distance"))
         .groupBy("ext_customer_id")
         .agg(
-            *named(
-                customer_id="min(struct(distance, first_id)).first_id",
-                distance="min(distance)",
-                candidates="sum(customers)",
-            )
+            first_by("first_id", "distance").alias("customer_id"),
+            F.min("distance").alias("distance"),
+            F.sum("customers").alias("candidates"),
         )
     )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import named
-from loomhouse.identity.accounts import account_rows
+from loomhouse.identity.accounts import ACCOUNT, account_rows
 from loomhouse.operators.components import connected_components
 from loomhouse.operators.joins import splittable_join
 
@@ -17,34 +17,31 @@ def cluster_accounts(origins: Mapping[str, DataFrame]) -> DataFrame:
 
     A person is named by their smallest origin and id, and `accounts` counts all that they have.
     """
-    rows = account_rows(origins).selectExpr("*", "concat(origin, ':', customer_id) AS node")
-    traits = rows.selectExpr(
-        "node", "posexplode(array(email, concat(birthday, ':', name))) AS (kind, trait)"
-    ).where("trait IS NOT NULL")
-    # Linking each holder of a trait to one of them connects as much as linking every pair would.
-    anchors = (
-        traits.groupBy("kind", "trait")
-        .agg(*named(anchor="min(node)", is_shared="min(node) != max(node)"))
-        .where("is_shared")
-    )
-    links = splittable_join(traits, anchors, ["kind", "trait"]).selectExpr("node AS a", "anchor AS b")
-
-    accounts = (
-        rows.select("origin", "customer_id", "node").distinct().join(connected_components(links), "node", "left")
-    )
+    rows = account_rows(origins).withColumn("node", F.concat_ws(":", *ACCOUNT))
+    components = connected_components(_links(rows))
+    accounts = rows.select(*ACCOUNT, "node").distinct().join(components, "node", "left")
     persons = (
-        accounts.where("component IS NOT NULL")
+        accounts.where(F.isnotnull("component"))
         .groupBy("component")
-        .agg(*named(person="min(struct(origin, customer_id))", members="count(*)"))
+        .agg(F.min(F.struct(*ACCOUNT)).alias("person"), F.count("*").alias("members"))
     )
     # Unlinked accounts stand for themselves; as nulls they would all be shuffled to one partition.
-    accounts = accounts.selectExpr("origin", "customer_id", "coalesce(component, node) AS component")
+    accounts = accounts.withColumn("component", F.coalesce("component", "node"))
     return splittable_join(accounts, persons, ["component"], "left").select(
-        "origin",
-        "customer_id",
-        *named(
-            person_origin="coalesce(person.origin, origin)",
-            person_id="coalesce(person.customer_id, customer_id)",
-            accounts="coalesce(members, 1)",
-        ),
+        *ACCOUNT,
+        F.coalesce("person.origin", "origin").alias("person_origin"),
+        F.coalesce("person.customer_id", "customer_id").alias("person_id"),
+        F.coalesce("members", F.lit(1)).alias("accounts"),
+    )
+
+
+def _links(rows: DataFrame) -> DataFrame:
+    """Linking each holder of a trait to one of them connects as much as linking every pair would."""
+    both = F.array("email", F.concat("birthday", F.lit(":"), "name"))
+    traits = rows.select("node", F.posexplode(both).alias("kind", "trait")).where(F.isnotnull("trait"))
+    anchors = (
+        traits.groupBy("kind", "trait")
+        .agg(F.min("node").alias("anchor"), F.max("node").alias("last_holder"))
+        .where(F.col("anchor") != F.col("last_holder"))
     )
+    return splittable_join(traits, anchors, ["kind", "trait"]).select("node", "anchor").toDF("a", "b")

@@ -1,4 +1,4 @@
-"""Identity queries on a folder of source extracts, against the stored customers."""
+"""Identity queries on a folder of extracts. The stored customers lie in `warehouse_dir`, else beside them."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from loomhouse.schemas import CUSTOMER, EXT_CUSTOMERS, S3_CUSTOMERS
 from loomhouse.sources.tables import TableFolder, open_tables
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def customer_identity_clusters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Group stored customers and the acquired site's accounts into persons, along chains of any length."""
     stored = open_tables(spark, warehouse_dir or data_dir).read(CUSTOMER.table)
     return cluster_accounts({"dwh": stored, "ext": TableFolder(spark, data_dir).read(EXT_CUSTOMERS)})

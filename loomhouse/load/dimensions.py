@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import all_present, listed, varies
-from loomhouse.load.merge import MergeCounts, MergePolicy, OnDuplicate, merge
+from loomhouse.functions.columns import all_present, varies
+from loomhouse.load.merge import DEFAULT_POLICY, MergeCounts, MergePolicy, OnDuplicate, merge
 from loomhouse.operators.winners import greatest_row
 from loomhouse.schemas import Dimension
 from loomhouse.storage.warehouse import Transaction
@@ -19,9 +20,9 @@ def latest_attributes(orders: DataFrame, dimension: Dimension) -> DataFrame:
     Orders of one day are ranked by their values. A key that holds a null identifies nobody, so each
     different set of values that comes with such a key stays a row of its own.
     """
-    variant = f"IF({all_present(dimension.key)}, NULL, struct({listed(dimension.values)})) AS _variant"
+    variant = F.when(~all_present(dimension.key), F.struct(*dimension.values))
     return greatest_row(
-        orders.selectExpr("*", variant),
+        orders.withColumn("_variant", variant),
         key=[*dimension.key, "_variant"],
         ranked=["order_created_date", *dimension.values],
         conflicting=varies(dimension.values),
@@ -33,12 +34,12 @@ def merge_dimension(
     dimension: Dimension,
     orders: DataFrame,
     run_time: datetime,
-    policy: MergePolicy = MergePolicy(),
+    policy: MergePolicy = DEFAULT_POLICY,
 ) -> MergeCounts:
     """Upsert one dimension from wide order rows."""
     if policy.on_duplicate is OnDuplicate.LATEST:
         incoming = latest_attributes(orders, dimension)
     else:
         variants = orders.select(*dimension.key, *dimension.values).distinct()
-        incoming = variants.selectExpr("*", "false AS conflicting")
+        incoming = variants.withColumn("conflicting", F.lit(False))
     return merge(transaction, dimension.table, incoming, dimension.key, dimension.values, run_time, policy)

@@ -6,26 +6,16 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import varies
-from loomhouse.load.merge import MergeCounts, MergePolicy, OnDuplicate, merge
+from loomhouse.functions.columns import varies
+from loomhouse.functions.orders import is_dated
+from loomhouse.load.merge import DEFAULT_POLICY, MergeCounts, MergePolicy, OnDuplicate, merge
 from loomhouse.operators.winners import greatest_row
-from loomhouse.schemas import (
-    CRAFTSMAN,
-    CUSTOMER,
-    FACT_KEY,
-    FACT_VALUES,
-    FACTS,
-    ORDER_STATE_COLUMNS,
-    PRODUCT,
-    Dimension,
-    Table,
-    ids,
-)
-from loomhouse.sources.star import IS_DATED
+from loomhouse.schemas import CRAFTSMAN, CUSTOMER, FACT_KEY, FACT_VALUES, FACTS, PRODUCT, Dimension, Table
 from loomhouse.storage.warehouse import Transaction
 
-FACT_STAGING = Table("staged_facts", ids("product", "craftsman", "customer") | ORDER_STATE_COLUMNS)
+FACT_STAGING = Table("staged_facts", {column: FACTS.types[column] for column in FACT_KEY + FACT_VALUES})
 
 
 def resolve_keys(staged: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -34,19 +24,20 @@ def resolve_keys(staged: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -
     # Products go first, so that their long descriptions pass through one shuffle only.
     for dimension in (PRODUCT, CRAFTSMAN, CUSTOMER):
         rows = rows.join(dimensions[dimension].select(dimension.id, *dimension.key), list(dimension.key))
-    return rows.selectExpr(*FACT_STAGING.columns)
+    return rows.select(*FACT_STAGING.columns)
 
 
 def merge_facts(
-    transaction: Transaction, resolved: DataFrame, run_time: datetime, policy: MergePolicy = MergePolicy()
+    transaction: Transaction, resolved: DataFrame, run_time: datetime, policy: MergePolicy = DEFAULT_POLICY
 ) -> MergeCounts:
     """Upsert the order fact on its three ids and created date.
 
     The latest version of an order is the one with the greatest completion date, then status. Undated rows
     cannot be recognised, so each is inserted. In a large warehouse only the months that come in are written.
     """
-    incoming = resolved.selectExpr("*", "false AS conflicting")
+    incoming = resolved.withColumn("conflicting", F.lit(False))
     if policy.on_duplicate is OnDuplicate.LATEST:
-        latest = greatest_row(resolved.where(IS_DATED), FACT_KEY, FACT_VALUES, conflicting=varies(FACT_VALUES))
-        incoming = latest.unionByName(incoming.where(f"NOT {IS_DATED}"))
+        dated = resolved.where(is_dated())
+        latest = greatest_row(dated, FACT_KEY, FACT_VALUES, conflicting=varies(FACT_VALUES))
+        incoming = latest.unionByName(incoming.where(~is_dated()))
     return merge(transaction, FACTS, incoming, FACT_KEY, FACT_VALUES, run_time, policy)

@@ -8,16 +8,16 @@ from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.dates import time_literal
-from loomhouse.functions.sql import all_present, named
+from loomhouse.functions.columns import all_present
+from loomhouse.functions.dates import wall_clock
 from loomhouse.operators.constraints import require_unique
-from loomhouse.operators.frames import observed, union_all
-from loomhouse.operators.numbering import with_new_ids
+from loomhouse.operators.frames import observed
+from loomhouse.operators.joins import splittable_join
 from loomhouse.operators.upsert import upsert
-from loomhouse.schemas import STAR_TABLES, Table
-from loomhouse.sources.tables import TableFolder
-from loomhouse.storage.warehouse import Transaction, Warehouse
+from loomhouse.schemas import Table
+from loomhouse.storage.warehouse import Transaction
 
 
 class OnDuplicate(StrEnum):
@@ -36,38 +36,20 @@ class MergePolicy:
     changed_only: bool = False
 
 
+DEFAULT_POLICY = MergePolicy()
+
+
 @dataclass(frozen=True)
 class MergeCounts:
-    """`conflicting_keys` counts the keys for which the merge chose between different values."""
+    """What a merge did. `conflicting_keys` counts the keys for which it chose between different values."""
 
+    table_name: str
     updated_rows: int
     inserted_rows: int
+    rows_after: int
     conflicting_keys: int
 
 
-def adopt_star(warehouse: Warehouse, folder: TableFolder, tables: Sequence[Table] = STAR_TABLES) -> None:
-    """Start a warehouse from star tables that were loaded elsewhere, without copying them.
-
-    New ids start above every id that occurs. That includes ids which only facts still hold: handing one
-    of them out again would attach old orders to a new person.
-    """
-    id_columns = [table.columns[0] for table in STAR_TABLES]
-    with warehouse.transaction() as transaction:
-        for table in tables:
-            if transaction.has(table):
-                raise ValueError(f"{warehouse.root} already holds {table.name}")
-            transaction.adopt(table, folder.path(table))
-        held_ids = union_all(
-            transaction.read(table).select(
-                *named(**{name: name if name in table.types else "0L" for name in id_columns})
-            )
-            for table in tables
-        )
-        highest = held_ids.agg(*named(**{name: f"greatest(max({name}), 0)" for name in id_columns})).first()
-        last_ids = transaction.manifest.last_ids
-        last_ids.update({name: max(highest[name], last_ids.get(name, 0)) for name in id_columns})
-
-
 def merge(
     transaction: Transaction,
     table: Table,
@@ -81,25 +63,30 @@ def merge(
 
     Beside these columns, `incoming` has a flag `conflicting`. The files written keep each row's `action`.
     """
-    id_column, last_ids = table.columns[0], transaction.manifest.last_ids
-    incoming, seen = observed(incoming, conflicting_keys="count_if(conflicting)")
-    incoming = incoming.selectExpr(*key, *values, f"{time_literal(run_time)} AS load_dttm")
-    incoming, last_ids[id_column] = with_new_ids(
-        incoming, id_column, last_ids.get(id_column, 0), transaction.scratch
-    )
+    id_column = table.columns[0]
+    incoming, seen = observed(incoming, conflicting_keys=F.count_if("conflicting"))
+    incoming = incoming.select(*key, *values, wall_clock(run_time).alias("load_dttm"))
+    incoming = transaction.with_new_ids(incoming, id_column, sequence=id_column)
+
     keyed = incoming.where(all_present(key))
     if policy.on_duplicate is OnDuplicate.ERROR:
         require_unique(keyed, key, f"rows coming into {table.name}")
     elif policy.on_duplicate is OnDuplicate.INSERT_ALL:
         stored_keys = transaction.read(table, near=keyed).select(*key).distinct()
-        require_unique(keyed.join(stored_keys, list(key), "left_semi"), key, f"updates of {table.name}")
+        require_unique(splittable_join(keyed, stored_keys, key), key, f"updates of {table.name}")
 
     if_changed = values if policy.changed_only else ()
     written = transaction.rewrite(
         table,
         near=keyed,
         change=lambda stored: upsert(stored, incoming, key, [*values, "load_dttm"], if_changed),
-        updated="count_if(action = 'updated')",
-        inserted="count_if(action = 'inserted')",
+        updated=F.count_if(F.col("action") == "updated"),
+        inserted=F.count_if(F.col("action") == "inserted"),
+    )
+    return MergeCounts(
+        table_name=table.name,
+        updated_rows=written["updated"],
+        inserted_rows=written["inserted"],
+        rows_after=transaction.row_count(table),
+        conflicting_keys=seen.get["conflicting_keys"],
     )
-    return MergeCounts(written["updated"], written["inserted"], seen.get["conflicting_keys"])

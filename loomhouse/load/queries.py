@@ -8,11 +8,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loomhouse.load.adoption import adopt_star
 from loomhouse.load.dimensions import merge_dimension
 from loomhouse.load.facts import FACT_STAGING, merge_facts, resolve_keys
-from loomhouse.load.merge import MergePolicy, adopt_star
+from loomhouse.load.merge import DEFAULT_POLICY, MergePolicy
 from loomhouse.load.repair import collapse_duplicates
 from loomhouse.load.staging import NULL_KEY_QUARANTINE, STAGING, stage, stage_keyed_rows
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, FACT_KEY, FACTS, PRODUCT, STAR_TABLES, Dimension, Table
@@ -74,7 +76,7 @@ def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_fact_order(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Upsert the order fact against the stored dimensions, stamping every fact that comes in."""
-    return _merged_facts(TableFolder(spark, data_dir), run_time, MergePolicy())
+    return _merged_facts(TableFolder(spark, data_dir), run_time, DEFAULT_POLICY)
 
 
 def merge_fact_changed_only(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -98,9 +100,7 @@ def _merged_dimension(folder: TableFolder, dimension: Dimension, run_time: datet
         # Repeats cannot change a key's winner. Leaving them in lets the scans skip all other columns.
         merge_dimension(transaction, dimension, wide_rows(read_extracts(folder)), run_time)
     merged = warehouse.read(dimension.table.with_columns(action="string"))
-    return merged.selectExpr(
-        *dimension.table.columns, f"IF(action = 'inserted', NULL, {dimension.id}) AS old_id", "action"
-    )
+    return merged.select(*dimension.table.columns, _unless_inserted(dimension.id).alias("old_id"), "action")
 
 
 def _merged_facts(folder: TableFolder, run_time: datetime, policy: MergePolicy) -> DataFrame:
@@ -108,6 +108,8 @@ def _merged_facts(folder: TableFolder, run_time: datetime, policy: MergePolicy)
     with warehouse.transaction() as transaction:
         merge_facts(transaction, _resolved(folder), run_time, policy)
     merged = warehouse.read(FACTS.with_columns(action="string"))
-    return merged.selectExpr(
-        "order_id", "IF(action = 'inserted', NULL, order_id) AS old_order_id", "* EXCEPT (order_id)"
-    )
+    return merged.select("order_id", _unless_inserted("order_id").alias("old_order_id"), *merged.columns[1:])
+
+
+def _unless_inserted(column: str) -> Column:
+    return F.when(F.col("action") != "inserted", F.col(column))

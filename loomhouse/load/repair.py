@@ -2,68 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import all_present, named
+from loomhouse.functions.columns import all_present, any_of
 from loomhouse.operators.frames import union_all
 from loomhouse.operators.joins import splittable_join
 from loomhouse.schemas import DIMENSIONS, FACT_KEY, FACTS, Dimension, Table
 from loomhouse.session import side_by_side
 from loomhouse.storage.warehouse import Transaction, Warehouse
 
-SURVIVORS = Table(
-    "surviving_ids", {"entity": "string", "removed_id": "bigint", "surviving_id": "bigint"}
-)
-REPAIRED_FACTS = FACTS.with_columns(repointed="boolean")
-
-
-def with_first_id(rows: DataFrame, key: tuple[str, ...], id_column: str) -> DataFrame:
-    """Add `first_id`, the smallest id among rows with the same key; null if the key is unique or has a null.
-
-    Only repeated keys are joined back, and those are normally few enough to spare the rows a shuffle.
-    """
-    repeated = (
-        rows.where(all_present(key))
-        .groupBy(*key)
-        .agg(*named(first_id=f"min({id_column})", copies="count(*)"))
-        .where("copies > 1")
-    )
-    return splittable_join(rows, repeated.drop("copies"), key, "left")
+SURVIVORS = Table("surviving_ids", {"entity": "string", "removed_id": "bigint", "surviving_id": "bigint"})
 
 
 def collapse_duplicates(warehouse: Warehouse) -> DataFrame:
     """Keep the smallest id of each natural key, point the facts at it, and log each removed id.
 
     Returns the facts with two flags: `repointed`, and `surplus` for a fact that now repeats an earlier one.
-    Surplus facts stay in the table, since they may be true repeat purchases.
+    Surplus facts stay in the table, since they may be true repeat purchases. Load times do not change, so
+    rebuild the customer report afterwards.
     """
     with warehouse.transaction() as transaction:
         removed = union_all(_removed_ids(transaction.read(each.table), each) for each in DIMENSIONS)
-        removed = transaction.scratch.table(removed)
+        transaction.append(SURVIVORS, removed)
+        removed = transaction.last_written(SURVIVORS)
         side_by_side(
             warehouse.spark,
-            partial(transaction.append, SURVIVORS, removed),
             partial(_repoint_facts, transaction, removed),
             *(partial(_drop_removed, transaction, dimension, removed) for dimension in DIMENSIONS),
         )
-    facts = with_first_id(transaction.read(REPAIRED_FACTS), FACT_KEY, "order_id")
-    return facts.selectExpr(*REPAIRED_FACTS.columns, "coalesce(order_id > first_id, false) AS surplus")
+    facts = _with_first_id(transaction.read(FACTS.with_columns(repointed="boolean")), FACT_KEY, "order_id")
+    is_surplus = F.coalesce(F.col("order_id") > F.col("first_id"), F.lit(False))
+    return facts.withColumn("surplus", is_surplus).drop("first_id")
+
+
+def _with_first_id(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+    """Add `first_id`, the smallest id among rows with the same key; null if the key is unique or has a null.
+
+    Only repeated keys are joined back, and those are normally few.
+    """
+    repeated = (
+        rows.where(all_present(key))
+        .groupBy(*key)
+        .agg(F.min(id_column).alias("first_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return splittable_join(rows, repeated.drop("copies"), key, "left")
 
 
 def _removed_ids(rows: DataFrame, dimension: Dimension) -> DataFrame:
     return (
-        with_first_id(rows, dimension.key, dimension.id)
-        .where(f"{dimension.id} > first_id")
-        .select(*named(entity=repr(dimension.entity), removed_id=dimension.id, surviving_id="first_id"))
+        _with_first_id(rows, dimension.key, dimension.id)
+        .where(F.col(dimension.id) > F.col("first_id"))
+        .select(F.lit(dimension.entity), dimension.id, "first_id")
+        .toDF(*SURVIVORS.columns)
     )
 
 
 def _removed_from(dimension: Dimension, removed: DataFrame) -> DataFrame:
-    return removed.where(f"entity = '{dimension.entity}'").selectExpr(
-        f"removed_id AS {dimension.id}", f"surviving_id AS new_{dimension.id}"
-    )
+    own = removed.where(F.col("entity") == dimension.entity)
+    return own.select("removed_id", "surviving_id").toDF(dimension.id, f"new_{dimension.id}")
 
 
 def _drop_removed(transaction: Transaction, dimension: Dimension, removed: DataFrame) -> None:
@@ -75,7 +76,6 @@ def _repoint_facts(transaction: Transaction, removed: DataFrame) -> None:
     facts = transaction.read(FACTS)
     for dimension in DIMENSIONS:
         facts = facts.join(_removed_from(dimension, removed), dimension.id, "left")
-    id_columns = [dimension.id for dimension in DIMENSIONS]
-    columns = {name: f"coalesce(new_{name}, {name})" if name in id_columns else name for name in FACTS.columns}
-    repointed = " OR ".join(f"new_{name} IS NOT NULL" for name in id_columns)
-    transaction.replace(REPAIRED_FACTS, facts.select(*named(**columns, repointed=repointed)))
+    new_ids = {each.id: F.coalesce(f"new_{each.id}", each.id) for each in DIMENSIONS}
+    repointed = any_of(F.isnotnull(f"new_{each.id}") for each in DIMENSIONS).alias("repointed")
+    transaction.replace(FACTS, facts.withColumns(new_ids).select(*FACTS.columns, repointed))

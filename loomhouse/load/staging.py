@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from loomhouse.functions.sql import all_present, named, names_where
+from pyspark.sql import functions as F
+
+from loomhouse.functions.columns import all_present, names_where
 from loomhouse.schemas import NATURAL_KEYS, ORDER_KEY, WIDE_COLUMNS, Table
 from loomhouse.session import side_by_side
 from loomhouse.sources.extracts import Extract, consolidate
@@ -16,7 +18,7 @@ NULL_KEY_QUARANTINE = Table("null_key_orders", WIDE_COLUMNS | {"null_columns": "
 
 def stage(transaction: Transaction, extracts: Sequence[Extract]) -> int:
     """Replace the staging table. Returns how many rows will give no fact, as a natural key holds a null."""
-    lost = f"count_if(NOT {all_present(NATURAL_KEYS)})"
+    lost = F.count_if(~all_present(NATURAL_KEYS))
     return transaction.replace(STAGING, consolidate(extracts), lost=lost)["lost"]
 
 
@@ -26,17 +28,15 @@ def stage_keyed_rows(transaction: Transaction, extracts: Sequence[Extract]) -> N
     A row with a null in a natural key finds no dimension row and is 'lost'. One that only lacks its created
     date matches no stored fact and is 'reinserted' by every load.
     """
-    rows = consolidate(extracts)
-    null_columns = names_where(**{column: f"{column} IS NULL" for column in ORDER_KEY})
-    set_aside = rows.where(f"NOT {all_present(ORDER_KEY)}").select(
-        "*",
-        *named(
-            null_columns=f"array_join({null_columns}, ',')",
-            effect=f"IF({all_present(NATURAL_KEYS)}, 'reinserted', 'lost')",
-        ),
+    rows, has_key = consolidate(extracts), all_present(ORDER_KEY)
+    set_aside = rows.where(~has_key).withColumns(
+        {
+            "null_columns": F.array_join(names_where({name: F.isnull(name) for name in ORDER_KEY}), ","),
+            "effect": F.when(all_present(NATURAL_KEYS), "reinserted").otherwise("lost"),
+        }
     )
     side_by_side(
         transaction.spark,
-        lambda: transaction.replace(STAGING, rows.where(all_present(ORDER_KEY))),
+        lambda: transaction.replace(STAGING, rows.where(has_key)),
         lambda: transaction.replace(NULL_KEY_QUARANTINE, set_aside),
     )

@@ -5,19 +5,22 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loomhouse.functions import money
-from loomhouse.functions.dates import date_literal, known_birthday
-from loomhouse.functions.sql import named
+from loomhouse.functions.columns import aliased
+from loomhouse.functions.dates import known_birthday
+from loomhouse.functions.orders import created_on, is_dated
 from loomhouse.functions.text import folded
 from loomhouse.operators.joins import splittable_join
-from loomhouse.operators.winners import top_rows
+from loomhouse.operators.winners import first_by, top_rows
 from loomhouse.schemas import CUSTOMER
-from loomhouse.sources.star import IS_DATED, Star
+from loomhouse.sources.star import Star
+from loomhouse.storage.scratch import materialize
 
 REGULAR_FROM_ORDERS = 3
-LAPSED_AFTER_DAYS = 180
-SELLING_WITHIN_DAYS = 90
+LAPSED_AFTER = timedelta(days=180)
+SELLING_WITHIN = timedelta(days=90)
 
 
 def birthday_list(star: Star, first_day: date, days: int) -> DataFrame:
@@ -26,33 +29,29 @@ def birthday_list(star: Star, first_day: date, days: int) -> DataFrame:
     Of several accounts with one mailbox, the one loaded last is addressed. In a common year, 29 February
     is celebrated on the 28th.
     """
-    birthday, start = known_birthday("customer_birthday"), date_literal(first_day)
+    birthday = known_birthday("customer_birthday")
     this_year, next_year = (
-        f"add_months({birthday}, 12 * ({year} - year({birthday})))" for year in (first_day.year, first_day.year + 1)
+        F.add_months(birthday, 12 * (first_day.year + later - F.year(birthday))) for later in (0, 1)
     )
-    candidates = star.customers.select(
-        "*", *named(email=folded("customer_email"), send_date=f"IF({this_year} >= {start}, {this_year}, {next_year})")
-    ).where(f"email IS NOT NULL AND send_date < {date_literal(first_day + timedelta(days))}")
-    favourite = "min(struct(-orders, product_type)) FILTER (WHERE product_type IS NOT NULL)"
+    send_date = F.when(this_year >= first_day, this_year).otherwise(next_year)
+    candidates = star.customers.withColumns({"email": folded("customer_email"), "send_date": send_date})
+    candidates = candidates.where(F.isnotnull("email") & (send_date < first_day + timedelta(days)))
+    addressed = materialize(top_rows(candidates, ["email"], [F.desc("load_dttm"), "customer_id"], 1))
     tastes = (
-        star.with_dimension(CUSTOMER, candidates)
+        star.with_dimension(CUSTOMER, addressed)
         .orders()
         .groupBy("customer_id", "product_type")
-        .agg(*named(orders="count(*)"))
+        .count()
         .groupBy("customer_id")
-        .agg(*named(orders="sum(orders)", favourite=favourite))
+        .agg(
+            F.sum("count").alias("count_order"),
+            first_by("product_type", F.negative("count")).alias("top_product_category"),
+        )
     )
     return (
-        top_rows(candidates, ["email"], "load_dttm DESC, customer_id", 1)
-        .join(tastes, "customer_id", "left")
-        .selectExpr(
-            "email",
-            "customer_id",
-            "customer_name",
-            "send_date",
-            "coalesce(orders, 0) AS count_order",
-            "favourite.product_type AS top_product_category",
-        )
+        addressed.join(tastes, "customer_id", "left")
+        .select("email", "customer_id", "customer_name", "send_date", "count_order", "top_product_category")
+        .fillna(0, "count_order")
     )
 
 
@@ -60,28 +59,33 @@ def winback_list(star: Star, as_of: date) -> DataFrame:
     """Former regulars who stopped ordering, each with their most used craftsman among those still selling."""
     selling = (
         star.orders()
-        .where(f"order_created_date >= {date_literal(as_of - timedelta(SELLING_WITHIN_DAYS))}")
-        .selectExpr("craftsman_id", "true AS is_selling")
+        .where(created_on() >= as_of - SELLING_WITHIN)
+        .select("craftsman_id")
         .distinct()
+        .withColumn("selling_id", F.col("craftsman_id"))
     )
     pairs = (
         star.purchases()
-        .where(IS_DATED)
+        .where(is_dated())
         .groupBy("customer_id", "craftsman_id")
-        .agg(*named(orders="count(*)", money="sum(product_price)", last_day="max(order_created_date)"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("product_price").alias("money"),
+            F.max(created_on()).alias("last_day"),
+        )
     )
     summary = {
-        "last_order_date": "max(last_day)",
-        "count_order": "sum(orders)",
-        "customer_money": money.or_zero("sum(money)"),
-        "suggested_craftsman_id": "min(IF(is_selling, struct(-orders, craftsman_id), NULL)).craftsman_id",
+        "last_order_date": F.max("last_day"),
+        "count_order": F.sum("orders"),
+        "customer_money": money.or_zero(F.sum("money")),
+        "suggested_craftsman_id": first_by("selling_id", F.negative("orders")),
     }
-    lapsed_before = date_literal(as_of - timedelta(LAPSED_AFTER_DAYS))
     return (
         splittable_join(pairs, selling, ["craftsman_id"], "left")
         .groupBy("customer_id")
-        .agg(*named(**summary))
-        .where(f"count_order >= {REGULAR_FROM_ORDERS} AND last_order_date < {lapsed_before}")
+        .agg(*aliased(summary))
+        .where(F.col("count_order") >= REGULAR_FROM_ORDERS)
+        .where(F.col("last_order_date") < as_of - LAPSED_AFTER)
         .join(star.customers, "customer_id")
         .select("customer_id", "customer_email", *summary)
     )

@@ -2,50 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import named
 from loomhouse.functions.text import folded
 from loomhouse.operators.cooccurrence import top_partners
 from loomhouse.schemas import PRODUCT
 from loomhouse.sources.star import Star
 
+# Stands for "any category" in every basket. No real category is empty.
+_ANY = ""
+
 
 def category_affinity(star: Star) -> DataFrame:
     """Shared customers, confidence and lift for each ordered pair of categories that anyone bought.
 
-    Customers with the same set of categories are counted together before pairs are formed, and no set gives
-    more pairs than the result has rows.
+    A basket is bounded by the catalogue's categories. Customers with the same basket are counted together
+    before pairs are formed, and no basket gives more pairs than the result has rows.
     """
     baskets = (
-        star.with_attribute(PRODUCT, f"{folded('product_type')} AS category")
+        star.with_attribute(PRODUCT, "category", folded("product_type"))
         .purchases()
-        .where("category IS NOT NULL")
+        .where(F.isnotnull("category"))
         .groupBy("customer_id")
-        .agg(*named(basket="sort_array(collect_set(category))"))
+        .agg(F.array_append(F.sort_array(F.collect_set("category")), _ANY).alias("basket"))
     )
-    # Null stands for "any category". Paired with it, a category counts its own buyers, and the confidence
-    # from it to a category is that category's share of all buyers.
-    each_category = "explode(array_append(basket, NULL))"
-    buyers_of_a = "max(IF(category_b IS NULL, customers_both, NULL)) OVER (PARTITION BY category_a)"
-    share_of_b = "max(IF(category_a IS NULL, confidence, NULL)) OVER (PARTITION BY category_b)"
+    # Paired with "any", a category counts its own buyers. The confidence from "any" to a category is that
+    # category's share of all buyers.
+    a, b, both, confidence = map(F.col, ("category_a", "category_b", "customers_both", "confidence"))
+    buyers_of_a = F.max(F.when(b == _ANY, both)).over(Window.partitionBy(a))
+    share_of_b = F.max(F.when(a == _ANY, confidence)).over(Window.partitionBy(b))
     return (
         star.of_known_customers(baskets)
         .groupBy("basket")
-        .agg(*named(customers="count(*)"))
-        .selectExpr("*", f"{each_category} AS category_a")
-        .selectExpr("*", f"{each_category} AS category_b")
-        .groupBy("category_a", "category_b")
-        .agg(*named(customers_both="sum(customers)"))
-        .selectExpr("*", f"customers_both / {buyers_of_a} AS confidence")
-        .selectExpr("*", f"confidence / {share_of_b} AS lift")
-        .where("category_a != category_b")
+        .count()
+        .withColumn("category_a", F.explode("basket"))
+        .withColumn("category_b", F.explode("basket"))
+        .groupBy(a, b)
+        .agg(F.sum("count").alias("customers_both"))
+        .withColumn("confidence", both / buyers_of_a)
+        .withColumn("lift", confidence / share_of_b)
+        .where((a != b) & (F.least(a, b) != _ANY))
     )
 
 
 def craftsmen_bought_together(facts: DataFrame, count: int, min_shared: int) -> DataFrame:
     """For each craftsman, the `count` others with the most buyers in common. Wholesale buyers count too."""
-    links = facts.selectExpr("craftsman_id AS item", "customer_id AS user_id")
-    return top_partners(links, count, min_shared).selectExpr(
-        "item AS craftsman_id", "place", "partner AS other_craftsman_id", "shared AS shared_buyers"
-    )
+    links = facts.select("craftsman_id", "customer_id").toDF("item", "user_id")
+    partners = top_partners(links, count, min_shared).select("item", "place", "partner", "shared")
+    return partners.toDF("craftsman_id", "place", "other_craftsman_id", "shared_buyers")

@@ -8,20 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomhouse.functions import money
-from loomhouse.functions.dates import date_literal
-from loomhouse.functions.sql import all_present, listed, named
-from loomhouse.functions.status import IS_DONE
+from loomhouse.functions.columns import all_present
+from loomhouse.functions.orders import created_on, is_done
 from loomhouse.operators.joins import with_group_summary
 from loomhouse.operators.numbering import with_positions
 from loomhouse.operators.winners import top_rows
 from loomhouse.sources.star import Star
 from loomhouse.storage.scratch import materialize
 
-# A tier takes the top 1/n of the spenders; the others are bronze.
-TIER_FRACTIONS = {"gold": 20, "silver": 4}
+# A tier reaches down to this percentage of the spenders.
+TIERS = {"gold": 5, "silver": 25, "bronze": 100}
 SCORE_LEVELS = 5
-# Each score with its measure, turned so that greater is better.
-RFM_MEASURES = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
 
 
 def tiers(star: Star, as_of: date) -> DataFrame:
@@ -29,43 +26,39 @@ def tiers(star: Star, as_of: date) -> DataFrame:
 
     Equal spends share a rank and so a tier. Customers who spent nothing have no rank and the tier 'none'.
     """
-    today = date_literal(as_of)
     spends = (
         star.purchases()
-        .where(f"{IS_DONE} AND order_created_date >= add_months({today}, -12) AND order_created_date < {today}")
+        .where(is_done() & (created_on() >= F.add_months(F.lit(as_of), -12)) & (created_on() < as_of))
         .groupBy("customer_id")
-        .agg(*named(spend=money.or_zero("sum(product_price)"), count_order="count(*)"))
+        .agg(money.or_zero(F.sum("product_price")).alias("spend"), F.count("*").alias("count_order"))
     )
     spends, _ = with_positions(star.of_known_customers(spends), "position", [F.desc("spend"), "customer_id"])
-    spenders = spends.where("spend > 0").count()
-    ranked = with_group_summary(spends, ["spend"], ["position"], {"spend_rank": "min(IF(spend > 0, position, NULL))"})
-    top_tiers = " ".join(
-        f"WHEN (spend_rank - 1) * {fraction} < {spenders} THEN '{tier}'" for tier, fraction in TIER_FRACTIONS.items()
-    )
+    has_spent = F.col("spend") > 0
+    spenders = spends.where(has_spent).count()
+    rank = {"spend_rank": F.min(F.when(has_spent, F.col("position")))}
+    ranked = with_group_summary(spends, ["spend"], "position", rank)
+
+    ahead = F.col("spend_rank") - 1
+    reached = (F.when(ahead * 100 < spenders * percent, tier) for tier, percent in TIERS.items())
     return star.customers.join(ranked, "customer_id", "left").select(
         "customer_id",
-        *named(
-            spend=money.or_zero("spend"),
-            count_order="coalesce(count_order, 0)",
-            spend_rank="spend_rank",
-            tier=f"CASE WHEN spend_rank IS NULL THEN 'none' {top_tiers} ELSE 'bronze' END",
-        ),
+        money.or_zero("spend").alias("spend"),
+        F.zeroifnull("count_order").alias("count_order"),
+        "spend_rank",
+        F.coalesce(*reached, F.lit("none")).alias("tier"),
     )
 
 
 def buying_habits(star: Star, as_of: date) -> DataFrame:
     """How recently, how often and for how much each customer ordered, up to and including `as_of`."""
-    today = date_literal(as_of)
     return star.of_known_customers(
         star.purchases()
-        .where(f"order_created_date <= {today}")
+        .where(created_on() <= as_of)
         .groupBy("customer_id")
         .agg(
-            *named(
-                recency_days=f"datediff({today}, max(order_created_date))",
-                frequency="count(*)",
-                monetary=money.or_zero("sum(product_price)"),
-            )
+            F.datediff(F.lit(as_of), F.max(created_on())).alias("recency_days"),
+            F.count("*").alias("frequency"),
+            money.or_zero(F.sum("product_price")).alias("monetary"),
         )
     )
 
@@ -77,18 +70,24 @@ def rfm_scores(star: Star, as_of: date) -> DataFrame:
     values per measure decide all scores, and no rank has to be joined back to the customers.
     """
     habits = materialize(buying_habits(star, as_of))
-    values = habits.selectExpr("customer_id", f"posexplode(array({listed(RFM_MEASURES.values())})) AS (measure, value)")
+    merits = {
+        "r_score": F.negative("recency_days"),
+        "f_score": F.col("frequency"),
+        "m_score": F.col("monetary"),
+    }
+    values = habits.select("customer_id", F.posexplode(F.array(*merits.values())).alias("measure", "value"))
     ordered, rows = with_positions(values, "position", ["measure", "value", "customer_id"])
-    customers = rows // len(RFM_MEASURES)
+
+    customers = rows // len(merits)
     fifths = [(level * customers + SCORE_LEVELS - 1) // SCORE_LEVELS for level in range(1, SCORE_LEVELS)]
-    cuts = {score: [index * customers + k for k in fifths] for index, score in enumerate(RFM_MEASURES)}
-    wanted = listed(str(position) for positions in cuts.values() for position in positions)
-    value_at = dict(ordered.where(f"position IN ({wanted})").select("position", "value").collect())
+    cuts = {score: [index * customers + fifth for fifth in fifths] for index, score in enumerate(merits)}
+    is_cut = F.col("position").isin([position for positions in cuts.values() for position in positions])
+    value_at = dict(ordered.where(is_cut).select("position", "value").collect())
     scores = {
-        score: " + ".join(["1", *(f"IF({measure} > {value_at.get(cut, 'NULL')}, 1, 0)" for cut in cuts[score])])
-        for score, measure in RFM_MEASURES.items()
+        score: 1 + sum((merit > value_at.get(position)).cast("int") for position in cuts[score])
+        for score, merit in merits.items()
     }
-    return habits.select("*", *named(**scores))
+    return habits.withColumns(scores)
 
 
 def top_spenders(star: Star, count: int) -> DataFrame:
@@ -98,9 +97,9 @@ def top_spenders(star: Star, count: int) -> DataFrame:
         star.purchases()
         .where(all_present(["order_created_date", "product_type", "product_price"]))
         .groupBy(*cell, "customer_id")
-        .agg(*named(customer_money=money.total("product_price"), count_order="count(*)"))
+        .agg(money.total("product_price").alias("customer_money"), F.count("*").alias("count_order"))
         .join(star.customers, "customer_id")
     )
-    return top_rows(spends, cell, "customer_money DESC, customer_id", count).select(
+    return top_rows(spends, cell, [F.desc("customer_money"), "customer_id"], count).select(
         *cell, "place", "customer_id", "customer_name", "customer_money", "count_order"
     )

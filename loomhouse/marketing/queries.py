@@ -62,6 +62,9 @@ def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_selling.category_affinity(Star.open(spark, data_dir))
 
 
-def craftsmen_bought_together(spark: SparkSession, data_dir: str, count: int = 5, min_shared: int = 3) -> DataFrame:
+def craftsmen_bought_together(
+    spark: SparkSession, data_dir: str, count: int = 5, min_shared: int = 3
+) -> DataFrame:
     """For each craftsman, the others who share the most buyers, for "also bought from" suggestions."""
-    return cross_selling.craftsmen_bought_together(open_tables(spark, data_dir).read(FACTS), count, min_shared)
+    facts = open_tables(spark, data_dir).read(FACTS)
+    return cross_selling.craftsmen_bought_together(facts, count, min_shared)

@@ -4,46 +4,40 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from loomhouse.functions import money
-from loomhouse.functions.dates import date_literal, month_number, period_of_month
-from loomhouse.functions.sql import named
-from loomhouse.sources.star import IS_DATED, Star
-
-_TIMELINE = "PARTITION BY customer_id ORDER BY month_number"
-
-
-def _active_months(star: Star, condition: str = IS_DATED) -> DataFrame:
-    months = star.purchases().where(condition).groupBy("customer_id", "month_number")
-    return star.of_known_customers(months.agg(*named(money=money.or_zero("sum(product_price)"))))
+from loomhouse.functions.dates import month_number, period_of_month
+from loomhouse.functions.orders import created_on, is_dated
+from loomhouse.operators.winners import first_by
+from loomhouse.sources.star import Star
 
 
 def cohort_retention(star: Star) -> DataFrame:
     """Per month of first order and each month since, up to the latest: who came back and what they spent."""
     activity = (
-        _active_months(star)
-        .selectExpr("*", "min(month_number) OVER (PARTITION BY customer_id) AS first_month")
+        _active_months(star, is_dated())
+        .withColumn("first_month", F.min("month_number").over(Window.partitionBy("customer_id")))
         .groupBy("first_month", "month_number")
-        .agg(*named(activity="struct(count(*) AS customers, sum(money) AS money)"))
+        .agg(F.count("*").alias("customers"), F.sum("money").alias("money"))
     )
-    cohorts = activity.groupBy("first_month").agg(
-        *named(last_month="max(month_number)", months="map_from_entries(collect_list((month_number, activity)))")
-    )
-    size, then = "months[first_month].customers", "months[month_number]"
+    # One row per pair of calendar months is left by now. Each also stands in for the idle months after it.
+    cohort = Window.partitionBy("first_month").orderBy("month_number")
+    latest_month = F.max("month_number").over(Window.partitionBy())
+    idle_until = F.coalesce(F.lead("month_number").over(cohort) - 1, latest_month)
+    is_active = F.col("month") == F.col("month_number")
+    active_customers = F.when(is_active, F.col("customers")).otherwise(0)
     return (
-        # One row per calendar month is left by now.
-        cohorts.selectExpr("*", "max(last_month) OVER () AS latest_month")
-        .selectExpr("*", "explode(sequence(first_month, latest_month)) AS month_number")
+        activity.withColumns({"cohort_size": F.first("customers").over(cohort), "idle_until": idle_until})
+        .withColumn("month", F.explode(F.sequence("month_number", "idle_until")))
         .select(
-            *named(
-                cohort=period_of_month("first_month"),
-                months_since="month_number - first_month",
-                cohort_size=size,
-                active_customers=f"coalesce({then}.customers, 0)",
-                retention=f"coalesce({then}.customers, 0) / {size}",
-                customer_money=money.or_zero(f"{then}.money"),
-            )
+            period_of_month("first_month").alias("cohort"),
+            (F.col("month") - F.col("first_month")).alias("months_since"),
+            "cohort_size",
+            active_customers.alias("active_customers"),
+            (active_customers / F.col("cohort_size")).alias("retention"),
+            money.or_zero(F.when(is_active, F.col("money"))).alias("customer_money"),
         )
     )
 
@@ -51,38 +45,47 @@ def cohort_retention(star: Star) -> DataFrame:
 def spend_trend(star: Star) -> DataFrame:
     """Each active month's spend beside the month before, the year before, the quarter and the lifetime."""
 
-    def spend(start: str, end: str) -> str:
-        return money.or_zero(f"sum(money) OVER ({_TIMELINE} RANGE BETWEEN {start} AND {end})")
+    def spend(first: int, last: int) -> Column:
+        return money.or_zero(F.sum("money").over(_timeline().rangeBetween(first, last)))
 
-    return _active_months(star).select(
+    return _active_months(star, is_dated()).select(
         "customer_id",
-        *named(
-            report_period=period_of_month("month_number"),
-            customer_money="money",
-            previous_month_money=spend("1 PRECEDING", "1 PRECEDING"),
-            previous_year_money=spend("12 PRECEDING", "12 PRECEDING"),
-            three_month_money=spend("2 PRECEDING", "CURRENT ROW"),
-            lifetime_money=spend("UNBOUNDED PRECEDING", "CURRENT ROW"),
-        ),
+        period_of_month("month_number").alias("report_period"),
+        F.col("money").alias("customer_money"),
+        spend(-1, -1).alias("previous_month_money"),
+        spend(-12, -12).alias("previous_year_money"),
+        spend(-2, 0).alias("three_month_money"),
+        spend(Window.unboundedPreceding, 0).alias("lifetime_money"),
     )
 
 
 def streaks(star: Star, last_day: date) -> DataFrame:
     """Runs of consecutive months with an order, up to `last_day`: the longest and the one still going."""
     return (
-        _active_months(star, f"order_created_date <= {date_literal(last_day)}")
+        _active_months(star, created_on() <= last_day)
         # Within a run, month and row number rise together, so their difference names the run.
-        .selectExpr("*", f"month_number - row_number() OVER ({_TIMELINE}) AS streak")
+        .withColumn("streak", F.col("month_number") - F.row_number().over(_timeline()))
         .groupBy("customer_id", "streak")
-        .agg(*named(months="CAST(count(*) AS INT)", first_month="min(month_number)", last_month="max(month_number)"))
+        .agg(
+            F.count("*").cast("int").alias("months"),
+            F.min("month_number").alias("first_month"),
+            (F.max("month_number") == month_number(F.lit(last_day))).alias("is_current"),
+        )
         .groupBy("customer_id")
         .agg(
-            *named(
-                active_months="CAST(sum(months) AS INT)",
-                streaks="CAST(count(*) AS INT)",
-                longest_months="max(months)",
-                longest_start=period_of_month("min(struct(-months, first_month)).first_month"),
-                current_months=f"max(IF(last_month = {month_number(date_literal(last_day))}, months, 0))",
-            )
+            F.sum("months").cast("int").alias("active_months"),
+            F.count("*").cast("int").alias("streaks"),
+            F.max("months").alias("longest_months"),
+            period_of_month(first_by("first_month", F.negative("months"))).alias("longest_start"),
+            F.max(F.when(F.col("is_current"), F.col("months")).otherwise(0)).alias("current_months"),
         )
     )
+
+
+def _timeline() -> WindowSpec:
+    return Window.partitionBy("customer_id").orderBy("month_number")
+
+
+def _active_months(star: Star, counts: Column) -> DataFrame:
+    months = star.purchases().where(counts).groupBy("customer_id", "month_number")
+    return star.of_known_customers(months.agg(money.or_zero(F.sum("product_price")).alias("money")))

@@ -6,10 +6,10 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.dates import date_literal
-from loomhouse.functions.sql import named
+from loomhouse.functions.orders import created_on
 from loomhouse.operators.frames import observed
 from loomhouse.storage.scratch import materialize
 
@@ -25,55 +25,55 @@ def churn_scores(facts: DataFrame, cut: date, horizon_days: int) -> DataFrame:
     """
     horizon = timedelta(horizon_days)
     earlier = cut - horizon
-    customers, seen = observed(
-        facts.where(_before(cut + horizon))
+    customers = (
+        facts.where(created_on() < cut + horizon)
         .groupBy("customer_id", "order_created_date")
-        .agg(*named(orders="count(*)"))
+        .count()
         .groupBy("customer_id")
         .agg(
-            *named(
-                past_orders=f"sum(orders) FILTER (WHERE {_before(cut)})",
-                churned=_silent(cut, cut + horizon),
-                habits=_habits(cut),
-                is_example=f"bool_or({_before(earlier)})",
-                earlier_habits=_habits(earlier),
-                label=f"CAST({_silent(earlier, cut)} AS DOUBLE)",
-            )
+            F.sum(F.when(created_on() < cut, F.col("count"))).alias("past_orders"),
+            _is_silent(cut, cut + horizon).alias("churned"),
+            _habits(cut).alias("habits"),
+            F.bool_or(created_on() < earlier).alias("is_example"),
+            _is_silent(earlier, cut).alias("churned_earlier"),
+            _habits(earlier).alias("earlier_habits"),
         )
-        .where("past_orders > 0"),
-        examples="count_if(is_example)",
-        gone="count_if(is_example AND label = 1)",
+        .where(F.col("past_orders") > 0)
+    )
+    is_example = F.col("is_example")
+    customers, seen = observed(
+        customers, examples=F.count_if(is_example), gone=F.count_if(is_example & F.col("churned_earlier"))
     )
     customers = materialize(customers)
-    probability = _learn(customers.where("is_example"), **seen.get)
-    return customers.selectExpr("customer_id", "past_orders", "churned", f"{probability} AS churn_probability")
-
+    probability = _learn(customers.where(is_example), **seen.get)
+    return customers.select("customer_id", "past_orders", "churned", probability.alias("churn_probability"))
 
-def _before(day: date) -> str:
-    return f"order_created_date < {date_literal(day)}"
 
+def _is_silent(start: date, end: date) -> Column:
+    return ~F.bool_or((created_on() >= start) & (created_on() < end))
 
-def _silent(start: date, end: date) -> str:
-    return f"NOT bool_or({_before(end)} AND NOT {_before(start)})"
 
+def _habits(day: date) -> Column:
+    """Aggregate over a customer's order days before this one.
 
-def _habits(day: date) -> str:
-    """Aggregate over a customer's order days: their number, their pace, the silence since the last one,
-    and how many order days that silence would normally have held."""
-    days, first, last = (
-        f"{function}(order_created_date) FILTER (WHERE {_before(day)})" for function in ("count", "min", "max")
-    )
-    pace = f"{days} / (datediff({last}, {first}) + {_PRIOR_SPAN_DAYS})"
-    silence = f"datediff({date_literal(day)}, {last})"
-    return f"array(ln({days}), ln({pace}), log1p({silence}), log1p({pace} * {silence}))"
+    It gives their number, their pace, the silence since the last, and the order days missed in that silence.
+    """
+    past = F.when(created_on() < day, created_on())
+    pace = F.count(past) / (F.datediff(F.max(past), F.min(past)) + _PRIOR_SPAN_DAYS)
+    silence = F.datediff(F.lit(day), F.max(past))
+    return F.array(F.ln(F.count(past)), F.ln(pace), F.log1p(silence), F.log1p(pace * silence))
 
 
-def _learn(rows: DataFrame, examples: int, gone: int) -> str:
+def _learn(rows: DataFrame, examples: int, gone: int) -> Column:
     """The model as an expression over `habits`. Without both outcomes, it is the smoothed churn rate."""
     if gone in (0, examples):
-        return f"{(gone + 1) / (examples + 2)}D"
-    training = rows.select("label", array_to_vector("earlier_habits").alias("features"))
+        return F.lit((gone + 1) / (examples + 2))
+    training = rows.select(
+        F.col("churned_earlier").cast("double").alias("label"),
+        array_to_vector("earlier_habits").alias("features"),
+    )
     model = LogisticRegression(regParam=_REGULARISATION).fit(training)
     # Six decimals keep the scores the same however the rows were split over tasks.
-    terms = " + ".join(f"{weight:.6f}D * habits[{index}]" for index, weight in enumerate(model.coefficients))
-    return f"1 / (1 + exp(-({model.intercept:.6f}D + {terms})))"
+    intercept, *weights = (round(float(weight), 6) for weight in (model.intercept, *model.coefficients))
+    log_odds = sum((F.col("habits")[index] * weight for index, weight in enumerate(weights)), intercept)
+    return 1 / (1 + F.exp(-log_odds))

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.dates import DAYS_TO_COMPLETE, date_literal
-from loomhouse.functions.sql import named
-from loomhouse.functions.status import IS_DONE
+from loomhouse.functions.orders import created_on, days_to_complete, is_done
 from loomhouse.functions.text import folded
 from loomhouse.operators.frames import observed
 from loomhouse.operators.joins import splittable_join
@@ -21,8 +20,8 @@ from loomhouse.storage.scratch import materialize
 
 # Every effect is estimated as if it also had this many perfectly average orders.
 PRIOR_ORDERS = 2
-# Logarithms are summed as whole millionths, so that the sums do not depend on the order of the rows.
-_UNIT = 1_000_000
+# Logarithms are summed as whole multiples of one over this, so that no sum depends on the order of the rows.
+_RESOLUTION = 10_000
 
 
 def forecast_days(facts: DataFrame, products: DataFrame, cut: date) -> DataFrame:
@@ -30,30 +29,32 @@ def forecast_days(facts: DataFrame, products: DataFrame, cut: date) -> DataFrame
 
     `actual_days` is given for comparison where an order has since been finished.
     """
-    categories = products.selectExpr("product_id", f"coalesce({folded('product_type')}, '') AS category")
-    orders = facts.join(categories, "product_id").selectExpr(
-        "*", f"IF({IS_DONE} AND {DAYS_TO_COMPLETE} >= 0, {DAYS_TO_COMPLETE}, NULL) AS actual_days"
+    category = F.coalesce(folded("product_type"), F.lit("")).alias("category")
+    orders = facts.join(products.select("product_id", category), "product_id").withColumn(
+        "actual_days", F.when(is_done() & (days_to_complete() >= 0), days_to_complete())
     )
     cells, seen = observed(
-        orders.where(f"actual_days IS NOT NULL AND order_completion_date < {date_literal(cut)}")
+        orders.where(F.isnotnull("actual_days") & (F.col("order_completion_date") < cut))
         .groupBy("category", "craftsman_id")
-        .agg(*named(orders="count(*)", log_days=f"sum(CAST(log1p(actual_days) * {_UNIT} AS BIGINT))")),
-        level="coalesce(sum(CAST(log_days AS decimal(20,0))) DIV sum(orders), 0)",
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum(F.floor(F.log1p("actual_days") * _RESOLUTION)).alias("log_days"),
+        ),
+        level=F.floor(F.sum("log_days") / F.sum("orders")),
     )
     cells = materialize(cells)
-    level = seen.get["level"]
-    by_category = _effect(cells, "category", f"{level}L")
-    explained = splittable_join(cells, by_category, ["category"])
-    by_craftsman = _effect(explained, "craftsman_id", f"{level}L + category_effect")
 
-    placed = orders.where(f"order_created_date >= {date_literal(cut)}")
-    placed = splittable_join(placed, by_category, ["category"], "left")
-    placed = splittable_join(placed, by_craftsman, ["craftsman_id"], "left")
-    log_days = f"({level}L + coalesce(category_effect, 0) + coalesce(craftsman_id_effect, 0)) / {_UNIT}"
-    return placed.selectExpr("order_id", "actual_days", f"greatest(expm1({log_days}), 0) AS predicted_days")
+    placed, expected = orders.where(created_on() >= cut), F.lit(seen.get["level"] or 0)
+    for factor in ("category", "craftsman_id"):
+        effects = _effects(cells, factor, expected)
+        cells, placed = (splittable_join(rows, effects, [factor], "left") for rows in (cells, placed))
+        expected += F.zeroifnull(f"{factor}_effect")
+    predicted = F.greatest(F.expm1(expected / _RESOLUTION), F.lit(0))
+    return placed.select("order_id", "actual_days", predicted.alias("predicted_days"))
 
 
-def _effect(cells: DataFrame, factor: str, expected: str) -> DataFrame:
+def _effects(cells: DataFrame, factor: str, expected: Column) -> DataFrame:
     """Per value of the factor, the shrunk mean of what `expected` leaves unexplained."""
-    effect = f"sum(log_days - orders * ({expected})) DIV (sum(orders) + {PRIOR_ORDERS})"
-    return cells.groupBy(factor).agg(*named(**{f"{factor}_effect": effect}))
+    unexplained = F.sum(F.col("log_days") - F.col("orders") * expected)
+    effect = F.floor(unexplained / (F.sum("orders") + PRIOR_ORDERS))
+    return cells.groupBy(factor).agg(effect.alias(f"{factor}_effect"))

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loomhouse.functions.dates import midnight
-from loomhouse.functions.sql import named
 from loomhouse.functions.text import folded
 
 # The model has one weight per category and word, and keeps this many of the most common words.
@@ -21,24 +21,16 @@ _WORD = r"(?U)\b\p{L}+\b"
 
 def predict_types(products: DataFrame, cut: date) -> DataFrame:
     """`predicted_type` for products without a type or loaded from the cut on, learned from all the others."""
-    name, description = (
-        f"regexp_extract_all(lower(coalesce({text}, '')), r'{_WORD}', 0)"
-        for text in ("product_name", "product_description")
-    )
-    products = products.select(
-        "product_id",
-        "load_dttm",
-        *named(
-            known_type=folded("product_type"),
-            # A word says more in the name than in the description, so the two are told apart. The empty word,
-            # which every product has, gives the model a vocabulary even if no product has any text.
-            words=f"concat(array(''), transform({name}, word -> concat('name:', word)), {description})",
-        ),
-    )
-    is_example = f"known_type IS NOT NULL AND load_dttm < {midnight(cut)}"
-    examples, others = products.where(is_example), products.where(f"NOT ({is_example})")
+    # A word says more in the name than in the description, so the two are told apart. The empty word,
+    # which every product has, gives the model a vocabulary even if no product has any text.
+    name_words = F.transform(_words("product_name"), lambda word: F.concat(F.lit("name:"), word))
+    words = F.concat(F.lit([""]), name_words, _words("product_description"))
+    products = products.withColumns({"known_type": folded("product_type"), "words": words})
+
+    is_example = F.isnotnull("known_type") & (F.col("load_dttm") < midnight(cut))
+    examples, others = products.where(is_example), products.where(~is_example)
     if examples.isEmpty():
-        return others.selectExpr("product_id", "known_type", "CAST(NULL AS STRING) AS predicted_type")
+        return others.select("product_id", "known_type", F.lit(None).cast("string").alias("predicted_type"))
 
     model = Pipeline(
         stages=[
@@ -51,3 +43,7 @@ def predict_types(products: DataFrame, cut: date) -> DataFrame:
     naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
     predicted = naming.transform(classifier.transform(vocabulary.transform(others)))
     return predicted.select("product_id", "known_type", "predicted_type")
+
+
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)

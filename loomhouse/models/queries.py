@@ -21,9 +21,9 @@ LEARNING_CUT = date(2024, 7, 1)
 RECOMMENDATION_CUT = date(2024, 9, 1)
 
 
-def customer_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF, segments: int = 6) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF, count: int = 6) -> DataFrame:
     """Learn marketing segments from how often, how much and how recently customers buy."""
-    return segment_customers(Star.open(spark, data_dir), as_of, segments)
+    return segment_customers(Star.open(spark, data_dir), as_of, count)
 
 
 def customer_churn_scores(

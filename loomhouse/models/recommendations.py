@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomhouse.functions.dates import date_literal
-from loomhouse.functions.sql import listed, named, record
+from loomhouse.functions.orders import created_on
 from loomhouse.operators.frames import observed
 from loomhouse.operators.joins import splittable_join
 from loomhouse.operators.winners import top_rows
@@ -23,47 +22,52 @@ TASTE_HALF_LIFE_DAYS = 365
 TREND_HALF_LIFE_DAYS = 60
 # The crowd weighs as much as this many fresh purchases of the customer's own.
 CROWD_PURCHASES = 20
-# Weights are decimals, whose sums do not depend on the order of the rows. None fades to nothing.
-_LEAST_WEIGHT = "0.000001"
+# The weight of a fresh purchase. Weights are whole numbers, so that no sum depends on the order of the rows.
+_FRESH = 1_000_000
+# Sorting such entries puts the best score first, and the smallest id among equals.
+_ENTRIES = "array<struct<cost:double,craftsman_id:bigint>>"
 
 
 def recommend_craftsmen(facts: DataFrame, cut: date, count: int) -> DataFrame:
     """The `count` best craftsmen, by `place` and `score`, for everyone who ordered before the cut."""
     purchases, seen = observed(
-        facts.where(f"order_created_date < {date_literal(cut)}")
+        facts.where(created_on() < cut)
         .groupBy("customer_id", "craftsman_id")
-        .agg(*named(taste=_faded(cut, TASTE_HALF_LIFE_DAYS), trend=_faded(cut, TREND_HALF_LIFE_DAYS))),
-        taste="coalesce(sum(taste), 1)",
-        trend="coalesce(sum(trend), 1)",
+        .agg(
+            _faded_purchases(cut, TASTE_HALF_LIFE_DAYS).alias("taste"),
+            _faded_purchases(cut, TREND_HALF_LIFE_DAYS).alias("trend"),
+        ),
+        taste=F.sum("taste"),
+        trend=F.sum("trend"),
     )
     purchases = materialize(purchases)
-    share = {name: f"CAST(sum({name}) AS DOUBLE) / {total}" for name, total in seen.get.items()}
+    share = {name: F.sum(name) / (total or 1) for name, total in seen.get.items()}
     craftsmen = purchases.groupBy("craftsman_id").agg(
-        *named(
-            crowd_score=f"{CROWD_PURCHASES} * {share['trend']}",
-            activity=f"least(({share['trend']}) / ({share['taste']}), 1)",
-        )
-    )
-    popular = listed(
-        record(cost=f"-{row.crowd_score}D", craftsman_id=f"{row.craftsman_id}L")
-        for row in craftsmen.orderBy(F.desc("crowd_score"), "craftsman_id").take(count)
-    )
-    scored = splittable_join(purchases, craftsmen, ["craftsman_id"]).selectExpr(
-        "customer_id", "craftsman_id", "-(taste * activity + crowd_score) AS cost"
-    )
-    untried = (
-        f"filter(CAST(array({popular}) AS array<struct<cost:double,craftsman_id:bigint>>),"
-        " other -> NOT array_contains(own.craftsman_id, other.craftsman_id))"
+        (share["trend"] * CROWD_PURCHASES).alias("crowd_score"),
+        F.least(share["trend"] / share["taste"], F.lit(1)).alias("activity"),
     )
+    popular = craftsmen.orderBy(F.desc("crowd_score"), "craftsman_id").take(count)
+    fallback = F.array([F.struct(F.lit(-row.crowd_score), F.lit(row.craftsman_id)) for row in popular])
+
+    score = F.col("taste") / _FRESH * F.col("activity") + F.col("crowd_score")
+    scored = splittable_join(purchases, craftsmen, ["craftsman_id"]).withColumn("cost", -score)
+    return _best_of(scored, fallback.cast(_ENTRIES), count)
+
+
+def _faded_purchases(cut: date, half_life_days: int) -> Column:
+    half_lives = F.datediff(F.lit(cut), created_on()) / half_life_days
+    return F.sum(F.floor(F.pow(0.5, half_lives) * _FRESH) + 1)
+
+
+def _best_of(scored: DataFrame, fallback: Column, count: int) -> DataFrame:
+    """Each customer's best entries among their own scored craftsmen and the fallback ones."""
+    untried = F.filter(fallback, lambda entry: ~F.array_contains("own.craftsman_id", entry["craftsman_id"]))
+    best = F.slice(F.sort_array(F.concat("own", untried)), 1, count)
     return (
-        top_rows(scored, ["customer_id"], "cost, craftsman_id", count)
+        top_rows(scored, ["customer_id"], ["cost", "craftsman_id"], count)
         .groupBy("customer_id")
-        .agg(*named(own="collect_list(struct(cost, craftsman_id))"))
-        .selectExpr("customer_id", f"posexplode(slice(sort_array(concat(own, {untried})), 1, {count}))")
-        .selectExpr("customer_id", "pos + 1 AS place", "col.craftsman_id", "-col.cost AS score")
+        .agg(F.collect_list(F.struct("cost", "craftsman_id")).alias("own"))
+        .select("customer_id", F.posexplode(best).alias("index", "entry"))
+        .select("customer_id", F.col("index") + 1, "entry.craftsman_id", F.negative("entry.cost"))
+        .toDF("customer_id", "place", "craftsman_id", "score")
     )
-
-
-def _faded(cut: date, half_life_days: int) -> str:
-    weight = f"pow(0.5, datediff({date_literal(cut)}, order_created_date) / {half_life_days})"
-    return f"sum(greatest(CAST({weight} AS decimal(7,6)), {_LEAST_WEIGHT}))"

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomhouse.functions.money import MONEY
-from loomhouse.functions.sql import listed, named
 from loomhouse.marketing.loyalty import buying_habits
 from loomhouse.operators.frames import observed
 from loomhouse.sources.star import Star
@@ -30,33 +29,27 @@ def segment_customers(star: Star, as_of: date, segments: int) -> DataFrame:
     """
     habits = buying_habits(star, as_of).select(
         "customer_id",
-        *named(count_order="frequency", customer_money=f"CAST(greatest(monetary, 0) AS {MONEY})"),
+        F.col("frequency").alias("count_order"),
+        F.greatest("monetary", F.lit(0)).cast(MONEY).alias("customer_money"),
         "recency_days",
     )
-    habits, seen = observed(
-        habits,
-        customers="count(*)",
-        **{f"{stat}_{name}": f"{stat}(log1p({name}))" for stat in ("avg", "stddev_pop") for name in FEATURES},
-    )
+    habits, seen = observed(habits, **{name: F.round(F.stddev_pop(F.log1p(name)), 12) for name in FEATURES})
     habits = materialize(habits)
-    moments = seen.get
-    if moments["customers"] == 0:
-        return habits.selectExpr("*", "0 AS segment")
+    spreads = seen.get
+    if None in spreads.values():
+        return habits.withColumn("segment", F.lit(0))
 
-    scaled = (
-        f"(log1p({name}) - {moments[f'avg_{name}']:.12f}D) / {round(moments[f'stddev_pop_{name}'], 12) or 1}D"
-        for name in FEATURES
-    )
-    points = habits.withColumn("features", array_to_vector(F.expr(f"array({listed(scaled)})")))
+    scaled = [F.log1p(name) / (spreads[name] or 1) for name in FEATURES]
+    points = habits.withColumn("features", array_to_vector(F.array(scaled)))
     model = _fit(points, segments)
     spends = [centre[FEATURES.index("customer_money")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=spends.__getitem__)
-    segment = f"CAST(array_position(array({listed(map(str, by_spend))}), prediction) - 1 AS INT) AS segment"
-    return model.transform(points).selectExpr(*habits.columns, segment)
+    segment = (F.array_position(F.lit(by_spend), F.col("prediction")) - 1).cast("int")
+    return model.transform(points).select(*habits.columns, segment.alias("segment"))
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Starts over if a segment ends up empty. That cannot be helped when there are too few different points."""
+    """Starts over if a segment ends up empty, which cannot be helped with too few different points."""
     for seed in _SEEDS:
         model = KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS).fit(points)
         if all(model.summary.clusterSizes):

@@ -9,17 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import named, record, rows_of
 from loomhouse.operators.frames import observed
 from loomhouse.operators.joins import splittable_join
 from loomhouse.storage.scratch import Scratch
 
+# A task holds this many Arrow batches of edges at a time: 200,000 edges with Spark's default batch size.
+_BATCHES_AT_ONCE = 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between the nodes `a` and `b`: each `node` that has a neighbour, with a `component` label.
@@ -29,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     scratch = Scratch(edges.sparkSession)
     passes = []
     for seed in count():
-        edges, seen = observed(_flatten_batches(edges.where("a != b"), seed), edges="count(*)")
+        edges, seen = observed(_flattened(edges.where(F.col("a") != F.col("b")), seed), edges=F.count("*"))
         edges = scratch.table(edges)
         if seen.get["edges"] == 0:
             break
@@ -37,34 +40,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(leaders)
         for end in ("a", "b"):
             edges = edges.join(leaders.toDF(end, f"new_{end}"), end)
-        edges = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+        edges = edges.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        edges = edges.distinct()
     labels = reduce(_follow, reversed(passes)) if passes else edges
     return labels.toDF("node", "component")
 
 
+def _rank(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = "least(" + ", ".join(record(rank=f"xxhash64({seed}, {end})", id=end) for end in "ab") + ")"
-    ends = edges.selectExpr(f"{first_end} AS choice", rows_of(record(node=end) for end in "ab"))
-    return ends.groupBy("node").agg(*named(leader="min(choice).id"))
+    ranked_ends = (F.struct(_rank(end, seed).alias("rank"), F.col(end).alias("id")) for end in ("a", "b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("choice"))
+    return ends.groupBy("node").agg(F.min("choice")["id"].alias("leader"))
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Send each node of an earlier pass on to wherever its leader ended up."""
     followed = splittable_join(earlier, later.toDF("leader", "final"), ["leader"], "left")
-    return followed.selectExpr("node", "coalesce(final, leader) AS leader")
+    return followed.select("node", F.coalesce("final", "leader").alias("leader"))
 
 
-def _flatten_batches(edges: DataFrame, seed: int) -> DataFrame:
-    """Replace the edges of each Arrow batch by stars that connect the same nodes.
+def _flattened(edges: DataFrame, seed: int) -> DataFrame:
+    """Replace each bounded run of edges in a task by stars that connect the same nodes.
 
-    This is the contraction's map-side combiner. It saves the many late passes over a few long chains.
+    This is the map-side combiner of a pass. It saves the many late passes over a few long chains.
     """
 
     # Nested, so that it is shipped by value and executors do not need this package.
     def flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ends = pd.concat([batch.a, batch.b], ignore_index=True)
-            by_rank = np.argsort(np.concatenate([batch.a_rank, batch.b_rank]))
+        for run in map(pd.concat, batched(batches, _BATCHES_AT_ONCE)):
+            ends = pd.concat([run.a, run.b], ignore_index=True)
+            by_rank = np.argsort(np.concatenate([run.a_rank, run.b_rank]))
             nodes = pd.Index(ends.take(by_rank).unique())
             a, b = nodes.get_indexer(ends).reshape(2, -1)
             centre = np.arange(len(nodes))
@@ -75,5 +83,6 @@ def _flatten_batches(edges: DataFrame, seed: int) -> DataFrame:
             is_leaf = centre != np.arange(len(nodes))
             yield pd.DataFrame({"a": nodes[is_leaf], "b": nodes[centre[is_leaf]]})
 
-    ranked = edges.selectExpr("a", "b", *(f"xxhash64({seed}, {end}) AS {end}_rank" for end in "ab"))
-    return ranked.mapInPandas(flatten, edges.select("a", "b").schema)
+    edges = edges.select("a", "b")
+    ranked = edges.withColumns({"a_rank": _rank("a", seed), "b_rank": _rank("b", seed)})
+    return ranked.mapInPandas(flatten, edges.schema)

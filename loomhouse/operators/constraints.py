@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructType
 
-from loomhouse.functions.sql import listed, record
 from loomhouse.schemas import Table
 
-_DECIMAL = re.compile(r"decimal\((\d+),(\d+)\)")
+VIOLATIONS = "array<struct<column_name:string,violation:string>>"
 _EXAMPLES_SHOWN = 5
 
 
@@ -18,28 +18,25 @@ class DuplicateKeyError(ValueError):
     """A key that must be unique is held by several rows."""
 
 
-def violations(table: Table, nullable: Collection[str] = ()) -> str:
+def violations(table: Table, nullable: Collection[str] = ()) -> Column:
     """An array of (column_name, violation) for the values of a row that the table would refuse.
 
     A violation is 'null', or 'overflow' for a decimal too large for its column. A clean row gives none.
     """
     checks = []
-    for column, sql_type in table.types.items():
-        if column not in nullable:
-            checks.append((f"{column} IS NULL", column, "null"))
-        if decimal := _DECIMAL.fullmatch(sql_type):
-            precision, scale = map(int, decimal.groups())
-            checks.append((f"abs({column}) >= {10 ** (precision - scale)}", column, "overflow"))
-    found = listed(
-        f"CASE WHEN {broken} THEN {record(column_name=repr(column), violation=repr(kind))} END"
-        for broken, column, kind in checks
-    )
-    return f"array_compact(array({found}))"
+    for column in StructType.fromDDL(table.ddl):
+        if column.name not in nullable:
+            checks.append((F.isnull(column.name), column.name, "null"))
+        if isinstance(column.dataType, DecimalType):
+            limit = 10 ** (column.dataType.precision - column.dataType.scale)
+            checks.append((F.abs(column.name) >= limit, column.name, "overflow"))
+    found = [F.when(broken, F.struct(F.lit(name), F.lit(kind))) for broken, name, kind in checks]
+    return F.array_compact(F.array(found)).cast(VIOLATIONS)
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], what: str) -> None:
     """Raise DuplicateKeyError, naming a few offending keys, unless each key is held by one row."""
-    repeated = rows.groupBy(*key).count().where("count > 1").take(_EXAMPLES_SHOWN)
+    repeated = rows.groupBy(*key).count().where(F.col("count") > 1).orderBy(*key).take(_EXAMPLES_SHOWN)
     if repeated:
         examples = "; ".join(f"{tuple(row)[:-1]} in {row['count']} rows" for row in repeated)
-        raise DuplicateKeyError(f"{what}: ({listed(key)}) is not unique, for example {examples}")
+        raise DuplicateKeyError(f"{what}: ({', '.join(key)}) is not unique, for example {examples}")

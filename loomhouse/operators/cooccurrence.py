@@ -1,78 +1,90 @@
 """The items that share the most users with each item, counted exactly.
 
 Pairing up the items of every user is quadratic for a user who has nearly all of them. Such wide users are
-never paired. Each gets one bit of a mask per item instead, and two items share as many of them as their masks
+not paired. Each gets one bit of a mask per item instead, and two items share as many of them as their masks
 have bits in common.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import listed, named, record, rows_of
-from loomhouse.operators.joins import splittable_join
+from loomhouse.operators.joins import splittable_join, tiled_join
 from loomhouse.operators.winners import top_rows
 from loomhouse.storage.scratch import materialize
 
 WIDE_FROM_ITEMS = 500
-# The bits of a bigint. Any further wide users are paired like ordinary ones: slower, but as exact.
+# The bits of a bigint. Any further wide users are paired in tiles: slower, but as exact and still balanced.
 MASK_BITS = 63
 
 
-def top_partners(links: DataFrame, count: int, min_shared: int, wide_from: int = WIDE_FROM_ITEMS) -> DataFrame:
+def top_partners(
+    links: DataFrame, count: int, min_shared: int, wide_from: int = WIDE_FROM_ITEMS
+) -> DataFrame:
     """For links of (`item`, `user_id`): each item's `count` best partners with at least `min_shared` users.
 
     Returns `item`, `partner`, `shared` and `place`; ties go to the smaller partner. User ids are integers.
     """
     links = materialize(links.distinct())
-    widths = links.groupBy("user_id").count().where(f"count >= {wide_from}")
-    wide_users = [row.user_id for row in widths.orderBy(F.desc("count"), "user_id").take(MASK_BITS)]
-
-    wide_ids = f"CAST(array({listed(map(str, wide_users))}) AS array<bigint>)"
-    links = links.selectExpr("*", f"CAST(array_position({wide_ids}, user_id) AS INT) - 1 AS bit")
-    masks = links.where("bit >= 0").groupBy("item").agg(*named(mask="bit_or(shiftleft(1L, bit))"))
-    pairs = _with_an_ordinary_user(links.where("bit < 0"), masks, min_shared)
-    if len(wide_users) >= min_shared:
-        pairs = pairs.unionByName(_through_wide_users_alone(masks, count, min_shared))
-        pairs = pairs.groupBy("item", "partner").agg(*named(shared="max(shared)"))
-    return top_rows(pairs, ["item"], "shared DESC, partner", count)
-
-
-def _with_an_ordinary_user(links: DataFrame, masks: DataFrame, min_shared: int) -> DataFrame:
-    """The full count of every pair that at least one ordinary user links."""
-    left = splittable_join(links, masks, ["item"], "left").selectExpr("user_id", "item", "coalesce(mask, 0) AS mask")
+    widths = links.groupBy("user_id").count().where(F.col("count") >= wide_from)
+    widest = [row.user_id for row in widths.orderBy(F.desc("count"), "user_id").take(MASK_BITS + 1)]
+
+    masked_users = F.lit(widest[:MASK_BITS]).cast("array<bigint>")
+    links = links.withColumn("bit", (F.array_position(masked_users, F.col("user_id")) - 1).cast("int"))
+    is_masked = F.col("bit") >= 0
+    masks = links.where(is_masked).groupBy("item").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mask"))
+
+    tile_rows = wide_from if len(widest) > MASK_BITS else None
+    pairs = _with_an_ordinary_user(links.where(~is_masked), masks, min_shared, tile_rows)
+    if len(widest) >= min_shared:
+        pairs = pairs.unionByName(_through_wide_users_alone(masks, count, min_shared, wide_from))
+        pairs = pairs.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+    return top_rows(pairs, ["item"], [F.desc("shared"), "partner"], count)
+
+
+def _common_bits() -> Column:
+    return F.col("mask").bitwiseAND(F.col("partner_mask"))
+
+
+def _with_an_ordinary_user(
+    links: DataFrame, masks: DataFrame, min_shared: int, tile_rows: int | None
+) -> DataFrame:
+    """The full count of every pair that at least one unmasked user links."""
+    left = splittable_join(links, masks, ["item"], "left").select("user_id", "item", "mask").fillna(0, "mask")
     right = left.toDF("user_id", "partner", "partner_mask")
-    both_ways = (record(item="item", partner="partner"), record(item="partner", partner="item"))
+    met = tiled_join(left, right, "user_id", "item", tile_rows) if tile_rows else left.join(right, "user_id")
+    mirrored = F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
     return (
-        left.join(right, "user_id")
-        .where("item < partner")
+        met.where(F.col("item") < F.col("partner"))
         .groupBy("item", "partner")
-        .agg(*named(shared="count(*) + max(bit_count(mask & partner_mask))"))
-        .where(f"shared >= {min_shared}")
-        .selectExpr(rows_of(both_ways), "shared")
+        .agg((F.count("*") + F.max(F.bit_count(_common_bits()))).alias("shared"))
+        .where(F.col("shared") >= min_shared)
+        .select(F.inline(F.array(F.struct("item", "partner"), mirrored)), "shared")
     )
 
 
-def _through_wide_users_alone(masks: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Each item's best partners if only the wide users counted.
+def _through_wide_users_alone(masks: DataFrame, count: int, min_shared: int, tile_rows: int) -> DataFrame:
+    """Each item's best partners if only the masked users counted.
 
-    Ordinary users only raise counts. So a partner outside this list can reach the top only with their help,
+    Other users only raise counts. So a partner outside this list can reach the top only with their help,
     and is then found by the pairing. Items with equal masks have the same list, which is worked out once per
     mask, one longer than asked because it may hold the item itself.
     """
-    masks = masks.where(f"bit_count(mask) >= {min_shared}")
-    each_bit = f"explode(filter(sequence(0, {MASK_BITS - 1}), bit -> getbit(mask, bit) = 1)) AS bit"
-    contenders = top_rows(masks, ["mask"], "item", count + 1)
+    masks = materialize(masks.where(F.bit_count("mask") >= min_shared))
+    all_bits = F.sequence(F.lit(0), F.lit(MASK_BITS - 1))
+    each_bit = F.explode(F.filter(all_bits, lambda bit: F.getbit("mask", bit) == 1)).alias("bit")
+    seekers = masks.select("mask").distinct().select("mask", each_bit)
+    contenders = top_rows(masks, ["mask"], ["item"], count + 1).select(
+        F.col("item").alias("partner"), F.col("mask").alias("partner_mask"), each_bit
+    )
     matches = (
-        masks.select("mask")
-        .distinct()
-        .selectExpr("mask", each_bit)
-        .join(contenders.selectExpr("item AS partner", "mask AS partner_mask", each_bit), "bit")
+        tiled_join(seekers, contenders, "bit", "mask", tile_rows)
         # Two masks meet once per common bit; only the meeting on the highest is kept.
         .where("shiftright(mask & partner_mask, bit) = 1")
-        .selectExpr("mask", "partner", "CAST(bit_count(mask & partner_mask) AS BIGINT) AS shared")
-        .where(f"shared >= {min_shared}")
+        .select("mask", "partner", F.bit_count(_common_bits()).cast("bigint").alias("shared"))
+        .where(F.col("shared") >= min_shared)
     )
-    best = top_rows(matches, ["mask"], "shared DESC, partner", count + 1)
-    return splittable_join(masks, best, ["mask"]).where("item != partner").select("item", "partner", "shared")
+    best = top_rows(matches, ["mask"], [F.desc("shared"), "partner"], count + 1)
+    listed = splittable_join(masks, best, ["mask"])
+    return listed.where(F.col("item") != F.col("partner")).select("item", "partner", "shared")

@@ -7,13 +7,13 @@ happen, a fixed number however long it is, and only texts with an equal signatur
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import combinations, product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
-from loomhouse.functions.sql import listed, record, rows_of
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 MAX_EDITS = 2
 # A signature then covers three fifths of the text, which stays selective inside a very large block.
@@ -29,6 +29,7 @@ class _Alignment(NamedTuple):
     growth: int = 0
 
 
+_ALIGNMENTS_TYPE = "array<struct<first:int,second:int,shift:int,growth:int>>"
 _UNEDITED = [_Alignment(first, second) for first, second in combinations(range(SEGMENTS), 2)]
 # Two edits in one segment are covered by taking its neighbour as the second. Nothing lies between
 # neighbours, so their shift does not matter.
@@ -52,25 +53,27 @@ def within_two_edits(
     return (
         _signed(left, left_text, _EDITED)
         .join(_signed(right, right_text, _UNEDITED), [*block, "_signature"])
-        .selectExpr("* EXCEPT (_signature)", f"levenshtein({left_text}, {right_text}, {MAX_EDITS}) AS distance")
-        .where("distance >= 0")
+        .drop("_signature")
+        .withColumn("distance", F.levenshtein(left_text, right_text, MAX_EDITS))
+        .where(F.col("distance") >= 0)
         .distinct()
     )
 
 
 def _signed(rows: DataFrame, text: str, alignments: Sequence[_Alignment]) -> DataFrame:
-    def start(segment: str) -> str:
-        return f"CAST(_length * ({segment}) DIV {SEGMENTS} AS INT)"
+    each = F.from_json(F.lit(json.dumps([one._asdict() for one in alignments])), _ALIGNMENTS_TYPE)
+    first, second, shift, growth = (F.col(f"_alignment.{name}") for name in _Alignment._fields)
+    length = F.col("_unedited_length")
 
-    intact = (
-        f"left({text}, {start('_first')})",
-        f"substring({text}, {start('_first + 1')} + _shift + 1, {start('_second')} - {start('_first + 1')})",
-        f"right({text}, _length - {start('_second + 1')})",
-    )
-    each = rows_of(record(**{f"_{name}": str(value) for name, value in one._asdict().items()}) for one in alignments)
+    def start(segment: Column) -> Column:
+        return (length * segment / SEGMENTS).cast("int")
+
+    before = F.left(text, start(first))
+    between = F.substring(text, start(first + 1) + shift + 1, start(second) - start(first + 1))
+    after = F.right(text, length - start(second + 1))
     return (
-        rows.selectExpr("*", each)
-        .selectExpr("*", f"length({text}) - _growth AS _length")
-        .where("_length >= 0")
-        .selectExpr(*rows.columns, f"xxhash64(_length, _first, _second, {listed(intact)}) AS _signature")
+        rows.withColumn("_alignment", F.explode(each))
+        .withColumn("_unedited_length", F.length(text) - growth)
+        .where(length >= 0)
+        .select(*rows.columns, F.xxhash64(length, first, second, before, between, after).alias("_signature"))
     )

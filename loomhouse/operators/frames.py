@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
-from loomhouse.functions.sql import named
+from loomhouse.functions.columns import aliased
 from loomhouse.schemas import Table
 
 
@@ -22,13 +22,17 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
 
 
-def observed(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, Observation]:
-    """The rows with aggregates attached that are filled in by the next action on them."""
+def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """The rows with aggregates attached that are filled in by the next action on them.
+
+    Observe after the last shuffle: only there does a retried task count once.
+    """
     observation = Observation()
-    return rows.observe(observation, *named(**metrics)), observation
+    return rows.observe(observation, *aliased(metrics)), observation
 
 
-def from_records(spark: SparkSession, table: Table, records: Sequence[Mapping[str, Any]]) -> DataFrame:
-    """A handful of rows, such as log entries, as a DataFrame that is written as one file."""
-    columns = {column: [entry[column] for entry in records] for column in table.columns}
-    return spark.createDataFrame(pa.table(columns), table.ddl).coalesce(1)
+def small_frame(spark: SparkSession, ddl: str, rows: Sequence[Sequence[object]]) -> DataFrame:
+    """A handful of rows, such as log entries. Going through Arrow spares Spark starting Python workers."""
+    schema = StructType.fromDDL(ddl)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import all_present, listed, named, record
+from loomhouse.functions.columns import aliased, all_of, all_present
 
 # With this many groups served by broadcast, no other can hold more than a thousandth of the rows.
 HOT_GROUPS = 1000
 
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join whose hot keys in `rows` adaptive execution can always split.
+    """An inner, left, semi or anti equi-join whose hot keys in `rows` adaptive execution can always split.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing downstream
     counts on the join's partitioning. A lookup that was grouped by the key, or a grouping by the key after
@@ -23,35 +23,57 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how:
     """
     aliases = {column: f"_lookup_{column}" for column in key}
     lookup = lookup.where(all_present(key)).withColumnsRenamed(aliases)
-    condition = " AND ".join(f"{column} <=> {alias}" for column, alias in aliases.items())
-    return rows.join(lookup, F.expr(condition), how).drop(*aliases.values())
+    same_key = all_of(F.equal_null(column, alias) for column, alias in aliases.items())
+    return rows.join(lookup, same_key, how).drop(*aliases.values())
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str, tile_rows: int) -> DataFrame:
+    """A many-to-many equi-join that spreads the output of each large key over many tasks.
+
+    Adaptive execution only sees the size of a join's input. Here the left rows of a key are dealt into
+    tiles of about `tile_rows` by their `spread_by` column, and its right rows are sent to every tile.
+    """
+    large_keys = (
+        left.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles")).where(F.col("_tiles") > 1)
+    )
+    tiles = F.coalesce("_tiles", F.lit(1))
+    left, right = (splittable_join(side, large_keys, [key], "left") for side in (left, right))
+    left = left.withColumn("_tile", F.pmod(F.xxhash64(spread_by), tiles)).drop("_tiles")
+    right = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("_tiles")
+    # A fixed number of partitions keeps Spark from merging tiles again because their input is small.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(partitions, key, "_tile").join(right, [key, "_tile"]).drop("_tile")
 
 
 def with_group_summary(
     rows: DataFrame,
     key: Sequence[str],
-    spread_by: Sequence[str],
-    aggregates: Mapping[str, str],
+    spread_by: str,
+    aggregates: Mapping[str, Column],
     summarised: DataFrame | None = None,
 ) -> DataFrame:
     """Add aggregates over each row's group to the row, without gathering the group as a window would.
 
     The summaries of the largest groups are broadcast. Their rows pass the shuffle join, which serves all
-    other groups, under a key salted with the `spread_by` columns. Null is a key value like any other.
+    other groups, under a key salted with the `spread_by` column. Null is a key value like any other.
     `rows` is read twice, unless `summarised` gives the same rows in a form that is cheaper to aggregate.
     """
-    group = f"struct({listed(key)})"
+    group = F.struct(*key)
     summaries = (
         (rows if summarised is None else summarised)
         .groupBy(*key)
-        .agg(*named(_summary=record(_rows="count(*)", **aggregates)))
+        .agg(F.struct(F.count("*").alias("_rows"), *aliased(aggregates)).alias("_summary"))
     )
     largest = summaries.orderBy(F.desc("_summary._rows")).limit(HOT_GROUPS)
-    hot = largest.select(*named(_hot_key=group, _hot="_summary"))
-    rest = summaries.select(*named(_salted_key=record(id=group, salt="0L"), _rest="_summary"))
-    salt = f"IF(_hot IS NULL, 0L, xxhash64({listed(spread_by)}))"
+    hot = largest.select(group.alias("_hot_key"), F.col("_summary").alias("_hot"))
+    rest = summaries.select(_salted(group, F.lit(0)).alias("_rest_key"), F.col("_summary").alias("_rest"))
+    salt = F.when(F.isnull("_hot"), 0).otherwise(F.xxhash64(spread_by))
     return (
-        rows.join(F.broadcast(hot), F.expr(f"{group} = _hot_key"), "left")
-        .join(rest, F.expr(f"{record(id=group, salt=salt)} = _salted_key"), "left")
-        .selectExpr(*rows.columns, *(f"coalesce(_hot, _rest).{name} AS {name}" for name in aggregates))
+        rows.join(F.broadcast(hot), group == F.col("_hot_key"), "left")
+        .join(rest, _salted(group, salt) == F.col("_rest_key"), "left")
+        .select(*rows.columns, *(F.coalesce("_hot", "_rest")[name].alias(name) for name in aggregates))
     )
+
+
+def _salted(group: Column, salt: Column) -> Column:
+    return F.struct(group.alias("id"), salt.cast("bigint").alias("salt"))

@@ -9,28 +9,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomhouse.operators.frames import observed
+from loomhouse.operators.frames import observed, small_frame
 from loomhouse.storage.scratch import Scratch, materialize
 
-# The lower 33 bits of monotonically_increasing_id count the rows of a partition.
-_PLACE = ("spark_partition_id() AS _partition", f"monotonically_increasing_id() % {1 << 33} + 1 AS _row")
-
 
 def with_new_ids(rows: DataFrame, column: str, after: int, scratch: Scratch) -> tuple[DataFrame, int]:
     """Give each row a unique id above `after`, with no shuffle. Ids may have gaps.
 
     Also returns the end of the id range used, from which the next call must go on.
     """
-    placed, seen = observed(rows.selectExpr("*", *_PLACE), partitions="max(_partition) + 1", rows="max(_row)")
+    placed, seen = observed(_with_places(rows), partitions=F.max("_partition") + 1, longest=F.max("_row"))
     stored = scratch.table(placed)
     extent = seen.get
-    partitions, stride = extent["partitions"] or 0, extent["rows"] or 0
-    numbered = stored.selectExpr(f"{after}L + _partition * {stride}L + _row AS {column}", *rows.columns)
-    return numbered, after + partitions * stride
+    partitions, stride = extent["partitions"] or 0, extent["longest"] or 0
+    new_id = F.col("_partition") * stride + F.col("_row") + after
+    return stored.select(new_id.alias(column), *rows.columns), after + partitions * stride
 
 
 def with_positions(rows: DataFrame, column: str, order_by: Sequence[str | Column]) -> tuple[DataFrame, int]:
@@ -38,12 +34,18 @@ def with_positions(rows: DataFrame, column: str, order_by: Sequence[str | Column
 
     Make the order unique: that makes the numbers repeatable and spreads a hot value over many partitions.
     """
-    stored = materialize(rows.orderBy(*order_by).selectExpr("*", *_PLACE))
+    stored = materialize(_with_places(rows.orderBy(*order_by)))
+    # What is collected and broadcast here is one row per shuffle partition.
     sizes = dict(sorted(stored.groupBy("_partition").count().collect()))
     *starts, total = accumulate(sizes.values(), initial=0)
-    # One row per shuffle partition.
-    offsets = rows.sparkSession.createDataFrame(
-        pa.table({"_partition": list(sizes), "_start": starts}), "_partition int, _start bigint"
+    offsets = small_frame(
+        rows.sparkSession, "_partition bigint, _start bigint", list(zip(sizes, starts, strict=True))
     )
-    numbered = stored.join(F.broadcast(offsets), "_partition")
-    return numbered.selectExpr(f"_start + _row AS {column}", *rows.columns), total
+    position = (F.col("_start") + F.col("_row")).alias(column)
+    return stored.join(F.broadcast(offsets), "_partition").select(position, *rows.columns), total
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    # The lower 33 bits of this id count the rows of a partition.
+    row = F.monotonically_increasing_id() % (1 << 33) + 1
+    return rows.withColumns({"_partition": F.spark_partition_id().cast("bigint"), "_row": row})

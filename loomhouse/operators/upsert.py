@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import listed
+from loomhouse.functions.columns import all_of
 from loomhouse.operators.joins import splittable_join
 
 
@@ -23,25 +23,26 @@ def upsert(
     Every stored row of an incoming key takes its `overwrite` columns, nulls too; with `if_changed`, only
     if one of those columns differs. Incoming rows of other keys are inserted, so they need all columns of
     `stored`. A key that holds a null matches nothing. A stored key must not come in more than once.
+
+    This takes a left and an anti join. A single full join could neither broadcast a small batch nor have
+    a hot key split.
     """
-    updates = incoming.selectExpr(*key, f"struct({listed(overwrite)}) AS _new")
-    applies = "_new IS NOT NULL"
+    applies = F.isnotnull("_new")
     if if_changed:
-        applies += " AND NOT (" + " AND ".join(f"{name} <=> _new.{name}" for name in if_changed) + ")"
-    old_rows = splittable_join(stored, updates, key, "left").selectExpr(
-        *(
-            f"IF({applies}, _new.{name}, {name}) AS {name}" if name in overwrite else name
-            for name in stored.columns
-        ),
-        f"IF({applies}, 'updated', 'kept') AS action",
+        applies &= ~all_of(F.equal_null(name, f"_new.{name}") for name in if_changed)
+    changes = {name: F.when(applies, F.col(f"_new.{name}")).otherwise(F.col(name)) for name in overwrite}
+    old_rows = (
+        splittable_join(stored, incoming.select(*key, F.struct(*overwrite).alias("_new")), key, "left")
+        .withColumns(changes | {"action": F.when(applies, "updated").otherwise("kept")})
+        .drop("_new")
     )
     # The right side of an anti join cannot be split, so copies of a key are removed before the shuffle.
-    unknown = incoming.join(stored.select(*key).distinct(), list(key), "left_anti")
-    return old_rows.unionByName(unknown.selectExpr(*stored.columns, "'inserted' AS action"))
+    new_rows = incoming.join(stored.select(*key).distinct(), list(key), "left_anti")
+    return old_rows.unionByName(new_rows.select(*stored.columns, F.lit("inserted").alias("action")))
 
 
 def without_keys(stored: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key `other` does not hold. Keys are unique on both sides; null equals null."""
-    keys = other.selectExpr(*(f"{column} AS _other_{column}" for column in key))
-    condition = " AND ".join(f"{column} <=> _other_{column}" for column in key)
-    return stored.join(keys, F.expr(condition), "left_anti")
+    """The stored rows whose key `other`, which holds each key once, does not hold. Null equals null."""
+    aliases = {column: f"_other_{column}" for column in key}
+    same_key = all_of(F.equal_null(column, alias) for column, alias in aliases.items())
+    return stored.join(other.select(*key).withColumnsRenamed(aliases), same_key, "left_anti")

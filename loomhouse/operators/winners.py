@@ -8,37 +8,47 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import listed, named, record
+from loomhouse.functions.columns import aliased
 
 
-def greatest_row(rows: DataFrame, key: Sequence[str], ranked: Sequence[str], **aggregates: str) -> DataFrame:
+def greatest_row(
+    rows: DataFrame, key: Sequence[str], ranked: Sequence[str], **aggregates: Column
+) -> DataFrame:
     """Per key, the greatest combination of the `ranked` columns: nulls lowest, text by code point."""
     return (
         rows.groupBy(*key)
-        .agg(*named(_winner=f"max(struct({listed(ranked)}))", **aggregates))
-        .selectExpr(*key, "_winner.*", *aggregates)
+        .agg(F.max(F.struct(*ranked)).alias("_winner"), *aliased(aggregates))
+        .select(*key, "_winner.*", *aggregates)
     )
 
 
-def top_rows(rows: DataFrame, key: Sequence[str], order_by: str, count: int) -> DataFrame:
+def first_by(column: str, rank: Column | str) -> Column:
+    """Aggregate: the column's value in the row of lowest rank. Ties take the smallest; nulls are skipped."""
+    return F.min(F.when(F.isnotnull(column), F.struct(rank, column)))[column]
+
+
+def top_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[str | Column], count: int) -> DataFrame:
     """The first `count` rows per key, numbered from 1 in `place`.
 
     For counts up to `spark.sql.optimizer.windowGroupLimitThreshold`, each task sends on only its own first.
     """
-    place = f"row_number() OVER (PARTITION BY {listed(key)} ORDER BY {order_by})"
-    return rows.selectExpr("*", f"{place} AS place").where(f"place <= {count}")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def value_counts(rows: DataFrame, key: Sequence[str], columns: Sequence[str], **aggregates: str) -> DataFrame:
+def value_counts(
+    rows: DataFrame, key: Sequence[str], columns: Sequence[str], **aggregates: Column
+) -> DataFrame:
     """Count the values of several columns per key in one pass.
 
     A result row counts one value of the column named in `counted` as `frequency`; the other columns are null.
     """
-    counted = "CASE " + " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in columns) + " END"
+    counted = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
     return rows.groupingSets([[*key, column] for column in columns], *key, *columns).agg(
-        *named(counted=counted, frequency="count(*)", **aggregates)
+        counted.alias("counted"), F.count("*").alias("frequency"), *aliased(aggregates)
     )
 
 
@@ -52,26 +62,23 @@ class MostFrequent:
     column: str
     frequency: str = "frequency"
 
-    @property
-    def value(self) -> str:
-        return f"{self._extreme('min', f'-{self.frequency}')}.value"
+    def value(self) -> Column:
+        return F.min(self._candidate(F.negative(self.frequency)))[self.column]
 
-    @property
-    def count(self) -> str:
-        return f"max({self._own(self.frequency)})"
+    def count(self) -> Column:
+        return F.max(self.own(F.col(self.frequency)))
 
-    @property
-    def is_tied(self) -> str:
-        return f"NOT ({self.value} <=> {self._extreme('max', self.frequency)}.value)"
+    def is_tied(self) -> Column:
+        last_of_the_best = F.max(self._candidate(F.col(self.frequency)))[self.column]
+        return ~F.equal_null(self.value(), last_of_the_best)
 
-    @property
-    def total(self) -> str:
+    def total(self) -> Column:
         """All rows counted, whatever their value."""
-        return f"sum({self._own(self.frequency)})"
+        return F.sum(self.own(F.col(self.frequency)))
 
-    def _own(self, expression: str) -> str:
-        return f"CASE WHEN counted = '{self.column}' AND {self.frequency} > 0 THEN {expression} END"
+    def own(self, expression: Column) -> Column:
+        """The expression on the rows that count this column, and null on all others."""
+        return F.when(F.col("counted") == self.column, expression)
 
-    def _extreme(self, function: str, weight: str) -> str:
-        candidate = record(weight=weight, missing=f"{self.column} IS NULL", value=self.column)
-        return f"{function}({self._own(candidate)})"
+    def _candidate(self, weight: Column) -> Column:
+        return self.own(F.struct(weight, F.isnull(self.column), self.column))

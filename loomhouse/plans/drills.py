@@ -11,9 +11,9 @@ from contextlib import suppress
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.dates import date_literal, time_literal
-from loomhouse.functions.sql import named
+from loomhouse.functions.dates import wall_clock
 from loomhouse.operators.frames import union_all
 from loomhouse.plans.load import load_warehouse
 from loomhouse.plans.refresh import RefreshStatus, refresh_report
@@ -57,18 +57,7 @@ def load_drill(extracts: Sequence[Extract], warehouse: Warehouse, first_run_time
         listener = stop_after(Step.DIMENSIONS_MERGED) if attempt == 1 else log_step
         with suppress(RunStopped):
             load_warehouse(extracts, warehouse, run_time, on_step=listener)
-        published = warehouse.snapshot()
-        sightings += [
-            published.read(table).agg(
-                *named(
-                    attempt=str(attempt),
-                    table_name=repr(table.name),
-                    row_count="count(*)",
-                    stamped_rows=f"count_if(load_dttm = {time_literal(run_time)})",
-                )
-            )
-            for table in STAR_TABLES
-        ]
+        sightings.append(_star_as_seen(attempt, run_time, warehouse.snapshot()))
     return union_all(sightings)
 
 
@@ -88,16 +77,26 @@ def refresh_drill(star: Star, warehouse: Warehouse, run_date: date) -> DataFrame
     return union_all(sightings)
 
 
+def _star_as_seen(attempt: int, run_time: datetime, published: Snapshot) -> DataFrame:
+    return union_all(
+        published.read(table).agg(
+            F.lit(attempt).alias("attempt"),
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("load_dttm") == wall_clock(run_time)).alias("stamped_rows"),
+        )
+        for table in STAR_TABLES
+    )
+
+
 def _report_as_seen(attempt: int, status: RefreshStatus, published: Snapshot) -> DataFrame:
     months = union_all(published.read(table).select(*REPORT_KEY) for table in (REPORT, QUARANTINE)).distinct()
     return months.unionByName(published.read(MARK_LOG), allowMissingColumns=True).agg(
-        *named(
-            attempt=str(attempt),
-            mark_read=date_literal(status.mark_read),
-            delta_orders=f"{status.delta_orders}L",
-            delta_customers=f"{status.delta_customers}L",
-            log_rows="count(load_dttm)",
-            mark_after="max(load_dttm)",
-            months_held="count(report_period)",
-        )
+        F.lit(attempt).alias("attempt"),
+        F.lit(status.mark_read).alias("mark_read"),
+        F.lit(status.delta_orders).cast("bigint").alias("delta_orders"),
+        F.lit(status.delta_customers).cast("bigint").alias("delta_customers"),
+        F.count("load_dttm").alias("log_rows"),
+        F.max("load_dttm").alias("mark_after"),
+        F.count("report_period").alias("months_held"),
     )

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
-from datetime import datetime
+from dataclasses import astuple
+from datetime import date, datetime
 from functools import partial
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from loomhouse.functions.orders import created_on, is_dated
 from loomhouse.load.dimensions import merge_dimension
 from loomhouse.load.facts import merge_facts, resolve_keys
-from loomhouse.load.merge import MergePolicy
+from loomhouse.load.merge import DEFAULT_POLICY, MergeCounts, MergePolicy
 from loomhouse.load.staging import STAGING, stage
-from loomhouse.operators.frames import from_records
 from loomhouse.plans.steps import Step, StepListener, log_step, logger
-from loomhouse.schemas import DIMENSIONS, FACTS, STAR_TABLES, Table
+from loomhouse.schemas import DIMENSIONS, Table
 from loomhouse.session import side_by_side
 from loomhouse.sources.extracts import Extract
-from loomhouse.sources.star import IS_DATED, read_dimensions
+from loomhouse.sources.star import read_dimensions
 from loomhouse.storage.warehouse import Warehouse
 
 LOAD_LOG = Table(
@@ -40,62 +43,62 @@ def load_warehouse(
     extracts: Sequence[Extract],
     warehouse: Warehouse,
     run_time: datetime,
-    policy: MergePolicy = MergePolicy(),
+    policy: MergePolicy = DEFAULT_POLICY,
+    *,
     run_name: str | None = None,
     batch: int = 0,
     on_step: StepListener = log_step,
-) -> None:
+) -> list[MergeCounts]:
     """Stage the extracts, upsert the three dimensions and then the fact, and publish all of it at once.
 
-    The load log gets a row per table, which also counts keys that came with conflicting values and staged
-    rows that gave no fact. A load is known by its name, by default its run time, and its batch. Starting
-    one again after it was published does nothing, so a scheduler may retry without doubling undated orders.
+    Returns what happened to each table. The load log keeps the same, and the number of staged rows that gave
+    no fact. A load is known by its name, by default its run time, and its batch. Starting one again after it
+    was published does and returns nothing, so a scheduler may retry without doubling undated orders.
     """
     run_name = run_name or f"load {run_time.isoformat()}"
     if warehouse.snapshot().has_finished(run_name, batch):
-        logger.info("%s, batch %d, is already published", run_name, batch)
-        return
+        logger.warning("%s, batch %d, is already published and was skipped", run_name, batch)
+        return []
 
-    spark = warehouse.spark
     with warehouse.transaction() as transaction:
         lost_rows = stage(transaction, extracts)
         staged = transaction.read(STAGING)
-        on_step(Step.STAGED, {"lost_rows": lost_rows})
-
-        counts = side_by_side(
-            spark, *(partial(merge_dimension, transaction, each, staged, run_time, policy) for each in DIMENSIONS)
-        )
-        on_step(Step.DIMENSIONS_MERGED, tuple(counts))
-
-        resolved = resolve_keys(staged, read_dimensions(transaction))
-        counts.append(merge_facts(transaction, resolved, run_time, policy))
-        on_step(Step.FACTS_MERGED, counts[-1])
-
-        sizes = side_by_side(spark, *(transaction.read(table).count for table in STAR_TABLES))
-        run = {"run_name": run_name, "batch": batch, "load_dttm": run_time}
-        entries = [
-            run
-            | asdict(merged)
-            | {"table_name": table.name, "rows_after": size, "lost_rows": lost_rows if table is FACTS else 0}
-            for table, merged, size in zip(STAR_TABLES, counts, sizes, strict=True)
-        ]
-        transaction.append(LOAD_LOG, from_records(spark, LOAD_LOG, entries))
+        on_step(Step.STAGED, {"staged_rows": transaction.row_count(STAGING), "lost_rows": lost_rows})
+
+        merges = (partial(merge_dimension, transaction, one, staged, run_time, policy) for one in DIMENSIONS)
+        dimensions = side_by_side(warehouse.spark, *merges)
+        on_step(Step.DIMENSIONS_MERGED, dimensions)
+
+        facts = merge_facts(transaction, resolve_keys(staged, read_dimensions(transaction)), run_time, policy)
+        on_step(Step.FACTS_MERGED, facts)
+
+        run = (run_name, batch, run_time)
+        entries = [(*run, *astuple(counts), 0) for counts in dimensions]
+        transaction.log(LOAD_LOG, *entries, (*run, *astuple(facts), lost_rows))
         transaction.mark_finished(run_name, batch)
+    return [*dimensions, facts]
 
 
 def backfill(
     extract: Extract,
     warehouse: Warehouse,
     run_time: datetime,
-    policy: MergePolicy = MergePolicy(),
+    policy: MergePolicy = DEFAULT_POLICY,
+    *,
     on_step: StepListener = log_step,
 ) -> None:
     """Load an order system's whole history, undated orders first and then year by year.
 
     Each year is published on its own, and a restart goes on with the first that is not.
     """
-    batches = extract.wide_rows().selectExpr(f"coalesce(year(order_created_date), {UNDATED_BATCH})").distinct()
-    for (year,) in sorted(batches.collect()):
-        in_year = f"order_created_date BETWEEN make_date({year}, 1, 1) AND make_date({year}, 12, 31)"
-        orders = extract.where(f"NOT {IS_DATED}" if year == UNDATED_BATCH else in_year)
-        load_warehouse([orders], warehouse, run_time, policy, f"backfill {extract.system.name}", year, on_step)
+    name = f"backfill {extract.system.name}"
+    years = extract.wide_rows().select(F.coalesce(F.year(created_on()), F.lit(UNDATED_BATCH))).distinct()
+    for (year,) in sorted(years.collect()):
+        orders = extract.where(_in_batch(year))
+        load_warehouse([orders], warehouse, run_time, policy, run_name=name, batch=year, on_step=on_step)
+
+
+def _in_batch(year: int) -> Column:
+    if year == UNDATED_BATCH:
+        return ~is_dated()
+    return created_on().between(date(year, 1, 1), date(year, 12, 31))

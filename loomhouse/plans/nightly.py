@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from loomhouse.load.merge import MergePolicy
+from loomhouse.load.merge import DEFAULT_POLICY, MergePolicy
 from loomhouse.plans.load import load_warehouse
 from loomhouse.plans.refresh import FavouritesFrom, RefreshPolicy, refresh_report
 from loomhouse.plans.steps import StepListener, log_step
@@ -19,8 +19,9 @@ def load_and_refresh(
     extracts: Sequence[Extract],
     warehouse: Warehouse,
     run_time: datetime,
-    policy: MergePolicy = MergePolicy(),
+    policy: MergePolicy = DEFAULT_POLICY,
     favourites_from: FavouritesFrom = FavouritesFrom.DELTA,
+    *,
     on_step: StepListener = log_step,
 ) -> None:
     """Create the report tables if they are missing, load the extracts, and refresh from what was published.

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loomhouse.functions.money import MONEY
 from loomhouse.load.merge import MergePolicy, OnDuplicate
@@ -23,18 +24,18 @@ from loomhouse.schemas import ORDER_STATE_COLUMNS
 from loomhouse.sources.extracts import ACQUIRED_SITE, read_extracts
 from loomhouse.sources.star import Star
 from loomhouse.sources.tables import TableFolder
-from loomhouse.storage.warehouse import Warehouse
+from loomhouse.storage.warehouse import Snapshot, Warehouse
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the regular load and return all facts. `old_order_id` is null for those it inserted."""
     folder = TableFolder(spark, data_dir)
     warehouse = trial_warehouse(folder)
-    last_old_id = warehouse.snapshot().manifest.last_ids["order_id"]
+    before = warehouse.snapshot()
     load_warehouse(read_extracts(folder), warehouse, run_time)
-    return _described_facts(warehouse).selectExpr(
+    return _described_facts(warehouse).select(
         "order_id",
-        f"IF(order_id <= {last_old_id}, order_id, NULL) AS old_order_id",
+        _if_known(before, "order_id").alias("old_order_id"),
         "product_id",
         "craftsman_id",
         "customer_id",
@@ -60,7 +61,7 @@ def warehouse_first_load(spark: SparkSession, data_dir: str, run_time: datetime
     warehouse = Warehouse.fresh(spark)
     extracts = read_extracts(TableFolder(spark, data_dir))
     load_warehouse(extracts, warehouse, run_time, MergePolicy(OnDuplicate.INSERT_ALL))
-    return _described_facts(warehouse).selectExpr(
+    return _described_facts(warehouse).select(
         "order_id",
         "craftsman_email",
         "craftsman_address",
@@ -86,8 +87,8 @@ def acquired_site_backfill(spark: SparkSession, data_dir: str, run_time: datetim
     warehouse = trial_warehouse(folder)
     (extract,) = read_extracts(folder, [ACQUIRED_SITE])
     backfill(extract, warehouse, run_time)
-    return warehouse.read(LOAD_LOG).selectExpr(
-        "batch AS batch_year", "table_name", "updated_rows", "inserted_rows", "rows_after"
+    return warehouse.read(LOAD_LOG).select(
+        F.col("batch").alias("batch_year"), "table_name", "updated_rows", "inserted_rows", "rows_after"
     )
 
 
@@ -107,22 +108,25 @@ def sources_to_report_refresh(spark: SparkSession, data_dir: str, run_time: date
     """Load all sources, build the report, and return every customer month, stored or quarantined."""
     folder = TableFolder(spark, data_dir)
     warehouse = trial_warehouse(folder)
-    last_old_id = warehouse.snapshot().manifest.last_ids["customer_id"]
+    before = warehouse.snapshot()
     load_and_refresh(read_extracts(folder), warehouse, run_time)
+    columns = [
+        _if_known(before, "customer_id").alias("old_customer_id"),
+        "customer_name",
+        "customer_email",
+        "report_period",
+        F.col("customer_money").cast(MONEY),
+        "platform_money",
+        "count_order",
+        "count_order_done",
+    ]
     published = warehouse.snapshot()
-    return union_all(
-        published.read(table).selectExpr(
-            f"IF(customer_id <= {last_old_id}, customer_id, NULL) AS old_customer_id",
-            "customer_name",
-            "customer_email",
-            "report_period",
-            f"CAST(customer_money AS {MONEY}) AS customer_money",
-            "platform_money",
-            "count_order",
-            "count_order_done",
-        )
-        for table in (REPORT, QUARANTINE)
-    ).where("report_period IS NOT NULL")
+    months = union_all(published.read(table).select(columns) for table in (REPORT, QUARANTINE))
+    return months.where(F.isnotnull("report_period"))
+
+
+def _if_known(before: Snapshot, id_column: str) -> Column:
+    return F.when(F.col(id_column) <= before.last_id(id_column), F.col(id_column))
 
 
 def _described_facts(warehouse: Warehouse) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.operators.frames import from_records, observed
+from loomhouse.operators.frames import observed
 from loomhouse.operators.joins import splittable_join
 from loomhouse.plans.steps import Step, StepListener, log_step
-from loomhouse.report.delta import NEWEST_DIMENSION_LOAD, NEWEST_LOAD, changed_since, delta_orders
+from loomhouse.report.delta import changed_since, delta_orders, newest_dimension_load, newest_load
 from loomhouse.report.measures import REPORT_KEY
 from loomhouse.report.rows import REPORTED_COLUMNS, report_rows
 from loomhouse.report.tables import REPORT, create_tables, log_mark, read_mark, store_rows
@@ -40,6 +41,9 @@ class RefreshPolicy:
     mark_follows_facts: bool = False
 
 
+DEFAULT_REFRESH = RefreshPolicy()
+
+
 @dataclass(frozen=True)
 class RefreshStatus:
     """What one refresh did. It is also kept as a row of the refresh log."""
@@ -56,8 +60,11 @@ class RefreshStatus:
 
 REFRESH_LOG = Table(
     "refresh_log",
-    dict.fromkeys(("run_date", "mark_read", "mark_logged"), "date")
-    | dict.fromkeys(("delta_orders", "delta_customers", "inserted_rows", "updated_rows", "refused_rows"), "bigint"),
+    {
+        **dict.fromkeys(("run_date", "mark_read", "mark_logged"), "date"),
+        **dict.fromkeys(("delta_orders", "delta_customers"), "bigint"),
+        **dict.fromkeys(("inserted_rows", "updated_rows", "refused_rows"), "bigint"),
+    },
 )
 
 
@@ -65,7 +72,8 @@ def refresh_report(
     star: Star,
     warehouse: Warehouse,
     run_date: date,
-    policy: RefreshPolicy = RefreshPolicy(),
+    policy: RefreshPolicy = DEFAULT_REFRESH,
+    *,
     rebuild: bool = False,
     run_name: str | None = None,
     on_step: StepListener = log_step,
@@ -81,23 +89,21 @@ def refresh_report(
         if rebuild or not transaction.has(REPORT):
             create_tables(transaction)
         mark = read_mark(transaction)
-        newest_load = NEWEST_LOAD if policy.mark_follows_facts else NEWEST_DIMENSION_LOAD
-        delta, seen = observed(
-            delta_orders(star, mark), orders="count(*)", newest_day=f"CAST(max({newest_load}) AS DATE)"
-        )
-        delta = transaction.scratch.table(delta.selectExpr(*REPORTED_COLUMNS))
+        loaded = newest_load() if policy.mark_follows_facts else newest_dimension_load()
+        delta, seen = observed(delta_orders(star, mark), orders=F.count("*"), day=F.max(loaded).cast("date"))
+        delta = transaction.scratch.table(delta.select(*REPORTED_COLUMNS))
         found = seen.get
 
         touched = delta.select("customer_id").distinct()
         rows = _rows_to_store(star, delta, touched, transaction.read(REPORT), mark, policy.favourites_from)
         stored, customers = side_by_side(spark, lambda: store_rows(transaction, rows), touched.count)
-        status = RefreshStatus(run_date, mark, found["newest_day"] or run_date, found["orders"], customers, **stored)
+        status = RefreshStatus(run_date, mark, found["day"] or run_date, found["orders"], customers, *stored)
         on_step(Step.REPORT_WRITTEN, status)
 
         side_by_side(
             spark,
             lambda: log_mark(transaction, status.mark_logged),
-            lambda: transaction.append(REFRESH_LOG, from_records(spark, REFRESH_LOG, [asdict(status)])),
+            lambda: transaction.log(REFRESH_LOG, astuple(status)),
         )
         if run_name:
             transaction.mark_finished(run_name)
@@ -114,7 +120,7 @@ def _rows_to_store(
     if scope is FavouritesFrom.DELTA:
         touched = touched.join(report, "customer_id", "left_semi")
     history = star.with_facts(splittable_join(star.facts, touched, ["customer_id"])).orders()
-    orders = delta.unionByName(history.where(f"NOT ({changed_since(mark)})").selectExpr(*REPORTED_COLUMNS))
+    orders = delta.unionByName(history.where(~changed_since(mark)).select(*REPORTED_COLUMNS))
     return report_rows(
         star.customers,
         orders,

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import all_present, named, names_where, record, rows_of
+from loomhouse.functions.columns import aliased, all_present, any_of, names_where
+from loomhouse.functions.money import PRICE
 from loomhouse.operators.frames import union_all
 from loomhouse.operators.joins import splittable_join, with_group_summary
 from loomhouse.operators.winners import greatest_row
@@ -18,89 +20,63 @@ from loomhouse.schemas import DIMENSIONS, PRODUCT, Dimension
 from loomhouse.sources.extracts import Extract, consolidate, wide_rows
 from loomhouse.storage.scratch import materialize
 
-_IDENTITY = ["entity", "natural_key"]
-
-
-def _as_entity(dimension: Dimension) -> str:
-    """People have no price and products no date. `natural_key` is null if any part of it is."""
-    name, detail, price, *_ = *dimension.key, "CAST(NULL AS decimal(15,2))"
-    text, day, *_ = *dimension.values, "CAST(NULL AS DATE)"
-    return record(
-        entity=repr(dimension.entity),
-        entity_id=dimension.id,
-        natural_key=f"IF({all_present(dimension.key)}, {record(name=name, detail=detail, price=price)}, NULL)",
-        text_value=text,
-        date_value=day,
-    )
-
-
-def _mentioned(orders: DataFrame, *columns: str) -> DataFrame:
-    return orders.selectExpr(*columns, rows_of(_as_entity(dimension) for dimension in DIMENSIONS))
-
-
-def _stored(dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    entities = union_all(rows.selectExpr(f"{_as_entity(each)} AS stored") for each, rows in dimensions.items())
-    return entities.select("stored.*").where("natural_key IS NOT NULL")
+_IDENTITY = ["entity", "key_name", "key_detail", "key_price"]
+_VALUES = ["text_value", "date_value"]
+_SHAPE = ["entity_id", *_IDENTITY, *_VALUES]
 
 
 def conflicts(extracts: Sequence[Extract], dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Natural keys staged with several values. A strict merge aborts on those that are already stored."""
     conflicting = (
         _mentioned(consolidate(extracts))
-        .where("natural_key IS NOT NULL")
-        .groupBy(*_IDENTITY)
-        .agg(*named(variants="count(DISTINCT struct(text_value, date_value))", staged_rows="count(*)"))
-        .where("variants > 1")
+        .where(all_present(_IDENTITY))
+        .groupBy(_IDENTITY)
+        .agg(F.count_distinct(F.struct(_VALUES)).alias("variants"), F.count("*").alias("staged_rows"))
+        .where(F.col("variants") > 1)
     )
-    copies = _stored(dimensions).groupBy(*_IDENTITY).agg(*named(copies="count(*)"))
+    copies = _stored(dimensions).groupBy(_IDENTITY).agg(F.count("*").alias("copies"))
     return conflicting.join(copies, _IDENTITY, "left").select(
-        *named(
-            dimension="entity",
-            key_name="natural_key.name",
-            key_detail="natural_key.detail",
-            key_price="natural_key.price",
-            variants="variants",
-            staged_rows="staged_rows",
-            stored_rows="coalesce(copies, 0)",
-            aborts_merge="copies IS NOT NULL",
-        )
+        F.col("entity").alias("dimension"),
+        "key_name",
+        "key_detail",
+        F.when(_is_product(), F.col("key_price")).alias("key_price"),
+        "variants",
+        "staged_rows",
+        F.zeroifnull("copies").alias("stored_rows"),
+        F.isnotnull("copies").alias("aborts_merge"),
     )
 
 
 def pending_changes(extracts: Sequence[Extract], dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     """The old and new value, as text, of every attribute that the next load would overwrite."""
-    incoming = _mentioned(wide_rows(extracts), "order_created_date").where("natural_key IS NOT NULL")
-    latest = greatest_row(incoming, _IDENTITY, ["order_created_date", "text_value", "date_value"])
-    latest = latest.selectExpr(*_IDENTITY, "text_value AS new_text", "date_value AS new_date")
-    text_name = f"IF(entity = '{PRODUCT.entity}', 'type', 'address')"
-    attributes = (
-        record(attribute=text_name, old_value="text_value", new_value="new_text"),
-        record(attribute="'birthday'", old_value="string(date_value)", new_value="string(new_date)"),
-    )
+    incoming = _mentioned(wide_rows(extracts), "order_created_date")
+    latest = greatest_row(incoming, _IDENTITY, ["order_created_date", *_VALUES])
+    latest = latest.withColumnsRenamed({"text_value": "new_text", "date_value": "new_date"})
+    texts = (F.when(_is_product(), "type").otherwise("address"), "text_value", "new_text")
+    dates = (F.lit("birthday"), F.col("date_value").cast("string"), F.col("new_date").cast("string"))
     return (
         splittable_join(_stored(dimensions), latest, _IDENTITY)
-        .selectExpr("entity AS dimension", "entity_id AS row_id", rows_of(attributes))
-        .where("NOT (old_value <=> new_value)")
+        .select("entity", "entity_id", F.stack(F.lit(2), *texts, *dates))
+        .toDF("dimension", "row_id", "attribute", "old_value", "new_value")
+        .where(~F.equal_null("old_value", "new_value"))
     )
 
 
 def overlap(extracts: Sequence[Extract], dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Natural keys per exact set of sources that show them, and how many of those the warehouse knows."""
     sources = seen_in(extracts)
-    sightings = _mentioned(wide_rows(extracts), "source").where("natural_key IS NOT NULL")
-    sightings = sightings.unionByName(_stored(dimensions), allowMissingColumns=True)
+    is_shown = {name: F.col(name) for name in sources}
     return (
-        sightings.groupBy(*_IDENTITY)
-        .agg(*named(**sources, known="bool_or(source IS NULL)"))
-        .where(" OR ".join(sources))
+        _mentioned(wide_rows(extracts), "source")
+        .where(all_present(_IDENTITY))
+        .unionByName(_stored(dimensions), allowMissingColumns=True)
+        .groupBy(_IDENTITY)
+        .agg(*aliased(sources), F.bool_or(F.isnull("source")).alias("is_stored"))
+        .where(any_of(is_shown.values()))
         .groupBy("entity", *sources)
-        .agg(*named(key_count="count(*)", known_count="count_if(known)"))
-        .selectExpr(
-            "entity",
-            f"array_join({names_where(**{name: name for name in sources})}, '+') AS sources",
-            "key_count",
-            "known_count",
-        )
+        .agg(F.count("*").alias("key_count"), F.count_if("is_stored").alias("known_count"))
+        .withColumn("sources", F.array_join(names_where(is_shown), "+"))
+        .select("entity", "sources", "key_count", "known_count")
     )
 
 
@@ -109,11 +85,35 @@ def crosswalk(extracts: Sequence[Extract], dimensions: Mapping[Dimension, DataFr
     account = ["entity", "source", "source_id"]
     mentions = (
         _mentioned(wide_rows(extracts), "source")
-        .selectExpr("source", "entity_id AS source_id", *_IDENTITY)
-        .where("source_id IS NOT NULL")
+        .where(F.isnotnull("entity_id"))
+        .select("source", F.col("entity_id").alias("source_id"), *_IDENTITY)
         .distinct()
     )
-    stored = _stored(dimensions).selectExpr(*_IDENTITY, "entity_id AS warehouse_id")
-    pairs = splittable_join(mentions, stored, _IDENTITY, "left").select(*account, "warehouse_id").distinct()
-    counted = with_group_summary(materialize(pairs), account, ["warehouse_id"], {"targets": "count(warehouse_id)"})
-    return counted.where("warehouse_id IS NOT NULL OR targets = 0")
+    stored = _stored(dimensions).select(*_IDENTITY, F.col("entity_id").alias("warehouse_id"))
+    links = splittable_join(mentions, stored, _IDENTITY, "left").select(*account, "warehouse_id").distinct()
+    targets = {"targets": F.count("warehouse_id")}
+    counted = with_group_summary(materialize(links), account, "warehouse_id", targets)
+    return counted.where(F.isnotnull("warehouse_id") | (F.col("targets") == 0))
+
+
+def _is_product() -> Column:
+    return F.col("entity") == PRODUCT.entity
+
+
+def _in_shape(dimension: Dimension) -> list[Column | str]:
+    """Products have no date. People have no price, and get 0 so that their keys still match."""
+    if dimension is PRODUCT:
+        attributes = [*dimension.key, *dimension.values, F.lit(None).cast("date")]
+    else:
+        attributes = [*dimension.key, F.lit(0).cast(PRICE), *dimension.values]
+    return [dimension.id, F.lit(dimension.entity), *attributes]
+
+
+def _mentioned(orders: DataFrame, *columns: str) -> DataFrame:
+    values = (value for dimension in DIMENSIONS for value in _in_shape(dimension))
+    return orders.select(*columns, F.stack(F.lit(len(DIMENSIONS)), *values).alias(*_SHAPE))
+
+
+def _stored(dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    entities = union_all(rows.select(_in_shape(each)).toDF(*_SHAPE) for each, rows in dimensions.items())
+    return entities.where(all_present(_IDENTITY))

@@ -1,77 +1,54 @@
-"""What the extracts lose, repeat or get wrong on their way into staging."""
+"""What the extracts lose, multiply or repeat on their way into staging."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import all_present, listed, named, names_where, record, rows_of
-from loomhouse.functions.status import IS_DONE, stage_of
-from loomhouse.operators.frames import observed, union_all
+from loomhouse.functions.columns import aliased, all_present, any_of, names_where
+from loomhouse.operators.frames import union_all
 from loomhouse.operators.joins import splittable_join
-from loomhouse.schemas import CUSTOMER, FACT_VALUES, ORDER_KEY, WIDE_COLUMNS, Table, ids
+from loomhouse.schemas import FACT_VALUES, ORDER_KEY, WIDE_COLUMNS, Table
 from loomhouse.session import side_by_side
 from loomhouse.sources.extracts import Extract, Lookup, OrderSystem, wide_rows
 from loomhouse.storage.warehouse import Warehouse
 
-# Each rule with the condition under which a row fails it.
-ORDER_RULES = {
-    "unknown_status": f"{stage_of('order_status')} = 0",
-    "no_created_date": "order_created_date IS NULL",
-    "ends_before_start": "order_completion_date < order_created_date",
-    "done_without_date": f"{IS_DONE} AND order_completion_date IS NULL",
-    "date_without_done": f"order_completion_date IS NOT NULL AND ({IS_DONE}) IS NOT TRUE",
-    "bad_price": "(product_price > 0) IS NOT TRUE",
-    "no_product_type": "product_type IS NULL",
-    "incomplete_customer": f"NOT {all_present([*CUSTOMER.key, *CUSTOMER.values])}",
-}
-REVIEW = Table("orders_to_review", {"source": "string"} | WIDE_COLUMNS | {"failed_rules": "array<string>"})
-
-
-def seen_in(extracts: Sequence[Extract]) -> dict[str, str]:
+_LOOKUP_IDS = ("craftsman_id", "product_id", "customer_id")
+
+
+def seen_in(extracts: Sequence[Extract]) -> dict[str, Column]:
     """Aggregates that tell, under each source's name, whether a group holds a row of that source."""
-    return {extract.system.name: f"bool_or(source = '{extract.system.name}')" for extract in extracts}
+    return {extract.system.name: F.bool_or(F.col("source") == extract.system.name) for extract in extracts}
 
 
 def account_for_rows(extracts: Sequence[Extract]) -> DataFrame:
     """Per source: its order rows, and how many the joins lose, multiply, repeat or share with others."""
     sources = seen_in(extracts)
-    is_shared = " + ".join(f"CAST({name} AS INT)" for name in sources) + " > 1"
-    counts = (
-        record(source=repr(name), distinct_rows=f"count_if({name})", shared_rows=f"count_if({name} AND {is_shared})")
-        for name in sources
-    )
-    distinct = wide_rows(extracts).groupBy(*WIDE_COLUMNS).agg(*named(**sources)).selectExpr(rows_of(counts))
-    return union_all(_join_counts(extract) for extract in extracts).join(distinct, "source")
-
-
-def _with_match_counts(extract: Extract) -> DataFrame:
-    """Each order row with, per lookup, the number of rows it refers to, as `<role>_rows`; null for none."""
-    rows = extract.orders
-    for lookup, table in extract.lookups.items():
-        copies = table.groupBy(*lookup.key).agg(*named(**{f"{lookup.role}_rows": "count(*)"}))
-        rows = splittable_join(rows, copies, lookup.key, "left")
-    return rows
-
-
-def _join_counts(extract: Extract) -> DataFrame:
-    # Multiplying the counts gives the size of the join without producing its rows.
-    joined = " * ".join(["1L", *(f"{lookup.role}_rows" for lookup in extract.lookups)])
-    return _with_match_counts(extract).agg(
-        *named(
-            source=repr(extract.system.name),
-            order_rows="count(*)",
-            orphan_rows=f"count_if({joined} IS NULL)",
-            joined_rows=f"coalesce(sum({joined}), 0)",
+    holders = names_where({name: F.col(name) for name in sources})
+    distinct = (
+        wide_rows(extracts)
+        .groupBy(*WIDE_COLUMNS)
+        .agg(*aliased(sources))
+        .groupBy(*sources)
+        .count()
+        .select("count", F.explode(holders).alias("source"), (F.size(holders) > 1).alias("is_shared"))
+        .groupBy("source")
+        .agg(
+            F.sum("count").alias("distinct_rows"),
+            F.sum(F.when(F.col("is_shared"), F.col("count"))).alias("shared_rows"),
         )
     )
+    return union_all(map(_join_counts, extracts)).join(distinct, "source", "left").fillna(0)
 
 
 def orphan_quarantine(system: OrderSystem) -> Table:
     """The table of a system's order rows whose listing, craftsman or customer is missing."""
-    return Table(f"{system.name}_orphans", {**system.orders.types, "missing": "string", "null_reference": "boolean"})
+    findings = {"missing": "string", "null_reference": "boolean"}
+    return Table(f"{system.name}_orphans", system.orders.types | findings)
 
 
 def quarantine_orphans(extracts: Sequence[Extract], warehouse: Warehouse) -> DataFrame:
@@ -80,96 +57,91 @@ def quarantine_orphans(extracts: Sequence[Extract], warehouse: Warehouse) -> Dat
     with warehouse.transaction() as transaction:
         writes = (partial(transaction.replace, table, _orphans(extract)) for extract, table in tables)
         side_by_side(warehouse.spark, *writes)
+    listed = ("order_id", "order_created_date", "missing", "null_reference")
     return union_all(
-        transaction.read(table).selectExpr(
-            f"'{extract.system.name}' AS source", "order_id", "order_created_date", "missing", "null_reference"
-        )
+        transaction.read(table).select(F.lit(extract.system.name).alias("source"), *listed)
         for extract, table in tables
     )
 
 
-def _orphans(extract: Extract) -> DataFrame:
-    unmatched = {lookup.role: f"{lookup.role}_rows IS NULL" for lookup in extract.lookups}
-    missing = names_where(**unmatched)
-    links = [column for lookup in extract.lookups for column in lookup.key]
-    return (
-        _with_match_counts(extract)
-        .where(" OR ".join(unmatched.values()))
-        .selectExpr(
-            *extract.system.orders.columns,
-            f"IF(size({missing}) > 1, 'both', {missing}[0]) AS missing",
-            f"NOT {all_present(links)} AS null_reference",
-        )
-    )
-
-
 def lookup_duplicates(extracts: Sequence[Extract]) -> DataFrame:
     """Ids that a lookup table holds more than once, and the extra rows a plain join would make of them."""
     return union_all(_duplicates(extract, lookup) for extract in extracts for lookup in extract.lookups)
 
 
-def _duplicates(extract: Extract, lookup: Lookup) -> DataFrame:
-    repeated = (
-        extract.lookups[lookup]
-        .groupBy(*lookup.key)
-        .agg(*named(copies="count(*)", variants=f"count(DISTINCT struct({listed(lookup.table.columns)}))"))
-        .where("copies > 1")
+def key_collisions(extracts: Sequence[Extract]) -> DataFrame:
+    """Different source rows that share an order key, and so become one fact; `kind` is the likely cause."""
+    rows = wide_rows(extracts).where(all_present(ORDER_KEY)).withColumn("key_hash", F.xxhash64(*ORDER_KEY))
+    # A shuffle of hashes rules out most rows. The others are then compared by their real values.
+    suspects = rows.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
+    kind = (
+        F.when(F.col("sources") > 1, "cross_source")
+        .when(F.col("source_orders") > 1, "repeat_purchase")
+        .otherwise("versions")
     )
-    uses = extract.orders.groupBy(*lookup.key).agg(*named(uses="count(*)"))
-    key = {name: name if name in lookup.key else "CAST(NULL AS BIGINT)" for name in ids("craftsman", "product", "customer")}
-    return repeated.join(uses, list(lookup.key), "left").select(
-        *named(
-            table_name=repr(lookup.table.name),
-            **key,
-            copies="copies",
-            variants="variants",
-            order_rows="coalesce(uses, 0)",
-            extra_rows="coalesce(uses, 0) * (copies - 1)",
+    return (
+        splittable_join(rows, suspects, ["key_hash"])
+        .distinct()
+        .groupBy(*ORDER_KEY)
+        .agg(
+            F.count("*").alias("row_count"),
+            sum(seen.cast("bigint") for seen in seen_in(extracts).values()).alias("sources"),
+            F.count_distinct("source", "order_id").alias("source_orders"),
+            F.count_distinct(F.struct(*FACT_VALUES)).alias("states"),
         )
+        .where(F.col("row_count") > 1)
+        .withColumn("kind", kind)
     )
 
 
-def validate_orders(extracts: Sequence[Extract], warehouse: Warehouse) -> DataFrame:
-    """Store every distinct row that fails a rule for review, and count the failures per source and rule."""
-    sources = [extract.system.name for extract in extracts]
-    rows, seen = observed(
-        wide_rows(extracts).distinct(), **{name: f"count_if(source = '{name}')" for name in sources}
-    )
-    failing = rows.where(" OR ".join(f"({failure})" for failure in ORDER_RULES.values()))
-    with warehouse.transaction() as transaction:
-        transaction.replace(REVIEW, failing.selectExpr("*", f"{names_where(**ORDER_RULES)} AS failed_rules"))
+def _with_match_counts(extract: Extract) -> DataFrame:
+    """Each order row with, per lookup, the number of rows it refers to, as `<role>_rows`; null for none."""
+    rows = extract.orders
+    for lookup, table in extract.lookups.items():
+        copies = table.groupBy(*lookup.key).agg(F.count("*").alias(f"{lookup.role}_rows"))
+        rows = splittable_join(rows, copies, lookup.key, "left")
+    return rows
+
 
-    checked = rows_of(record(source=repr(name), checked_rows=f"{count}L") for name, count in seen.get.items())
-    checks = warehouse.spark.sql(f"SELECT {checked}").selectExpr(
-        "source", f"explode(array({listed(map(repr, ORDER_RULES))})) AS rule", "checked_rows"
+def _join_counts(extract: Extract) -> DataFrame:
+    # Multiplying the counts gives the size of the join without producing its rows.
+    joined = math.prod((F.col(f"{lookup.role}_rows") for lookup in extract.lookups), start=F.lit(1))
+    return _with_match_counts(extract).agg(
+        F.lit(extract.system.name).alias("source"),
+        F.count("*").alias("order_rows"),
+        F.count_if(F.isnull(joined)).alias("orphan_rows"),
+        F.sum(joined).alias("joined_rows"),
     )
-    failures = transaction.read(REVIEW).selectExpr("source", "explode(failed_rules) AS rule")
-    failed = failures.groupBy("source", "rule").agg(*named(failed_rows="count(*)"))
-    return checks.join(failed, ["source", "rule"], "left").fillna({"failed_rows": 0})
 
 
-def key_collisions(extracts: Sequence[Extract]) -> DataFrame:
-    """Different source rows that share an order key, and so become one fact; `kind` gives the likely cause."""
-    rows = wide_rows(extracts).where(all_present(ORDER_KEY))
-    rows = rows.selectExpr("*", f"xxhash64({listed(ORDER_KEY)}) AS key_hash")
-    # A shuffle of hashes rules out most rows. The others are then compared by their real values.
-    suspects = rows.groupBy("key_hash").count().where("count > 1").drop("count")
+def _orphans(extract: Extract) -> DataFrame:
+    unmatched = {lookup.role: F.isnull(f"{lookup.role}_rows") for lookup in extract.lookups}
+    missing = names_where(unmatched)
+    links = [column for lookup in extract.lookups for column in lookup.key]
     return (
-        splittable_join(rows, suspects, ["key_hash"])
-        .distinct()
-        .groupBy(*ORDER_KEY)
-        .agg(
-            *named(
-                row_count="count(*)",
-                sources=" + ".join(f"CAST({seen} AS BIGINT)" for seen in seen_in(extracts).values()),
-                source_orders="count(DISTINCT source, order_id)",
-                states=f"count(DISTINCT struct({listed(FACT_VALUES)}))",
-            )
-        )
-        .where("row_count > 1")
-        .selectExpr(
-            "*",
-            "CASE WHEN sources > 1 THEN 'cross_source' WHEN source_orders > 1 THEN 'repeat_purchase'"
-            " ELSE 'versions' END AS kind",
+        _with_match_counts(extract)
+        .where(any_of(unmatched.values()))
+        .select(
+            *extract.system.orders.columns,
+            F.when(F.size(missing) > 1, "both").otherwise(missing[0]).alias("missing"),
+            (~all_present(links)).alias("null_reference"),
         )
     )
+
+
+def _duplicates(extract: Extract, lookup: Lookup) -> DataFrame:
+    repeated = (
+        extract.lookups[lookup]
+        .groupBy(*lookup.key)
+        .agg(F.count("*").alias("copies"), F.count_distinct(F.struct(lookup.table.columns)).alias("variants"))
+        .where(F.col("copies") > 1)
+    )
+    uses = extract.orders.groupBy(*lookup.key).agg(F.count("*").alias("uses"))
+    return repeated.join(uses, list(lookup.key), "left").select(
+        F.lit(lookup.table.name).alias("table_name"),
+        *(name if name in lookup.key else F.lit(None).cast("bigint").alias(name) for name in _LOOKUP_IDS),
+        "copies",
+        "variants",
+        F.zeroifnull("uses").alias("order_rows"),
+        (F.zeroifnull("uses") * (F.col("copies") - 1)).alias("extra_rows"),
+    )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import all_present, named, record, rows_of
+from loomhouse.functions.columns import all_present
 from loomhouse.operators.frames import union_all
 from loomhouse.schemas import FACT_KEY, FACTS, Dimension, Table
 from loomhouse.sources.star import Star
@@ -16,31 +17,34 @@ def check_star(star: Star) -> DataFrame:
     """One row per table and check: null keys, repeated keys, unused dimension rows and broken links."""
     checks = [_key_checks(FACTS, star.facts, FACT_KEY)]
     for dimension, rows in star.dimensions.items():
-        checks += [_key_checks(dimension.table, rows, dimension.key), _link_checks(star.facts, dimension, rows)]
+        checks.append(_key_checks(dimension.table, rows, dimension.key))
+        checks.append(_link_checks(star.facts, dimension, rows))
     return union_all(checks)
 
 
-def _check(table: Table, name: str, checked: str, failed: str) -> str:
-    return record(
-        table_name=repr(table.name),
-        check_name=repr(name),
-        checked_rows=f"coalesce(sum({checked}), 0)",
-        failed_rows=f"coalesce(sum({failed}), 0)",
-    )
-
-
 def _key_checks(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    checks = (
-        _check(table, "null_key", "copies", f"IF({all_present(key)}, 0, copies)"),
-        _check(table, "repeated_key", "copies", f"IF({all_present(key)}, copies - 1, 0)"),
+    copies, is_whole = F.col("count"), all_present(key)
+    return _run(
+        rows.groupBy(*key).count(),
+        _check(table, "null_key", checked=copies, failed=F.when(~is_whole, copies)),
+        _check(table, "repeated_key", checked=copies, failed=F.when(is_whole, copies - 1)),
     )
-    return rows.groupBy(*key).agg(*named(copies="count(*)")).selectExpr(rows_of(checks))
 
 
 def _link_checks(facts: DataFrame, dimension: Dimension, rows: DataFrame) -> DataFrame:
-    uses = facts.groupBy(dimension.id).agg(*named(facts="count(*)"))
-    checks = (
-        _check(dimension.table, "unused", "held", "IF(facts IS NULL, 1, 0)"),
-        _check(FACTS, f"missing_{dimension.entity}", "facts", "IF(held IS NULL, facts, 0)"),
+    uses, held = F.col("count"), F.col("held")
+    held_ids = rows.select(dimension.id, F.lit(1).alias("held"))
+    return _run(
+        facts.groupBy(dimension.id).count().join(held_ids, dimension.id, "full"),
+        _check(dimension.table, "unused", checked=held, failed=F.when(F.isnull(uses), held)),
+        _check(FACTS, f"missing_{dimension.entity}", checked=uses, failed=F.when(F.isnull(held), uses)),
     )
-    return uses.join(rows.selectExpr(dimension.id, "1 AS held"), dimension.id, "full").selectExpr(rows_of(checks))
+
+
+def _check(table: Table, name: str, checked: Column, failed: Column) -> Column:
+    return F.struct(F.lit(table.name), F.lit(name), F.zeroifnull(F.sum(checked)), F.zeroifnull(F.sum(failed)))
+
+
+def _run(rows: DataFrame, *checks: Column) -> DataFrame:
+    results = rows.select(F.inline(F.array(*checks)))
+    return results.toDF("table_name", "check_name", "checked_rows", "failed_rows")

@@ -4,49 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sketches import distinct_estimate, distinct_sketch
-from loomhouse.functions.sql import listed, named, record, rows_of
+from loomhouse.functions.sketches import distinct_sketch
 from loomhouse.schemas import Table
 
+_PROFILE = (
+    "struct<table_name:string, column_name:string, row_count:bigint, null_count:bigint,"
+    " blank_count:bigint, max_length:int, distinct_values:bigint>"
+)
+
 
 def profile_columns(table: Table, rows: DataFrame) -> DataFrame:
     """Per column: exact counts of nulls and blanks, the longest text, and an estimate of distinct values."""
-    profiles = []
-    for column, sql_type in table.types.items():
-        is_text = sql_type == "string"
-        # The sketch takes neither dates nor decimals and skips empty strings, so it is given hashes.
-        hashed = f"IF({column} IS NULL, NULL, xxhash64({column}))"
-        profiles.append(
-            record(
-                table_name=repr(table.name),
-                column_name=repr(column),
-                row_count="count(*)",
-                null_count=f"count(*) - count({column})",
-                blank_count=f"count_if(trim({column}) = '')" if is_text else "CAST(NULL AS BIGINT)",
-                max_length=f"max(length({column}))" if is_text else "CAST(NULL AS INT)",
-                distinct_values=distinct_estimate(distinct_sketch(hashed)),
-            )
-        )
-    return rows.selectExpr(rows_of(profiles))
+    return rows.select(F.inline(F.array([_profile(table, column) for column in table.columns])))
 
 
 def dominant_ids(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The ids that hold at least `min_share` of the rows, per id column, with exact counts.
 
-    A first pass finds a bounded set of candidates that is sure to contain them; a second counts only those.
+    A first pass finds at most 2 / `min_share` candidates per column, which are sure to include them. A second
+    counts only those.
     """
     total = rows.count()
     candidates = rows.freqItems(list(columns), min_share / 2).first()
-    sightings = (
-        record(column_name=repr(column), id=f"IF({column} IN ({listed(map(str, found)) or 'NULL'}), {column}, NULL)")
+    sightings = [
+        F.when(F.col(column).isin(found), F.col(column)).alias(column)
         for column, found in zip(columns, candidates, strict=True)
-    )
+    ]
     return (
-        rows.selectExpr(rows_of(sightings))
-        .where("id IS NOT NULL")
+        rows.select(sightings)
+        .unpivot([], list(columns), "column_name", "id")
+        .where(F.isnotnull("id"))
         .groupBy("column_name", "id")
-        .agg(*named(estimated_orders="count(*)", total_orders=f"{total}L"))
-        .where(f"try_divide(estimated_orders, total_orders) >= {min_share}D")
+        .agg(F.count("*").alias("estimated_orders"), F.lit(total).cast("bigint").alias("total_orders"))
+        .where(F.try_divide("estimated_orders", "total_orders") >= min_share)
     )
+
+
+def _profile(table: Table, column: str) -> Column:
+    blanks = longest = F.lit(None)
+    if table.types[column] == "string":
+        blanks, longest = F.count_if(F.trim(column) == ""), F.max(F.length(column))
+    nulls, distinct = F.count_if(F.isnull(column)), F.hll_sketch_estimate(distinct_sketch(column))
+    profile = F.struct(F.lit(table.name), F.lit(column), F.count("*"), nulls, blanks, longest, distinct)
+    return profile.cast(_PROFILE)

@@ -1,4 +1,7 @@
-"""Audits of a folder of tables. Quarantines go to a new warehouse below the cluster's shared folder."""
+"""Audits of a folder of tables. Quarantines go to a new warehouse below the cluster's shared folder.
+
+Audits that compare extracts with the warehouse look for it in `warehouse_dir`, else beside the extracts.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loomhouse.operators.frames import union_all
-from loomhouse.quality import entities, extracts, integrity, profile, reconcile
+from loomhouse.quality import entities, extracts, integrity, profile, reconcile, validation
 from loomhouse.schemas import DIMENSIONS, FACTS
-from loomhouse.sources.extracts import ORDER_SYSTEMS, read_extracts
+from loomhouse.sources.extracts import ORDER_SYSTEMS, SOURCE_TABLES, read_extracts
 from loomhouse.sources.star import Star, read_dimensions
 from loomhouse.sources.tables import TableFolder, open_tables
 from loomhouse.storage.warehouse import Warehouse
@@ -36,7 +39,7 @@ def source_lookup_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per source and rule, the orders whose values would distort or break the report."""
-    return extracts.validate_orders(read_extracts(TableFolder(spark, data_dir)), Warehouse.fresh(spark))
+    return validation.validate_orders(read_extracts(TableFolder(spark, data_dir)), Warehouse.fresh(spark))
 
 
 def fact_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +87,9 @@ def vanished_orders(
     return reconcile.vanished(read_extracts(TableFolder(spark, data_dir)), star, since)
 
 
-def order_status_transitions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def order_status_transitions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """How stored orders would move between statuses in the next load, including those that go backwards."""
     star = Star.open(spark, warehouse_dir or data_dir)
     return reconcile.status_transitions(read_extracts(TableFolder(spark, data_dir)), star)
@@ -98,8 +103,7 @@ def warehouse_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the source tables: nulls, blanks, longest text, estimated distinct values."""
     folder = TableFolder(spark, data_dir)
-    tables = [table for system in ORDER_SYSTEMS for table in system.tables]
-    return union_all(profile.profile_columns(table, folder.read(table)) for table in tables)
+    return union_all(profile.profile_columns(table, folder.read(table)) for table in SOURCE_TABLES)
 
 
 def approx_dominant_accounts(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:

@@ -11,64 +11,56 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loomhouse.functions import money
-from loomhouse.functions.dates import date_literal, period_of
-from loomhouse.functions.sql import all_present, named
-from loomhouse.functions.status import stage_of
+from loomhouse.functions.columns import aliased, all_present
+from loomhouse.functions.dates import period_of
+from loomhouse.functions.orders import created_on, stage_of
 from loomhouse.functions.text import digest
 from loomhouse.operators.joins import splittable_join
 from loomhouse.operators.winners import greatest_row
-from loomhouse.schemas import DIMENSIONS, FACT_VALUES, Dimension
+from loomhouse.schemas import DIMENSIONS, FACT_VALUES
 from loomhouse.sources.extracts import Extract, wide_rows
 from loomhouse.sources.star import Star
 from loomhouse.storage.scratch import materialize
 
-_KEY_BUT_PRICE = [*(f"{dimension.entity}_digest" for dimension in DIMENSIONS), "order_created_date"]
+_DIGESTED = {
+    f"{dimension.entity}_digest": [column for column in dimension.key if column != "product_price"]
+    for dimension in DIMENSIONS
+}
+_KEY_BUT_PRICE = [*_DIGESTED, "order_created_date"]
 _KEY = [*_KEY_BUT_PRICE, "product_price"]
 
 
-def _digest_column(dimension: Dimension) -> str:
-    texts = [column for column in dimension.key if dimension.table.types[column] == "string"]
-    return f"IF({all_present(texts)}, {digest(texts)}, NULL) AS {dimension.entity}_digest"
-
-
-def _source_orders(extracts: Sequence[Extract]) -> DataFrame:
-    return wide_rows(extracts).selectExpr("*", *map(_digest_column, DIMENSIONS))
-
-
-def _stored_orders(star: Star) -> DataFrame:
-    for dimension in DIMENSIONS:
-        star = star.with_attribute(dimension, _digest_column(dimension))
-    return star.orders()
-
-
 def by_month(extracts: Sequence[Extract], star: Star) -> DataFrame:
     """Orders and money per created month that are on both sides, only in the sources or only stored."""
-    sightings = _source_orders(extracts).selectExpr(*_KEY, "true AS from_source")
-    sightings = sightings.union(_stored_orders(star).selectExpr(*_KEY, "false AS from_source"))
-    sides = {"both": "in_sources AND is_stored", "source_only": "NOT is_stored", "warehouse_only": "NOT in_sources"}
-    orders = {f"{side}_orders": f"count_if({holds})" for side, holds in sides.items()}
-    amounts = {
-        f"{side}_money": money.or_zero(f"sum(product_price) FILTER (WHERE {holds})")
-        for side, holds in sides.items()
-    }
+    for dimension, rows in star.dimensions.items():
+        star = star.with_dimension(dimension, rows.where(all_present(dimension.key)))
+    shown = _source_orders(extracts).select(*_KEY, F.lit(True).alias("from_source"))
+    stored = _stored_orders(star).select(*_KEY, F.lit(False).alias("from_source"))
+
+    is_shown, is_stored, price = F.col("is_shown"), F.col("is_stored"), F.col("product_price")
+    sides = {"both": is_shown & is_stored, "source_only": ~is_stored, "warehouse_only": ~is_shown}
+    orders = {f"{side}_orders": F.count_if(holds) for side, holds in sides.items()}
+    amounts = {f"{side}_money": money.or_zero(F.sum(F.when(holds, price))) for side, holds in sides.items()}
     return (
-        sightings.where(all_present(_KEY))
-        .groupBy(*_KEY)
-        .agg(*named(in_sources="bool_or(from_source)", is_stored="bool_or(NOT from_source)"))
-        .groupBy(*named(report_period=period_of("order_created_date")))
-        .agg(*named(**orders, **amounts))
+        shown.unionByName(stored)
+        .where(all_present(_KEY))
+        .groupBy(_KEY)
+        .agg(F.bool_or("from_source").alias("is_shown"), F.bool_or(~F.col("from_source")).alias("is_stored"))
+        .groupBy(period_of(created_on()).alias("report_period"))
+        .agg(*aliased(orders | amounts))
     )
 
 
 def vanished(extracts: Sequence[Extract], star: Star, extracts_begin: date) -> DataFrame:
     """Facts from the extracts' span that no source shows; `repriced` if one does at another price."""
-    in_span = f"order_created_date >= {date_literal(extracts_begin)}"
-    shown = materialize(_source_orders(extracts).where(in_span).select(*_KEY).distinct())
-    at_any_price = shown.select(*_KEY_BUT_PRICE).distinct().selectExpr("*", "true AS is_shown")
+    in_span = created_on() >= extracts_begin
+    shown = materialize(_source_orders(extracts).where(in_span).select(_KEY).distinct())
+    at_any_price = shown.select(_KEY_BUT_PRICE).distinct().withColumn("is_shown", F.lit(True))
     missing = _stored_orders(star).where(in_span).join(shown, _KEY, "left_anti")
-    return splittable_join(missing, at_any_price, _KEY_BUT_PRICE, "left").selectExpr(
+    return splittable_join(missing, at_any_price, _KEY_BUT_PRICE, "left").select(
         "order_id",
         "customer_id",
         "craftsman_id",
@@ -76,23 +68,31 @@ def vanished(extracts: Sequence[Extract], star: Star, extracts_begin: date) -> D
         "order_created_date",
         "order_status",
         "product_price",
-        "is_shown IS NOT NULL AS repriced",
+        F.isnotnull("is_shown").alias("repriced"),
     )
 
 
 def status_transitions(extracts: Sequence[Extract], star: Star) -> DataFrame:
     """How many stored facts the next load would move from each status to each other, and which way."""
-    incoming = greatest_row(_source_orders(extracts), _KEY, FACT_VALUES).selectExpr(
-        *_KEY, "order_completion_date AS new_completion_date", "order_status AS new_status"
+    incoming = greatest_row(_source_orders(extracts), _KEY, FACT_VALUES).withColumnsRenamed(
+        {"order_completion_date": "new_completion_date", "order_status": "new_status"}
     )
+    completion_differs = ~F.equal_null("order_completion_date", "new_completion_date")
     return (
         splittable_join(_stored_orders(star), incoming, _KEY)
-        .groupBy(*named(old_status="order_status"), "new_status")
-        .agg(
-            *named(
-                facts="count(*)",
-                completion_changed="count_if(NOT (order_completion_date <=> new_completion_date))",
-            )
-        )
-        .selectExpr("*", f"{stage_of('new_status')} BETWEEN 1 AND {stage_of('old_status')} - 1 AS backwards")
+        .groupBy(F.col("order_status").alias("old_status"), "new_status")
+        .agg(F.count("*").alias("facts"), F.count_if(completion_differs).alias("completion_changed"))
+        .withColumn("backwards", stage_of("new_status").between(1, stage_of("old_status") - 1))
     )
+
+
+def _source_orders(extracts: Sequence[Extract]) -> DataFrame:
+    """Rows with a null among the digested texts are left out, since null must match nothing."""
+    rows = wide_rows(extracts).where(all_present(text for texts in _DIGESTED.values() for text in texts))
+    return rows.withColumns({name: digest(texts) for name, texts in _DIGESTED.items()})
+
+
+def _stored_orders(star: Star) -> DataFrame:
+    for dimension, (name, texts) in zip(DIMENSIONS, _DIGESTED.items(), strict=True):
+        star = star.with_attribute(dimension, name, digest(texts))
+    return star.orders()

@@ -8,19 +8,21 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loomhouse.functions.money import MONEY
-from loomhouse.functions.sql import named
+from loomhouse.functions.orders import is_dated
 from loomhouse.report.delta import changed_since
 from loomhouse.report.measures import REPORT_KEY, monthly_spend
 from loomhouse.schemas import Table
-from loomhouse.sources.star import IS_DATED, Star
+from loomhouse.sources.star import Star
 from loomhouse.storage.warehouse import Warehouse
 
 SPEND_REPORT = Table(
     "customer_spend",
     {"customer_id": "bigint", "report_period": "string", "customer_money": MONEY, "count_order": "bigint"},
 )
+_OVERWRITTEN = ("report_period", "customer_money", "count_order")
 
 
 def update_stored_spend(star: Star, warehouse: Warehouse, mark: date) -> DataFrame:
@@ -38,26 +40,23 @@ def update_by_customer(stored: DataFrame, star: Star, mark: date) -> DataFrame:
     their rows are 'refused'. Other rows are 'kept'. An update cannot add rows: `months_missing` counts the
     recomputed months that the report lacks.
     """
-    values = ("report_period", "customer_money", "count_order")
-    months = monthly_spend(star.orders().where(IS_DATED), changed=f"bool_or({changed_since(mark)})")
+    months = monthly_spend(star.orders().where(is_dated()), changed=F.bool_or(changed_since(mark)))
+    is_recomputed = F.isnotnull("count_order")
     touched = (
-        months.join(stored.selectExpr(*REPORT_KEY, "true AS is_stored"), list(REPORT_KEY), "full")
+        months.join(stored.select(*REPORT_KEY, F.lit(True).alias("is_stored")), list(REPORT_KEY), "full")
         .groupBy("customer_id")
         .agg(
-            *named(
-                changed="bool_or(changed)",
-                is_safe="count(count_order) = 1 AND count(is_stored) = 1",
-                months_missing="count_if(is_stored IS NULL)",
-                **{f"new_{name}": f"min({name}) FILTER (WHERE count_order > 0)" for name in values},
-            )
+            F.bool_or("changed").alias("changed"),
+            ((F.count_if(is_recomputed) == 1) & (F.count("is_stored") == 1)).alias("is_safe"),
+            F.count_if(F.isnull("is_stored")).alias("months_missing"),
+            *(F.min(F.when(is_recomputed, F.col(name))).alias(f"new_{name}") for name in _OVERWRITTEN),
         )
         .where("changed")
     )
+    is_safe = F.col("is_safe")
     return stored.join(touched, "customer_id", "left").select(
         "customer_id",
-        *named(
-            **{name: f"IF(is_safe, new_{name}, {name})" for name in values},
-            action="CASE WHEN is_safe THEN 'updated' WHEN changed THEN 'refused' ELSE 'kept' END",
-            months_missing="coalesce(months_missing, 0)",
-        ),
+        *(F.when(is_safe, F.col(f"new_{name}")).otherwise(F.col(name)).alias(name) for name in _OVERWRITTEN),
+        F.when(is_safe, "updated").when(F.col("changed"), "refused").otherwise("kept").alias("action"),
+        F.zeroifnull("months_missing").alias("months_missing"),
     )

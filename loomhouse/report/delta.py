@@ -1,23 +1,22 @@
 """The delta: orders whose fact or any dimension row was loaded after the midnight that starts the mark.
 
 A mark is a date, so rows loaded later on that day are read again by the next refresh. That costs time but
-changes nothing, since a refresh recomputes rows rather than adding to them.
+doubles nothing, since a refresh recomputes rows rather than adding to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomhouse.functions.dates import date_literal, midnight, month_number, period_of_month
-from loomhouse.functions.sql import listed, named
+from loomhouse.functions.columns import any_of
+from loomhouse.functions.dates import midnight
 from loomhouse.operators.frames import union_all
 from loomhouse.operators.joins import with_group_summary
 from loomhouse.schemas import DIMENSIONS, FACTS
-from loomhouse.sources.star import IS_DATED, Star
+from loomhouse.sources.star import Star
 from loomhouse.storage.scratch import materialize
 
 # The mark of an empty log.
@@ -25,9 +24,6 @@ FIRST_MARK = date(1900, 1, 1)
 # Changed dimension ids are broadcast only up to this many, about 50 MB as hash tables.
 MAX_BROADCAST_IDS = 2_000_000
 
-NEWEST_DIMENSION_LOAD = f"greatest({listed(f'{each.entity}_load_dttm' for each in DIMENSIONS)})"
-NEWEST_LOAD = f"greatest(fact_load_dttm, {NEWEST_DIMENSION_LOAD})"
-
 ORDER_DETAILS = (
     "order_id",
     "customer_id",
@@ -41,8 +37,16 @@ ORDER_DETAILS = (
 )
 
 
-def changed_since(mark: date) -> str:
-    return f"{NEWEST_LOAD} > {midnight(mark)}"
+def newest_dimension_load() -> Column:
+    return F.greatest(*(f"{dimension.entity}_load_dttm" for dimension in DIMENSIONS))
+
+
+def newest_load() -> Column:
+    return F.greatest("fact_load_dttm", newest_dimension_load())
+
+
+def changed_since(mark: date) -> Column:
+    return newest_load() > midnight(mark)
 
 
 def delta_orders(star: Star, mark: date, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
@@ -56,102 +60,23 @@ def delta_orders(star: Star, mark: date, max_broadcast_ids: int = MAX_BROADCAST_
     return star.orders().where(changed_since(mark))
 
 
-def _possibly_changed_facts(star: Star, mark: date, max_broadcast_ids: int) -> DataFrame:
-    is_newer = f"load_dttm > {midnight(mark)}"
-    changed = {each: rows.where(is_newer).select(each.id) for each, rows in star.dimensions.items()}
-    if union_all(ids.toDF("id") for ids in changed.values()).count() > max_broadcast_ids:
-        return star.facts
-    facts = star.facts
-    for each, ids in changed.items():
-        facts = facts.join(F.broadcast(ids.selectExpr("*", f"true AS {each.entity}_newer")), each.id, "left")
-    return facts.where(" OR ".join([is_newer, *(f"{each.entity}_newer" for each in changed)])).selectExpr(
-        *FACTS.columns
-    )
-
-
 def delta_with_counts(star: Star, mark: date) -> DataFrame:
     """Each delta order with the number of its customer's delta orders of that type and of that craftsman."""
-    delta = materialize(delta_orders(star, mark).selectExpr(*ORDER_DETAILS))
+    delta = materialize(delta_orders(star, mark).select(*ORDER_DETAILS))
     rows = delta
     for name, column in (("type", "product_type"), ("craftsman", "craftsman_id")):
-        counts = {f"count_product_for_{name}": "count(*)"}
-        rows = with_group_summary(rows, ["customer_id", column], ["order_id"], counts, summarised=delta)
+        counts = {f"count_product_for_{name}": F.count("*")}
+        rows = with_group_summary(rows, ["customer_id", column], "order_id", counts, summarised=delta)
     return rows
 
 
-def delta_causes(star: Star, mark: date) -> DataFrame:
-    """Orders, customers and report rows per combination of tables that are newer than the mark."""
-    tables = ("fact", *(dimension.entity for dimension in DIMENSIONS))
-    flags = {f"{table}_newer": f"{table}_load_dttm > {midnight(mark)}" for table in tables}
-    combinations = (
-        star.orders()
-        .groupBy(*named(**flags), "customer_id", "month_number")
-        .agg(*named(orders="count(*)"))
-        .groupBy(*flags)
-        .agg(
-            *named(
-                orders="sum(orders)",
-                customers="count(DISTINCT customer_id)",
-                customer_months="count(month_number)",
-            )
-        )
-    )
-    # Four flags make at most 16 rows.
-    return combinations.selectExpr("*", "orders / sum(orders) OVER () AS share")
-
-
-def next_marks(star: Star, marks: Sequence[date], run_date: date) -> DataFrame:
-    """For each starting mark: the delta's size, the mark a refresh would log, and what would be read twice."""
-    days = (
-        star.orders()
-        # An order is in the delta of every mark up to this one. A load at midnight belongs to the day before.
-        .groupBy(*named(last_mark=f"CAST({NEWEST_LOAD} - INTERVAL 1 MICROSECOND AS DATE)"))
-        .agg(
-            *named(
-                orders="count(*)",
-                dimension_day=f"CAST(max({NEWEST_DIMENSION_LOAD}) AS DATE)",
-                any_day=f"CAST(max({NEWEST_LOAD}) AS DATE)",
-            )
-        )
-    )
-    each_mark = f"explode(array({listed(map(date_literal, sorted(set(marks))))})) AS mark"
-    deltas = (
-        days.selectExpr("*", each_mark)
-        .where("last_mark >= mark")
-        .selectExpr("*", "last_mark >= max(dimension_day) OVER (PARTITION BY mark) AS reread")
-    )
-    logged_date = f"coalesce(max(dimension_day), {date_literal(run_date)})"
-    return (
-        deltas.unionByName(days.sparkSession.sql(f"SELECT {each_mark}"), allowMissingColumns=True)
-        .groupBy("mark")
-        .agg(
-            *named(
-                delta_orders="coalesce(sum(orders), 0)",
-                logged_date=logged_date,
-                logged_date_with_facts=f"coalesce(max(any_day), {date_literal(run_date)})",
-                next_mark=f"greatest(mark, {logged_date})",
-                reread_orders="sum(IF(reread, orders, 0))",
-            )
-        )
-    )
-
-
-def restatements(facts: DataFrame) -> DataFrame:
-    """Facts per month of loading and month of creation, and how much of each month was settled by then."""
-    loaded, created = month_number("CAST(load_dttm AS DATE)"), month_number("order_created_date")
-    period = "PARTITION BY created"
-    return (
-        facts.where(IS_DATED)
-        .groupBy(*named(loaded=loaded, created=created))
-        .agg(*named(facts="count(*)", customers="count(DISTINCT customer_id)"))
-        .select(
-            *named(
-                load_month=period_of_month("loaded"),
-                report_period=period_of_month("created"),
-                months_back="loaded - created",
-                facts="facts",
-                customers="customers",
-                settled_share=f"sum(facts) OVER ({period} ORDER BY loaded) / sum(facts) OVER ({period})",
-            )
-        )
-    )
+def _possibly_changed_facts(star: Star, mark: date, max_broadcast_ids: int) -> DataFrame:
+    is_newer = F.col("load_dttm") > midnight(mark)
+    changed = {each.id: rows.where(is_newer).select(each.id) for each, rows in star.dimensions.items()}
+    if union_all(ids.toDF("id") for ids in changed.values()).count() > max_broadcast_ids:
+        return star.facts
+    facts = star.facts
+    for column, ids in changed.items():
+        facts = facts.join(F.broadcast(ids.withColumn(f"{column}_changed", F.lit(True))), column, "left")
+    any_dimension_changed = any_of(F.col(f"{column}_changed") for column in changed)
+    return facts.where(is_newer | any_dimension_changed).select(*FACTS.columns)

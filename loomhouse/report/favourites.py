@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import named
+from loomhouse.functions.orders import is_dated
 from loomhouse.operators.winners import MostFrequent, value_counts
 from loomhouse.report.delta import changed_since
 from loomhouse.report.measures import REPORT_KEY
-from loomhouse.sources.star import IS_DATED, Star
+from loomhouse.sources.star import Star
 
-CATEGORY = MostFrequent("product_type")
-CRAFTSMAN = MostFrequent("craftsman_id")
-_COUNTED = (CATEGORY.column, CRAFTSMAN.column)
+_CATEGORY = MostFrequent("product_type")
+_CRAFTSMAN = MostFrequent("craftsman_id")
+_COUNTED = (_CATEGORY.column, _CRAFTSMAN.column)
 
 
 def favourites(orders: DataFrame, key: Sequence[str] = ("customer_id",)) -> DataFrame:
@@ -24,15 +25,13 @@ def favourites(orders: DataFrame, key: Sequence[str] = ("customer_id",)) -> Data
         value_counts(orders, key, _COUNTED)
         .groupBy(*key)
         .agg(
-            *named(
-                orders=CATEGORY.total,
-                top_product_category=CATEGORY.value,
-                category_orders=CATEGORY.count,
-                category_tied=CATEGORY.is_tied,
-                top_craftsman=f"CAST({CRAFTSMAN.value} AS STRING)",
-                craftsman_orders=CRAFTSMAN.count,
-                craftsman_tied=CRAFTSMAN.is_tied,
-            )
+            _CATEGORY.total().alias("orders"),
+            _CATEGORY.value().alias("top_product_category"),
+            _CATEGORY.count().alias("category_orders"),
+            _CATEGORY.is_tied().alias("category_tied"),
+            _CRAFTSMAN.value().cast("string").alias("top_craftsman"),
+            _CRAFTSMAN.count().alias("craftsman_orders"),
+            _CRAFTSMAN.is_tied().alias("craftsman_tied"),
         )
     )
 
@@ -43,33 +42,29 @@ def lifetime_favourites(star: Star) -> DataFrame:
 
 def favourites_by_month(star: Star) -> DataFrame:
     """Favourites per customer and month; `category_changed` compares with their previous active month."""
-    months = star.of_known_customers(favourites(star.purchases().where(IS_DATED), REPORT_KEY))
-    timeline = "OVER (PARTITION BY customer_id ORDER BY report_period)"
-    same_category = f"top_product_category <=> lag(top_product_category) {timeline}"
-    return months.selectExpr(
-        *REPORT_KEY,
-        "top_product_category",
-        "top_craftsman",
-        f"lag(report_period) {timeline} IS NOT NULL AND NOT ({same_category}) AS category_changed",
-    )
+    months = star.of_known_customers(favourites(star.purchases().where(is_dated()), REPORT_KEY))
+    timeline = Window.partitionBy("customer_id").orderBy("report_period")
+    has_earlier_month = F.isnotnull(F.lag("report_period").over(timeline))
+    same_category = F.equal_null("top_product_category", F.lag("top_product_category").over(timeline))
+    changed = (has_earlier_month & ~same_category).alias("category_changed")
+    return months.select(*REPORT_KEY, "top_product_category", "top_craftsman", changed)
 
 
 def drift(star: Star, mark: date) -> DataFrame:
     """Customers whose favourites among the orders changed since `mark` are not those of all their orders."""
-    counts = value_counts(star.orders(), ["customer_id"], _COUNTED, in_delta=f"count_if({changed_since(mark)})")
+    counts = value_counts(star.orders(), ["customer_id"], _COUNTED, in_delta=F.count_if(changed_since(mark)))
     category, craftsman = (MostFrequent(column, frequency="in_delta") for column in _COUNTED)
+    same_category = F.equal_null("delta_category", "history_category")
+    same_craftsman = F.equal_null("delta_craftsman", "history_craftsman")
     return (
         counts.groupBy("customer_id")
         .agg(
-            *named(
-                delta_orders=category.total,
-                history_orders=CATEGORY.total,
-                delta_category=category.value,
-                history_category=CATEGORY.value,
-                delta_craftsman=craftsman.value,
-                history_craftsman=CRAFTSMAN.value,
-            )
+            category.total().alias("delta_orders"),
+            _CATEGORY.total().alias("history_orders"),
+            category.value().alias("delta_category"),
+            _CATEGORY.value().alias("history_category"),
+            craftsman.value().alias("delta_craftsman"),
+            _CRAFTSMAN.value().alias("history_craftsman"),
         )
-        .where("delta_orders > 0")
-        .where("NOT (delta_category <=> history_category) OR delta_craftsman != history_craftsman")
+        .where((F.col("delta_orders") > 0) & ~(same_category & same_craftsman))
     )

@@ -1,61 +1,69 @@
 """The report's monthly measures.
 
-They are defined over tallies: rows that stand for a number of orders with the same customer, month, status
-and days to completion. A single order is the smallest tally, and tallies of separate batches can be mixed,
-so the batch report and the streaming one share one definition.
+They are defined over tallies: counts and sums of the orders that share a customer, a month and a number of
+days to completion. Tallies of separate batches add up, so the batch report and the streaming one share one
+definition. The calendar bounds how many tallies a customer has, however many orders they place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loomhouse.functions import money
-from loomhouse.functions.sql import named
-from loomhouse.functions.status import IS_NOT_DONE, STATUSES
+from loomhouse.functions.columns import aliased
+from loomhouse.functions.orders import STATUSES, is_done
+from loomhouse.operators.quantiles import Histogram
 
 REPORT_KEY = ("customer_id", "report_period")
-_TALLY_KEY = (*REPORT_KEY, "order_status", "diff_order_date")
+MEDIAN_DAYS = "decimal(10,1)"
 
-STATUS_COUNTS = {
-    **{f"count_order_{status.replace(' ', '_')}": f"order_status = '{status}'" for status in STATUSES},
-    "count_order_not_done": IS_NOT_DONE,
-}
-
-
-def median_days(days: str, frequency: str) -> str:
-    """Aggregate: the exact interpolated median. It holds one counter per distinct day count, not per row."""
-    return f"CAST(percentile({days}, 0.5, {frequency}) AS decimal(10,1))"
+_COUNT_OF_STATUS = {status: f"count_order_{status.replace(' ', '_')}" for status in STATUSES}
+STATUS_COUNTS = (*_COUNT_OF_STATUS.values(), "count_order_not_done")
+TALLY_KEY = (*REPORT_KEY, "diff_order_date")
+TALLY_COUNTS = ("orders", "priced_orders", *STATUS_COUNTS)
 
 
 def tally(orders: DataFrame) -> DataFrame:
-    return orders.groupBy(*_TALLY_KEY).agg(
-        *named(orders="count(*)", priced_orders="count(product_price)", money=money.total("product_price"))
+    status = F.col("order_status")
+    return orders.groupBy(*TALLY_KEY).agg(
+        money.total("product_price").alias("money"),
+        F.count("*").alias("orders"),
+        F.count("product_price").alias("priced_orders"),
+        *(F.count_if(status == value).alias(name) for value, name in _COUNT_OF_STATUS.items()),
+        F.count_if(~is_done()).alias("count_order_not_done"),
     )
 
 
+def add_up(tallies: DataFrame) -> DataFrame:
+    """Merge the tallies that separate batches have for one key."""
+    counts = (F.sum(name).alias(name) for name in TALLY_COUNTS)
+    return tallies.groupBy(*TALLY_KEY).agg(money.total("money").alias("money"), *counts)
+
+
 def measures_of_tallies(tallies: DataFrame) -> DataFrame:
     """One row per customer and month. Null prices and open orders are skipped where they have no value."""
-    customer_money = money.total("money")
-    return tallies.groupBy(*REPORT_KEY).agg(
-        *named(
-            customer_money=customer_money,
-            platform_money=money.commission(customer_money),
-            count_order="sum(orders)",
-            avg_price_order=money.mean_price(customer_money, "sum(priced_orders)"),
-            median_time_order_completed=median_days("diff_order_date", "orders"),
-            **{name: f"sum(IF({condition}, orders, 0))" for name, condition in STATUS_COUNTS.items()},
-        )
+    days, spent = Histogram("diff_order_date", "orders"), money.total("money")
+    # Partitioning by the customer alone also serves the joins on the customer that usually follow.
+    return days.group(tallies.repartition("customer_id"), REPORT_KEY).agg(
+        spent.alias("customer_money"),
+        money.commission(spent).alias("platform_money"),
+        F.sum("orders").alias("count_order"),
+        money.mean_price(spent, F.sum("priced_orders")).alias("avg_price_order"),
+        days.median().cast(MEDIAN_DAYS).alias("median_time_order_completed"),
+        *(F.sum(name).alias(name) for name in STATUS_COUNTS),
     )
 
 
 def monthly_measures(orders: DataFrame) -> DataFrame:
-    """The measures straight from orders, in one shuffle. Undated orders form a month of null."""
-    singles = named(orders="1L", priced_orders="IF(product_price IS NULL, 0L, 1L)", money="product_price")
-    return measures_of_tallies(orders.select("*", *singles))
+    """The measures straight from orders. Undated orders form a month of null."""
+    return measures_of_tallies(tally(orders))
 
 
-def monthly_spend(orders: DataFrame, **aggregates: str) -> DataFrame:
+def monthly_spend(orders: DataFrame, **aggregates: Column) -> DataFrame:
     """Only money and number of orders per customer and month, with any further aggregates."""
     return orders.groupBy(*REPORT_KEY).agg(
-        *named(customer_money=money.total("product_price"), count_order="count(*)", **aggregates)
+        money.total("product_price").alias("customer_money"),
+        F.count("*").alias("count_order"),
+        *aliased(aggregates),
     )

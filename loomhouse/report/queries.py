@@ -6,15 +6,16 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import named
+from loomhouse.functions.orders import is_dated
 from loomhouse.operators.numbering import with_positions
-from loomhouse.report import delta, favourites
+from loomhouse.report import delta, diagnostics, favourites
 from loomhouse.report.measures import REPORT_KEY, monthly_measures
 from loomhouse.report.rows import report_rows
 from loomhouse.report.tables import with_violations
 from loomhouse.schemas import FACTS
-from loomhouse.sources.star import IS_DATED, Star
+from loomhouse.sources.star import Star
 from loomhouse.sources.tables import open_tables
 
 RUN_DATE = date(2025, 1, 1)
@@ -25,7 +26,7 @@ TRIAL_MARKS = (delta.FIRST_MARK, MARK, date(2024, 11, 30), date(2024, 12, 1), da
 def customer_monthly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, commission, mean price, median completion time and status counts per customer and month."""
     star = Star.open(spark, data_dir)
-    return star.of_known_customers(monthly_measures(star.purchases().where(IS_DATED)))
+    return star.of_known_customers(monthly_measures(star.purchases().where(is_dated())))
 
 
 def report_delta(spark: SparkSession, data_dir: str, mark: date = MARK) -> DataFrame:
@@ -35,19 +36,19 @@ def report_delta(spark: SparkSession, data_dir: str, mark: date = MARK) -> DataF
 
 def report_delta_causes(spark: SparkSession, data_dir: str, mark: date = MARK) -> DataFrame:
     """Which tables drag orders into a refresh, and how many report rows each combination touches."""
-    return delta.delta_causes(Star.open(spark, data_dir), mark)
+    return diagnostics.delta_causes(Star.open(spark, data_dir), mark)
 
 
 def report_next_mark(
     spark: SparkSession, data_dir: str, marks: Sequence[date] = TRIAL_MARKS, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The mark that a refresh would log from each starting mark, with and without the facts' load times."""
-    return delta.next_marks(Star.open(spark, data_dir), marks, run_date)
+    return diagnostics.next_marks(Star.open(spark, data_dir), marks, run_date)
 
 
 def late_fact_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far back late and corrected facts reach, and so which past report months still change."""
-    return delta.restatements(open_tables(spark, data_dir).read(FACTS))
+    return diagnostics.restatements(open_tables(spark, data_dir).read(FACTS))
 
 
 def report_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +56,13 @@ def report_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.open(spark, data_dir)
     purchases = star.purchases()
     rows = report_rows(star.customers, purchases, favourites_from=purchases)
-    return with_violations(rows).selectExpr(*REPORT_KEY, "inline(violations)")
+    return with_violations(rows).select(*REPORT_KEY, F.inline("violations"))
 
 
 def report_row_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gapless, repeatable ids for the report's rows, by period and then by customer."""
     star = Star.open(spark, data_dir)
-    months = star.purchases().where(IS_DATED).groupBy(*REPORT_KEY).agg(*named(count_order="count(*)"))
+    months = star.purchases().where(is_dated()).groupBy(*REPORT_KEY).agg(F.count("*").alias("count_order"))
     numbered, _ = with_positions(star.of_known_customers(months), "id", ["report_period", "customer_id"])
     return numbered
 

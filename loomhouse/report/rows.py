@@ -7,17 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from loomhouse.report.favourites import favourites
-from loomhouse.report.measures import REPORT_KEY, monthly_measures
+from loomhouse.report.measures import TALLY_KEY, monthly_measures
 
 # All that the measures and the favourites need to know of an order.
-REPORTED_COLUMNS = (
-    *REPORT_KEY,
-    "craftsman_id",
-    "product_type",
-    "product_price",
-    "order_status",
-    "diff_order_date",
-)
+REPORTED_COLUMNS = (*TALLY_KEY, "craftsman_id", "product_type", "product_price", "order_status")
 
 
 def report_rows(
@@ -31,4 +24,4 @@ def report_rows(
     Every join follows an aggregation, so the busiest customer brings no more rows than there are months.
     """
     liked = favourites(favourites_from, favourites_per)
-    return monthly_measures(orders).join(liked, list(favourites_per)).join(customers, "customer_id")
+    return monthly_measures(orders).join(liked, list(favourites_per), "left").join(customers, "customer_id")

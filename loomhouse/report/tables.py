@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.money import MONEY
-from loomhouse.operators.constraints import require_unique, violations
-from loomhouse.operators.frames import conform, from_records
-from loomhouse.operators.numbering import with_new_ids
+from loomhouse.functions.money import MONEY, PRICE
+from loomhouse.operators.constraints import VIOLATIONS, require_unique, violations
+from loomhouse.operators.frames import conform
 from loomhouse.operators.upsert import upsert, without_keys
 from loomhouse.report.delta import FIRST_MARK
-from loomhouse.report.measures import REPORT_KEY, STATUS_COUNTS
+from loomhouse.report.measures import MEDIAN_DAYS, REPORT_KEY, STATUS_COUNTS
 from loomhouse.schemas import CUSTOMER_COLUMNS, Table
 from loomhouse.session import side_by_side
 from loomhouse.storage.warehouse import Snapshot, Transaction
@@ -23,22 +24,25 @@ _CONTENT = {
     "platform_money": "bigint",
     "count_order": "bigint",
     "avg_price_order": "decimal(10,2)",
-    "median_time_order_completed": "decimal(10,1)",
+    "median_time_order_completed": MEDIAN_DAYS,
     "top_product_category": "string",
     "top_craftsman": "string",
     **dict.fromkeys(STATUS_COUNTS, "bigint"),
     "report_period": "string",
 }
 REPORT = Table("customer_report", {"id": "bigint"} | _CONTENT)
+REPORT_VALUES = tuple(column for column in _CONTENT if column not in REPORT_KEY)
 # Wide enough for the values that overflow the report.
 QUARANTINE = Table("customer_report_quarantine", _CONTENT).with_columns(
-    customer_money=MONEY,
-    avg_price_order="decimal(15,2)",
-    violations="array<struct<column_name:string,violation:string>>",
+    customer_money=MONEY, avg_price_order=PRICE, violations=VIOLATIONS
 )
 MARK_LOG = Table("customer_report_marks", {"id": "bigint", "load_dttm": "date"})
 
-_REPORT_ID, _MARK_ID = "report_id", "mark_id"
+
+class StoredRows(NamedTuple):
+    inserted: int
+    updated: int
+    refused: int
 
 
 def create_tables(transaction: Transaction) -> None:
@@ -47,55 +51,54 @@ def create_tables(transaction: Transaction) -> None:
         transaction.create(table)
 
 
-def last_mark(snapshot: Snapshot) -> date | None:
-    """The greatest logged date, if any."""
-    return snapshot.read(MARK_LOG).selectExpr("max(load_dttm)").first()[0]
-
-
 def read_mark(snapshot: Snapshot) -> date:
-    """The mark from which the next refresh looks for changes."""
-    return last_mark(snapshot) or FIRST_MARK
+    """The mark from which the next refresh looks for changes: the greatest logged date."""
+    if snapshot.row_count(MARK_LOG) == 0:
+        return FIRST_MARK
+    return snapshot.read(MARK_LOG).agg(F.max("load_dttm")).first()[0]
 
 
 def log_mark(transaction: Transaction, mark: date) -> None:
-    last_ids = transaction.manifest.last_ids
-    last_ids[_MARK_ID] = last_ids.get(_MARK_ID, 0) + 1
-    entry = {"id": last_ids[_MARK_ID], "load_dttm": mark}
-    transaction.append(MARK_LOG, from_records(transaction.spark, MARK_LOG, [entry]))
+    entry_id = transaction.last_id(MARK_LOG.name) + 1
+    transaction.reserve_ids(MARK_LOG.name, entry_id)
+    transaction.log(MARK_LOG, (entry_id, mark))
 
 
 def with_violations(rows: DataFrame) -> DataFrame:
     """Candidate rows with the rules they break. Only the median may be null: no order may have ended yet."""
     broken = violations(Table(REPORT.name, _CONTENT), nullable=["median_time_order_completed"])
-    return rows.selectExpr(*_CONTENT, f"{broken} AS violations")
+    return rows.select(*_CONTENT, broken.alias("violations"))
 
 
-def store_rows(transaction: Transaction, rows: DataFrame) -> dict[str, int]:
-    """Upsert candidate rows by customer and month, and count the inserted, updated and refused ones.
+def store_rows(transaction: Transaction, rows: DataFrame) -> StoredRows:
+    """Upsert candidate rows by customer and month, after checking them against the table's rules.
 
     Stored rows keep their ids. A refused row leaves its stored version alone and waits in the quarantine
     until a later refresh brings a newer candidate for that month.
     """
-    last_ids = transaction.manifest.last_ids
-    rows, last_ids[_REPORT_ID] = with_new_ids(
-        with_violations(rows), "id", last_ids.get(_REPORT_ID, 0), transaction.scratch
-    )
-    stored = transaction.read(REPORT)
-    require_unique(stored.select("id").union(rows.select("id")), ["id"], REPORT.name)
-
-    accepted = conform(rows.where("size(violations) = 0"), REPORT)
-    report = upsert(stored, accepted, REPORT_KEY, [name for name in _CONTENT if name not in REPORT_KEY])
-    waiting = without_keys(transaction.read(QUARANTINE), rows, REPORT_KEY).selectExpr("*", "false AS is_new")
-    refused = rows.where("size(violations) > 0").selectExpr(*QUARANTINE.columns, "true AS is_new")
-    written, quarantined = side_by_side(
+    candidates = transaction.with_new_ids(with_violations(rows), "id", sequence=REPORT.name)
+    require_unique(transaction.read(REPORT).select("id").union(candidates.select("id")), ["id"], REPORT.name)
+    (inserted, updated), refused = side_by_side(
         transaction.spark,
-        lambda: transaction.replace(
-            REPORT, report, inserted="count_if(action = 'inserted')", updated="count_if(action = 'updated')"
-        ),
-        lambda: transaction.replace(QUARANTINE, waiting.union(refused), refused="count_if(is_new)"),
+        lambda: _store_accepted(transaction, candidates),
+        lambda: _store_refused(transaction, candidates),
     )
-    return {
-        "inserted_rows": written["inserted"],
-        "updated_rows": written["updated"],
-        "refused_rows": quarantined["refused"],
-    }
+    return StoredRows(inserted, updated, refused)
+
+
+def _store_accepted(transaction: Transaction, candidates: DataFrame) -> tuple[int, int]:
+    accepted = conform(candidates.where(F.size("violations") == 0), REPORT)
+    written = transaction.replace(
+        REPORT,
+        upsert(transaction.read(REPORT), accepted, REPORT_KEY, REPORT_VALUES),
+        inserted=F.count_if(F.col("action") == "inserted"),
+        updated=F.count_if(F.col("action") == "updated"),
+    )
+    return written["inserted"], written["updated"]
+
+
+def _store_refused(transaction: Transaction, candidates: DataFrame) -> int:
+    waiting = without_keys(transaction.read(QUARANTINE), candidates, REPORT_KEY)
+    refused = candidates.where(F.size("violations") > 0).drop("id").withColumn("is_new", F.lit(True))
+    quarantine = waiting.unionByName(refused, allowMissingColumns=True)
+    return transaction.replace(QUARANTINE, quarantine, refused=F.count("is_new"))["refused"]

@@ -5,93 +5,83 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loomhouse.functions import money
-from loomhouse.functions.dates import date_literal
-from loomhouse.functions.sql import named
-from loomhouse.functions.status import IS_DONE, IS_NOT_DONE, IS_OPEN
-from loomhouse.operators.winners import MostFrequent, value_counts
-from loomhouse.report.measures import median_days
-from loomhouse.sources.star import IS_DATED, Star
+from loomhouse.functions.orders import created_on, is_dated, is_done, is_open
+from loomhouse.operators.winners import MostFrequent, first_by, value_counts
+from loomhouse.report.measures import MEDIAN_DAYS
+from loomhouse.sources.star import Star
 from loomhouse.storage.scratch import materialize
 
-AGE_BANDS = {
-    "age_0_7": "age <= 7",
-    "age_8_30": "age BETWEEN 8 AND 30",
-    "age_31_90": "age BETWEEN 31 AND 90",
-    "age_over_90": "age > 90",
-}
-
 
 def monthly_report(star: Star) -> DataFrame:
     """Sales, commission, buyers, completion time and best category per craftsman and created month."""
     key = ["craftsman_id", "report_period"]
     counts = value_counts(
-        star.orders().where(IS_DATED),
+        star.orders().where(is_dated()),
         key,
         ["product_type", "customer_id", "diff_order_date"],
         money=money.total("product_price"),
-        done=f"count_if({IS_DONE})",
-        not_done=f"count_if({IS_NOT_DONE})",
+        done=F.count_if(is_done()),
+        not_done=F.count_if(~is_done()),
     )
     # Every order is in the counts three times, so sums are taken from those by type alone.
-    by_type = "IF(counted = 'product_type', {}, NULL)".format
-    category, sales = MostFrequent("product_type"), money.total(by_type("money"))
-    return counts.groupBy(*key).agg(
-        *named(
-            sales_money=sales,
-            platform_money=money.commission(sales),
-            count_order=category.total,
-            customers="count(customer_id)",
-            median_time_order_completed=median_days("diff_order_date", "frequency"),
-            count_order_done=f"sum({by_type('done')})",
-            count_order_not_done=f"sum({by_type('not_done')})",
-            top_product_category=category.value,
-        )
+    category = MostFrequent("product_type")
+    sales = money.total(category.own(F.col("money")))
+    median_days = F.percentile("diff_order_date", 0.5, F.col("frequency"))
+    return counts.groupBy(key).agg(
+        sales.alias("sales_money"),
+        money.commission(sales).alias("platform_money"),
+        category.total().alias("count_order"),
+        F.count("customer_id").alias("customers"),
+        median_days.cast(MEDIAN_DAYS).alias("median_time_order_completed"),
+        F.sum(category.own(F.col("done"))).alias("count_order_done"),
+        F.sum(category.own(F.col("not_done"))).alias("count_order_not_done"),
+        category.value().alias("top_product_category"),
     )
 
 
 def backlog(star: Star, as_of: date) -> DataFrame:
     """Unfinished orders per craftsman and status: their ages, the money in them, and the oldest."""
-    today = date_literal(as_of)
+    age = F.datediff(F.lit(as_of), created_on())
     return (
         star.orders()
-        .where(f"{IS_OPEN} AND order_created_date <= {today}")
-        .selectExpr("*", f"datediff({today}, order_created_date) AS age")
+        .where(is_open() & (created_on() <= as_of))
         .groupBy("craftsman_id", "order_status")
         .agg(
-            *named(
-                open_orders="count(*)",
-                **{band: f"count_if({holds})" for band, holds in AGE_BANDS.items()},
-                open_money=money.total("product_price"),
-                oldest_order_id="min(struct(order_created_date, order_id)).order_id",
-                oldest_days="max(age)",
-            )
+            F.count("*").alias("open_orders"),
+            F.count_if(age <= 7).alias("age_0_7"),
+            F.count_if(age.between(8, 30)).alias("age_8_30"),
+            F.count_if(age.between(31, 90)).alias("age_31_90"),
+            F.count_if(age > 90).alias("age_over_90"),
+            money.total("product_price").alias("open_money"),
+            first_by("order_id", created_on()).alias("oldest_order_id"),
+            F.max(age).alias("oldest_days"),
         )
     )
 
 
 def buyer_loyalty(star: Star) -> DataFrame:
     """Per craftsman: buyers, those who came back on another day and how soon, and those who favour them."""
-    # A set of dates is bounded by the calendar, however many orders a pair has.
-    days = "sort_array(collect_set(order_created_date))"
+    # The calendar bounds a set of dates, however many orders a pair has, and so too the median's counters.
+    second_day = F.get(F.sort_array(F.collect_set(created_on())), 1)
+    days_to_return = F.datediff(second_day, F.min(created_on()))
     pairs = materialize(
         star.orders()
-        .where(IS_DATED)
+        .where(is_dated())
         .groupBy("craftsman_id", "customer_id")
-        .agg(*named(orders="count(*)", days_to_return=f"datediff(get({days}, 1), min(order_created_date))"))
+        .agg(F.count("*").alias("orders"), days_to_return.alias("days_to_return"))
     )
     fans = (
         pairs.groupBy("customer_id")
-        .agg(*named(craftsman_id="min(struct(-orders, craftsman_id)).craftsman_id"))
+        .agg(first_by("craftsman_id", F.negative("orders")).alias("craftsman_id"))
         .groupBy("craftsman_id")
-        .agg(*named(fans="count(*)"))
+        .agg(F.count("*").alias("fans"))
     )
     buyers = pairs.groupBy("craftsman_id").agg(
-        *named(
-            buyers="count(*)",
-            repeat_buyers="count(days_to_return)",
-            median_days_to_return=median_days("days_to_return", "1"),
-        )
+        F.count("*").alias("buyers"),
+        F.count("days_to_return").alias("repeat_buyers"),
+        F.median("days_to_return").cast(MEDIAN_DAYS).alias("median_days_to_return"),
     )
-    return buyers.join(fans, "craftsman_id", "left").fillna({"fans": 0})
+    return buyers.join(fans, "craftsman_id", "left").fillna(0, "fans")

@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loomhouse.functions import money
+from loomhouse.functions.columns import all_present
 from loomhouse.functions.dates import period_of, period_of_month
-from loomhouse.functions.sql import all_present, listed, named
+from loomhouse.functions.orders import created_on, is_dated
 from loomhouse.operators.joins import splittable_join
 from loomhouse.operators.winners import value_counts
 from loomhouse.schemas import CUSTOMER, ORDER_KEY, Dimension
 from loomhouse.sources.extracts import Extract
-from loomhouse.sources.star import IS_DATED, Star
+from loomhouse.sources.star import Star
 
 # The levels of a cube over month and type, by grouping id.
-LEVELS = ("month_type", "month", "type", "total")
+LEVELS = ["month_type", "month", "type", "total"]
 
 
 def revenue_rollup(star: Star) -> DataFrame:
@@ -24,33 +26,30 @@ def revenue_rollup(star: Star) -> DataFrame:
     cell, people = ["month_number", "product_type"], ["customer_id", "craftsman_id"]
     # A cube with two distinct counts would copy every order twelve times. Reducing the orders to one row
     # per cell and person first leaves the cube far fewer rows, and turns the distinct counts into plain ones.
-    finest = value_counts(star.orders().where(IS_DATED), cell, people, money=money.total("product_price"))
-    per_person = finest.groupingSets(
-        [[*level, *people] for level in (cell, cell[:1], cell[1:], [])], *cell, *people
-    ).agg(
-        *named(
-            level="2 * grouping(month_number) + grouping(product_type)",
-            orders="sum(frequency)",
-            money=money.total("money"),
-        )
+    finest = value_counts(star.orders().where(is_dated()), cell, people, money=money.total("product_price"))
+    levels = [[*level, *people] for level in (cell, cell[:1], cell[1:], [])]
+    # Each order is there once for its buyer and once for its seller, and must be summed only once.
+    is_buyer = F.col("counted") == "customer_id"
+    per_person = finest.groupingSets(levels, *cell, *people).agg(
+        (2 * F.grouping("month_number") + F.grouping("product_type")).alias("level"),
+        F.sum(F.when(is_buyer, F.col("frequency"))).alias("orders"),
+        money.total(F.when(is_buyer, F.col("money"))).alias("money"),
     )
-    sales = money.total("IF(customer_id IS NULL, NULL, money)")
-    return (
-        per_person.groupBy("level", *cell)
-        .agg(
-            *named(
-                count_order="sum(IF(customer_id IS NULL, 0, orders))",
-                customers="count(customer_id)",
-                craftsmen="count(craftsman_id)",
-                customer_money=sales,
-                platform_money=money.commission(sales),
-            )
-        )
-        .selectExpr(
-            f"array({listed(map(repr, LEVELS))})[level] AS level",
-            f"{period_of_month('month_number')} AS report_period",
-            "* EXCEPT (level, month_number)",
-        )
+    totals = per_person.groupBy("level", *cell).agg(
+        F.sum("orders").alias("count_order"),
+        F.count("customer_id").alias("customers"),
+        F.count("craftsman_id").alias("craftsmen"),
+        money.total("money").alias("customer_money"),
+    )
+    return totals.select(
+        F.get(F.lit(LEVELS), "level").alias("level"),
+        period_of_month("month_number").alias("report_period"),
+        "product_type",
+        "count_order",
+        "customers",
+        "craftsmen",
+        "customer_money",
+        money.commission(F.col("customer_money")).alias("platform_money"),
     )
 
 
@@ -59,18 +58,16 @@ def acquisition_impact(extract: Extract, people: Mapping[Dimension, DataFrame])
     orders = extract.wide_rows().where(all_present(ORDER_KEY)).select(*ORDER_KEY).distinct()
     flags = [f"known_{dimension.entity}" for dimension in people]
     for flag, (dimension, rows) in zip(flags, people.items(), strict=True):
-        known = rows.select(*dimension.key).distinct().selectExpr("*", f"true AS {flag}")
+        known = rows.select(*dimension.key).distinct().withColumn(flag, F.lit(True))
         orders = splittable_join(orders, known, dimension.key, "left")
     sales = money.total("product_price")
     return (
         orders.fillna(False, flags)
-        .groupBy(*named(report_period=period_of("order_created_date")), *flags)
+        .groupBy(period_of(created_on()).alias("report_period"), *flags)
         .agg(
-            *named(
-                count_order="count(*)",
-                customers=f"count(DISTINCT {listed(CUSTOMER.key)})",
-                customer_money=sales,
-                platform_money=money.commission(sales),
-            )
+            F.count("*").alias("count_order"),
+            F.count_distinct(*CUSTOMER.key).alias("customers"),
+            sales.alias("customer_money"),
+            money.commission(sales).alias("platform_money"),
         )
     )

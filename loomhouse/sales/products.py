@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from loomhouse.functions.dates import DAYS_TO_COMPLETE, month_number, period_of_month
-from loomhouse.functions.sketches import distinct_estimate, distinct_sketch
-from loomhouse.functions.sql import all_present, named
+from loomhouse.functions.columns import aliased, all_present
+from loomhouse.functions.dates import month_number, period_of_month
+from loomhouse.functions.orders import created_on, days_to_complete, is_dated
+from loomhouse.functions.sketches import distinct_sketch
 from loomhouse.functions.text import digest
 from loomhouse.operators.joins import with_group_summary
 from loomhouse.operators.numbering import with_positions
+from loomhouse.operators.quantiles import Histogram
 from loomhouse.schemas import PRODUCT
-from loomhouse.sources.star import IS_DATED
 
 PERCENTILES = (50, 90, 99)
-_CATEGORY_MONTH = ("month_number", "product_type")
+_CATEGORY_MONTH = ["month_number", "product_type"]
 
 
 def price_history(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -23,35 +25,41 @@ def price_history(facts: DataFrame, products: DataFrame) -> DataFrame:
     Versions come from positions in one global order rather than from a window per good, so a good that is
     priced anew for every order does not end up in a single task.
     """
-    per_product = facts.where(IS_DATED).groupBy("product_id").agg(
-        *named(first_day="min(order_created_date)", last_day="max(order_created_date)", orders="count(*)")
+    goods = products.where(all_present(PRODUCT.key)).withColumn(
+        "good", digest(["product_name", "product_description"])
     )
     prices = (
-        per_product.join(products.where(all_present(PRODUCT.key)), "product_id")
-        .groupBy(*named(good=digest(["product_name", "product_description"])), "product_name", "product_price")
+        facts.where(is_dated())
+        .groupBy("product_id")
         .agg(
-            *named(
-                product_id="min(product_id)",
-                first_ordered="min(first_day)",
-                last_ordered="max(last_day)",
-                count_order="sum(orders)",
-            )
+            F.min(created_on()).alias("first_day"),
+            F.max(created_on()).alias("last_day"),
+            F.count("*").alias("orders"),
+        )
+        .join(goods, "product_id")
+        .groupBy("good", "product_name", "product_price")
+        .agg(
+            F.min("product_id").alias("product_id"),
+            F.min("first_day").alias("first_ordered"),
+            F.max("last_day").alias("last_ordered"),
+            F.sum("orders").alias("count_order"),
         )
     )
     prices, _ = with_positions(prices, "position", ["good", "first_ordered", "product_price"])
-    previous = prices.selectExpr("good", "position + 1 AS position", "product_price AS previous_price")
+    position = F.col("position")
+    previous = prices.select("good", position + 1, "product_price").toDF("good", "position", "previous_price")
     return (
-        with_group_summary(prices, ["good"], ["position"], {"first_position": "min(position)"})
+        with_group_summary(prices, ["good"], "position", {"first_position": F.min(position)})
         .join(previous, ["good", "position"], "left")
-        .selectExpr(
+        .select(
             "product_id",
             "product_name",
             "product_price",
-            "CAST(position - first_position + 1 AS INT) AS version",
+            (position - F.col("first_position") + 1).cast("int").alias("version"),
             "first_ordered",
             "last_ordered",
             "count_order",
-            "product_price - previous_price AS price_change",
+            (F.col("product_price") - F.col("previous_price")).alias("price_change"),
         )
     )
 
@@ -61,19 +69,17 @@ def monthly_buyers(facts: DataFrame, products: DataFrame) -> DataFrame:
 
     The yearly figure merges twelve monthly sketches, so each order is read and shuffled only once.
     """
-    year = "PARTITION BY product_type ORDER BY month_number RANGE BETWEEN 11 PRECEDING AND CURRENT ROW"
+    year = Window.partitionBy("product_type").orderBy("month_number").rangeBetween(-11, 0)
     return (
         _categorised(facts, products)
-        .groupBy(*_CATEGORY_MONTH)
-        .agg(*named(count_order="count(*)", sketch=distinct_sketch("customer_id")))
+        .groupBy(_CATEGORY_MONTH)
+        .agg(F.count("*").alias("count_order"), distinct_sketch("customer_id").alias("sketch"))
         .select(
-            *named(
-                report_period=period_of_month("month_number"),
-                product_type="product_type",
-                count_order="count_order",
-                buyers=distinct_estimate("sketch"),
-                buyers_12m=distinct_estimate(f"hll_union_agg(sketch) OVER ({year})"),
-            )
+            period_of_month("month_number").alias("report_period"),
+            "product_type",
+            "count_order",
+            F.hll_sketch_estimate("sketch").alias("buyers"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(year)).alias("buyers_12m"),
         )
     )
 
@@ -83,20 +89,17 @@ def completion_percentiles(facts: DataFrame, products: DataFrame) -> DataFrame:
 
     Day counts take few values, so a histogram is smaller than a quantile sketch and has no error at all.
     """
-    group = "PARTITION BY month_number, product_type"
-    percentiles = {f"p{rank}_days": f"min(IF(up_to * 100 >= {rank} * n, days, NULL))" for rank in PERCENTILES}
+    completed = _categorised(facts, products).where(F.isnotnull("order_completion_date"))
+    counts = completed.groupBy(*_CATEGORY_MONTH, days_to_complete().alias("days")).count()
+    days = Histogram("days", "count")
+    percentiles = {f"p{percent}_days": days.percentile(percent) for percent in PERCENTILES}
     return (
-        _categorised(facts, products)
-        .where("order_completion_date IS NOT NULL")
-        .groupBy(*_CATEGORY_MONTH, *named(days=DAYS_TO_COMPLETE))
-        .agg(*named(orders="count(*)"))
-        .select("*", *named(up_to=f"sum(orders) OVER ({group} ORDER BY days)", n=f"sum(orders) OVER ({group})"))
-        .groupBy(*_CATEGORY_MONTH, "n")
-        .agg(*named(**percentiles))
-        .selectExpr(f"{period_of_month('month_number')} AS report_period", "product_type", "n", *percentiles)
+        days.group(counts, _CATEGORY_MONTH)
+        .agg(F.sum("count").alias("n"), *aliased(percentiles))
+        .select(period_of_month("month_number").alias("report_period"), "product_type", "n", *percentiles)
     )
 
 
 def _categorised(facts: DataFrame, products: DataFrame) -> DataFrame:
-    orders = facts.where(IS_DATED).join(products.select("product_id", "product_type"), "product_id")
-    return orders.selectExpr("*", f"{month_number('order_created_date')} AS month_number")
+    orders = facts.where(is_dated()).join(products.select("product_id", "product_type"), "product_id")
+    return orders.withColumn("month_number", month_number(created_on()))

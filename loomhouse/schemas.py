@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from loomhouse.functions.dates import period_of
+from loomhouse.functions.money import PRICE
 
 
 @dataclass(frozen=True)
@@ -17,7 +16,7 @@ class Table:
     """
 
     name: str
-    types: Mapping[str, str] = field(hash=False)
+    types: dict[str, str] = field(hash=False)
     partition_by: str | None = None
 
     @property
@@ -30,7 +29,7 @@ class Table:
 
     def with_columns(self, **types: str) -> Table:
         """The same table with further columns, or with other types for some."""
-        return replace(self, types={**self.types, **types})
+        return replace(self, types=self.types | types)
 
 
 @dataclass(frozen=True)
@@ -47,16 +46,16 @@ class Dimension:
         return f"{self.entity}_id"
 
 
-def _person_columns(role: str) -> dict[str, str]:
-    parts = {"id": "bigint", "name": "string", "address": "string", "birthday": "date", "email": "string"}
-    return {f"{role}_{part}": sql_type for part, sql_type in parts.items()}
-
-
 def ids(*entities: str) -> dict[str, str]:
     """The id columns that refer to these entities."""
     return {f"{entity}_id": "bigint" for entity in entities}
 
 
+def _person_columns(role: str) -> dict[str, str]:
+    parts = {"id": "bigint", "name": "string", "address": "string", "birthday": "date", "email": "string"}
+    return {f"{role}_{part}": sql_type for part, sql_type in parts.items()}
+
+
 ORDER_STATE_COLUMNS = {
     "order_created_date": "date",
     "order_completion_date": "date",
@@ -69,11 +68,11 @@ PRODUCT_COLUMNS = ids("product") | {
     "product_name": "string",
     "product_description": "string",
     "product_type": "string",
-    "product_price": "decimal(15,2)",
+    "product_price": PRICE,
 }
 LOAD_TIME = {"load_dttm": "timestamp_ntz"}
 WIDE_COLUMNS = ORDER_COLUMNS | CRAFTSMAN_COLUMNS | PRODUCT_COLUMNS | CUSTOMER_COLUMNS
-BY_CREATED_MONTH = f"coalesce({period_of('order_created_date')}, 'undated')"
+BY_CREATED_MONTH = "coalesce(date_format(order_created_date, 'yyyy-MM'), 'undated')"
 
 S1_WIDE = Table("s1_wide", WIDE_COLUMNS)
 S2_LISTINGS = Table("s2_masters_products", CRAFTSMAN_COLUMNS | PRODUCT_COLUMNS)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loomhouse import schemas
 from loomhouse.operators.frames import union_all
@@ -53,6 +54,7 @@ ORDER_SYSTEMS = (
     ),
     ACQUIRED_SITE,
 )
+SOURCE_TABLES = tuple(table for system in ORDER_SYSTEMS for table in system.tables)
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class Extract:
     orders: DataFrame
     lookups: Mapping[Lookup, DataFrame]
 
-    def where(self, condition: str) -> Extract:
+    def where(self, condition: Column) -> Extract:
         return replace(self, orders=self.orders.where(condition))
 
     def wide_rows(self) -> DataFrame:
@@ -74,7 +76,7 @@ class Extract:
         rows = self.orders
         for lookup, table in self.lookups.items():
             rows = splittable_join(rows, table.distinct(), lookup.key)
-        return rows.selectExpr(*WIDE_COLUMNS)
+        return rows.select(*WIDE_COLUMNS)
 
 
 def read_extracts(
@@ -96,7 +98,7 @@ def read_extracts(
 def wide_rows(extracts: Sequence[Extract]) -> DataFrame:
     """The wide rows of all extracts, repeats included, each with the name of its `source`."""
     return union_all(
-        extract.wide_rows().selectExpr(f"'{extract.system.name}' AS source", "*") for extract in extracts
+        extract.wide_rows().select(F.lit(extract.system.name).alias("source"), "*") for extract in extracts
     )
 
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from loomhouse.functions.dates import DAYS_TO_COMPLETE, month_number, period_of
+from loomhouse.functions.dates import month_number, period_of
+from loomhouse.functions.orders import days_to_complete
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACTS, PRODUCT, Dimension
 from loomhouse.sources.tables import Tables, open_tables
 
-IS_DATED = "order_created_date IS NOT NULL"
-
 
 def read_dimensions(tables: Tables) -> dict[Dimension, DataFrame]:
     return {dimension: tables.read(dimension.table) for dimension in DIMENSIONS}
@@ -43,9 +42,9 @@ class Star:
     def with_dimension(self, dimension: Dimension, rows: DataFrame) -> Star:
         return replace(self, dimensions={**self.dimensions, dimension: rows})
 
-    def with_attribute(self, dimension: Dimension, expression: str) -> Star:
+    def with_attribute(self, dimension: Dimension, name: str, value: Column) -> Star:
         """Add a column to a dimension, so that it is computed per dimension row rather than per order."""
-        return self.with_dimension(dimension, self.dimensions[dimension].selectExpr("*", expression))
+        return self.with_dimension(dimension, self.dimensions[dimension].withColumn(name, value))
 
     def orders(self) -> DataFrame:
         """The facts that have all three dimension rows, with the columns of all four tables.
@@ -74,9 +73,10 @@ class Star:
         for dimension in dimensions:
             table = self.dimensions[dimension].withColumnRenamed("load_dttm", f"{dimension.entity}_load_dttm")
             rows = rows.join(table, dimension.id)
-        return rows.selectExpr(
-            "*",
-            f"{period_of('order_created_date')} AS report_period",
-            f"{month_number('order_created_date')} AS month_number",
-            f"{DAYS_TO_COMPLETE} AS diff_order_date",
+        return rows.withColumns(
+            {
+                "report_period": period_of("order_created_date"),
+                "month_number": month_number("order_created_date"),
+                "diff_order_date": days_to_complete(),
+            }
         )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loomhouse.operators.frames import conform
 from loomhouse.schemas import Table
+from loomhouse.storage.files import Files
 from loomhouse.storage.warehouse import Warehouse
 
 # Text formats fail on a malformed row instead of turning it into nulls. CSV has a header, doubles its
@@ -24,16 +27,24 @@ FORMAT_OPTIONS: dict[str, dict[str, str]] = {
         "multiLine": "true",
         "escape": '"',
         "nullValue": r"\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     },
 }
 
 
 class Tables(Protocol):
-    """Anything that tables can be read from: a folder of files or a snapshot of a warehouse."""
+    """Anything that tables can be read from: a folder of files, a catalog or a snapshot of a warehouse."""
 
     def read(self, table: Table) -> DataFrame: ...
 
 
+class Feeds(Tables, Protocol):
+    """Tables that can also be read as streams of the rows that arrive in them."""
+
+    def stream(self, table: Table) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class TableFolder:
     """A folder that holds each table as a file, or a folder of files, named `<table>.<format>`."""
@@ -52,6 +63,8 @@ class TableFolder:
 
     def stream(self, table: Table) -> DataFrame:
         """The table as a stream of the files that arrive in it, `files_per_batch` at a time."""
+        if not Files(self.spark, self.folder).exists(self.path(table)):
+            raise FileNotFoundError(self.path(table))
         options = dict(FORMAT_OPTIONS[self.file_format])
         if self.files_per_batch:
             options["maxFilesPerTrigger"] = str(self.files_per_batch)
@@ -63,6 +76,20 @@ class TableFolder:
         return self.spark.readStream.load(pattern, self.file_format, table.ddl, **options)
 
 
+@dataclass(frozen=True)
+class CatalogTables:
+    """Tables of the session's catalogs, such as a Hive metastore or a database behind a JDBC catalog.
+
+    `names` maps a declared table to its name there. Values are cast to the declared types.
+    """
+
+    spark: SparkSession
+    names: Mapping[str, str]
+
+    def read(self, table: Table) -> DataFrame:
+        return conform(self.spark.table(self.names.get(table.name, table.name)), table)
+
+
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The last published tables if the folder is a warehouse, else the Parquet tables that lie in it."""
     snapshot = Warehouse(spark, folder).snapshot()

@@ -20,13 +20,6 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -1,28 +1,32 @@
 """A folder of Parquet tables that change together or not at all.
 
-Data folders are written once and never changed. A numbered manifest lists the folders that make up each
-table, and a run becomes visible by adding the next manifest. A run that stops earlier leaves folders that no
-manifest names, so readers never see half of it, and it can simply be started again.
+Spark writes each data folder once, and nothing changes it afterwards. A numbered manifest lists the folders
+that make up each table, and a run becomes visible by adding the next manifest. A run that stops earlier
+leaves folders that no manifest names, so readers never see half of it, and it can simply be started again.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from copy import deepcopy
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loomhouse.operators.frames import observed
+from loomhouse.functions.columns import aliased
+from loomhouse.operators.frames import observed, small_frame
+from loomhouse.operators.numbering import with_new_ids
 from loomhouse.schemas import Table
 from loomhouse.storage.files import Files
+from loomhouse.storage.manifest import Manifest, Segment
 from loomhouse.storage.scratch import Scratch, shared_folder
 
-# Below this size, rewriting a table whole is cheaper than keeping many tiny partition files.
-PARTITION_FROM_BYTES = 4 << 30
+# Until some table has this many rows, rewriting a table whole is cheaper than keeping many tiny partitions.
+PARTITION_FROM_ROWS = 50_000_000
 _PARTITION = "part"
 
 
@@ -30,35 +34,6 @@ class ConcurrentRunError(RuntimeError):
     """Another run was published while this one worked. Nothing of this one is visible."""
 
 
-@dataclass(frozen=True)
-class Segment:
-    """One folder of a table. Without a `partition`, it may hold rows of any."""
-
-    path: str
-    partition: str | None = None
-    size: int = 0
-
-
-@dataclass
-class Manifest:
-    """Everything that is published at once.
-
-    `last_ids` holds the highest id handed out per id column. `progress` holds the last finished batch of
-    each named run or stream, which lets a restarted one skip what is already in the tables.
-    """
-
-    version: int = 0
-    tables: dict[str, list[Segment]] = field(default_factory=dict)
-    last_ids: dict[str, int] = field(default_factory=dict)
-    progress: dict[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def parse(cls, text: str) -> Manifest:
-        fields = json.loads(text)
-        tables = {name: [Segment(**part) for part in parts] for name, parts in fields.pop("tables").items()}
-        return cls(tables=tables, **fields)
-
-
 class Snapshot:
     """The tables as one manifest has them. Later runs do not change what it reads."""
 
@@ -66,18 +41,34 @@ class Snapshot:
         self.spark = spark
         self.manifest = manifest
 
+    @property
+    def tables(self) -> list[Table]:
+        return list(self.manifest.tables.values())
+
     def has(self, table: Table) -> bool:
         return table.name in self.manifest.tables
 
     def has_finished(self, run_name: str, batch: int = 0) -> bool:
         return self.manifest.progress.get(run_name, -1) >= batch
 
+    def last_id(self, sequence: str) -> int:
+        return self.manifest.last_ids.get(sequence, 0)
+
+    def row_count(self, table: Table) -> int:
+        """The table's size as its writers recorded it, without a scan."""
+        return sum(segment.rows for segment in self._segments(table))
+
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The table's rows, none if it was never written. `near` skips partitions without any of its rows."""
         return self._read(table, self._segments(table, near))
 
+    def create_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for table in self.tables:
+            self.read(table).createOrReplaceTempView(table.name)
+
     def _segments(self, table: Table, near: DataFrame | None = None) -> list[Segment]:
-        segments = self.manifest.tables.get(table.name, [])
+        segments = self.manifest.segments.get(table.name, [])
         if near is None or all(segment.partition is None for segment in segments):
             return segments
         touched = {row[0] for row in near.selectExpr(table.partition_by).distinct().collect()}
@@ -90,14 +81,16 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Writes that only this run sees until it is published.
+    """Writes that only this run sees until it is published. `base` is the snapshot that it started from.
 
-    Each write takes aggregate expressions as keywords and returns their values over the rows written, at no
-    extra pass. Different tables may be written from different threads.
+    Each write takes aggregates as keywords and returns their values over the rows written, at no extra pass.
+    Different tables may be written from different threads.
     """
 
     def __init__(self, warehouse: Warehouse, scratch: Scratch) -> None:
-        super().__init__(warehouse.spark, warehouse.snapshot().manifest)
+        self.base = warehouse.snapshot()
+        super().__init__(warehouse.spark, deepcopy(self.base.manifest))
+        self.manifest.version += 1
         self.scratch = scratch
         self._warehouse = warehouse
         self._last_written: dict[str, list[Segment]] = {}
@@ -105,86 +98,108 @@ class Transaction(Snapshot):
     def mark_finished(self, run_name: str, batch: int = 0) -> None:
         self.manifest.progress[run_name] = batch
 
+    def reserve_ids(self, sequence: str, up_to: int) -> None:
+        """Make sure that the sequence hands out no id up to this one from now on."""
+        self.manifest.last_ids[sequence] = max(up_to, self.last_id(sequence))
+
+    def with_new_ids(self, rows: DataFrame, column: str, sequence: str) -> DataFrame:
+        """Compute the rows now, each with an id that the sequence has never handed out."""
+        numbered, last_id = with_new_ids(rows, column, self.last_id(sequence), self.scratch)
+        self.reserve_ids(sequence, last_id)
+        return numbered
+
     def create(self, table: Table) -> None:
         """Start the table empty, dropping any rows it had."""
-        self.manifest.tables[table.name] = []
+        self._record(table, [], replaced=self._segments(table))
+
+    def adopt(self, table: Table, path: str, /, **metrics: Column) -> dict[str, Any]:
+        """Take existing Parquet data as the rows of a new table. It is neither copied nor ever changed."""
+        if self.has(table):
+            raise ValueError(f"{self._warehouse.root} already holds {table.name}")
+        rows = self.spark.read.schema(table.ddl).parquet(path)
+        values = rows.agg(F.count("*").alias("row_count"), *aliased(metrics)).first().asDict()
+        self._record(table, [Segment(Files(self.spark, path).absolute(path), values["row_count"])], [])
+        return values
 
-    def adopt(self, table: Table, path: str) -> None:
-        """Take existing Parquet data as the table's rows. It is neither copied nor ever changed."""
-        files = Files(self.spark, path)
-        self.manifest.tables[table.name] = [Segment(files.absolute(path), size=files.size(path))]
+    def replace(self, table: Table, rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
+        return self._write(table, rows, self._segments(table), metrics)
 
-    def replace(self, table: Table, rows: DataFrame, **metrics: str) -> dict[str, Any]:
+    def append(self, table: Table, rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
         return self._write(table, rows, [], metrics)
 
-    def append(self, table: Table, rows: DataFrame, **metrics: str) -> dict[str, Any]:
-        return self._write(table, rows, self._segments(table), metrics)
+    def log(self, table: Table, *entries: Sequence[object]) -> None:
+        """Append a few rows, given as their values, in one file."""
+        self.append(table, small_frame(self.spark, table.ddl, entries).coalesce(1))
 
     def rewrite(
-        self, table: Table, near: DataFrame, change: Callable[[DataFrame], DataFrame], **metrics: str
+        self, table: Table, near: DataFrame, change: Callable[[DataFrame], DataFrame], **metrics: Column
     ) -> dict[str, Any]:
         """Pass the partitions that rows of `near` belong to through `change`; leave the others alone."""
         touched = self._segments(table, near)
-        touched_paths = {segment.path for segment in touched}
-        kept = [segment for segment in self._segments(table) if segment.path not in touched_paths]
-        return self._write(table, change(self._read(table, touched)), kept, metrics)
+        return self._write(table, change(self._read(table, touched)), touched, metrics)
+
+    def compact(self, table: Table, max_segments: int) -> None:
+        """Rewrite the partitions that appends have scattered over more than `max_segments` folders."""
+        folders = Counter(segment.partition for segment in self._segments(table))
+        scattered = [each for each in self._segments(table) if folders[each.partition] > max_segments]
+        if scattered:
+            self._write(table, self._read(table, scattered).hint("rebalance"), scattered, {})
 
     def last_written(self, table: Table) -> DataFrame:
         """Only the rows of this run's latest write to the table."""
         return self._read(table, self._last_written[table.name])
 
     def _write(
-        self, table: Table, rows: DataFrame, kept: list[Segment], metrics: dict[str, str]
+        self, table: Table, rows: DataFrame, replaced: list[Segment], metrics: dict[str, Column]
     ) -> dict[str, Any]:
-        files = self._warehouse.files
-        path = f"{self._warehouse.root}/{table.name}/{self.manifest.version + 1}-{uuid.uuid4().hex}"
+        path = f"{self._warehouse.root}/{table.name}/{self.manifest.version}-{uuid.uuid4().hex}"
         partitioned = table.partition_by is not None and self._is_large()
         if partitioned:
             # Unlike a repartition, a rebalance splits a partition that is too big for one task.
-            rows = rows.selectExpr("*", f"{table.partition_by} AS {_PARTITION}").hint("rebalance", _PARTITION)
-        rows, seen = observed(rows, written_rows="count(*)", **metrics)
-        if partitioned:
-            rows.write.partitionBy(_PARTITION).parquet(path)
-            folders = [name for name in files.names_in(path) if name.startswith(f"{_PARTITION}=")]
-            written = [Segment(f"{path}/{name}", name.split("=", 1)[1]) for name in folders]
-        else:
-            rows.write.parquet(path)
-            written = [Segment(path, size=files.size(path))]
+            rows = rows.withColumn(_PARTITION, F.expr(table.partition_by)).hint("rebalance", _PARTITION)
+        rows, seen = observed(rows, row_count=F.count("*"), **metrics)
+        rows.write.parquet(path, partitionBy=_PARTITION if partitioned else None)
         values = seen.get
-        self._last_written[table.name] = written if values["written_rows"] else []
-        self.manifest.tables[table.name] = kept + self._last_written[table.name]
+        written = self._partitions_in(path) if partitioned else [Segment(path, values["row_count"])]
+        self._record(table, [segment for segment in written if segment.rows], replaced)
         return values
 
+    def _partitions_in(self, path: str) -> list[Segment]:
+        sizes = self.spark.read.schema(f"{_PARTITION} string").parquet(path).groupBy(_PARTITION).count()
+        return [Segment(f"{path}/{_PARTITION}={name}", rows, name) for name, rows in sorted(sizes.collect())]
+
+    def _record(self, table: Table, written: list[Segment], replaced: list[Segment]) -> None:
+        gone = set(replaced)
+        self.manifest.segments[table.name] = [s for s in self._segments(table) if s not in gone] + written
+        self.manifest.tables[table.name] = table
+        self._last_written[table.name] = written
+
     def _is_large(self) -> bool:
-        segments = [segment for table in list(self.manifest.tables.values()) for segment in table]
-        return (
-            any(segment.partition is not None for segment in segments)
-            or sum(segment.size for segment in segments) >= self._warehouse.partition_from_bytes
-        )
+        return max(map(self.row_count, self.tables), default=0) >= self._warehouse.partition_from_rows
 
 
 class Warehouse:
     """The warehouse kept below `root`. Runs that write to it must follow one another."""
 
     def __init__(
-        self, spark: SparkSession, root: str, partition_from_bytes: int = PARTITION_FROM_BYTES
+        self, spark: SparkSession, root: str, partition_from_rows: int = PARTITION_FROM_ROWS
     ) -> None:
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
-        self.partition_from_bytes = partition_from_bytes
+        self.partition_from_rows = partition_from_rows
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in a new folder below the cluster's shared folder."""
         return cls(spark, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
 
-    def snapshot(self) -> Snapshot:
-        """The tables as last published."""
-        version = self._latest_version()
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as last published, or as an earlier version had them."""
+        version = self._latest_version() if version is None else version
         if version == 0:
             return Snapshot(self.spark, Manifest())
-        return Snapshot(self.spark, Manifest.parse(self.files.read_text(self._manifest_path(version))))
+        return Snapshot(self.spark, Manifest.from_json(self.files.read_text(self._manifest_path(version))))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -196,9 +211,8 @@ class Warehouse:
             transaction = Transaction(self, scratch)
             yield transaction
         manifest = transaction.manifest
-        manifest.version += 1
         try:
-            self.files.create_text(self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
+            self.files.create_text(self._manifest_path(manifest.version), manifest.to_json())
         except FileExistsError as error:
             raise ConcurrentRunError(f"{self.root} already has a version {manifest.version}") from error
 

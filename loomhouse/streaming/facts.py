@@ -1,20 +1,25 @@
-"""Streams of facts. Each fact arrives once, in any order."""
+"""Streams of facts. Each fact arrives once, in any order.
+
+Dimensions are read anew for every batch, so a stream that runs for weeks knows the products of today.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomhouse.functions import money
-from loomhouse.functions.money import MONEY
-from loomhouse.functions.sql import listed, named
-from loomhouse.functions.status import IS_DONE
+from loomhouse.functions.money import MONEY, PRICE
+from loomhouse.functions.orders import created_on, is_dated, is_done
+from loomhouse.operators.joins import splittable_join
 from loomhouse.operators.upsert import without_keys
-from loomhouse.report.measures import REPORT_KEY, STATUS_COUNTS, measures_of_tallies, tally
-from loomhouse.schemas import Table
-from loomhouse.sources.star import IS_DATED, Star
+from loomhouse.report import measures
+from loomhouse.report.measures import REPORT_KEY
+from loomhouse.schemas import FACTS, PRODUCT, Table
+from loomhouse.sources.star import Star, read_dimensions
+from loomhouse.sources.tables import Feeds
 from loomhouse.storage.warehouse import Transaction
 from loomhouse.streaming.job import StreamJob
 
@@ -23,11 +28,16 @@ DEMAND_WINDOW_DAYS = 7
 SPEND_MILESTONES = (500, 2000, 10000)
 
 _CUSTOMER_MONTH = {"customer_id": "bigint", "report_period": "string"}
+_SPEND = {"count_order": "bigint", "customer_money": MONEY}
+
 ORDER_TALLIES = Table(
     "order_tallies",
-    _CUSTOMER_MONTH
-    | {"order_status": "string", "diff_order_date": "int"}
-    | {"orders": "bigint", "priced_orders": "bigint", "money": MONEY},
+    {
+        **_CUSTOMER_MONTH,
+        "diff_order_date": "int",
+        "money": MONEY,
+        **dict.fromkeys(measures.TALLY_COUNTS, "bigint"),
+    },
     partition_by="report_period",
 )
 MONTHLY_MEASURES = Table(
@@ -37,9 +47,9 @@ MONTHLY_MEASURES = Table(
         "customer_money": MONEY,
         "platform_money": "bigint",
         "count_order": "bigint",
-        "avg_price_order": "decimal(15,2)",
-        "median_time_order_completed": "decimal(10,1)",
-        **dict.fromkeys(STATUS_COUNTS, "bigint"),
+        "avg_price_order": PRICE,
+        "median_time_order_completed": measures.MEDIAN_DAYS,
+        **dict.fromkeys(measures.STATUS_COUNTS, "bigint"),
     },
     partition_by="report_period",
 )
@@ -51,98 +61,124 @@ HOURLY_LOADS = Table(
         "oldest_created": "date",
     },
 )
-CATEGORY_DEMAND = Table(
-    "category_demand",
-    {"window_end": "date", "product_type": "string", "count_order": "bigint", "customer_money": MONEY},
-)
-DAILY_SPEND = Table("daily_spend", {"customer_id": "bigint", "day": "date", "money": MONEY, "orders": "bigint"})
+CATEGORY_DEMAND = Table("category_demand", {"window_end": "date", "product_type": "string"} | _SPEND)
+DAILY_SPEND = Table("daily_spend", {"customer_id": "bigint", "day": "date"} | _SPEND)
 MILESTONES = Table(
     "spend_milestones",
-    {"customer_id": "bigint", "milestone": "int", "reached_on": "date", "total_money": MONEY, "count_order": "bigint"},
+    {
+        "customer_id": "bigint",
+        "milestone": "int",
+        "reached_on": "date",
+        "total_money": MONEY,
+        "count_order": "bigint",
+    },
 )
 
 
-def monthly_measures_job(star: Star) -> StreamJob:
-    """Keep the report's measures current from a star whose facts are a stream.
+def monthly_measures_job(feeds: Feeds) -> StreamJob:
+    """Keep the report's measures current.
 
     A median cannot be added to, so each batch is stored as tallies, and the customer months that it touches
     are worked out again from all of theirs.
     """
 
     def revise(batch: DataFrame, transaction: Transaction) -> None:
-        transaction.append(ORDER_TALLIES, tally(batch))
-        touched = transaction.last_written(ORDER_TALLIES).select(*REPORT_KEY).distinct()
-        tallies = transaction.read(ORDER_TALLIES, near=touched).join(touched, list(REPORT_KEY), "left_semi")
-        revised = measures_of_tallies(tallies)
+        star = Star(batch, read_dimensions(feeds))
+        transaction.append(ORDER_TALLIES, star.of_known_customers(measures.tally(star.purchases())))
+        new = transaction.last_written(ORDER_TALLIES)
+        touched = new.select(*REPORT_KEY).distinct()
+        earlier = transaction.base.read(ORDER_TALLIES, near=new)
+        earlier = splittable_join(earlier, touched, REPORT_KEY, "left_semi")
+        revised = measures.measures_of_tallies(new.unionByName(measures.add_up(earlier)))
         transaction.rewrite(
-            MONTHLY_MEASURES, touched, lambda stored: without_keys(stored, touched, REPORT_KEY).unionByName(revised)
+            MONTHLY_MEASURES,
+            near=new,
+            change=lambda stored: without_keys(stored, touched, REPORT_KEY).unionByName(revised),
         )
 
-    orders = star.orders().where(IS_DATED).select(*REPORT_KEY, "order_status", "diff_order_date", "product_price")
-    return StreamJob("monthly_measures", orders, revise)
+    return StreamJob("monthly_measures", feeds.stream(FACTS).where(is_dated()), revise)
 
 
-def load_monitor_job(facts: DataFrame) -> StreamJob:
+def load_monitor_job(feeds: Feeds) -> StreamJob:
     """Count the facts written in each clock hour, and those that are finished, undated or long overdue."""
-    hours = facts.groupBy(F.window("load_dttm", "1 hour")).agg(
-        *named(
-            facts="count(*)",
-            done_facts=f"count_if({IS_DONE})",
-            undated_facts=f"count_if(NOT {IS_DATED})",
-            old_facts=f"count_if(datediff(CAST(load_dttm AS DATE), order_created_date) > {OVERDUE_AFTER_DAYS})",
-            oldest_created="min(order_created_date)",
+    hours = (
+        feeds.stream(FACTS)
+        .groupBy(F.window("load_dttm", "1 hour"))
+        .agg(
+            F.count("*").alias("facts"),
+            F.count_if(is_done()).alias("done_facts"),
+            F.count_if(~is_dated()).alias("undated_facts"),
+            F.count_if(F.datediff("load_dttm", created_on()) > OVERDUE_AFTER_DAYS).alias("old_facts"),
+            F.min(created_on()).alias("oldest_created"),
         )
+        .withColumn("window_start", F.col("window.start"))
+        .select(HOURLY_LOADS.columns)
     )
 
     def store(all_hours: DataFrame, transaction: Transaction) -> None:
         transaction.replace(HOURLY_LOADS, all_hours)
 
-    return StreamJob("load_monitor", hours.selectExpr("window.start AS window_start", "* EXCEPT (window)"), store, "complete")
+    return StreamJob("load_monitor", hours, store, output_mode="complete")
 
 
-def category_demand_job(facts: DataFrame, products: DataFrame, days: int = DEMAND_WINDOW_DAYS) -> StreamJob:
+def category_demand_job(feeds: Feeds, days: int = DEMAND_WINDOW_DAYS) -> StreamJob:
     """Keep orders and money per type over the `days` that end on each date."""
-    sums = {"count_order": "sum(count_order)", "customer_money": money.total("customer_money")}
 
     def add(batch: DataFrame, transaction: Transaction) -> None:
+        daily = _daily_spend(batch.join(feeds.read(PRODUCT.table), "product_id"), "product_type")
         # Daily totals are copied into their windows, where a sliding window would copy every order.
-        windows = (
-            batch.groupBy("day", "product_type")
-            .agg(*named(count_order="count(*)", customer_money=money.total("product_price")))
-            .selectExpr(f"explode(sequence(day, day + {days - 1})) AS window_end", "product_type", *sums)
-        )
-        windows = transaction.read(CATEGORY_DEMAND).unionByName(windows)
-        transaction.replace(CATEGORY_DEMAND, windows.groupBy("window_end", "product_type").agg(*named(**sums)))
+        windows = daily.withColumn("window_end", F.explode(F.sequence("day", F.date_add("day", days - 1))))
+        windows = transaction.read(CATEGORY_DEMAND).unionByName(windows.drop("day"))
+        transaction.replace(CATEGORY_DEMAND, _summed_spend(windows, "window_end", "product_type"))
 
-    orders = facts.where(IS_DATED).join(products, "product_id")
-    return StreamJob("category_demand", orders.selectExpr("order_created_date AS day", "product_type", "product_price"), add)
+    orders = feeds.stream(FACTS).where(is_dated()).select("product_id", "order_created_date")
+    return StreamJob("category_demand", orders, add)
 
 
-def milestones_job(facts: DataFrame, products: DataFrame, milestones: Sequence[int] = SPEND_MILESTONES) -> StreamJob:
+def milestones_job(feeds: Feeds, milestones: Sequence[int] = SPEND_MILESTONES) -> StreamJob:
     """Keep the day on which each customer's spend on finished orders reached each milestone.
 
-    A late order can move that day forward, so spend is kept per day, and a batch's customers are redone.
+    A late order can make that day earlier, so spend is kept per day, and a batch's customers are redone.
     """
 
     def revise(batch: DataFrame, transaction: Transaction) -> None:
-        daily = batch.groupBy("customer_id", "day").agg(*named(money=money.total("product_price"), orders="count(*)"))
-        transaction.append(DAILY_SPEND, daily)
-        touched = transaction.last_written(DAILY_SPEND).select("customer_id").distinct()
-        reached = _reached(transaction.read(DAILY_SPEND).join(touched, "customer_id", "left_semi"), milestones)
+        priced = feeds.read(PRODUCT.table).where(F.col("product_price") > 0)
+        transaction.append(DAILY_SPEND, _daily_spend(batch.join(priced, "product_id"), "customer_id"))
+        new = transaction.last_written(DAILY_SPEND)
+        touched = new.select("customer_id").distinct()
+        earlier = splittable_join(transaction.base.read(DAILY_SPEND), touched, ["customer_id"], "left_semi")
+        reached = _reached(new.unionByName(_summed_spend(earlier, "customer_id", "day")), milestones)
         others = without_keys(transaction.read(MILESTONES), touched, ["customer_id"])
         transaction.replace(MILESTONES, others.unionByName(reached))
 
-    orders = facts.where(f"{IS_DONE} AND {IS_DATED}").join(products.where("product_price > 0"), "product_id")
-    return StreamJob("milestones", orders.selectExpr("customer_id", "order_created_date AS day", "product_price"), revise)
+    finished = feeds.stream(FACTS).where(is_done() & is_dated())
+    return StreamJob("milestones", finished.select("customer_id", "product_id", "order_created_date"), revise)
+
+
+def _daily_spend(orders: DataFrame, per: str) -> DataFrame:
+    return orders.groupBy(per, created_on().alias("day")).agg(
+        F.count("*").alias("count_order"), money.total("product_price").alias("customer_money")
+    )
+
+
+def _summed_spend(spend: DataFrame, *key: str) -> DataFrame:
+    return spend.groupBy(*key).agg(
+        F.sum("count_order").alias("count_order"), money.total("customer_money").alias("customer_money")
+    )
 
 
 def _reached(daily: DataFrame, milestones: Sequence[int]) -> DataFrame:
-    so_far = "OVER (PARTITION BY customer_id ORDER BY day)"
+    so_far = Window.partitionBy("customer_id").orderBy("day")
+    totals = {"spent": F.sum("customer_money").over(so_far), "ordered": F.sum("count_order").over(so_far)}
     return (
-        daily.select("customer_id", "day", *named(spent=f"sum(money) {so_far}", ordered=f"sum(orders) {so_far}"))
-        .selectExpr("*", f"explode(array({listed(map(str, milestones))})) AS milestone")
-        .where("spent >= milestone")
+        daily.withColumns(totals)
+        .withColumn("milestone", F.explode(F.lit(list(milestones))))
+        .where(F.col("spent") >= F.col("milestone"))
         # Only positive prices count, so the totals rise with the day and all minimums are the first day's.
         .groupBy("customer_id", "milestone")
-        .agg(*named(reached_on="min(day)", total_money=f"CAST(min(spent) AS {MONEY})", count_order="min(ordered)"))
+        .agg(
+            F.min("day").alias("reached_on"),
+            F.min("spent").cast(MONEY).alias("total_money"),
+            F.min("ordered").alias("count_order"),
+        )
     )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loomhouse.storage.warehouse import Transaction, Warehouse
+from loomhouse.storage.warehouse import Snapshot, Transaction, Warehouse
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class StreamJob:
             .start()
         )
 
-    def catch_up(self, warehouse: Warehouse) -> Warehouse:
-        """Process everything that has arrived, then stop."""
+    def catch_up(self, warehouse: Warehouse) -> Snapshot:
+        """Process everything that has arrived, stop, and return the tables as they then are."""
         self.start(warehouse).awaitTermination()
-        return warehouse
+        return warehouse.snapshot()

@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loomhouse.functions.sql import all_present
-from loomhouse.functions.status import stage_of
+from loomhouse.functions.columns import all_present
+from loomhouse.functions.orders import stage_of
 from loomhouse.functions.text import digest
 from loomhouse.load.dimensions import merge_dimension
 from loomhouse.operators.frames import union_all
 from loomhouse.operators.winners import greatest_row
-from loomhouse.schemas import BY_CREATED_MONTH, CUSTOMER, ORDER_STATE_COLUMNS, WIDE_COLUMNS, Table
+from loomhouse.schemas import (
+    BY_CREATED_MONTH,
+    CUSTOMER,
+    ORDER_STATE_COLUMNS,
+    S1_WIDE,
+    S2_LISTINGS,
+    S2_ORDERS,
+    WIDE_COLUMNS,
+    Table,
+)
 from loomhouse.session import side_by_side
-from loomhouse.sources.extracts import S2_LISTING, Extract, wide_rows
+from loomhouse.sources.extracts import ORDER_SYSTEMS, S2_LISTING, read_extracts, wide_rows
+from loomhouse.sources.tables import Feeds
 from loomhouse.storage.warehouse import Transaction
 from loomhouse.streaming.job import StreamJob
 
@@ -24,15 +35,16 @@ def _wide(*columns: str) -> dict[str, str]:
     return {column: WIDE_COLUMNS[column] for column in columns}
 
 
-STREAMED_ORDERS = Table("streamed_orders", WIDE_COLUMNS, BY_CREATED_MONTH)
+STREAMED_ORDERS = Table("streamed_orders", WIDE_COLUMNS | {"row_digest": "binary"}, BY_CREATED_MONTH)
 
 SEEN_ORDERS = Table(
     "s2_seen_orders", _wide("order_id", "order_created_date", "order_status", "customer_id", *S2_LISTING.key)
 )
 SEEN_LISTINGS = Table(
-    "s2_seen_listings", _wide(*S2_LISTING.key, "craftsman_email", "product_name", "product_type", "product_price")
+    "s2_seen_listings",
+    _wide(*S2_LISTING.key, "craftsman_email", "product_name", "product_type", "product_price"),
 )
-LISTED_ORDERS = Table("s2_listed_orders", {**SEEN_ORDERS.types, **SEEN_LISTINGS.types})
+LISTED_ORDERS = Table("s2_listed_orders", SEEN_ORDERS.types | SEEN_LISTINGS.types)
 
 _CUSTOMER_VERSION = ("order_created_date", *CUSTOMER.values)
 CUSTOMER_VERSIONS = Table(
@@ -49,45 +61,46 @@ ORDER_STATES = Table(
 )
 
 
-def staging_job(extracts: Sequence[Extract]) -> StreamJob:
-    """Stage every different wide row once, however late and from whichever source its repeats come."""
-    table = STREAMED_ORDERS.with_columns(row_digest="binary")
+def staging_job(feeds: Feeds) -> StreamJob:
+    """Stage every different wide row once, however late and from whichever source its repeats come.
+
+    The lookup tables are taken as they are when the stream starts.
+    """
 
     def append_unseen(batch: DataFrame, transaction: Transaction) -> None:
         # Of the rows staged so far, only the digests in the batch's months are read.
-        staged = transaction.read(table, near=batch).select("row_digest")
-        rows = batch.distinct().selectExpr("*", f"{digest(WIDE_COLUMNS)} AS row_digest")
-        transaction.append(table, rows.join(staged, "row_digest", "left_anti"))
+        staged = transaction.read(STREAMED_ORDERS, near=batch).select("row_digest")
+        rows = batch.distinct().withColumn("row_digest", digest(list(WIDE_COLUMNS)))
+        transaction.append(STREAMED_ORDERS, rows.join(staged, "row_digest", "left_anti"))
 
+    extracts = read_extracts(feeds, read_orders=feeds.stream)
     return StreamJob("staging", wide_rows(extracts).drop("source"), append_unseen)
 
 
-def listing_join_job(orders: DataFrame, listings: DataFrame) -> StreamJob:
+def listing_join_job(feeds: Feeds) -> StreamJob:
     """Pair orders with their listings, each pair once, whichever side comes first and however long before.
 
     Spark's own join of two streams would keep all orders of a popular listing in one partition for ever.
     """
-    key = list(S2_LISTING.key)
+    key, is_order = list(S2_LISTING.key), F.col("is_order")
 
     def append_pairs(batch: DataFrame, transaction: Transaction) -> None:
-        earlier_orders = transaction.read(SEEN_ORDERS)
         side_by_side(
             transaction.spark,
-            lambda: transaction.append(SEEN_ORDERS, batch.where("is_order").select(*SEEN_ORDERS.columns)),
-            lambda: transaction.append(SEEN_LISTINGS, batch.where("NOT is_order").select(*SEEN_LISTINGS.columns)),
+            lambda: transaction.append(SEEN_ORDERS, batch.where(is_order).select(SEEN_ORDERS.columns)),
+            lambda: transaction.append(SEEN_LISTINGS, batch.where(~is_order).select(SEEN_LISTINGS.columns)),
         )
         of_new_orders = transaction.last_written(SEEN_ORDERS).join(transaction.read(SEEN_LISTINGS), key)
-        of_new_listings = earlier_orders.join(transaction.last_written(SEEN_LISTINGS), key)
-        transaction.append(LISTED_ORDERS, of_new_orders.unionByName(of_new_listings))
+        of_old_orders = transaction.base.read(SEEN_ORDERS).join(transaction.last_written(SEEN_LISTINGS), key)
+        transaction.append(LISTED_ORDERS, of_new_orders.unionByName(of_old_orders))
 
-    both = orders.selectExpr(*SEEN_ORDERS.columns, "true AS is_order").unionByName(
-        listings.selectExpr(*SEEN_LISTINGS.columns, "false AS is_order"), allowMissingColumns=True
-    )
-    return StreamJob("listing_join", both, append_pairs)
+    orders = feeds.stream(S2_ORDERS).select(*SEEN_ORDERS.columns, F.lit(True).alias("is_order"))
+    listings = feeds.stream(S2_LISTINGS).select(*SEEN_LISTINGS.columns, F.lit(False).alias("is_order"))
+    return StreamJob("listing_join", orders.unionByName(listings, allowMissingColumns=True), append_pairs)
 
 
-def customer_upsert_job(orders: DataFrame, clock: Callable[[], datetime]) -> StreamJob:
-    """Keep the customer dimension current from wide order rows, stamping it with the time from `clock`.
+def customer_upsert_job(feeds: Feeds, clock: Callable[[], datetime] = datetime.now) -> StreamJob:
+    """Keep the customer dimension current from the first source's orders, stamped by the `clock`.
 
     The dimension does not say which order its values came from, so the newest version of each customer is
     kept beside it. A late row loses against that and cannot bring back an old address.
@@ -95,36 +108,36 @@ def customer_upsert_job(orders: DataFrame, clock: Callable[[], datetime]) -> Str
     has_key = all_present(CUSTOMER.key)
 
     def upsert_customers(batch: DataFrame, transaction: Transaction) -> None:
-        columns = (*CUSTOMER.key, *_CUSTOMER_VERSION)
-        versions = transaction.read(CUSTOMER_VERSIONS).selectExpr(*columns, "false AS arrived")
-        versions = versions.union(batch.where(has_key).selectExpr(*columns, "true AS arrived"))
-        newest = greatest_row(versions, CUSTOMER.key, _CUSTOMER_VERSION, in_last_batch="bool_or(arrived)")
+        arrived = batch.where(has_key).select(*CUSTOMER.key, *_CUSTOMER_VERSION, F.lit(True).alias("arrived"))
+        versions = transaction.read(CUSTOMER_VERSIONS).unionByName(arrived, allowMissingColumns=True)
+        newest = greatest_row(versions, CUSTOMER.key, _CUSTOMER_VERSION, in_last_batch=F.count("arrived") > 0)
         side_by_side(
             transaction.spark,
             lambda: transaction.replace(CUSTOMER_VERSIONS, newest),
-            lambda: transaction.append(NAMELESS_ORDERS, batch.where(f"NOT {has_key}")),
+            lambda: transaction.append(NAMELESS_ORDERS, batch.where(~has_key)),
         )
-        merge_dimension(transaction, CUSTOMER, transaction.read(CUSTOMER_VERSIONS).where("in_last_batch"), clock())
+        winners = transaction.read(CUSTOMER_VERSIONS).where("in_last_batch")
+        merge_dimension(transaction, CUSTOMER, winners, clock())
 
-    return StreamJob("customer_upsert", orders, upsert_customers)
+    return StreamJob("customer_upsert", feeds.stream(S1_WIDE), upsert_customers)
 
 
-def order_state_job(orders: Mapping[str, DataFrame]) -> StreamJob:
+def order_state_job(feeds: Feeds) -> StreamJob:
     """Track the furthest state that each source's orders have reached, though versions come out of order."""
+    key = ["source", "order_id"]
     ranked = ["stage", "order_completion_date", "order_created_date", "order_status"]
 
     def advance(batch: DataFrame, transaction: Transaction) -> None:
-        transaction.rewrite(
-            ORDER_STATES,
-            near=batch,
-            change=lambda stored: greatest_row(
-                stored.unionByName(batch), ["source", "order_id"], ranked, rows_seen="sum(rows_seen)"
-            ),
-        )
+        def furthest(stored: DataFrame) -> DataFrame:
+            return greatest_row(stored.unionByName(batch), key, ranked, rows_seen=F.sum("rows_seen"))
+
+        transaction.rewrite(ORDER_STATES, near=batch, change=furthest)
 
-    stage = f"{stage_of('order_status')} AS stage"
+    sighting = {"stage": stage_of("order_status"), "rows_seen": F.lit(1)}
     sightings = union_all(
-        rows.selectExpr(f"'{source}' AS source", "order_id", stage, *ORDER_STATE_COLUMNS, "1L AS rows_seen")
-        for source, rows in orders.items()
+        feeds.stream(system.orders)
+        .withColumns(sighting | {"source": F.lit(system.name)})
+        .select(ORDER_STATES.columns)
+        for system in ORDER_SYSTEMS
     )
     return StreamJob("order_states", sightings, advance)

@@ -8,11 +8,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loomhouse.load.queries import RUN_TIME, trial_warehouse
-from loomhouse.schemas import CUSTOMER, CUSTOMER_COLUMNS, FACTS, PRODUCT, S1_WIDE, S2_LISTINGS, S2_ORDERS
-from loomhouse.sources.extracts import ORDER_SYSTEMS, read_extracts
-from loomhouse.sources.star import Star, read_dimensions
+from loomhouse.schemas import CUSTOMER, CUSTOMER_COLUMNS
 from loomhouse.sources.tables import TableFolder
 from loomhouse.storage.warehouse import Warehouse
 from loomhouse.streaming import facts, orders
@@ -20,65 +19,56 @@ from loomhouse.streaming import facts, orders
 
 def stream_consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage orders as the four sources deliver them, writing each distinct row once."""
-    folder = TableFolder(spark, data_dir)
-    job = orders.staging_job(read_extracts(folder, read_orders=folder.stream))
-    return job.catch_up(Warehouse.fresh(spark)).read(orders.STREAMED_ORDERS)
+    job = orders.staging_job(TableFolder(spark, data_dir))
+    return job.catch_up(Warehouse.fresh(spark)).read(orders.STREAMED_ORDERS).drop("row_digest")
 
 
 def stream_order_listing_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the second source's orders to their listings when both are streams and either may come first."""
-    folder = TableFolder(spark, data_dir)
-    job = orders.listing_join_job(folder.stream(S2_ORDERS), folder.stream(S2_LISTINGS))
+    job = orders.listing_join_job(TableFolder(spark, data_dir))
     return job.catch_up(Warehouse.fresh(spark)).read(orders.LISTED_ORDERS)
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Keep the customer dimension current from the first source's orders, and show what became of each row."""
+    """Keep the customer dimension current from the first source's orders; show what became of each row."""
     folder = TableFolder(spark, data_dir)
     warehouse = trial_warehouse(folder, [CUSTOMER.table])
-    is_old = f"customer_id <= {warehouse.snapshot().manifest.last_ids[CUSTOMER.id]}"
-    published = orders.customer_upsert_job(folder.stream(S1_WIDE), lambda: run_time).catch_up(warehouse).snapshot()
-    came = published.read(orders.CUSTOMER_VERSIONS).selectExpr(*CUSTOMER.key, "true AS came")
-    return (
-        published.read(CUSTOMER.table)
-        .join(came, list(CUSTOMER.key), "left")
-        .selectExpr(
-            *CUSTOMER_COLUMNS,
-            f"IF({is_old}, customer_id, NULL) AS old_id",
-            f"CASE WHEN NOT {is_old} THEN 'inserted' WHEN came THEN 'updated' ELSE 'kept' END AS action",
-        )
+    is_old = F.col(CUSTOMER.id) <= warehouse.snapshot().last_id(CUSTOMER.id)
+    published = orders.customer_upsert_job(folder, clock=lambda: run_time).catch_up(warehouse)
+    came = published.read(orders.CUSTOMER_VERSIONS).select(*CUSTOMER.key, F.lit(True).alias("came"))
+    customers = published.read(CUSTOMER.table).join(came, list(CUSTOMER.key), "left")
+    return customers.select(
+        *CUSTOMER_COLUMNS,
+        F.when(is_old, F.col(CUSTOMER.id)).alias("old_id"),
+        F.when(~is_old, "inserted").when(F.col("came"), "updated").otherwise("kept").alias("action"),
     )
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the furthest state of every source order, though rows repeat and versions come out of order."""
-    folder = TableFolder(spark, data_dir)
-    job = orders.order_state_job({system.name: folder.stream(system.orders) for system in ORDER_SYSTEMS})
+    job = orders.order_state_job(TableFolder(spark, data_dir))
     return job.catch_up(Warehouse.fresh(spark)).read(orders.ORDER_STATES)
 
 
 def stream_customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the report's monthly measures current as facts arrive, revising past months for late orders."""
-    folder = TableFolder(spark, data_dir)
-    job = facts.monthly_measures_job(Star(folder.stream(FACTS), read_dimensions(folder)))
+    job = facts.monthly_measures_job(TableFolder(spark, data_dir))
     return job.catch_up(Warehouse.fresh(spark)).read(facts.MONTHLY_MEASURES)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch loads as they land: facts per hour, and how many are finished, undated or long overdue."""
-    job = facts.load_monitor_job(TableFolder(spark, data_dir).stream(FACTS))
+    job = facts.load_monitor_job(TableFolder(spark, data_dir))
     return job.catch_up(Warehouse.fresh(spark)).read(facts.HOURLY_LOADS)
 
 
 def stream_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow demand per category over the last seven days, moving on daily, for timely promotions."""
-    folder = TableFolder(spark, data_dir)
-    job = facts.category_demand_job(folder.stream(FACTS), folder.read(PRODUCT.table))
+    job = facts.category_demand_job(TableFolder(spark, data_dir))
     return job.catch_up(Warehouse.fresh(spark)).read(facts.CATEGORY_DEMAND)
 
 
 def stream_spend_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when each customer's lifetime spend reaches a milestone, correcting the day for late orders."""
-    folder = TableFolder(spark, data_dir)
-    job = facts.milestones_job(folder.stream(FACTS), folder.read(PRODUCT.table))
+    job = facts.milestones_job(TableFolder(spark, data_dir))
     return job.catch_up(Warehouse.fresh(spark)).read(facts.MILESTONES)
