@@ -53,7 +53,7 @@ def warehouse_load_audit(spark: SparkSession, data_dir: str, run_time: datetime
     folder = TableFolder(spark, data_dir)
     warehouse = trial_warehouse(folder)
     load_warehouse(read_extracts(folder), warehouse, run_time, MergePolicy(changed_only=True))
-    return warehouse.read(LOAD_LOG).drop("run_name", "batch")
+    return warehouse.read(LOAD_LOG).drop("run_name", "batch", "load_dttm")
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
