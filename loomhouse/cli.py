@@ -24,7 +24,7 @@ from loomhouse.registry import QUERIES, STREAMS
 from loomhouse.session import build_session
 from loomhouse.sources.extracts import ORDER_SYSTEMS, Extract, read_extracts
 from loomhouse.sources.star import Star
-from loomhouse.sources.tables import FORMAT_OPTIONS, CatalogTables, TableFolder
+from loomhouse.sources.tables import FORMAT_OPTIONS, CatalogTables, TableFolder, export
 from loomhouse.storage.warehouse import Warehouse
 
 
@@ -119,7 +119,7 @@ def _policy(args: Namespace) -> MergePolicy:
 
 def _emit(rows: DataFrame, args: Namespace) -> None:
     if args.output:
-        rows.write.save(args.output, args.format, **FORMAT_OPTIONS[args.format])
+        export(rows, args.output, args.format)
     else:
         rows.show(truncate=40)
 

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomhouse.functions import money
+from loomhouse.functions.orders import created_on
 from loomhouse.identity.accounts import ACCOUNT, account_rows
 from loomhouse.operators.components import connected_components
 from loomhouse.operators.joins import splittable_join
@@ -35,6 +37,31 @@ def cluster_accounts(origins: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def spend_per_person(purchases: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Lifetime orders and money per person, given the stored customers' rows of `cluster_accounts`.
+
+    `largest_account_money` is what a programme that goes by account would credit them with, and
+    `latest_customer_id` the account to write to: the one that ordered last.
+    """
+    return (
+        purchases.groupBy("customer_id")
+        .agg(
+            F.count("*").alias("orders"),
+            money.or_zero(F.sum("product_price")).alias("money"),
+            F.max(created_on()).alias("last_day"),
+        )
+        .join(accounts, "customer_id")
+        .groupBy("person_id")
+        .agg(
+            F.count("*").alias("buying_accounts"),
+            F.sum("orders").alias("count_order"),
+            money.total("money").alias("customer_money"),
+            F.max("money").alias("largest_account_money"),
+            F.max(F.struct("last_day", "customer_id"))["customer_id"].alias("latest_customer_id"),
+        )
+    )
+
+
 def _links(rows: DataFrame) -> DataFrame:
     """Linking each holder of a trait to one of them connects as much as linking every pair would."""
     both = F.array("email", F.concat("birthday", F.lit(":"), "name"))

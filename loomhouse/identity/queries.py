@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loomhouse.identity.linkage import link_accounts
 from loomhouse.identity.misspellings import suggest_matches
-from loomhouse.identity.persons import cluster_accounts
+from loomhouse.identity.persons import cluster_accounts, spend_per_person
 from loomhouse.schemas import CUSTOMER, EXT_CUSTOMERS, S3_CUSTOMERS
+from loomhouse.sources.star import Star
 from loomhouse.sources.tables import TableFolder, open_tables
 
 
@@ -19,6 +21,12 @@ def customer_identity_clusters(
     return cluster_accounts({"dwh": stored, "ext": TableFolder(spark, data_dir).read(EXT_CUSTOMERS)})
 
 
+def person_lifetime_spend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """What each person has spent over all their accounts, so that loyalty is not split between them."""
+    stored = customer_identity_clusters(spark, data_dir, warehouse_dir).where(F.col("origin") == "dwh")
+    return spend_per_person(Star.open(spark, warehouse_dir or data_dir).purchases(), stored)
+
+
 def fuzzy_customer_match(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Suggest the stored customer behind each of the acquired site's accounts that would be loaded as new."""
     stored = open_tables(spark, warehouse_dir or data_dir).read(CUSTOMER.table)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loomhouse.load.adoption import adopt_star
 from loomhouse.load.dimensions import merge_dimension
 from loomhouse.load.facts import FACT_STAGING, merge_facts, resolve_keys
+from loomhouse.load.history import attribute_history
 from loomhouse.load.merge import DEFAULT_POLICY, MergePolicy
 from loomhouse.load.repair import collapse_duplicates
 from loomhouse.load.staging import NULL_KEY_QUARANTINE, STAGING, stage, stage_keyed_rows
@@ -90,6 +91,11 @@ def dimension_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("order_id", *FACT_KEY, "repointed", "surplus")
 
 
+def customer_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's addresses and birthdays over time, of which a load keeps only the last."""
+    return attribute_history(wide_rows(read_extracts(TableFolder(spark, data_dir))), CUSTOMER)
+
+
 def _resolved(folder: TableFolder) -> DataFrame:
     return resolve_keys(consolidate(read_extracts(folder)), read_dimensions(folder))
 

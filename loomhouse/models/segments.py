@@ -36,7 +36,7 @@ def segment_customers(star: Star, as_of: date, segments: int) -> DataFrame:
     habits, seen = observed(habits, **{name: F.round(F.stddev_pop(F.log1p(name)), 12) for name in FEATURES})
     habits = materialize(habits)
     spreads = seen.get
-    if None in spreads.values():
+    if not any(spreads.values()):
         return habits.withColumn("segment", F.lit(0))
 
     scaled = [F.log1p(name) / (spreads[name] or 1) for name in FEATURES]

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions.orders import is_dated
 from loomhouse.operators.numbering import with_positions
-from loomhouse.report import delta, diagnostics, favourites
+from loomhouse.report import coverage, delta, diagnostics, favourites
 from loomhouse.report.measures import REPORT_KEY, monthly_measures
-from loomhouse.report.rows import report_rows
-from loomhouse.report.tables import with_violations
 from loomhouse.schemas import FACTS
 from loomhouse.sources.star import Star
 from loomhouse.sources.tables import open_tables
@@ -53,10 +51,12 @@ def late_fact_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that the report table would refuse as null or too large, found without writing."""
-    star = Star.open(spark, data_dir)
-    purchases = star.purchases()
-    rows = report_rows(star.customers, purchases, favourites_from=purchases)
-    return with_violations(rows).select(*REPORT_KEY, F.inline("violations"))
+    return coverage.checked_candidates(Star.open(spark, data_dir)).select(*REPORT_KEY, F.inline("violations"))
+
+
+def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders and how much money of each month the report holds, and how much it leaves out."""
+    return coverage.coverage(Star.open(spark, data_dir))
 
 
 def report_row_numbering(spark: SparkSession, data_dir: str) -> DataFrame:

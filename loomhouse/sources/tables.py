@@ -1,4 +1,4 @@
-"""Opening tables by their declared schema."""
+"""Opening tables by their declared schema, and exporting results."""
 
 from __future__ import annotations
 
@@ -14,14 +14,15 @@ from loomhouse.schemas import Table
 from loomhouse.storage.files import Files
 from loomhouse.storage.warehouse import Warehouse
 
-# Text formats fail on a malformed row instead of turning it into nulls. CSV has a header, doubles its
-# quotes, may break lines within them, and writes null as \N, which keeps it apart from the empty string.
+# Text formats fail on a malformed row instead of turning it into nulls, and keep the microseconds of times.
+_TEXT_OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 FORMAT_OPTIONS: dict[str, dict[str, str]] = {
     "parquet": {},
     "orc": {},
-    "json": {"mode": "FAILFAST"},
+    "json": _TEXT_OPTIONS,
+    # Quotes are doubled and may hold line breaks. Null is \N, which keeps it apart from the empty string.
     "csv": {
-        "mode": "FAILFAST",
+        **_TEXT_OPTIONS,
         "header": "true",
         "enforceSchema": "false",
         "multiLine": "true",
@@ -90,6 +91,11 @@ class CatalogTables:
         return conform(self.spark.table(self.names.get(table.name, table.name)), table)
 
 
+def export(rows: DataFrame, path: str, file_format: str) -> None:
+    """Write the rows to a new folder, in the form in which a `TableFolder` reads them back unchanged."""
+    rows.write.options(**FORMAT_OPTIONS[file_format]).save(path, file_format)
+
+
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The last published tables if the folder is a warehouse, else the Parquet tables that lie in it."""
     snapshot = Warehouse(spark, folder).snapshot()
