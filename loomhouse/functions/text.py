@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +13,12 @@ def folded(text: Column | str) -> Column:
     return F.lower(F.nullif(F.trim(text), F.lit("")))
 
 
-def digest(columns: Sequence[str]) -> Column:
-    """Sixteen bytes of SHA-256 that stand in for the columns' whole values in a shuffle or an index.
+def digest(columns: Iterable[str]) -> Column:
+    """A 128-bit hash that stands in for the columns' whole values in a shuffle or an index.
 
-    The lengths are hashed with the values, so neither nulls nor text moving between columns can collide.
+    Among a trillion different rows, the chance that any two share a digest is below one in 10**14.
     """
-    lengths = [F.coalesce(F.octet_length(column), F.lit(-1)) for column in columns]
-    hashed = F.sha2(F.concat_ws(":", *lengths, *columns), 256)
-    # The digest is never null. Saying so keeps Spark from computing it a second time just to test that.
-    return F.coalesce(F.unhex(F.substring(hashed, 1, 32)), F.lit(b""))
+    # Spark's hash skips nulls, so each value is accompanied by whether it is one.
+    values = [part for column in columns for part in (F.isnull(column), column)]
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in (1, 2))
+    return F.unhex(F.concat(*halves))

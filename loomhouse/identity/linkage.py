@@ -65,10 +65,10 @@ def link_accounts(origins: Mapping[str, DataFrame]) -> DataFrame:
     scratch = Scratch(records.sparkSession)
     records, seen = observed(records, **{name: F.count_if(F.col("origin") == name) for name in origins})
     records, _ = with_new_ids(records, "record_id", 0, scratch)
-    sizes = seen.get.values()
+    sizes = seen.get
 
-    pairs = scratch.table(_compared(_candidates(records, sum(sizes)), records))
-    possible_pairs = sum(a * b for a, b in combinations(sizes, 2))
+    pairs = scratch.table(_compared(_candidates(records, sizes), records))
+    possible_pairs = sum(a * b for a, b in combinations(sizes.values(), 2))
     weights = fit_weights(_patterns(pairs), OUTCOMES, possible_pairs)
 
     alike = pairs.where(F.col("blocks") != 1 << _RANDOM_BLOCK)
@@ -77,22 +77,21 @@ def link_accounts(origins: Mapping[str, DataFrame]) -> DataFrame:
     return greatest_row(scored, both_accounts, ["match_probability", *OUTCOMES])
 
 
-def _candidates(records: DataFrame, record_count: int) -> DataFrame:
+def _candidates(records: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Each record with one record of every other origin in each of its blocks; `blocks` is a bit set."""
-    records = records.withColumns({"first_name": _first_name("name"), "surname": _surname("name")})
-    draw = F.xxhash64(*ACCOUNT, *FIELDS)
-    keys = [F.when(all_present(fields), F.xxhash64(*fields)) for fields in _BLOCKS]
-    keys.append(F.pmod(draw, record_count // _RANDOM_BLOCK_SIZE + 1))
-    members = records.select(
-        "record_id", "origin", draw.alias("draw"), F.posexplode(F.array(keys)).alias("block", "key")
-    ).where(F.isnotnull("key"))
-    anchors = members.groupBy("block", "key", F.col("origin").alias("anchor_origin")).agg(
-        F.min_by("record_id", "draw").alias("anchor_id")
+    members = _block_members(records, random_blocks=sum(sizes.values()) // _RANDOM_BLOCK_SIZE + 1)
+    drawn = [F.min_by("record_id", F.when(F.col("origin") == name, F.col("draw"))) for name in sizes]
+    anchors = (
+        members.groupBy("key")
+        .agg(F.map_from_arrays(F.lit(list(sizes)), F.array(drawn)).alias("anchors"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+        .select("key", F.explode("anchors").alias("anchor_origin", "anchor_id"))
+        .where(F.isnotnull("anchor_id"))
     )
     own, anchor = F.col("record_id"), F.col("anchor_id")
     comes_first = F.col("origin") < F.col("anchor_origin")
     return (
-        splittable_join(members, anchors, ["block", "key"])
+        splittable_join(members, anchors, ["key"])
         .where(F.col("origin") != F.col("anchor_origin"))
         .groupBy(
             F.when(comes_first, own).otherwise(anchor).alias("a_id"),
@@ -102,6 +101,16 @@ def _candidates(records: DataFrame, record_count: int) -> DataFrame:
     )
 
 
+def _block_members(records: DataFrame, random_blocks: int) -> DataFrame:
+    """Each record once per kind of `block`, with the `key` of its own and a repeatable random `draw`."""
+    name_parts = {"first_name": _first_name("name"), "surname": _surname("name")}
+    records = records.withColumns(name_parts | {"draw": F.xxhash64(*ACCOUNT, *FIELDS)})
+    keys = [F.when(all_present(fields), F.xxhash64(F.lit(str(fields)), *fields)) for fields in _BLOCKS]
+    keys.append(F.pmod("draw", random_blocks))
+    each_block = F.posexplode(F.array(keys)).alias("block", "key")
+    return records.select("record_id", "origin", "draw", each_block).where(F.isnotnull("key"))
+
+
 def _compared(pairs: DataFrame, records: DataFrame) -> DataFrame:
     contents = records.select("record_id", F.struct(*ACCOUNT, *FIELDS))
     for side in "ab":

@@ -64,6 +64,6 @@ def fit_weights(
         is_match = 1 / (1 + np.exp(-evidence) * false_pairs / true_pairs)
 
     # A pair was counted once for each field that could bring it together.
-    found = (matches / (alike[alike.paired_on.unique()] == "same").sum(axis=1)).sum()
+    found = (matches / (alike[alike.paired_on.unique()] == "same").sum(axis=1).clip(lower=1)).sum()
     prior = np.log((found + _SMOOTHING) / (possible_pairs - found + _SMOOTHING))
     return MatchWeights(float(prior), {field: weight.to_dict() for field, weight in weights.items()})

@@ -30,10 +30,14 @@ class OnDuplicate(StrEnum):
 
 @dataclass(frozen=True)
 class MergePolicy:
-    """`changed_only` keeps the load time of rows that come in unchanged, so a refresh has less to redo."""
+    """`changed_only` keeps the load time of rows that come in unchanged, so a refresh has less to redo.
+
+    `store_action` adds a column `action` to the rows written: 'inserted', 'updated' or 'kept'.
+    """
 
     on_duplicate: OnDuplicate = OnDuplicate.LATEST
     changed_only: bool = False
+    store_action: bool = False
 
 
 DEFAULT_POLICY = MergePolicy()
@@ -61,7 +65,7 @@ def merge(
 ) -> MergeCounts:
     """Upsert the table on `key`, overwriting `values`. Written rows get `run_time`, new ones an unused id.
 
-    Beside these columns, `incoming` has a flag `conflicting`. The files written keep each row's `action`.
+    Beside these columns, `incoming` has a flag `conflicting`.
     """
     id_column = table.columns[0]
     incoming, seen = observed(incoming, conflicting_keys=F.count_if("conflicting"))
@@ -77,9 +81,9 @@ def merge(
 
     if_changed = values if policy.changed_only else ()
     written = transaction.rewrite(
-        table,
+        table.with_columns(action="string") if policy.store_action else table,
         near=keyed,
-        change=lambda stored: upsert(stored, incoming, key, [*values, "load_dttm"], if_changed),
+        change=lambda stored: upsert(stored.drop("action"), incoming, key, [*values, "load_dttm"], if_changed),
         updated=F.count_if(F.col("action") == "updated"),
         inserted=F.count_if(F.col("action") == "inserted"),
     )

@@ -15,7 +15,7 @@ from loomhouse.load.adoption import adopt_star
 from loomhouse.load.dimensions import merge_dimension
 from loomhouse.load.facts import FACT_STAGING, merge_facts, resolve_keys
 from loomhouse.load.history import attribute_history
-from loomhouse.load.merge import DEFAULT_POLICY, MergePolicy
+from loomhouse.load.merge import MergePolicy
 from loomhouse.load.repair import collapse_duplicates
 from loomhouse.load.staging import NULL_KEY_QUARANTINE, STAGING, stage, stage_keyed_rows
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, FACT_KEY, FACTS, PRODUCT, STAR_TABLES, Dimension, Table
@@ -77,12 +77,12 @@ def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_fact_order(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Upsert the order fact against the stored dimensions, stamping every fact that comes in."""
-    return _merged_facts(TableFolder(spark, data_dir), run_time, DEFAULT_POLICY)
+    return _merged_facts(TableFolder(spark, data_dir), run_time, changed_only=False)
 
 
 def merge_fact_changed_only(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Upsert the order fact against the stored dimensions, stamping only facts that really changed."""
-    return _merged_facts(TableFolder(spark, data_dir), run_time, MergePolicy(changed_only=True))
+    return _merged_facts(TableFolder(spark, data_dir), run_time, changed_only=True)
 
 
 def dimension_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +104,14 @@ def _merged_dimension(folder: TableFolder, dimension: Dimension, run_time: datet
     warehouse = trial_warehouse(folder, [dimension.table])
     with warehouse.transaction() as transaction:
         # Repeats cannot change a key's winner. Leaving them in lets the scans skip all other columns.
-        merge_dimension(transaction, dimension, wide_rows(read_extracts(folder)), run_time)
+        orders = wide_rows(read_extracts(folder))
+        merge_dimension(transaction, dimension, orders, run_time, MergePolicy(store_action=True))
     merged = warehouse.read(dimension.table.with_columns(action="string"))
     return merged.select(*dimension.table.columns, _unless_inserted(dimension.id).alias("old_id"), "action")
 
 
-def _merged_facts(folder: TableFolder, run_time: datetime, policy: MergePolicy) -> DataFrame:
+def _merged_facts(folder: TableFolder, run_time: datetime, changed_only: bool) -> DataFrame:
+    policy = MergePolicy(changed_only=changed_only, store_action=True)
     warehouse = trial_warehouse(folder, [FACTS])
     with warehouse.transaction() as transaction:
         merge_facts(transaction, _resolved(folder), run_time, policy)

@@ -16,6 +16,7 @@ from loomhouse.session import side_by_side
 from loomhouse.storage.warehouse import Transaction, Warehouse
 
 SURVIVORS = Table("surviving_ids", {"entity": "string", "removed_id": "bigint", "surviving_id": "bigint"})
+_REPAIRED_FACTS = FACTS.with_columns(repointed="boolean")
 
 
 def collapse_duplicates(warehouse: Warehouse) -> DataFrame:
@@ -34,7 +35,7 @@ def collapse_duplicates(warehouse: Warehouse) -> DataFrame:
             partial(_repoint_facts, transaction, removed),
             *(partial(_drop_removed, transaction, dimension, removed) for dimension in DIMENSIONS),
         )
-    facts = _with_first_id(transaction.read(FACTS.with_columns(repointed="boolean")), FACT_KEY, "order_id")
+    facts = _with_first_id(transaction.read(_REPAIRED_FACTS), FACT_KEY, "order_id")
     is_surplus = F.coalesce(F.col("order_id") > F.col("first_id"), F.lit(False))
     return facts.withColumn("surplus", is_surplus).drop("first_id")
 
@@ -77,5 +78,5 @@ def _repoint_facts(transaction: Transaction, removed: DataFrame) -> None:
     for dimension in DIMENSIONS:
         facts = facts.join(_removed_from(dimension, removed), dimension.id, "left")
     new_ids = {each.id: F.coalesce(f"new_{each.id}", each.id) for each in DIMENSIONS}
-    repointed = any_of(F.isnotnull(f"new_{each.id}") for each in DIMENSIONS).alias("repointed")
-    transaction.replace(FACTS, facts.withColumns(new_ids).select(*FACTS.columns, repointed))
+    repointed = any_of(F.isnotnull(f"new_{each.id}") for each in DIMENSIONS)
+    transaction.replace(_REPAIRED_FACTS, facts.withColumns(new_ids | {"repointed": repointed}))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions.dates import midnight
 from loomhouse.functions.text import folded
+from loomhouse.storage.scratch import materialize
 
 # The model has one weight per category and word, and keeps this many of the most common words.
 VOCABULARY_SIZE = 100_000
@@ -21,14 +22,12 @@ _WORD = r"(?U)\b\p{L}+\b"
 
 def predict_types(products: DataFrame, cut: date) -> DataFrame:
     """`predicted_type` for products without a type or loaded from the cut on, learned from all the others."""
-    # A word says more in the name than in the description, so the two are told apart. The empty word,
-    # which every product has, gives the model a vocabulary even if no product has any text.
-    name_words = F.transform(_words("product_name"), lambda word: F.concat(F.lit("name:"), word))
-    words = F.concat(F.lit([""]), name_words, _words("product_description"))
-    products = products.withColumns({"known_type": folded("product_type"), "words": words})
-
+    products = products.withColumn("known_type", folded("product_type"))
     is_example = F.isnotnull("known_type") & (F.col("load_dttm") < midnight(cut))
-    examples, others = products.where(is_example), products.where(~is_example)
+    # Every price of a good has a row of its own, but its text should teach only once.
+    texts = products.where(is_example).select("known_type", "product_name", "product_description").distinct()
+    examples = materialize(texts.select("known_type", _features().alias("words")))
+    others = products.where(~is_example).withColumn("words", _features())
     if examples.isEmpty():
         return others.select("product_id", "known_type", F.lit(None).cast("string").alias("predicted_type"))
 
@@ -45,5 +44,14 @@ def predict_types(products: DataFrame, cut: date) -> DataFrame:
     return predicted.select("product_id", "known_type", "predicted_type")
 
 
+def _features() -> Column:
+    """A word says more in the name than in the description, so the two are told apart.
+
+    The empty word, which every product has, gives the model a vocabulary even if no product has any text.
+    """
+    name_words = F.transform(_words("product_name"), lambda word: F.concat(F.lit("name:"), word))
+    return F.concat(F.lit([""]), name_words, _words("product_description"))
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from loomhouse.functions.money import MONEY
 from loomhouse.marketing.loyalty import buying_habits
 from loomhouse.operators.frames import observed
+from loomhouse.session import side_by_side
 from loomhouse.sources.star import Star
 from loomhouse.storage.scratch import materialize
 
@@ -19,7 +21,7 @@ FEATURES = ("count_order", "customer_money", "recency_days")
 # In standard deviations: k-means stops once no centre moves further than this.
 _TOLERANCE = 0.005
 _MAX_ITERATIONS = 100
-_SEEDS = range(5)
+_SEEDS = range(3)
 
 
 def segment_customers(star: Star, as_of: date, segments: int) -> DataFrame:
@@ -49,9 +51,7 @@ def segment_customers(star: Star, as_of: date, segments: int) -> DataFrame:
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Starts over if a segment ends up empty, which cannot be helped with too few different points."""
-    for seed in _SEEDS:
-        model = KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS).fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+    """The best of several starts, since one alone may spend a segment or two on a few outliers."""
+    starts = (KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS) for seed in _SEEDS)
+    models = side_by_side(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost)

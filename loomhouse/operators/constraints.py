@@ -30,8 +30,12 @@ def violations(table: Table, nullable: Collection[str] = ()) -> Column:
         if isinstance(column.dataType, DecimalType):
             limit = 10 ** (column.dataType.precision - column.dataType.scale)
             checks.append((F.abs(column.name) >= limit, column.name, "overflow"))
-    found = [F.when(broken, F.struct(F.lit(name), F.lit(kind))) for broken, name, kind in checks]
-    return F.array_compact(F.array(found)).cast(VIOLATIONS)
+    # Joining short arrays stays in generated code, where removing the nulls of a long one would not.
+    found = [
+        F.when(broken, F.array(F.struct(F.lit(name), F.lit(kind)))).otherwise(F.array())
+        for broken, name, kind in checks
+    ]
+    return F.concat(*found).cast(VIOLATIONS)
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], what: str) -> None:

@@ -13,18 +13,22 @@ from loomhouse.functions.columns import aliased, all_of, all_present
 HOT_GROUPS = 1000
 
 
+def null_safe_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join on columns of the same name, in which null equals null."""
+    aliases = {column: f"_other_{column}" for column in key}
+    same_key = all_of(F.equal_null(column, alias) for column, alias in aliases.items())
+    return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti equi-join whose hot keys in `rows` adaptive execution can always split.
+    """An ordinary equi-join whose hot keys in `rows` adaptive execution can always split.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing downstream
     counts on the join's partitioning. A lookup that was grouped by the key, or a grouping by the key after
     the join, silently puts the whole hot key in one task. Null-safe equality partitions by expressions of
     its own, which rules out both. Null still matches nothing, as such lookup rows are dropped first.
     """
-    aliases = {column: f"_lookup_{column}" for column in key}
-    lookup = lookup.where(all_present(key)).withColumnsRenamed(aliases)
-    same_key = all_of(F.equal_null(column, alias) for column, alias in aliases.items())
-    return rows.join(lookup, same_key, how).drop(*aliases.values())
+    return null_safe_join(rows, lookup.where(all_present(key)), key, how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str, tile_rows: int) -> DataFrame:
@@ -58,22 +62,15 @@ def with_group_summary(
     other groups, under a key salted with the `spread_by` column. Null is a key value like any other.
     `rows` is read twice, unless `summarised` gives the same rows in a form that is cheaper to aggregate.
     """
-    group = F.struct(*key)
     summaries = (
         (rows if summarised is None else summarised)
         .groupBy(*key)
-        .agg(F.struct(F.count("*").alias("_rows"), *aliased(aggregates)).alias("_summary"))
+        .agg(F.count("*").alias("_rows"), *aliased(aggregates))
     )
-    largest = summaries.orderBy(F.desc("_summary._rows")).limit(HOT_GROUPS)
-    hot = largest.select(group.alias("_hot_key"), F.col("_summary").alias("_hot"))
-    rest = summaries.select(_salted(group, F.lit(0)).alias("_rest_key"), F.col("_summary").alias("_rest"))
+    largest = summaries.orderBy(F.desc("_rows"), *key).limit(HOT_GROUPS)
+    hot = F.broadcast(largest.select(*key, F.struct(*aggregates).alias("_hot")))
     salt = F.when(F.isnull("_hot"), 0).otherwise(F.xxhash64(spread_by))
-    return (
-        rows.join(F.broadcast(hot), group == F.col("_hot_key"), "left")
-        .join(rest, _salted(group, salt) == F.col("_rest_key"), "left")
-        .select(*rows.columns, *(F.coalesce("_hot", "_rest")[name].alias(name) for name in aggregates))
-    )
-
-
-def _salted(group: Column, salt: Column) -> Column:
-    return F.struct(group.alias("id"), salt.cast("bigint").alias("salt"))
+    salted = null_safe_join(rows, hot, key, "left").withColumn("_salt", salt)
+    joined = null_safe_join(salted, summaries.withColumn("_salt", F.lit(0)), [*key, "_salt"], "left")
+    either = {name: F.coalesce(f"_hot.{name}", name) for name in aggregates}
+    return joined.select(*rows.columns, *aliased(either))

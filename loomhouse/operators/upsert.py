@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomhouse.functions.columns import all_of
-from loomhouse.operators.joins import splittable_join
+from loomhouse.functions.columns import all_of, all_present
+from loomhouse.operators.joins import null_safe_join, splittable_join
 
 
 def upsert(
@@ -36,13 +36,13 @@ def upsert(
         .withColumns(changes | {"action": F.when(applies, "updated").otherwise("kept")})
         .drop("_new")
     )
-    # The right side of an anti join cannot be split, so copies of a key are removed before the shuffle.
-    new_rows = incoming.join(stored.select(*key).distinct(), list(key), "left_anti")
+    # This join cannot be split, so neither copies of a stored key nor incoming null keys may enter it.
+    has_key = all_present(key)
+    unknown = incoming.where(has_key).join(stored.select(*key).distinct(), list(key), "left_anti")
+    new_rows = unknown.unionByName(incoming.where(~has_key))
     return old_rows.unionByName(new_rows.select(*stored.columns, F.lit("inserted").alias("action")))
 
 
 def without_keys(stored: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key `other`, which holds each key once, does not hold. Null equals null."""
-    aliases = {column: f"_other_{column}" for column in key}
-    same_key = all_of(F.equal_null(column, alias) for column, alias in aliases.items())
-    return stored.join(other.select(*key).withColumnsRenamed(aliases), same_key, "left_anti")
+    return null_safe_join(stored, other.select(*key), key, "left_anti")

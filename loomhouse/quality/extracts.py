@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import aliased, all_present, any_of, names_where
+from loomhouse.functions.text import digest
 from loomhouse.operators.frames import union_all
 from loomhouse.operators.joins import splittable_join
 from loomhouse.schemas import FACT_VALUES, ORDER_KEY, WIDE_COLUMNS, Table
 from loomhouse.session import side_by_side
 from loomhouse.sources.extracts import Extract, Lookup, OrderSystem, wide_rows
+from loomhouse.storage.scratch import materialize
 from loomhouse.storage.warehouse import Warehouse
 
 _LOOKUP_IDS = ("craftsman_id", "product_id", "customer_id")
@@ -31,7 +33,7 @@ def account_for_rows(extracts: Sequence[Extract]) -> DataFrame:
     holders = names_where({name: F.col(name) for name in sources})
     distinct = (
         wide_rows(extracts)
-        .groupBy(*WIDE_COLUMNS)
+        .groupBy(digest(WIDE_COLUMNS).alias("row_digest"))
         .agg(*aliased(sources))
         .groupBy(*sources)
         .count()
@@ -73,7 +75,7 @@ def key_collisions(extracts: Sequence[Extract]) -> DataFrame:
     """Different source rows that share an order key, and so become one fact; `kind` is the likely cause."""
     rows = wide_rows(extracts).where(all_present(ORDER_KEY)).withColumn("key_hash", F.xxhash64(*ORDER_KEY))
     # A shuffle of hashes rules out most rows. The others are then compared by their real values.
-    suspects = rows.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
+    suspects = materialize(rows.groupBy("key_hash").count().where(F.col("count") > 1).drop("count"))
     kind = (
         F.when(F.col("sources") > 1, "cross_source")
         .when(F.col("source_orders") > 1, "repeat_purchase")

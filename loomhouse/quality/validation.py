@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import all_present, any_of, names_where
 from loomhouse.functions.orders import days_to_complete, is_dated, is_done, stage_of
-from loomhouse.operators.frames import observed, small_frame
+from loomhouse.functions.text import digest
+from loomhouse.operators.frames import union_all
 from loomhouse.schemas import CUSTOMER, WIDE_COLUMNS, Table
 from loomhouse.sources.extracts import Extract, wide_rows
 from loomhouse.storage.warehouse import Warehouse
@@ -36,18 +37,16 @@ def order_rules() -> dict[str, Column]:
 
 def validate_orders(extracts: Sequence[Extract], warehouse: Warehouse) -> DataFrame:
     """Store every distinct row that fails a rule, and count the failures per source and rule."""
-    rules = order_rules()
-    per_source = {each.system.name: F.count_if(F.col("source") == each.system.name) for each in extracts}
-    rows, checked = observed(wide_rows(extracts).distinct(), **per_source)
-    failing = rows.where(any_of(rules.values())).withColumn("failed_rules", names_where(rules))
+    rules, rows = order_rules(), wide_rows(extracts)
+    failing = rows.where(any_of(rules.values())).distinct().withColumn("failed_rules", names_where(rules))
     with warehouse.transaction() as transaction:
         transaction.replace(FAILED_ORDERS, failing)
 
-    checks = small_frame(
-        warehouse.spark,
-        "source string, rule string, checked_rows bigint",
-        [(source, rule, count) for source, count in checked.get.items() for rule in rules],
-    )
+    # Only the failing rows are shuffled whole. To count the others, their digests will do.
+    checked = F.count_distinct(digest(WIDE_COLUMNS)).alias("checked_rows")
+    checks = union_all(
+        extract.wide_rows().agg(F.lit(extract.system.name).alias("source"), checked) for extract in extracts
+    ).select("source", F.explode(F.lit(list(rules))).alias("rule"), "checked_rows")
     failures = (
         transaction.read(FAILED_ORDERS)
         .select("source", F.explode("failed_rules").alias("rule"))

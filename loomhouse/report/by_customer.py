@@ -27,9 +27,10 @@ _OVERWRITTEN = ("report_period", "customer_money", "count_order")
 
 def update_stored_spend(star: Star, warehouse: Warehouse, mark: date) -> DataFrame:
     """Publish the spend report as `update_by_customer` leaves it, and return it with that step's findings."""
+    with_findings = SPEND_REPORT.with_columns(action="string", months_missing="bigint")
     with warehouse.transaction() as transaction:
-        transaction.replace(SPEND_REPORT, update_by_customer(transaction.read(SPEND_REPORT), star, mark))
-    return transaction.read(SPEND_REPORT.with_columns(action="string", months_missing="bigint"))
+        transaction.replace(with_findings, update_by_customer(transaction.read(SPEND_REPORT), star, mark))
+    return transaction.read(with_findings)
 
 
 def update_by_customer(stored: DataFrame, star: Star, mark: date) -> DataFrame:

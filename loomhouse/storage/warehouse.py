@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import aliased
-from loomhouse.operators.frames import observed, small_frame
+from loomhouse.operators.frames import conform, observed, small_frame
 from loomhouse.operators.numbering import with_new_ids
 from loomhouse.schemas import Table
 from loomhouse.storage.files import Files
@@ -83,8 +83,9 @@ class Snapshot:
 class Transaction(Snapshot):
     """Writes that only this run sees until it is published. `base` is the snapshot that it started from.
 
-    Each write takes aggregates as keywords and returns their values over the rows written, at no extra pass.
-    Different tables may be written from different threads.
+    A write stores exactly the table's declared columns and types. It takes aggregates as keywords, which may
+    use further columns, and returns their values at no extra pass. Different tables may be written from
+    different threads.
     """
 
     def __init__(self, warehouse: Warehouse, scratch: Scratch) -> None:
@@ -158,7 +159,8 @@ class Transaction(Snapshot):
             # Unlike a repartition, a rebalance splits a partition that is too big for one task.
             rows = rows.withColumn(_PARTITION, F.expr(table.partition_by)).hint("rebalance", _PARTITION)
         rows, seen = observed(rows, row_count=F.count("*"), **metrics)
-        rows.write.parquet(path, partitionBy=_PARTITION if partitioned else None)
+        folders = {_PARTITION: "string"} if partitioned else {}
+        conform(rows, table.with_columns(**folders)).write.partitionBy(*folders).parquet(path)
         values = seen.get
         written = self._partitions_in(path) if partitioned else [Segment(path, values["row_count"])]
         self._record(table, [segment for segment in written if segment.rows], replaced)

@@ -70,7 +70,7 @@ def staging_job(feeds: Feeds) -> StreamJob:
     def append_unseen(batch: DataFrame, transaction: Transaction) -> None:
         # Of the rows staged so far, only the digests in the batch's months are read.
         staged = transaction.read(STREAMED_ORDERS, near=batch).select("row_digest")
-        rows = batch.distinct().withColumn("row_digest", digest(list(WIDE_COLUMNS)))
+        rows = batch.distinct().withColumn("row_digest", digest(WIDE_COLUMNS))
         transaction.append(STREAMED_ORDERS, rows.join(staged, "row_digest", "left_anti"))
 
     extracts = read_extracts(feeds, read_orders=feeds.stream)
