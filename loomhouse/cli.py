@@ -24,7 +24,7 @@ from loomhouse.registry import QUERIES, STREAMS
 from loomhouse.session import build_session
 from loomhouse.sources.extracts import ORDER_SYSTEMS, Extract, read_extracts
 from loomhouse.sources.star import Star
-from loomhouse.sources.tables import FORMAT_OPTIONS, CatalogTables, TableFolder, export
+from loomhouse.sources.tables import FORMAT_OPTIONS, CatalogTables, TableFolder, Tables, export
 from loomhouse.storage.warehouse import Warehouse
 
 
@@ -36,8 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
-    """Start a warehouse from existing Parquet star tables, without copying them."""
-    adopt_star(Warehouse(spark, args.warehouse), TableFolder(spark, args.tables))
+    """Start a warehouse from the four star tables as they were loaded elsewhere."""
+    adopt_star(Warehouse(spark, args.warehouse), _input_tables(spark, args))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -106,11 +106,15 @@ def _existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return warehouse
 
 
+def _input_tables(spark: SparkSession, args: Namespace) -> Tables:
+    if args.sources:
+        return TableFolder(spark, args.sources, args.format)
+    return CatalogTables(spark, dict(args.table))
+
+
 def _extracts(spark: SparkSession, args: Namespace) -> list[Extract]:
     systems = [system for system in ORDER_SYSTEMS if not args.system or system.name in args.system]
-    if args.sources:
-        return read_extracts(TableFolder(spark, args.sources, args.format), systems)
-    return read_extracts(CatalogTables(spark, dict(args.table)), systems)
+    return read_extracts(_input_tables(spark, args), systems)
 
 
 def _policy(args: Namespace) -> MergePolicy:
@@ -120,6 +124,8 @@ def _policy(args: Namespace) -> MergePolicy:
 def _emit(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         export(rows, args.output, args.format)
+    elif args.output_table:
+        rows.writeTo(args.output_table).create()
     else:
         rows.show(truncate=40)
 
@@ -149,15 +155,21 @@ def _add_format(parser: ArgumentParser) -> None:
 
 
 def _add_output(parser: ArgumentParser) -> None:
-    parser.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
+    target = parser.add_mutually_exclusive_group()
+    target.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
+    target.add_argument("--output-table", help="a new catalog table for the result")
     _add_format(parser)
 
 
-def _add_load_options(parser: ArgumentParser) -> None:
+def _add_input(parser: ArgumentParser) -> None:
     origin = parser.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--sources", help="the folder of extracts")
-    origin.add_argument("--table", type=_assignment, action="append", metavar="SOURCE_TABLE=CATALOG_TABLE")
+    origin.add_argument("--sources", help="the folder of input tables")
+    origin.add_argument("--table", type=_assignment, action="append", metavar="TABLE=CATALOG_TABLE")
     _add_format(parser)
+
+
+def _add_load_options(parser: ArgumentParser) -> None:
+    _add_input(parser)
     parser.add_argument(
         "--system", choices=[system.name for system in ORDER_SYSTEMS], action="append", help="default: all"
     )
@@ -197,8 +209,7 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--rebuild", action="store_true", help="start from an empty report")
     refresh.add_argument("--mark-follows-facts", action="store_true", help="use after --changed-only loads")
 
-    adopt = command("adopt", _adopt, _add_warehouse)
-    adopt.add_argument("--tables", required=True, help="the folder of the four star tables")
+    command("adopt", _adopt, _add_warehouse, _add_input)
     command("repair", _repair, _add_warehouse)
     compact = command("compact", _compact, _add_warehouse)
     compact.add_argument("--max-segments", type=int, default=MAX_SEGMENTS)

@@ -9,26 +9,31 @@ from pyspark.sql import functions as F
 
 from loomhouse.schemas import STAR_TABLES, Table
 from loomhouse.session import side_by_side
-from loomhouse.sources.tables import TableFolder
+from loomhouse.sources.tables import TableFolder, Tables
 from loomhouse.storage.warehouse import Transaction, Warehouse
 
 _ID_COLUMNS = [table.columns[0] for table in STAR_TABLES]
 
 
-def adopt_star(warehouse: Warehouse, folder: TableFolder, tables: Sequence[Table] = STAR_TABLES) -> None:
-    """Publish the folder's Parquet tables as the warehouse's own, without copying them.
+def adopt_star(warehouse: Warehouse, origin: Tables, tables: Sequence[Table] = STAR_TABLES) -> None:
+    """Publish the tables as the warehouse's own. Parquet files are used where they lie; others are copied.
 
     New ids start above every id that occurs. That includes ids which only facts still hold: handing one
     of them out again would attach old orders to a new person.
     """
     with warehouse.transaction() as transaction:
-        adoptions = (partial(_adopt, transaction, table, folder.path(table)) for table in tables)
+        if held := [table.name for table in tables if transaction.has(table)]:
+            raise ValueError(f"{warehouse.root} already holds {', '.join(held)}")
+        adoptions = (partial(_adopt, transaction, origin, table) for table in tables)
         for highest_ids in side_by_side(warehouse.spark, *adoptions):
             for column, highest in highest_ids.items():
                 transaction.reserve_ids(column, highest)
 
 
-def _adopt(transaction: Transaction, table: Table, path: str) -> dict[str, int]:
-    held = [column for column in _ID_COLUMNS if column in table.types]
-    found = transaction.adopt(table, path, **{column: F.max(column) for column in held})
-    return {column: found[column] or 0 for column in held}
+def _adopt(transaction: Transaction, origin: Tables, table: Table) -> dict[str, int]:
+    highest = {column: F.max(column) for column in _ID_COLUMNS if column in table.types}
+    if isinstance(origin, TableFolder) and origin.file_format == "parquet":
+        found = transaction.link(table, origin.path(table), **highest)
+    else:
+        found = transaction.replace(table, origin.read(table), **highest)
+    return {column: found[column] or 0 for column in highest}

@@ -79,11 +79,11 @@ def merge(
         stored_keys = transaction.read(table, near=keyed).select(*key).distinct()
         require_unique(splittable_join(keyed, stored_keys, key), key, f"updates of {table.name}")
 
-    if_changed = values if policy.changed_only else ()
+    overwrite, if_changed = [*values, "load_dttm"], values if policy.changed_only else ()
     written = transaction.rewrite(
         table.with_columns(action="string") if policy.store_action else table,
         near=keyed,
-        change=lambda stored: upsert(stored.drop("action"), incoming, key, [*values, "load_dttm"], if_changed),
+        change=lambda stored: upsert(stored.drop("action"), incoming, key, overwrite, if_changed),
         updated=F.count_if(F.col("action") == "updated"),
         inserted=F.count_if(F.col("action") == "inserted"),
     )

@@ -17,7 +17,7 @@ from loomhouse.load.facts import FACT_STAGING, merge_facts, resolve_keys
 from loomhouse.load.history import attribute_history
 from loomhouse.load.merge import MergePolicy
 from loomhouse.load.repair import collapse_duplicates
-from loomhouse.load.staging import NULL_KEY_QUARANTINE, STAGING, stage, stage_keyed_rows
+from loomhouse.load.staging import NULL_KEY_QUARANTINE, STAGING, stage_all_rows, stage_keyed_rows
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, FACT_KEY, FACTS, PRODUCT, STAR_TABLES, Dimension, Table
 from loomhouse.sources.extracts import consolidate, read_extracts, wide_rows
 from loomhouse.sources.star import read_dimensions
@@ -38,7 +38,7 @@ def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the four order systems as one table of 19 columns without repeated rows."""
     warehouse = Warehouse.fresh(spark)
     with warehouse.transaction() as transaction:
-        stage(transaction, read_extracts(TableFolder(spark, data_dir)))
+        stage_all_rows(transaction, read_extracts(TableFolder(spark, data_dir)))
     return warehouse.read(STAGING)
 
 

@@ -1,25 +1,34 @@
-"""The staging table, from which every merge of a load reads the same consolidated rows."""
+"""Staging: computing the consolidated source rows once, so that every later step reads the same ones."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import all_present, names_where
+from loomhouse.operators.frames import observed
 from loomhouse.schemas import NATURAL_KEYS, ORDER_KEY, WIDE_COLUMNS, Table
 from loomhouse.session import side_by_side
 from loomhouse.sources.extracts import Extract, consolidate
+from loomhouse.storage.scratch import Scratch
 from loomhouse.storage.warehouse import Transaction
 
 STAGING = Table("staged_orders", WIDE_COLUMNS)
 NULL_KEY_QUARANTINE = Table("null_key_orders", WIDE_COLUMNS | {"null_columns": "string", "effect": "string"})
 
 
-def stage(transaction: Transaction, extracts: Sequence[Extract]) -> int:
-    """Replace the staging table. Returns how many rows will give no fact, as a natural key holds a null."""
+def stage_for_run(scratch: Scratch, extracts: Sequence[Extract]) -> tuple[DataFrame, dict[str, int]]:
+    """Stage the rows for one load. Also counts them, and those `lost` to a null in a natural key."""
     lost = F.count_if(~all_present(NATURAL_KEYS))
-    return transaction.replace(STAGING, consolidate(extracts), lost=lost)["lost"]
+    rows, counts = observed(consolidate(extracts), staged=F.count("*"), lost=lost)
+    return scratch.table(rows), counts.get
+
+
+def stage_all_rows(transaction: Transaction, extracts: Sequence[Extract]) -> None:
+    """Replace the staging table, for those who want to look at the rows before a load."""
+    transaction.replace(STAGING, consolidate(extracts))
 
 
 def stage_keyed_rows(transaction: Transaction, extracts: Sequence[Extract]) -> None:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import aliased, all_of, all_present
 
-# With this many groups served by broadcast, no other can hold more than a thousandth of the rows.
+# With this many groups served by broadcast, no other can hold more than a thousandth of the rows, unless it
+# is too small to matter.
 HOT_GROUPS = 1000
+HOT_FROM_ROWS = 200
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -67,7 +69,7 @@ def with_group_summary(
         .groupBy(*key)
         .agg(F.count("*").alias("_rows"), *aliased(aggregates))
     )
-    largest = summaries.orderBy(F.desc("_rows"), *key).limit(HOT_GROUPS)
+    largest = summaries.where(F.col("_rows") >= HOT_FROM_ROWS).orderBy(F.desc("_rows")).limit(HOT_GROUPS)
     hot = F.broadcast(largest.select(*key, F.struct(*aggregates).alias("_hot")))
     salt = F.when(F.isnull("_hot"), 0).otherwise(F.xxhash64(spread_by))
     salted = null_safe_join(rows, hot, key, "left").withColumn("_salt", salt)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import astuple
-from datetime import date, datetime
+from datetime import datetime, time
 from functools import partial
 
 from pyspark.sql import Column
@@ -14,8 +14,9 @@ from loomhouse.functions.orders import created_on, is_dated
 from loomhouse.load.dimensions import merge_dimension
 from loomhouse.load.facts import merge_facts, resolve_keys
 from loomhouse.load.merge import DEFAULT_POLICY, MergeCounts, MergePolicy
-from loomhouse.load.staging import STAGING, stage
+from loomhouse.load.staging import stage_for_run
 from loomhouse.plans.steps import Step, StepListener, log_step, logger
+from loomhouse.report.tables import read_mark
 from loomhouse.schemas import DIMENSIONS, Table
 from loomhouse.session import side_by_side
 from loomhouse.sources.extracts import Extract
@@ -61,9 +62,10 @@ def load_warehouse(
         return []
 
     with warehouse.transaction() as transaction:
-        lost_rows = stage(transaction, extracts)
-        staged = transaction.read(STAGING)
-        on_step(Step.STAGED, {"staged_rows": transaction.row_count(STAGING), "lost_rows": lost_rows})
+        if run_time <= datetime.combine(mark := read_mark(transaction), time.min):
+            raise ValueError(f"no refresh would see rows stamped {run_time}: the report's mark is {mark}")
+        staged, row_counts = stage_for_run(transaction.scratch, extracts)
+        on_step(Step.STAGED, row_counts)
 
         merges = (partial(merge_dimension, transaction, one, staged, run_time, policy) for one in DIMENSIONS)
         dimensions = side_by_side(warehouse.spark, *merges)
@@ -74,7 +76,7 @@ def load_warehouse(
 
         run = (run_name, batch, run_time)
         entries = [(*run, *astuple(counts), 0) for counts in dimensions]
-        transaction.log(LOAD_LOG, *entries, (*run, *astuple(facts), lost_rows))
+        transaction.log(LOAD_LOG, *entries, (*run, *astuple(facts), row_counts["lost"]))
         transaction.mark_finished(run_name, batch)
     return [*dimensions, facts]
 
@@ -101,4 +103,6 @@ def backfill(
 def _in_batch(year: int) -> Column:
     if year == UNDATED_BATCH:
         return ~is_dated()
-    return created_on().between(date(year, 1, 1), date(year, 12, 31))
+    # A range reaches the scan, where a test of the year would not.
+    new_year = F.make_date(F.lit(year), F.lit(1), F.lit(1))
+    return (created_on() >= new_year) & (created_on() < F.add_months(new_year, 12))

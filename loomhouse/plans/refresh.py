@@ -15,11 +15,11 @@ from loomhouse.plans.steps import Step, StepListener, log_step
 from loomhouse.report.delta import changed_since, delta_orders, newest_dimension_load, newest_load
 from loomhouse.report.measures import REPORT_KEY
 from loomhouse.report.rows import REPORTED_COLUMNS, report_rows
-from loomhouse.report.tables import REPORT, create_tables, log_mark, read_mark, store_rows
+from loomhouse.report.tables import REPORT, StoredRows, create_tables, log_mark, read_mark, store_rows
 from loomhouse.schemas import Table
 from loomhouse.session import side_by_side
 from loomhouse.sources.star import Star
-from loomhouse.storage.warehouse import Warehouse
+from loomhouse.storage.warehouse import Snapshot, Warehouse
 
 
 class FavouritesFrom(StrEnum):
@@ -94,9 +94,11 @@ def refresh_report(
         delta = transaction.scratch.table(delta.select(*REPORTED_COLUMNS))
         found = seen.get
 
-        touched = delta.select("customer_id").distinct()
-        rows = _rows_to_store(star, delta, touched, transaction.read(REPORT), mark, policy.favourites_from)
-        stored, customers = side_by_side(spark, lambda: store_rows(transaction, rows), touched.count)
+        stored, customers = StoredRows(), 0
+        if found["orders"]:
+            touched = delta.select("customer_id").distinct()
+            rows = _rows_to_store(transaction, star, delta, touched, mark, policy.favourites_from)
+            stored, customers = side_by_side(spark, lambda: store_rows(transaction, rows), touched.count)
         status = RefreshStatus(run_date, mark, found["day"] or run_date, found["orders"], customers, *stored)
         on_step(Step.REPORT_WRITTEN, status)
 
@@ -111,14 +113,14 @@ def refresh_report(
 
 
 def _rows_to_store(
-    star: Star, delta: DataFrame, touched: DataFrame, report: DataFrame, mark: date, scope: FavouritesFrom
+    stored: Snapshot, star: Star, delta: DataFrame, touched: DataFrame, mark: date, scope: FavouritesFrom
 ) -> DataFrame:
     """Customers already in the report are recomputed from all their orders, new ones from the delta.
 
     Favourites that do not come from the delta need the earlier orders of the new customers too.
     """
     if scope is FavouritesFrom.DELTA:
-        touched = touched.join(report, "customer_id", "left_semi")
+        touched = touched.join(stored.read(REPORT), "customer_id", "left_semi")
     history = star.with_facts(splittable_join(star.facts, touched, ["customer_id"])).orders()
     orders = delta.unionByName(history.where(~changed_since(mark)).select(*REPORTED_COLUMNS))
     return report_rows(

@@ -40,9 +40,9 @@ MARK_LOG = Table("customer_report_marks", {"id": "bigint", "load_dttm": "date"})
 
 
 class StoredRows(NamedTuple):
-    inserted: int
-    updated: int
-    refused: int
+    inserted: int = 0
+    updated: int = 0
+    refused: int = 0
 
 
 def create_tables(transaction: Transaction) -> None:

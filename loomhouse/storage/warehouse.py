@@ -113,10 +113,8 @@ class Transaction(Snapshot):
         """Start the table empty, dropping any rows it had."""
         self._record(table, [], replaced=self._segments(table))
 
-    def adopt(self, table: Table, path: str, /, **metrics: Column) -> dict[str, Any]:
-        """Take existing Parquet data as the rows of a new table. It is neither copied nor ever changed."""
-        if self.has(table):
-            raise ValueError(f"{self._warehouse.root} already holds {table.name}")
+    def link(self, table: Table, path: str, /, **metrics: Column) -> dict[str, Any]:
+        """Add existing Parquet data to the table. It is neither copied nor ever changed."""
         rows = self.spark.read.schema(table.ddl).parquet(path)
         values = rows.agg(F.count("*").alias("row_count"), *aliased(metrics)).first().asDict()
         self._record(table, [Segment(Files(self.spark, path).absolute(path), values["row_count"])], [])

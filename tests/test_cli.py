@@ -7,7 +7,7 @@ import pytest
 
 from loomhouse.cli import main
 from loomhouse.report.tables import REPORT
-from loomhouse.schemas import EXT_CUSTOMERS, EXT_ORDERS, FACTS, S1_WIDE
+from loomhouse.schemas import EXT_CUSTOMERS, EXT_ORDERS, FACTS, S1_WIDE, STAR_TABLES
 from loomhouse.sources.tables import TableFolder
 from loomhouse.streaming.facts import HOURLY_LOADS
 from tests.rows import customer, fact, wide_order
@@ -39,14 +39,19 @@ def test_from_extracts_to_an_exported_report(spark, tmp_path, warehouse, capsys)
     assert spark.read.parquet(f"{tmp_path}/open").first().oldest_days == 3
 
 
-def test_loading_from_a_catalog_into_adopted_tables(spark, tmp_path, warehouse, capsys):
-    folder = write_tables(tmp_path / "in", {S1_WIDE: [wide_order(1)], FACTS: [fact(1)]})
-    TableFolder(spark, folder).read(S1_WIDE).createOrReplaceTempView("shop_orders")
-    run(f"adopt --warehouse {warehouse.root} --tables {folder}")
-    run(f"load --warehouse {warehouse.root} --system s1 --table s1_wide=shop_orders")
+def test_from_a_catalog_back_to_a_catalog(spark, tmp_path, warehouse, capsys):
+    folder = write_tables(tmp_path / "in", {S1_WIDE: [wide_order(1)], FACTS: [fact(7)]})
+    for table in (S1_WIDE, *STAR_TABLES):
+        TableFolder(spark, folder).read(table).createOrReplaceTempView(f"old_{table.name}")
+    names = " ".join(f"--table {table.name}=old_{table.name}" for table in (S1_WIDE, *STAR_TABLES))
+    target = f"--warehouse {warehouse.root}"
+
+    run(f"adopt {target} {names}")
+    run(f"load {target} {names} --system s1")
     assert json.loads(capsys.readouterr().out.splitlines()[-1])["rows_after"] == 2
-    run(f"repair --warehouse {warehouse.root}")
-    assert "repointed" in capsys.readouterr().out
+    run(f"repair {target}")
+    run(f"sql {target} --output-table first_order", "SELECT min(order_id) AS id FROM f_order")
+    assert spark.table("first_order").first().id == 7
 
 
 def test_a_stream_takes_its_files_in_batches(tmp_path, warehouse):

@@ -17,7 +17,7 @@ from loomhouse.plans.load import LOAD_LOG, backfill, load_warehouse
 from loomhouse.plans.nightly import load_and_refresh
 from loomhouse.plans.steps import Step
 from loomhouse.quality.integrity import check_star
-from loomhouse.report.tables import MARK_LOG, REPORT
+from loomhouse.report.tables import MARK_LOG, REPORT, log_mark
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, EXT_CUSTOMERS, EXT_ORDERS, FACTS, PRODUCT, S1_WIDE
 from loomhouse.sources.extracts import ACQUIRED_SITE, ORDER_SYSTEMS, read_extracts
 from loomhouse.sources.star import Star
@@ -88,6 +88,13 @@ def test_changed_only_keeps_the_load_time_of_unchanged_rows(stocked, deliver):
     assert stocked.read(FACTS).first().load_dttm == RUN_TIME
 
 
+def test_a_load_that_the_report_would_miss_is_refused(stocked, deliver):
+    with stocked.transaction() as transaction:
+        log_mark(transaction, date(2025, 1, 2))
+    with pytest.raises(ValueError, match="no refresh would see"):
+        load_warehouse(deliver(wide_order(1)), stocked, RUN_TIME)
+
+
 def test_an_id_that_only_old_facts_hold_is_not_handed_out_again(spark, tmp_path, warehouse, deliver):
     stored = STORED | {FACTS: [fact(1), fact(2, customer_id=2)]}
     adopt_star(warehouse, TableFolder(spark, write_tables(tmp_path / "star", stored)))

@@ -13,42 +13,17 @@ from loomhouse.models.product_types import predict_types
 from loomhouse.models.recommendations import recommend_craftsmen
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, FACTS, PRODUCT
 from loomhouse.sources.tables import TableFolder
-from loomhouse.statements import with_definitions
+from loomhouse.statements import statement
 from tests.rows import craftsman, customer, fact, product
 from tests.support import assert_matches_sql, bag, run_sql, write_tables
 
 # Per model: the columns that it learns, and a statement of all the others.
 FIXED_PARTS = {
-    "customer_segments": (
-        ["segment"],
-        """SELECT customer_id, frequency AS count_order, greatest(monetary, 0) AS customer_money, recency_days
-        FROM customer_rfm_scores""",
-    ),
-    "customer_churn_scores": (
-        ["churn_probability"],
-        """SELECT customer_id, count(*) FILTER (order_created_date < '2024-06-01') AS past_orders,
-            count(*) FILTER (order_created_date - DATE '2024-06-01' BETWEEN 0 AND 179) = 0 AS churned
-        FROM f_order GROUP BY 1 HAVING past_orders > 0""",
-    ),
-    "craftsman_recommendations": (
-        ["craftsman_id", "score"],
-        """WITH known AS (FROM f_order WHERE order_created_date < '2024-09-01')
-        SELECT DISTINCT customer_id,
-            unnest(generate_series(1, (SELECT least(count(DISTINCT craftsman_id), 10) FROM known)))::INT
-                AS place
-        FROM known""",
-    ),
-    "completion_days_forecast": (
-        ["predicted_days"],
-        """SELECT order_id, if(order_status = 'done' AND order_completion_date >= order_created_date,
-            order_completion_date - order_created_date, NULL)::INT AS actual_days
-        FROM f_order JOIN d_product USING (product_id) WHERE order_created_date >= '2024-07-01'""",
-    ),
-    "product_type_prediction": (
-        ["predicted_type"],
-        """SELECT product_id, nullif(lower(trim(product_type, ' ')), '') AS known_type
-        FROM d_product WHERE known_type IS NULL OR load_dttm >= '2024-07-01'""",
-    ),
+    "customer_segments": (["segment"], "customers_to_segment"),
+    "customer_churn_scores": (["churn_probability"], "churn_outcomes"),
+    "craftsman_recommendations": (["craftsman_id", "score"], "recommendation_places"),
+    "completion_days_forecast": (["predicted_days"], "orders_to_forecast"),
+    "product_type_prediction": (["predicted_type"], "products_to_classify"),
 }
 
 
@@ -63,9 +38,9 @@ def single_order_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize("tables", ["awkward_dir", "single_order_dir", "empty_dir"])
 @pytest.mark.parametrize("name", FIXED_PARTS)
 def test_every_row_gets_a_prediction_however_odd_the_tables(spark, request, name, tables):
-    folder, (learned, sql) = request.getfixturevalue(tables), FIXED_PARTS[name]
+    folder, (learned, others) = request.getfixturevalue(tables), FIXED_PARTS[name]
     result = getattr(queries, name)(spark, folder)
-    assert_matches_sql(result.drop(*learned), folder, with_definitions(sql))
+    assert_matches_sql(result.drop(*learned), folder, statement(others))
     assert result.select(learned).toArrow().to_pandas().notna().all(axis=None)
 
 

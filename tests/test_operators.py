@@ -16,7 +16,7 @@ from loomhouse.operators.constraints import DuplicateKeyError, require_unique, v
 from loomhouse.operators.cooccurrence import top_partners
 from loomhouse.operators.edit_join import within_two_edits
 from loomhouse.operators.frames import small_frame
-from loomhouse.operators.joins import HOT_GROUPS, splittable_join, tiled_join, with_group_summary
+from loomhouse.operators.joins import HOT_FROM_ROWS, splittable_join, tiled_join, with_group_summary
 from loomhouse.operators.numbering import with_new_ids, with_positions
 from loomhouse.operators.quantiles import Histogram
 from loomhouse.operators.upsert import upsert, without_keys
@@ -66,7 +66,7 @@ def test_tiled_join_equals_the_plain_join_and_spreads_a_large_key(spark):
 
 
 def test_group_summaries_reach_hot_and_ordinary_groups(spark):
-    keys = [None] * 2000 + [key for key in range(HOT_GROUPS + 500) for _ in range(1 + key % 3)]
+    keys = [None, 7] * HOT_FROM_ROWS + [key for key in range(500) for _ in range(1 + key % 3)]
     rows = small_frame(spark, "id int, key int", list(enumerate(keys)))
     sizes = Counter(keys)
     summarised = with_group_summary(rows, ["key"], "id", {"size": F.count("*")})
