@@ -16,7 +16,7 @@ from loomhouse.load.adoption import adopt_star
 from loomhouse.load.merge import MergePolicy, OnDuplicate
 from loomhouse.load.repair import collapse_duplicates
 from loomhouse.plans.load import backfill, load_warehouse
-from loomhouse.plans.maintenance import MAX_SEGMENTS, compact_tables
+from loomhouse.plans.maintenance import MAX_SEGMENTS, compact_tables, unused_folders
 from loomhouse.plans.nightly import load_and_refresh
 from loomhouse.plans.refresh import FavouritesFrom, RefreshPolicy, refresh_report
 from loomhouse.plans.steps import logger
@@ -78,6 +78,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact_tables(_existing_warehouse(spark, args), args.max_segments)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that recent versions do not need. Nothing is deleted."""
+    for folder in unused_folders(_existing_warehouse(spark, args), args.keep_versions):
+        print(folder)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a warehouse table current from the files that arrive in a folder."""
     job = STREAMS[args.name](TableFolder(spark, args.sources, args.format, args.files_per_batch))
@@ -213,6 +219,8 @@ def _parser() -> ArgumentParser:
     command("repair", _repair, _add_warehouse)
     compact = command("compact", _compact, _add_warehouse)
     compact.add_argument("--max-segments", type=int, default=MAX_SEGMENTS)
+    unused = command("unused", _unused, _add_warehouse)
+    unused.add_argument("--keep-versions", type=int, required=True)
 
     stream = command("stream", _stream, _add_warehouse, _add_format)
     stream.add_argument("name", choices=STREAMS)

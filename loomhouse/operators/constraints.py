@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
+from loomhouse.functions.columns import any_of
 from loomhouse.schemas import Table
 
 VIOLATIONS = "array<struct<column_name:string,violation:string>>"
@@ -18,24 +20,30 @@ class DuplicateKeyError(ValueError):
     """A key that must be unique is held by several rows."""
 
 
-def violations(table: Table, nullable: Collection[str] = ()) -> Column:
-    """An array of (column_name, violation) for the values of a row that the table would refuse.
-
-    A violation is 'null', or 'overflow' for a decimal too large for its column. A clean row gives none.
-    """
-    checks = []
-    for column in StructType.fromDDL(table.ddl):
-        if column.name not in nullable:
-            checks.append((F.isnull(column.name), column.name, "null"))
-        if isinstance(column.dataType, DecimalType):
-            limit = 10 ** (column.dataType.precision - column.dataType.scale)
-            checks.append((F.abs(column.name) >= limit, column.name, "overflow"))
-    # Joining short arrays stays in generated code, where removing the nulls of a long one would not.
-    found = [
-        F.when(broken, F.array(F.struct(F.lit(name), F.lit(kind)))).otherwise(F.array())
-        for broken, name, kind in checks
-    ]
-    return F.concat(*found).cast(VIOLATIONS)
+@dataclass(frozen=True)
+class RowRules:
+    """The values that a table refuses: nulls outside the `nullable` columns, and decimals that do not fit."""
+
+    table: Table
+    nullable: Collection[str] = ()
+
+    def are_broken(self) -> Column:
+        return any_of(self._checks().values()).eqNullSafe(True)
+
+    def violations(self) -> Column:
+        """An array of (column_name, violation), the latter 'null' or 'overflow'. A clean row gives none."""
+        found = [F.when(broken, F.struct(*map(F.lit, finding))) for finding, broken in self._checks().items()]
+        return F.array_compact(F.array(found)).cast(VIOLATIONS)
+
+    def _checks(self) -> dict[tuple[str, str], Column]:
+        checks = {}
+        for column in StructType.fromDDL(self.table.ddl):
+            if column.name not in self.nullable:
+                checks[column.name, "null"] = F.isnull(column.name)
+            if isinstance(column.dataType, DecimalType):
+                limit = 10 ** (column.dataType.precision - column.dataType.scale)
+                checks[column.name, "overflow"] = F.abs(column.name) >= limit
+        return checks
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], what: str) -> None:

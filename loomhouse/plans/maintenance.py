@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from loomhouse.storage.warehouse import Warehouse
 
 MAX_SEGMENTS = 32
@@ -12,3 +14,22 @@ def compact_tables(warehouse: Warehouse, max_segments: int = MAX_SEGMENTS) -> No
     with warehouse.transaction() as transaction:
         for table in transaction.tables:
             transaction.compact(table, max_segments)
+
+
+def unused_folders(warehouse: Warehouse, keep_versions: int) -> Iterator[str]:
+    """The data folders of older versions and failed runs, which the last `keep_versions` do not read.
+
+    Nothing is deleted. Folders of a run that may still be working are not listed.
+    """
+    if keep_versions < 1:
+        raise ValueError("at least the last version must be kept")
+    latest = warehouse.snapshot().manifest
+    kept = (warehouse.snapshot(version).manifest for version in range(latest.version + 1)[-keep_versions:])
+    used = {segment.path for manifest in kept for listed in manifest.segments.values() for segment in listed}
+    for table in latest.tables:
+        for folder in warehouse.written_folders(table, up_to_version=latest.version):
+            partitions = warehouse.files.folders_in(folder)
+            if used.isdisjoint([folder, *partitions]):
+                yield folder
+            else:
+                yield from (partition for partition in partitions if partition not in used)

@@ -1,4 +1,4 @@
-"""Reconciling the report with the fact table, whose totals it does not reach."""
+"""What the report leaves out, and so why its totals fall short of the fact table's."""
 
 from __future__ import annotations
 
@@ -8,23 +8,25 @@ from pyspark.sql import functions as F
 from loomhouse.functions import money
 from loomhouse.functions.dates import period_of
 from loomhouse.functions.orders import created_on
+from loomhouse.report.measures import REPORT_KEY
 from loomhouse.report.rows import report_rows
-from loomhouse.report.tables import with_violations
+from loomhouse.report.tables import REPORT_RULES
 from loomhouse.sources.star import Star
 
 
-def checked_candidates(star: Star) -> DataFrame:
-    """The rows that a full build would try to store, each with the rules it breaks."""
-    purchases = star.purchases()
-    return with_violations(report_rows(star.customers, purchases, favourites_from=purchases))
+def rule_violations(star: Star) -> DataFrame:
+    """Each value that would keep a row out of the report in a full build."""
+    refused = _candidates(star).where(REPORT_RULES.are_broken())
+    return refused.select(*REPORT_KEY, F.inline(REPORT_RULES.violations()))
 
 
 def coverage(star: Star) -> DataFrame:
     """Per created month: how many facts a full build reports, refuses, or never sees for a broken link."""
     facts = star.facts.groupBy(period_of(created_on()).alias("report_period")).count()
-    is_accepted, orders, spent = F.size("violations") == 0, F.col("count_order"), F.col("customer_money")
+    is_accepted, orders, spent = F.col("is_accepted"), F.col("count_order"), F.col("customer_money")
     return (
-        checked_candidates(star)
+        _candidates(star)
+        .withColumn("is_accepted", ~REPORT_RULES.are_broken())
         .unionByName(facts, allowMissingColumns=True)
         .groupBy("report_period")
         .agg(
@@ -36,3 +38,8 @@ def coverage(star: Star) -> DataFrame:
             money.or_zero(F.sum(F.when(~is_accepted, spent))).alias("refused_money"),
         )
     )
+
+
+def _candidates(star: Star) -> DataFrame:
+    purchases = star.purchases()
+    return report_rows(star.customers, purchases, favourites_from=purchases)

@@ -51,7 +51,7 @@ def late_fact_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that the report table would refuse as null or too large, found without writing."""
-    return coverage.checked_candidates(Star.open(spark, data_dir)).select(*REPORT_KEY, F.inline("violations"))
+    return coverage.rule_violations(Star.open(spark, data_dir))
 
 
 def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomhouse.functions.money import MONEY, PRICE
-from loomhouse.operators.constraints import VIOLATIONS, require_unique, violations
-from loomhouse.operators.frames import conform
-from loomhouse.operators.upsert import upsert, without_keys
+from loomhouse.operators.constraints import VIOLATIONS, RowRules, require_unique
+from loomhouse.operators.upsert import without_keys
 from loomhouse.report.delta import FIRST_MARK
 from loomhouse.report.measures import MEDIAN_DAYS, REPORT_KEY, STATUS_COUNTS
 from loomhouse.schemas import CUSTOMER_COLUMNS, Table
@@ -31,7 +30,8 @@ _CONTENT = {
     "report_period": "string",
 }
 REPORT = Table("customer_report", {"id": "bigint"} | _CONTENT)
-REPORT_VALUES = tuple(column for column in _CONTENT if column not in REPORT_KEY)
+# A month has no median until one of its orders is completed.
+REPORT_RULES = RowRules(Table(REPORT.name, _CONTENT), nullable=["median_time_order_completed"])
 # Wide enough for the values that overflow the report.
 QUARANTINE = Table("customer_report_quarantine", _CONTENT).with_columns(
     customer_money=MONEY, avg_price_order=PRICE, violations=VIOLATIONS
@@ -64,19 +64,14 @@ def log_mark(transaction: Transaction, mark: date) -> None:
     transaction.log(MARK_LOG, (entry_id, mark))
 
 
-def with_violations(rows: DataFrame) -> DataFrame:
-    """Candidate rows with the rules they break. Only the median may be null: no order may have ended yet."""
-    broken = violations(Table(REPORT.name, _CONTENT), nullable=["median_time_order_completed"])
-    return rows.select(*_CONTENT, broken.alias("violations"))
-
-
 def store_rows(transaction: Transaction, rows: DataFrame) -> StoredRows:
     """Upsert candidate rows by customer and month, after checking them against the table's rules.
 
     Stored rows keep their ids. A refused row leaves its stored version alone and waits in the quarantine
     until a later refresh brings a newer candidate for that month.
     """
-    candidates = transaction.with_new_ids(with_violations(rows), "id", sequence=REPORT.name)
+    checked = rows.select(*_CONTENT, REPORT_RULES.are_broken().alias("is_refused"))
+    candidates = transaction.with_new_ids(checked, "id", sequence=REPORT.name)
     require_unique(transaction.read(REPORT).select("id").union(candidates.select("id")), ["id"], REPORT.name)
     (inserted, updated), refused = side_by_side(
         transaction.spark,
@@ -87,18 +82,18 @@ def store_rows(transaction: Transaction, rows: DataFrame) -> StoredRows:
 
 
 def _store_accepted(transaction: Transaction, candidates: DataFrame) -> tuple[int, int]:
-    accepted = conform(candidates.where(F.size("violations") == 0), REPORT)
-    written = transaction.replace(
-        REPORT,
-        upsert(transaction.read(REPORT), accepted, REPORT_KEY, REPORT_VALUES),
-        inserted=F.count_if(F.col("action") == "inserted"),
-        updated=F.count_if(F.col("action") == "updated"),
-    )
-    return written["inserted"], written["updated"]
+    # Keys are unique and all values are replaced, so each side needs no more of the other than key and id.
+    stored, rows_before = transaction.read(REPORT), transaction.row_count(REPORT)
+    accepted = candidates.where(~F.col("is_refused"))
+    old_ids = stored.select(*REPORT_KEY, F.col("id").alias("old_id"))
+    newer = accepted.join(old_ids, list(REPORT_KEY), "left").withColumn("id", F.coalesce("old_id", "id"))
+    report = without_keys(stored, accepted, REPORT_KEY).unionByName(newer, allowMissingColumns=True)
+    written = transaction.replace(REPORT, report, updated=F.count("old_id"))
+    return written["row_count"] - rows_before, written["updated"]
 
 
 def _store_refused(transaction: Transaction, candidates: DataFrame) -> int:
     waiting = without_keys(transaction.read(QUARANTINE), candidates, REPORT_KEY)
-    refused = candidates.where(F.size("violations") > 0).drop("id").withColumn("is_new", F.lit(True))
+    refused = candidates.where("is_refused").withColumn("violations", REPORT_RULES.violations())
     quarantine = waiting.unionByName(refused, allowMissingColumns=True)
-    return transaction.replace(QUARANTINE, quarantine, refused=F.count("is_new"))["refused"]
+    return transaction.replace(QUARANTINE, quarantine, refused=F.count("is_refused"))["refused"]

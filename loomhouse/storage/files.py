@@ -20,6 +20,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def folders_in(self, parent: str) -> list[str]:
+        entries = self._system.listStatus(self._path(parent))
+        return sorted(f"{parent}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

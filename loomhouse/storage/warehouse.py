@@ -7,6 +7,7 @@ leaves folders that no manifest names, so readers never see half of it, and it c
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
@@ -28,6 +29,7 @@ from loomhouse.storage.scratch import Scratch, shared_folder
 # Until some table has this many rows, rewriting a table whole is cheaper than keeping many tiny partitions.
 PARTITION_FROM_ROWS = 50_000_000
 _PARTITION = "part"
+_DATA_FOLDER = re.compile(r"/(?P<version>\d+)-[0-9a-f]{32}$")
 
 
 class ConcurrentRunError(RuntimeError):
@@ -204,6 +206,13 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def written_folders(self, table_name: str, up_to_version: int) -> list[str]:
+        """The folders that runs wrote for a table, whether or not they went on to publish them."""
+        parent = f"{self.root}/{table_name}"
+        folders = self.files.folders_in(parent) if self.files.exists(parent) else []
+        names = {folder: _DATA_FOLDER.search(folder) for folder in folders}
+        return [folder for folder, name in names.items() if name and int(name["version"]) <= up_to_version]
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything written in the block when it ends without an error, and nothing otherwise."""

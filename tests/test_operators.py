@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomhouse.operators.components import connected_components
-from loomhouse.operators.constraints import DuplicateKeyError, require_unique, violations
+from loomhouse.operators.constraints import DuplicateKeyError, RowRules, require_unique
 from loomhouse.operators.cooccurrence import top_partners
 from loomhouse.operators.edit_join import within_two_edits
 from loomhouse.operators.frames import small_frame
@@ -121,11 +121,12 @@ def test_histogram_quantiles_equal_those_of_the_sorted_values(spark):
 
 
 def test_violations_name_nulls_and_decimals_that_do_not_fit(spark):
-    table = Table("prices", {"price": "decimal(4,2)", "note": "string"})
+    rules = RowRules(Table("prices", {"price": "decimal(4,2)", "note": "string"}), nullable=["note"])
     prices = [(Decimal("99.99"), None), (Decimal("-100"), ""), (None, "")]
     rows = small_frame(spark, "price decimal(9,2), note string", prices)
-    found = [[tuple(each) for each in row[0]] for row in rows.select(violations(table, ["note"])).collect()]
+    found = [[tuple(each) for each in row[0]] for row in rows.select(rules.violations()).collect()]
     assert found == [[], [("price", "overflow")], [("price", "null")]]
+    assert [row[0] for row in rows.select(rules.are_broken()).collect()] == [False, True, True]
 
 
 def test_a_repeated_key_is_named_in_the_error(spark):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomhouse.operators.frames import small_frame
-from loomhouse.plans.maintenance import compact_tables
+from loomhouse.plans.maintenance import compact_tables, unused_folders
 from loomhouse.schemas import Table
 from loomhouse.storage.scratch import Scratch, shared_folder
 from loomhouse.storage.warehouse import ConcurrentRunError, Warehouse
@@ -90,6 +90,23 @@ def test_compaction_merges_scattered_partitions_and_keeps_the_rows(partitioned_w
     assert bag(partitioned_warehouse.read(SALES)) == before
 
 
+def test_only_folders_that_no_kept_version_reads_are_listed_as_unused(spark, partitioned_warehouse):
+    warehouse, incoming = partitioned_warehouse, small_frame(spark, SALES.ddl, [("02", 3)])
+    append(warehouse, ("01", 1), ("02", 2))
+    with pytest.raises(OSError, match="lost"), warehouse.transaction() as failing:
+        failing.append(SALES, incoming)
+        raise OSError("the cluster was lost")
+    with warehouse.transaction() as transaction:
+        transaction.rewrite(SALES, near=incoming, change=incoming.unionByName)
+
+    replaced = transaction.base.manifest.segments[SALES.name][-1].path
+    abandoned = failing.manifest.segments[SALES.name][-1].path.removesuffix("/part=02")
+    with warehouse.transaction() as running:
+        running.append(SALES, incoming)
+        assert list(unused_folders(warehouse, keep_versions=2)) == [abandoned]
+        assert list(unused_folders(warehouse, keep_versions=1)) == [replaced, abandoned]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
