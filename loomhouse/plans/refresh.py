@@ -19,7 +19,9 @@ from loomhouse.report.tables import REPORT, StoredRows, create_tables, log_mark,
 from loomhouse.schemas import Table
 from loomhouse.session import side_by_side
 from loomhouse.sources.star import Star
-from loomhouse.storage.warehouse import Snapshot, Warehouse
+from loomhouse.storage.warehouse import Warehouse
+
+_DELTA_COLUMNS = [*REPORTED_COLUMNS, "customer_load_dttm"]
 
 
 class FavouritesFrom(StrEnum):
@@ -91,13 +93,13 @@ def refresh_report(
         mark = read_mark(transaction)
         loaded = newest_load() if policy.mark_follows_facts else newest_dimension_load()
         delta, seen = observed(delta_orders(star, mark), orders=F.count("*"), day=F.max(loaded).cast("date"))
-        delta = transaction.scratch.table(delta.select(*REPORTED_COLUMNS))
+        delta = transaction.scratch.table(delta.select(_DELTA_COLUMNS))
         found = seen.get
 
         stored, customers = StoredRows(), 0
         if found["orders"]:
             touched = delta.select("customer_id").distinct()
-            rows = _rows_to_store(transaction, star, delta, touched, mark, policy.favourites_from)
+            rows = _rows_to_store(star, delta, transaction.read(REPORT), mark, policy.favourites_from)
             stored, customers = side_by_side(spark, lambda: store_rows(transaction, rows), touched.count)
         status = RefreshStatus(run_date, mark, found["day"] or run_date, found["orders"], customers, *stored)
         on_step(Step.REPORT_WRITTEN, status)
@@ -113,16 +115,17 @@ def refresh_report(
 
 
 def _rows_to_store(
-    stored: Snapshot, star: Star, delta: DataFrame, touched: DataFrame, mark: date, scope: FavouritesFrom
+    star: Star, delta: DataFrame, report: DataFrame, mark: date, scope: FavouritesFrom
 ) -> DataFrame:
     """Customers already in the report are recomputed from all their orders, new ones from the delta.
 
     Favourites that do not come from the delta need the earlier orders of the new customers too.
     """
+    recomputed = delta.select("customer_id", "customer_load_dttm").distinct()
     if scope is FavouritesFrom.DELTA:
-        touched = touched.join(stored.read(REPORT), "customer_id", "left_semi")
-    history = star.with_facts(splittable_join(star.facts, touched, ["customer_id"])).orders()
-    orders = delta.unionByName(history.where(~changed_since(mark)).select(*REPORTED_COLUMNS))
+        recomputed = recomputed.join(report, "customer_id", "left_semi")
+    history = star.with_facts(splittable_join(star.facts, recomputed, ["customer_id"])).purchases()
+    orders = delta.unionByName(history.where(~changed_since(mark)).select(_DELTA_COLUMNS))
     return report_rows(
         star.customers,
         orders,

@@ -83,17 +83,18 @@ def overlap(extracts: Sequence[Extract], dimensions: Mapping[Dimension, DataFram
 def crosswalk(extracts: Sequence[Extract], dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Each source's own ids with every warehouse id they lead to, or with null if they lead to none."""
     account = ["entity", "source", "source_id"]
-    mentions = (
+    mentions = materialize(
         _mentioned(wide_rows(extracts), "source")
         .where(F.isnotnull("entity_id"))
         .select("source", F.col("entity_id").alias("source_id"), *_IDENTITY)
         .distinct()
     )
-    stored = _stored(dimensions).select(*_IDENTITY, F.col("entity_id").alias("warehouse_id"))
-    links = splittable_join(mentions, stored, _IDENTITY, "left").select(*account, "warehouse_id").distinct()
-    targets = {"targets": F.count("warehouse_id")}
-    counted = with_group_summary(materialize(links), account, "warehouse_id", targets)
-    return counted.where(F.isnotnull("warehouse_id") | (F.col("targets") == 0))
+    # Unlike a left join, an inner one can also be split where the warehouse holds many copies of a key.
+    matches = mentions.join(_stored(dimensions), _IDENTITY)
+    links = materialize(matches.select(*account, F.col("entity_id").alias("warehouse_id")).distinct())
+    matched = with_group_summary(links, account, "warehouse_id", {"targets": F.count("*")})
+    unmatched = mentions.select(account).distinct().join(links.select(account).distinct(), account, "anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True).fillna(0, "targets")
 
 
 def _is_product() -> Column:

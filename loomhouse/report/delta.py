@@ -45,8 +45,15 @@ def newest_load() -> Column:
     return F.greatest("fact_load_dttm", newest_dimension_load())
 
 
+def newer_parts(mark: date) -> dict[str, Column]:
+    """Whether each of an order's four rows was loaded after the mark, named as in `fact_newer`."""
+    parts = ("fact", *(dimension.entity for dimension in DIMENSIONS))
+    return {f"{part}_newer": F.col(f"{part}_load_dttm") > midnight(mark) for part in parts}
+
+
 def changed_since(mark: date) -> Column:
-    return newest_load() > midnight(mark)
+    """Whether an order is in the delta. Negated, it falls into four filters that reach the scans."""
+    return any_of(newer_parts(mark).values())
 
 
 def delta_orders(star: Star, mark: date, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:

@@ -9,18 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import aliased
-from loomhouse.functions.dates import midnight, month_number, period_of_month
+from loomhouse.functions.dates import month_number, period_of_month
 from loomhouse.functions.orders import created_on, is_dated
 from loomhouse.operators.frames import small_frame
-from loomhouse.report.delta import newest_dimension_load, newest_load
-from loomhouse.schemas import DIMENSIONS
+from loomhouse.report.delta import newer_parts, newest_dimension_load, newest_load
 from loomhouse.sources.star import Star
 
 
 def delta_causes(star: Star, mark: date) -> DataFrame:
     """Orders, customers and report rows per combination of tables that are newer than the mark."""
-    tables = ("fact", *(dimension.entity for dimension in DIMENSIONS))
-    flags = {f"{table}_newer": F.col(f"{table}_load_dttm") > midnight(mark) for table in tables}
+    flags = newer_parts(mark)
     combinations = (
         star.orders()
         .groupBy(*aliased(flags), "customer_id", "month_number")
