@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loomhouse.functions.columns import varies
 from loomhouse.functions.orders import is_dated
 from loomhouse.load.merge import DEFAULT_POLICY, MergeCounts, MergePolicy, OnDuplicate, merge
+from loomhouse.operators.salting import HotKeys, sample_of
 from loomhouse.operators.winners import greatest_row
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, FACT_KEY, FACT_VALUES, FACTS, PRODUCT, Dimension, Table
 from loomhouse.storage.warehouse import Transaction
@@ -18,12 +19,19 @@ from loomhouse.storage.warehouse import Transaction
 FACT_STAGING = Table("staged_facts", {column: FACTS.types[column] for column in FACT_KEY + FACT_VALUES})
 
 
-def resolve_keys(staged: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Swap the natural keys of staged rows for warehouse ids, one row per combination that matches."""
+def resolve_keys(
+    staged: DataFrame, dimensions: Mapping[Dimension, DataFrame], sample: DataFrame | None = None
+) -> DataFrame:
+    """Swap the natural keys of staged rows for warehouse ids, one row per combination that matches.
+
+    Hot keys are looked for in a sample of `staged`. Pass another `sample` if reading that twice is costly.
+    """
+    keys = [dimension.key for dimension in dimensions]
+    hot_keys = HotKeys(sample_of(staged) if sample is None else sample, keys, "order_id")
     rows = staged.drop(*(dimension.id for dimension in dimensions))
     # Products go first, so that their long descriptions pass through one shuffle only.
     for dimension in (PRODUCT, CRAFTSMAN, CUSTOMER):
-        rows = rows.join(dimensions[dimension].select(dimension.id, *dimension.key), list(dimension.key))
+        rows = hot_keys.join(rows, dimensions[dimension].select(dimension.id, *dimension.key), dimension.key)
     return rows.select(*FACT_STAGING.columns)
 
 

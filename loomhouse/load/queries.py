@@ -97,7 +97,9 @@ def customer_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resolved(folder: TableFolder) -> DataFrame:
-    return resolve_keys(consolidate(read_extracts(folder)), read_dimensions(folder))
+    extracts = read_extracts(folder)
+    hot_key_sample = wide_rows([extract.sample() for extract in extracts])
+    return resolve_keys(consolidate(extracts), read_dimensions(folder), hot_key_sample)
 
 
 def _merged_dimension(folder: TableFolder, dimension: Dimension, run_time: datetime) -> DataFrame:

@@ -13,6 +13,7 @@ from loomhouse.operators.frames import union_all
 from loomhouse.operators.joins import splittable_join
 from loomhouse.schemas import DIMENSIONS, FACT_KEY, FACTS, Dimension, Table
 from loomhouse.session import side_by_side
+from loomhouse.sources.star import Star
 from loomhouse.storage.warehouse import Transaction, Warehouse
 
 SURVIVORS = Table("surviving_ids", {"entity": "string", "removed_id": "bigint", "surviving_id": "bigint"})
@@ -74,9 +75,10 @@ def _drop_removed(transaction: Transaction, dimension: Dimension, removed: DataF
 
 
 def _repoint_facts(transaction: Transaction, removed: DataFrame) -> None:
-    facts = transaction.read(FACTS)
+    star = Star.read(transaction.base)
+    facts = star.facts
     for dimension in DIMENSIONS:
-        facts = facts.join(_removed_from(dimension, removed), dimension.id, "left")
+        facts = star.hot_ids.join(facts, _removed_from(dimension, removed), [dimension.id], "left")
     new_ids = {each.id: F.coalesce(f"new_{each.id}", each.id) for each in DIMENSIONS}
     repointed = any_of(F.isnotnull(f"new_{each.id}") for each in DIMENSIONS)
     transaction.replace(_REPAIRED_FACTS, facts.withColumns(new_ids | {"repointed": repointed}))

@@ -16,6 +16,7 @@ from loomhouse.functions.orders import created_on, days_to_complete, is_done
 from loomhouse.functions.text import folded
 from loomhouse.operators.frames import observed
 from loomhouse.operators.joins import splittable_join
+from loomhouse.sources.star import with_products
 from loomhouse.storage.scratch import materialize
 
 # Every effect is estimated as if it also had this many perfectly average orders.
@@ -29,8 +30,8 @@ def forecast_days(facts: DataFrame, products: DataFrame, cut: date) -> DataFrame
 
     `actual_days` is given for comparison where an order has since been finished.
     """
-    category = F.coalesce(folded("product_type"), F.lit("")).alias("category")
-    orders = facts.join(products.select("product_id", category), "product_id").withColumn(
+    products = products.withColumn("category", F.coalesce(folded("product_type"), F.lit("")))
+    orders = with_products(facts, products).withColumn(
         "actual_days", F.when(is_done() & (days_to_complete() >= 0), days_to_complete())
     )
     cells, seen = observed(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import aliased, all_of, all_present
+from loomhouse.operators.salting import shuffle_partitions
 
 # With this many groups served by broadcast, no other can hold more than a thousandth of the rows, unless it
 # is too small to matter.
@@ -47,8 +48,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str, tile
     left = left.withColumn("_tile", F.pmod(F.xxhash64(spread_by), tiles)).drop("_tiles")
     right = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("_tiles")
     # A fixed number of partitions keeps Spark from merging tiles again because their input is small.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return left.repartition(partitions, key, "_tile").join(right, [key, "_tile"]).drop("_tile")
+    return left.repartition(shuffle_partitions(left), key, "_tile").join(right, [key, "_tile"]).drop("_tile")
 
 
 def with_group_summary(

@@ -20,7 +20,7 @@ from loomhouse.plans.nightly import load_and_refresh
 from loomhouse.plans.refresh import refresh_report
 from loomhouse.report.queries import RUN_DATE
 from loomhouse.report.tables import QUARANTINE, REPORT
-from loomhouse.schemas import ORDER_STATE_COLUMNS
+from loomhouse.schemas import DIMENSIONS, ORDER_STATE_COLUMNS
 from loomhouse.sources.extracts import ACQUIRED_SITE, read_extracts
 from loomhouse.sources.star import Star
 from loomhouse.sources.tables import TableFolder
@@ -131,8 +131,5 @@ def _if_known(before: Snapshot, id_column: str) -> Column:
 
 def _described_facts(warehouse: Warehouse) -> DataFrame:
     """All published facts with the attributes of those dimension rows that exist."""
-    star = Star.read(warehouse.snapshot())
-    facts = star.facts
-    for dimension, rows in star.dimensions.items():
-        facts = facts.join(rows.drop("load_dttm"), dimension.id, "left")
-    return facts
+    facts = Star.read(warehouse.snapshot()).joined_to(*DIMENSIONS, how="left")
+    return facts.withColumnRenamed("fact_load_dttm", "load_dttm")

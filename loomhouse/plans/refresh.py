@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomhouse.operators.frames import observed
-from loomhouse.operators.joins import splittable_join
 from loomhouse.plans.steps import Step, StepListener, log_step
 from loomhouse.report.delta import changed_since, delta_orders, newest_dimension_load, newest_load
 from loomhouse.report.measures import REPORT_KEY
@@ -124,7 +123,7 @@ def _rows_to_store(
     recomputed = delta.select("customer_id", "customer_load_dttm").distinct()
     if scope is FavouritesFrom.DELTA:
         recomputed = recomputed.join(report, "customer_id", "left_semi")
-    history = star.with_facts(splittable_join(star.facts, recomputed, ["customer_id"])).purchases()
+    history = star.with_facts(star.hot_ids.join(star.facts, recomputed, ["customer_id"])).purchases()
     orders = delta.unionByName(history.where(~changed_since(mark)).select(_DELTA_COLUMNS))
     return report_rows(
         star.customers,

@@ -101,7 +101,7 @@ def _with_match_counts(extract: Extract) -> DataFrame:
     rows = extract.orders
     for lookup, table in extract.lookups.items():
         copies = table.groupBy(*lookup.key).agg(F.count("*").alias(f"{lookup.role}_rows"))
-        rows = splittable_join(rows, copies, lookup.key, "left")
+        rows = extract.hot_ids.join(rows, copies, lookup.key, "left")
     return rows
 
 

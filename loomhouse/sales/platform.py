@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from loomhouse.functions.dates import period_of, period_of_month
 from loomhouse.functions.orders import created_on, is_dated
 from loomhouse.operators.joins import splittable_join
 from loomhouse.operators.winners import value_counts
-from loomhouse.schemas import CUSTOMER, ORDER_KEY, Dimension
+from loomhouse.schemas import CRAFTSMAN, CUSTOMER, ORDER_KEY, Dimension
 from loomhouse.sources.extracts import Extract
 from loomhouse.sources.star import Star
 
@@ -53,21 +51,27 @@ def revenue_rollup(star: Star) -> DataFrame:
     )
 
 
-def acquisition_impact(extract: Extract, people: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """A new source's orders and money per month, split by whether each of the `people` is already stored."""
+def acquisition_impact(extract: Extract, customers: DataFrame, craftsmen: DataFrame) -> DataFrame:
+    """A new source's orders and money per month, by whether customer and craftsman are already stored."""
     orders = extract.wide_rows().where(all_present(ORDER_KEY)).select(*ORDER_KEY).distinct()
-    flags = [f"known_{dimension.entity}" for dimension in people]
-    for flag, (dimension, rows) in zip(flags, people.items(), strict=True):
-        known = rows.select(*dimension.key).distinct().withColumn(flag, F.lit(True))
-        orders = splittable_join(orders, known, dimension.key, "left")
-    sales = money.total("product_price")
+    per_customer = (
+        _with_known_flag(orders, CRAFTSMAN, craftsmen)
+        .groupBy(period_of(created_on()).alias("report_period"), "known_craftsman", *CUSTOMER.key)
+        .agg(F.count("*").alias("orders"), money.total("product_price").alias("money"))
+    )
     return (
-        orders.fillna(False, flags)
-        .groupBy(period_of(created_on()).alias("report_period"), *flags)
+        _with_known_flag(per_customer, CUSTOMER, customers)
+        .groupBy("report_period", "known_customer", "known_craftsman")
         .agg(
-            F.count("*").alias("count_order"),
-            F.count_distinct(*CUSTOMER.key).alias("customers"),
-            sales.alias("customer_money"),
-            money.commission(sales).alias("platform_money"),
+            F.sum("orders").alias("count_order"),
+            F.count("*").alias("customers"),
+            money.total("money").alias("customer_money"),
+            money.commission(money.total("money")).alias("platform_money"),
         )
     )
+
+
+def _with_known_flag(rows: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:
+    flag = f"known_{dimension.entity}"
+    known = stored.select(*dimension.key).distinct().withColumn(flag, F.lit(True))
+    return splittable_join(rows, known, dimension.key, "left").fillna(False, flag)

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import aliased, all_present
-from loomhouse.functions.dates import month_number, period_of_month
-from loomhouse.functions.orders import created_on, days_to_complete, is_dated
+from loomhouse.functions.dates import period_of_month
+from loomhouse.functions.orders import created_on, is_dated
 from loomhouse.functions.sketches import distinct_sketch
 from loomhouse.functions.text import digest
 from loomhouse.operators.joins import with_group_summary
 from loomhouse.operators.numbering import with_positions
 from loomhouse.operators.quantiles import Histogram
 from loomhouse.schemas import PRODUCT
+from loomhouse.sources.star import with_products
 
 PERCENTILES = (50, 90, 99)
 _CATEGORY_MONTH = ["month_number", "product_type"]
@@ -71,7 +72,7 @@ def monthly_buyers(facts: DataFrame, products: DataFrame) -> DataFrame:
     """
     year = Window.partitionBy("product_type").orderBy("month_number").rangeBetween(-11, 0)
     return (
-        _categorised(facts, products)
+        with_products(facts.where(is_dated()), products)
         .groupBy(_CATEGORY_MONTH)
         .agg(F.count("*").alias("count_order"), distinct_sketch("customer_id").alias("sketch"))
         .select(
@@ -89,17 +90,12 @@ def completion_percentiles(facts: DataFrame, products: DataFrame) -> DataFrame:
 
     Day counts take few values, so a histogram is smaller than a quantile sketch and has no error at all.
     """
-    completed = _categorised(facts, products).where(F.isnotnull("order_completion_date"))
-    counts = completed.groupBy(*_CATEGORY_MONTH, days_to_complete().alias("days")).count()
-    days = Histogram("days", "count")
+    completed = facts.where(is_dated() & F.isnotnull("order_completion_date"))
+    counts = with_products(completed, products).groupBy(*_CATEGORY_MONTH, "diff_order_date").count()
+    days = Histogram("diff_order_date", "count")
     percentiles = {f"p{percent}_days": days.percentile(percent) for percent in PERCENTILES}
     return (
         days.group(counts, _CATEGORY_MONTH)
         .agg(F.sum("count").alias("n"), *aliased(percentiles))
         .select(period_of_month("month_number").alias("report_period"), "product_type", "n", *percentiles)
     )
-
-
-def _categorised(facts: DataFrame, products: DataFrame) -> DataFrame:
-    orders = facts.where(is_dated()).join(products.select("product_id", "product_type"), "product_id")
-    return orders.withColumn("month_number", month_number(created_on()))

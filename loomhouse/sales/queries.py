@@ -39,8 +39,7 @@ def acquisition_impact(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """What the acquired site adds each month, from people who are new to the warehouse or already known."""
     (extract,) = read_extracts(TableFolder(spark, data_dir), [ACQUIRED_SITE])
     stored = open_tables(spark, warehouse_dir or data_dir)
-    people = {dimension: stored.read(dimension.table) for dimension in (CUSTOMER, CRAFTSMAN)}
-    return platform.acquisition_impact(extract, people)
+    return platform.acquisition_impact(extract, stored.read(CUSTOMER.table), stored.read(CRAFTSMAN.table))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

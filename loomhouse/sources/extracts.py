@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loomhouse import schemas
 from loomhouse.operators.frames import union_all
-from loomhouse.operators.joins import splittable_join
+from loomhouse.operators.salting import HotKeys, sample_of
 from loomhouse.schemas import WIDE_COLUMNS, Table
 from loomhouse.sources.tables import Tables
 
@@ -64,10 +64,14 @@ class Extract:
     system: OrderSystem
     orders: DataFrame
     lookups: Mapping[Lookup, DataFrame]
+    hot_ids: HotKeys
 
     def where(self, condition: Column) -> Extract:
         return replace(self, orders=self.orders.where(condition))
 
+    def sample(self) -> Extract:
+        return replace(self, orders=sample_of(self.orders))
+
     def wide_rows(self) -> DataFrame:
         """Each order row with every different lookup row it refers to; a broken link drops the order.
 
@@ -75,7 +79,7 @@ class Extract:
         """
         rows = self.orders
         for lookup, table in self.lookups.items():
-            rows = splittable_join(rows, table.distinct(), lookup.key)
+            rows = self.hot_ids.join(rows, table.distinct(), lookup.key)
         return rows.select(*WIDE_COLUMNS)
 
 
@@ -85,14 +89,13 @@ def read_extracts(
     read_orders: Callable[[Table], DataFrame] | None = None,
 ) -> list[Extract]:
     """The extracts of these systems. `read_orders` opens the order tables another way, say as streams."""
-    return [
-        Extract(
-            system,
-            (read_orders or tables.read)(system.orders),
-            {lookup: tables.read(lookup.table) for lookup in system.lookups},
-        )
-        for system in systems
-    ]
+    extracts = []
+    for system in systems:
+        orders = (read_orders or tables.read)(system.orders)
+        lookups = {lookup: tables.read(lookup.table) for lookup in system.lookups}
+        hot_ids = HotKeys(sample_of(orders), [lookup.key for lookup in lookups], "order_id")
+        extracts.append(Extract(system, orders, lookups, hot_ids))
+    return extracts
 
 
 def wide_rows(extracts: Sequence[Extract]) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from loomhouse.functions.dates import month_number, period_of
 from loomhouse.functions.orders import days_to_complete
+from loomhouse.operators.salting import HotKeys, sample_of
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACTS, PRODUCT, Dimension
 from loomhouse.sources.tables import Tables, open_tables
 
@@ -17,12 +17,20 @@ def read_dimensions(tables: Tables) -> dict[Dimension, DataFrame]:
     return {dimension: tables.read(dimension.table) for dimension in DIMENSIONS}
 
 
-@dataclass(frozen=True)
+def with_products(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """The facts that have a product row, for jobs that need no other dimension. See `Star.joined_to`."""
+    return Star(facts, {PRODUCT: products}).joined_to(PRODUCT)
+
+
 class Star:
-    """The four tables, as of one moment."""
+    """The four tables, as of one moment. Stars derived from it share what it knows of hot ids."""
 
-    facts: DataFrame
-    dimensions: Mapping[Dimension, DataFrame]
+    def __init__(
+        self, facts: DataFrame, dimensions: Mapping[Dimension, DataFrame], hot_ids: HotKeys | None = None
+    ) -> None:
+        self.facts = facts
+        self.dimensions = dimensions
+        self.hot_ids = hot_ids or HotKeys(sample_of(facts), [[each.id] for each in dimensions], "order_id")
 
     @classmethod
     def read(cls, tables: Tables) -> Star:
@@ -37,22 +45,18 @@ class Star:
         return self.dimensions[CUSTOMER]
 
     def with_facts(self, facts: DataFrame) -> Star:
-        return replace(self, facts=facts)
+        return Star(facts, self.dimensions, self.hot_ids)
 
     def with_dimension(self, dimension: Dimension, rows: DataFrame) -> Star:
-        return replace(self, dimensions={**self.dimensions, dimension: rows})
+        return Star(self.facts, {**self.dimensions, dimension: rows}, self.hot_ids)
 
     def with_attribute(self, dimension: Dimension, name: str, value: Column) -> Star:
         """Add a column to a dimension, so that it is computed per dimension row rather than per order."""
         return self.with_dimension(dimension, self.dimensions[dimension].withColumn(name, value))
 
     def orders(self) -> DataFrame:
-        """The facts that have all three dimension rows, with the columns of all four tables.
-
-        Load times are named after their table, as in `fact_load_dttm`. Added are the created month, as
-        `report_period` and as `month_number`, and `diff_order_date`, the days until completion.
-        """
-        return self._joined_to(CUSTOMER, CRAFTSMAN, PRODUCT)
+        """The facts that have all three dimension rows, with the columns of all four tables."""
+        return self.joined_to(CUSTOMER, CRAFTSMAN, PRODUCT)
 
     def purchases(self) -> DataFrame:
         """Like `orders`, but not joined to the customers, for results per customer.
@@ -60,19 +64,22 @@ class Star:
         Those are joined to the customers after aggregation, with `of_known_customers`. That saves one
         shuffle of all facts, and the one with the hottest key.
         """
-        return self._joined_to(CRAFTSMAN, PRODUCT)
+        return self.joined_to(CRAFTSMAN, PRODUCT)
 
     def of_known_customers(self, rows: DataFrame) -> DataFrame:
         """The aggregated rows whose customer has a dimension row."""
         return rows.join(self.customers, "customer_id", "left_semi")
 
-    def _joined_to(self, *dimensions: Dimension) -> DataFrame:
-        # Products come last. Nothing groups by product afterwards, so no later step counts on the last
-        # join's partitioning, which leaves adaptive execution free to split hot keys in all of them.
+    def joined_to(self, *dimensions: Dimension, how: str = "inner") -> DataFrame:
+        """The facts with the columns of these dimensions.
+
+        Load times are named after their table, as in `fact_load_dttm`. Added are the created month, as
+        `report_period` and as `month_number`, and `diff_order_date`, the days until completion.
+        """
         rows = self.facts.withColumnRenamed("load_dttm", "fact_load_dttm")
         for dimension in dimensions:
             table = self.dimensions[dimension].withColumnRenamed("load_dttm", f"{dimension.entity}_load_dttm")
-            rows = rows.join(table, dimension.id)
+            rows = self.hot_ids.join(rows, table, [dimension.id], how)
         return rows.withColumns(
             {
                 "report_period": period_of("order_created_date"),

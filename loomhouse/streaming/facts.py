@@ -18,7 +18,7 @@ from loomhouse.operators.upsert import without_keys
 from loomhouse.report import measures
 from loomhouse.report.measures import REPORT_KEY
 from loomhouse.schemas import FACTS, PRODUCT, Table
-from loomhouse.sources.star import Star, read_dimensions
+from loomhouse.sources.star import Star, read_dimensions, with_products
 from loomhouse.sources.tables import Feeds
 from loomhouse.storage.warehouse import Transaction
 from loomhouse.streaming.job import StreamJob
@@ -125,14 +125,13 @@ def category_demand_job(feeds: Feeds, days: int = DEMAND_WINDOW_DAYS) -> StreamJ
     """Keep orders and money per type over the `days` that end on each date."""
 
     def add(batch: DataFrame, transaction: Transaction) -> None:
-        daily = _daily_spend(batch.join(feeds.read(PRODUCT.table), "product_id"), "product_type")
+        daily = _daily_spend(with_products(batch, feeds.read(PRODUCT.table)), "product_type")
         # Daily totals are copied into their windows, where a sliding window would copy every order.
         windows = daily.withColumn("window_end", F.explode(F.sequence("day", F.date_add("day", days - 1))))
         windows = transaction.read(CATEGORY_DEMAND).unionByName(windows.drop("day"))
         transaction.replace(CATEGORY_DEMAND, _summed_spend(windows, "window_end", "product_type"))
 
-    orders = feeds.stream(FACTS).where(is_dated()).select("product_id", "order_created_date")
-    return StreamJob("category_demand", orders, add)
+    return StreamJob("category_demand", feeds.stream(FACTS).where(is_dated()), add)
 
 
 def milestones_job(feeds: Feeds, milestones: Sequence[int] = SPEND_MILESTONES) -> StreamJob:
@@ -143,7 +142,7 @@ def milestones_job(feeds: Feeds, milestones: Sequence[int] = SPEND_MILESTONES) -
 
     def revise(batch: DataFrame, transaction: Transaction) -> None:
         priced = feeds.read(PRODUCT.table).where(F.col("product_price") > 0)
-        transaction.append(DAILY_SPEND, _daily_spend(batch.join(priced, "product_id"), "customer_id"))
+        transaction.append(DAILY_SPEND, _daily_spend(with_products(batch, priced), "customer_id"))
         new = transaction.last_written(DAILY_SPEND)
         touched = new.select("customer_id").distinct()
         earlier = splittable_join(transaction.base.read(DAILY_SPEND), touched, ["customer_id"], "left_semi")
@@ -151,8 +150,7 @@ def milestones_job(feeds: Feeds, milestones: Sequence[int] = SPEND_MILESTONES) -
         others = without_keys(transaction.read(MILESTONES), touched, ["customer_id"])
         transaction.replace(MILESTONES, others.unionByName(reached))
 
-    finished = feeds.stream(FACTS).where(is_done() & is_dated())
-    return StreamJob("milestones", finished.select("customer_id", "product_id", "order_created_date"), revise)
+    return StreamJob("milestones", feeds.stream(FACTS).where(is_done() & is_dated()), revise)
 
 
 def _daily_spend(orders: DataFrame, per: str) -> DataFrame:

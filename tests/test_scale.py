@@ -5,19 +5,30 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from loomhouse.load.facts import resolve_keys
 from loomhouse.operators.joins import splittable_join
+from loomhouse.operators.salting import HotKeys, sample_of
 from loomhouse.operators.upsert import upsert
 from loomhouse.operators.winners import top_rows
 from loomhouse.report.measures import monthly_measures
 from loomhouse.sales.craftsmen import backlog
-from loomhouse.schemas import CRAFTSMAN, CUSTOMER, EXT_CUSTOMERS, EXT_ORDERS, FACTS, PRODUCT, S1_WIDE
-from loomhouse.sources.extracts import ACQUIRED_SITE, consolidate, read_extracts
+from loomhouse.schemas import (
+    CRAFTSMAN,
+    CUSTOMER,
+    DIMENSIONS,
+    EXT_CUSTOMERS,
+    EXT_ORDERS,
+    FACTS,
+    PRODUCT,
+    S1_WIDE,
+)
+from loomhouse.sources.extracts import ACQUIRED_SITE, read_extracts, wide_rows
 from loomhouse.sources.star import Star, read_dimensions
 from loomhouse.sources.tables import TableFolder
 from tests.rows import craftsman, customer, product, wide_order
-from tests.support import final_plan, settings, write_tables
+from tests.support import bag, final_plan, settings, write_tables
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -51,16 +62,45 @@ def skewed(spark, tmp_path_factory) -> TableFolder:
     return TableFolder(spark, write_tables(folder, tables))
 
 
-def test_all_three_joins_of_the_star_split_their_hot_key(skewed):
-    assert final_plan(Star.read(skewed).orders()).count(SPLIT_JOIN) == 3
+def largest_task_share(rows) -> float:
+    """The share of the rows that the busiest task of the last stage holds, without adaptive execution."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        per_task = bag(rows.select(F.spark_partition_id()))
+    return max(per_task.values()) / per_task.total()
 
 
-def test_the_key_lookup_splits_hot_natural_keys(skewed):
-    assert final_plan(resolve_keys(skewed.read(S1_WIDE), read_dimensions(skewed))).count(SPLIT_JOIN) == 3
+@pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda dimension: dimension.entity)
+def test_each_join_of_the_star_spreads_its_hot_id(skewed, dimension):
+    star = Star.read(skewed)
+    assert largest_task_share(star.facts.join(star.dimensions[dimension], dimension.id)) > 0.33
+    assert largest_task_share(star.joined_to(dimension)) < 0.1
 
 
-def test_consolidation_splits_a_hot_account(skewed):
-    assert SPLIT_JOIN in final_plan(consolidate(read_extracts(skewed, [ACQUIRED_SITE])))
+def test_the_key_lookup_spreads_a_hot_natural_key(skewed):
+    assert largest_task_share(resolve_keys(skewed.read(S1_WIDE), read_dimensions(skewed))) < 0.1
+
+
+def test_a_source_lookup_spreads_a_hot_account(skewed):
+    assert largest_task_share(wide_rows(read_extracts(skewed, [ACQUIRED_SITE]))) < 0.1
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_the_plain_one(spark, how):
+    # Hot are null, 0, which the lookup holds twice, and 1, which it lacks.
+    key = "CASE id % 5 WHEN 2 THEN NULL WHEN 3 THEN id ELSE id % 2 END AS key"
+    rows = spark.range(20_000).selectExpr("id", key)
+    lookup = spark.range(-1, 500).selectExpr("id AS found", "nullif(greatest(id, 0), 1) AS key")
+    hot_keys = HotKeys(sample_of(rows), [["key"]], spread_by="id")
+    joined = hot_keys.join(rows, lookup, ["key"], how)
+    assert "_salt" in final_plan(joined)
+    assert bag(joined) == bag(rows.join(lookup, "key", how).select(joined.columns))
+    with pytest.raises(TypeError, match="differ in the type"):
+        hot_keys.join(rows, lookup.withColumn("key", F.col("key").cast("int")), ["key"], how)
+
+
+def test_lookups_that_are_broadcast_are_not_salted(spark, skewed):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "_salt" not in final_plan(Star.read(skewed).orders())
 
 
 def test_an_upsert_splits_a_key_with_many_stored_copies(skewed):
