@@ -36,3 +36,13 @@ def small_frame(spark: SparkSession, ddl: str, rows: Sequence[Sequence[object]])
     schema = StructType.fromDDL(ddl)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
     return spark.createDataFrame(pa.table(columns), schema)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows' size is within the limit up to which it broadcasts them."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(limit, 0)

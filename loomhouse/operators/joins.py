@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import aliased, all_of, all_present
-from loomhouse.operators.salting import shuffle_partitions
+from loomhouse.operators.frames import shuffle_partitions
 
 # With this many groups served by broadcast, no other can hold more than a thousandth of the rows, unless it
 # is too small to matter.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import all_of
+from loomhouse.operators.frames import fits_broadcast, shuffle_partitions
 
 # The sample only decides which keys get salted. Every row is joined, and no result depends on it.
 SAMPLE_SHARE = 0.01
@@ -42,7 +43,7 @@ class HotKeys:
 
         Only the lookup rows of hot values are copied, once per salt. The key has one type on both sides.
         """
-        hot = [] if rows.isStreaming or _is_broadcast(lookup.select(*key)) else self._hashes[tuple(key)]
+        hot = [] if rows.isStreaming or fits_broadcast(lookup.select(*key)) else self._hashes[tuple(key)]
         if not hot:
             return rows.join(lookup, list(key), how)
         if rows.select(*key).dtypes != lookup.select(*key).dtypes:
@@ -77,13 +78,3 @@ class HotKeys:
             if value is not None and count >= hot_from:
                 hot[self._keys[index]].append(value)
         return hot
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _is_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within its limit for broadcasts, in which skew does no harm."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(limit, 0)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import all_of, all_present
+from loomhouse.operators.frames import fits_broadcast
 from loomhouse.operators.joins import null_safe_join, splittable_join
 
 
@@ -36,13 +37,21 @@ def upsert(
         .withColumns(changes | {"action": F.when(applies, "updated").otherwise("kept")})
         .drop("_new")
     )
-    # This join cannot be split, so neither copies of a stored key nor incoming null keys may enter it.
-    has_key = all_present(key)
-    unknown = incoming.where(has_key).join(stored.select(*key).distinct(), list(key), "left_anti")
-    new_rows = unknown.unionByName(incoming.where(~has_key))
-    return old_rows.unionByName(new_rows.select(*stored.columns, F.lit("inserted").alias("action")))
+    new_rows = _unmatched(incoming, stored, key).select(*stored.columns, F.lit("inserted").alias("action"))
+    return old_rows.unionByName(new_rows)
 
 
 def without_keys(stored: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key `other`, which holds each key once, does not hold. Null equals null."""
     return null_safe_join(stored, other.select(*key), key, "left_anti")
+
+
+def _unmatched(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    stored_keys, incoming_keys = stored.select(*key), incoming.select(*key)
+    if fits_broadcast(incoming_keys):
+        # A small batch picks out its keys during the scan, so that the stored table is never shuffled.
+        stored_keys = stored_keys.join(incoming_keys, list(key), "left_semi")
+    # The anti join cannot be split, so neither copies of a stored key nor incoming null keys may enter it.
+    has_key = all_present(key)
+    unknown = incoming.where(has_key).join(stored_keys.distinct(), list(key), "left_anti")
+    return unknown.unionByName(incoming.where(~has_key))

@@ -77,9 +77,9 @@ class Snapshot:
         return [segment for segment in segments if segment.partition is None or segment.partition in touched]
 
     def _read(self, table: Table, segments: list[Segment]) -> DataFrame:
-        rows = self.spark.read.schema(table.ddl).parquet(*(segment.path for segment in segments))
-        # The explicit limit lets the optimizer drop joins with an empty table.
-        return rows if segments else rows.limit(0)
+        if not segments:
+            return small_frame(self.spark, table.ddl, [])
+        return self.spark.read.schema(table.ddl).parquet(*(segment.path for segment in segments))
 
 
 class Transaction(Snapshot):

@@ -68,10 +68,13 @@ def staging_job(feeds: Feeds) -> StreamJob:
     """
 
     def append_unseen(batch: DataFrame, transaction: Transaction) -> None:
-        # Of the rows staged so far, only the digests in the batch's months are read.
-        staged = transaction.read(STREAMED_ORDERS, near=batch).select("row_digest")
         rows = batch.distinct().withColumn("row_digest", digest(WIDE_COLUMNS))
-        transaction.append(STREAMED_ORDERS, rows.join(staged, "row_digest", "left_anti"))
+        if transaction.row_count(STREAMED_ORDERS):
+            # Only the digests of the batch's months are read, and a small batch spares them the shuffle.
+            rows = transaction.scratch.table(rows)
+            repeats = transaction.read(STREAMED_ORDERS, near=rows).join(rows, "row_digest", "left_semi")
+            rows = rows.join(repeats, "row_digest", "left_anti")
+        transaction.append(STREAMED_ORDERS, rows)
 
     extracts = read_extracts(feeds, read_orders=feeds.stream)
     return StreamJob("staging", wide_rows(extracts).drop("source"), append_unseen)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomhouse.load.facts import resolve_keys
+from loomhouse.operators.frames import small_frame
 from loomhouse.operators.joins import splittable_join
 from loomhouse.operators.salting import HotKeys, sample_of
 from loomhouse.operators.upsert import upsert
@@ -109,6 +110,16 @@ def test_an_upsert_splits_a_key_with_many_stored_copies(skewed):
     assert SPLIT_JOIN in final_plan(upsert(stored, incoming, ["customer_id"], ["order_status"]))
 
 
+def test_a_small_batch_is_upserted_without_shuffling_the_stored_rows(spark, skewed):
+    stored = skewed.read(FACTS)
+    incoming = small_frame(spark, FACTS.ddl, stored.take(3))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = final_plan(upsert(stored, incoming, ["order_id"], ["order_status"]))
+    _, below_first_shuffle = plan.split("Exchange hashpartitioning", 1)
+    assert "LeftSemi, BuildRight" in below_first_shuffle
+    assert "LeftOuter, BuildRight" in plan
+
+
 def test_a_splittable_join_is_split_where_a_plain_one_is_not(skewed):
     facts = skewed.read(FACTS)
     counts = facts.groupBy("customer_id").count()

@@ -11,7 +11,7 @@ from loomhouse.plans.maintenance import compact_tables, unused_folders
 from loomhouse.schemas import Table
 from loomhouse.storage.scratch import Scratch, shared_folder
 from loomhouse.storage.warehouse import ConcurrentRunError, Warehouse
-from tests.support import bag
+from tests.support import bag, final_plan
 
 SALES = Table("sales", {"month": "string", "amount": "int"}, partition_by="month")
 RETURNS = Table("returns", SALES.types)
@@ -31,6 +31,12 @@ def test_writes_become_visible_together_when_the_block_ends(warehouse):
     assert warehouse.snapshot().tables == [SALES, RETURNS]
 
 
+def test_a_table_that_was_never_written_is_empty_and_costs_no_join(spark, warehouse):
+    never_written = warehouse.read(SALES)
+    assert dict(never_written.dtypes) == SALES.types
+    assert "Join" not in final_plan(spark.range(3).toDF("amount").join(never_written, "amount", "left"))
+
+
 def test_a_failed_run_publishes_nothing(warehouse):
     append(warehouse, ("01", 1))
     before = warehouse.snapshot().manifest
