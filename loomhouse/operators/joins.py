@@ -48,7 +48,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str, tile
     left = left.withColumn("_tile", F.pmod(F.xxhash64(spread_by), tiles)).drop("_tiles")
     right = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("_tiles")
     # A fixed number of partitions keeps Spark from merging tiles again because their input is small.
-    return left.repartition(shuffle_partitions(left), key, "_tile").join(right, [key, "_tile"]).drop("_tile")
+    left, right = (side.repartition(shuffle_partitions(side), key, "_tile") for side in (left, right))
+    return left.join(right, [key, "_tile"]).drop("_tile")
 
 
 def with_group_summary(

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomhouse.functions.columns import all_of
+from loomhouse.functions.columns import all_of, all_present
 from loomhouse.operators.frames import fits_broadcast, shuffle_partitions
 
 # The sample only decides which keys get salted. Every row is joined, and no result depends on it.
@@ -52,7 +52,7 @@ class HotKeys:
         salts = F.when(F.xxhash64(*key).isin(hot), shuffle_partitions(rows)).otherwise(1).cast("bigint")
         route = F.xxhash64(*key, "_salt")
         left = rows.withColumn("_salt", F.pmod(F.xxhash64(self._spread_by), salts))
-        right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        right = lookup.where(all_present(key)).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         left, right = (side.withColumn("_route", route).drop("_salt") for side in (left, right))
 
         # Spark shuffles and sorts by the route alone, which is quick. The keys are then compared exactly.
