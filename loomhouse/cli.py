@@ -19,7 +19,6 @@ from loomhouse.plans.load import backfill, load_warehouse
 from loomhouse.plans.maintenance import MAX_SEGMENTS, compact_tables, unused_folders
 from loomhouse.plans.nightly import load_and_refresh
 from loomhouse.plans.refresh import FavouritesFrom, RefreshPolicy, refresh_report
-from loomhouse.plans.steps import logger
 from loomhouse.registry import QUERIES, STREAMS
 from loomhouse.session import build_session
 from loomhouse.sources.extracts import ORDER_SYSTEMS, Extract, read_extracts
@@ -31,7 +30,7 @@ from loomhouse.storage.warehouse import Warehouse
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logger.setLevel(logging.INFO)
+    logging.getLogger("loomhouse").setLevel(logging.INFO)
     args.run(build_session(), args)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import datetime, time
@@ -15,7 +16,7 @@ from loomhouse.load.dimensions import merge_dimension
 from loomhouse.load.facts import merge_facts, resolve_keys
 from loomhouse.load.merge import DEFAULT_POLICY, MergeCounts, MergePolicy
 from loomhouse.load.staging import stage_for_run
-from loomhouse.plans.steps import Step, StepListener, log_step, logger
+from loomhouse.plans.steps import Step, StepListener, log_step
 from loomhouse.report.tables import read_mark
 from loomhouse.schemas import DIMENSIONS, Table
 from loomhouse.session import side_by_side
@@ -23,6 +24,8 @@ from loomhouse.sources.extracts import Extract
 from loomhouse.sources.star import read_dimensions
 from loomhouse.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 LOAD_LOG = Table(
     "load_log",
     {

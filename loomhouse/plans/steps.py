@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable
 from enum import StrEnum
 
-logger = logging.getLogger("loomhouse")
+logger = logging.getLogger(__name__)
 
 
 class Step(StrEnum):

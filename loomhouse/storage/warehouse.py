@@ -7,6 +7,7 @@ leaves folders that no manifest names, so readers never see half of it, and it c
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections import Counter
@@ -26,6 +27,8 @@ from loomhouse.storage.files import Files
 from loomhouse.storage.manifest import Manifest, Segment
 from loomhouse.storage.scratch import Scratch, shared_folder
 
+logger = logging.getLogger(__name__)
+
 # Until some table has this many rows, rewriting a table whole is cheaper than keeping many tiny partitions.
 PARTITION_FROM_ROWS = 50_000_000
 _PARTITION = "part"
@@ -193,8 +196,10 @@ class Warehouse:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in a new folder below the cluster's shared folder."""
-        return cls(spark, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
+        """An empty warehouse in a new folder below the cluster's shared folder, where it stays."""
+        warehouse = cls(spark, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
+        logger.info("writing to the new warehouse %s", warehouse.root)
+        return warehouse
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as last published, or as an earlier version had them."""

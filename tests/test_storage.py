@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loomhouse.operators.frames import small_frame
 from loomhouse.plans.maintenance import compact_tables, unused_folders
 from loomhouse.schemas import Table
+from loomhouse.storage.files import Files
 from loomhouse.storage.scratch import Scratch, shared_folder
 from loomhouse.storage.warehouse import ConcurrentRunError, Warehouse
 from tests.support import bag, final_plan
@@ -121,7 +122,32 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
     assert set(shared.iterdir()) == before
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+class UnconfiguredContext:
+    """Stands in for a Spark context that was given no checkpoint folder."""
+
+    def __init__(self, master: str) -> None:
+        self.master, self.folder = master, None
+
+    def getCheckpointDir(self) -> str | None:
+        return self.folder
+
+    def setCheckpointDir(self, folder: str) -> None:
+        self.folder = folder
+
+
+def unconfigured_session(spark, master: str) -> SimpleNamespace:
+    context = UnconfiguredContext(master)
+    return SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
+
+
+def test_a_local_session_without_a_shared_folder_gets_one_of_its_own(spark):
+    session = unconfigured_session(spark, "local[2]")
+    folder = shared_folder(session)
+    assert Files(spark, folder).exists(folder)
+    assert shared_folder(session) == folder
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster.example.test:7077"])
+def test_a_cluster_without_a_shared_folder_is_refused(spark, master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(unconfigured_session(spark, master))
