@@ -123,7 +123,7 @@ def _extracts(spark: SparkSession, args: Namespace) -> list[Extract]:
 
 
 def _policy(args: Namespace) -> MergePolicy:
-    return MergePolicy(args.on_duplicate, args.changed_only)
+    return MergePolicy(args.on_duplicate, args.changed_only, args.quarantine_null_keys)
 
 
 def _emit(rows: DataFrame, args: Namespace) -> None:
@@ -186,6 +186,7 @@ def _add_load_options(parser: ArgumentParser) -> None:
     )
     parser.add_argument("--on-duplicate", type=OnDuplicate, choices=OnDuplicate, default=OnDuplicate.LATEST)
     parser.add_argument("--changed-only", action="store_true", help="stamp only rows whose values change")
+    parser.add_argument("--quarantine-null-keys", action="store_true", help="load only rows with whole keys")
 
 
 def _add_favourites(parser: ArgumentParser) -> None:

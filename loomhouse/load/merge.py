@@ -30,13 +30,14 @@ class OnDuplicate(StrEnum):
 
 @dataclass(frozen=True)
 class MergePolicy:
-    """`changed_only` keeps the load time of rows that come in unchanged, so a refresh has less to redo.
-
-    `store_action` adds a column `action` to the rows written: 'inserted', 'updated' or 'kept'.
-    """
+    """How a load treats the rows that come in."""
 
     on_duplicate: OnDuplicate = OnDuplicate.LATEST
+    # Keep the load time of rows that come in unchanged, so that a refresh has less to redo.
     changed_only: bool = False
+    # Set aside staged rows with a null in a key, which would otherwise add new rows on every load.
+    quarantine_null_keys: bool = False
+    # Add a column `action` to the rows written: 'inserted', 'updated' or 'kept'.
     store_action: bool = False
 
 

@@ -32,20 +32,24 @@ def stage_all_rows(transaction: Transaction, extracts: Sequence[Extract]) -> Non
 
 
 def stage_keyed_rows(transaction: Transaction, extracts: Sequence[Extract]) -> None:
-    """Stage only the rows that a load can recognise again, and quarantine the others.
-
-    A row with a null in a natural key finds no dimension row and is 'lost'. One that only lacks its created
-    date matches no stored fact and is 'reinserted' by every load.
-    """
-    rows, has_key = consolidate(extracts), all_present(ORDER_KEY)
-    set_aside = rows.where(~has_key).withColumns(
-        {
-            "null_columns": F.array_join(names_where({name: F.isnull(name) for name in ORDER_KEY}), ","),
-            "effect": F.when(all_present(NATURAL_KEYS), "reinserted").otherwise("lost"),
-        }
-    )
+    """Replace the staging table with the rows that a load can recognise again, and quarantine the others."""
+    keyed, set_aside = split_off_null_keys(consolidate(extracts))
     side_by_side(
         transaction.spark,
-        lambda: transaction.replace(STAGING, rows.where(has_key)),
+        lambda: transaction.replace(STAGING, keyed),
         lambda: transaction.replace(NULL_KEY_QUARANTINE, set_aside),
     )
+
+
+def split_off_null_keys(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The wide rows with a whole order key, and the others with their `null_columns` and `effect`.
+
+    A row with a null in a natural key finds no dimension row and is 'lost'. One that only lacks its created
+    date matches no stored fact and is 'reinserted' by every load.
+    """
+    has_key = all_present(ORDER_KEY)
+    findings = {
+        "null_columns": F.array_join(names_where({name: F.isnull(name) for name in ORDER_KEY}), ","),
+        "effect": F.when(all_present(NATURAL_KEYS), "reinserted").otherwise("lost"),
+    }
+    return rows.where(has_key), rows.where(~has_key).withColumns(findings)

@@ -15,7 +15,7 @@ from loomhouse.functions.orders import created_on, is_dated
 from loomhouse.load.dimensions import merge_dimension
 from loomhouse.load.facts import merge_facts, resolve_keys
 from loomhouse.load.merge import DEFAULT_POLICY, MergeCounts, MergePolicy
-from loomhouse.load.staging import stage_for_run
+from loomhouse.load.staging import NULL_KEY_QUARANTINE, split_off_null_keys, stage_for_run
 from loomhouse.plans.steps import Step, StepListener, log_step
 from loomhouse.report.tables import read_mark
 from loomhouse.schemas import DIMENSIONS, Table
@@ -68,6 +68,10 @@ def load_warehouse(
         if run_time <= datetime.combine(mark := read_mark(transaction), time.min):
             raise ValueError(f"no refresh would see rows stamped {run_time}: the report's mark is {mark}")
         staged, row_counts = stage_for_run(transaction.scratch, extracts)
+        if policy.quarantine_null_keys:
+            staged, set_aside = split_off_null_keys(staged)
+            waiting = transaction.read(NULL_KEY_QUARANTINE).unionByName(set_aside)
+            transaction.replace(NULL_KEY_QUARANTINE, waiting.distinct())
         on_step(Step.STAGED, row_counts)
 
         merges = (partial(merge_dimension, transaction, one, staged, run_time, policy) for one in DIMENSIONS)

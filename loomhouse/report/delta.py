@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import any_of
 from loomhouse.functions.dates import midnight
-from loomhouse.operators.frames import union_all
+from loomhouse.operators.frames import fits_broadcast, union_all
 from loomhouse.operators.joins import with_group_summary
 from loomhouse.schemas import DIMENSIONS, FACTS
 from loomhouse.sources.star import Star
@@ -59,10 +59,11 @@ def changed_since(mark: date) -> Column:
 def delta_orders(star: Star, mark: date, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """The orders changed since the mark.
 
-    The condition spans four tables, so Spark would join every fact before testing it. If few dimension rows
-    changed, their ids weed out the unchanged facts during the scan, and only the rest is shuffled.
+    The condition spans four tables, so Spark would join every fact before testing it. If the dimensions are
+    large but few of their rows changed, those ids weed out the unchanged facts before any is shuffled.
     """
-    if mark > FIRST_MARK:
+    load_times = (rows.select(each.id, "load_dttm") for each, rows in star.dimensions.items())
+    if mark > FIRST_MARK and not all(map(fits_broadcast, load_times)):
         star = star.with_facts(_possibly_changed_facts(star, mark, max_broadcast_ids))
     return star.orders().where(changed_since(mark))
 

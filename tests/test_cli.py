@@ -32,6 +32,8 @@ def test_from_extracts_to_an_exported_report(spark, tmp_path, warehouse, capsys)
     assert (status["mark_logged"], status["inserted_rows"], status["updated_rows"]) == ("2025-01-02", 1, 0)
 
     run(f"compact {target} --max-segments 1")
+    run(f"unused {target} --keep-versions 1")
+    assert f"{warehouse.root}/load_log/" in capsys.readouterr().out
     run(f"sql {target} --output {tmp_path}/out --format json", "SELECT report_period FROM customer_report")
     assert set(bag(spark.read.json(f"{tmp_path}/out"))) == {("2023-05",), ("2024-01",)}
 

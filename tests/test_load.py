@@ -88,6 +88,16 @@ def test_changed_only_keeps_the_load_time_of_unchanged_rows(stocked, deliver):
     assert stocked.read(FACTS).first().load_dttm == RUN_TIME
 
 
+def test_with_null_keys_quarantined_a_repeated_delivery_adds_nothing(stocked, deliver):
+    orders = [wide_order(1), wide_order(2, order_created_date=None), wide_order(3, customer_email=None)]
+    extracts, policy = deliver(*orders), MergePolicy(quarantine_null_keys=True)
+    for day in (1, 2):
+        counts = load_warehouse(extracts, stocked, datetime(2025, 1, day), policy)
+        assert [each.rows_after for each in counts] == [1, 1, 1, 1]
+    set_aside = stocked.read(NULL_KEY_QUARANTINE).select("order_id", "effect")
+    assert bag(set_aside) == {(2, "reinserted"): 1, (3, "lost"): 1}
+
+
 def test_a_load_that_the_report_would_miss_is_refused(stocked, deliver):
     with stocked.transaction() as transaction:
         log_mark(transaction, date(2025, 1, 2))

@@ -13,7 +13,7 @@ from loomhouse.report.tables import MARK_LOG, QUARANTINE, REPORT
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, FACTS, PRODUCT
 from loomhouse.sources.star import Star
 from tests.rows import LOADED, craftsman, customer, fact, product
-from tests.support import bag, write_tables
+from tests.support import bag, final_plan, settings, write_tables
 
 RUN_DATE = date(2025, 1, 1)
 LATER = datetime(2024, 4, 1)
@@ -118,7 +118,11 @@ def test_a_refused_row_keeps_its_stored_version_until_it_is_put_right(warehouse,
     assert warehouse.read(QUARANTINE).count() == 0
 
 
-def test_the_delta_is_the_same_when_too_many_ids_changed_to_broadcast(spark, awkward_dir):
+@pytest.mark.parametrize(("max_ids", "is_weeded"), [(1000, True), (0, False)])
+def test_changed_ids_are_broadcast_only_up_to_their_bound(spark, awkward_dir, max_ids, is_weeded):
     star, mark = Star.open(spark, awkward_dir), date(2024, 11, 1)
-    unweeded = delta_orders(star, mark, max_broadcast_ids=0)
-    assert bag(unweeded) == bag(delta_orders(star, mark).select(unweeded.columns))
+    expected = bag(delta_orders(star, mark).select("order_id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        delta = delta_orders(star, mark, max_broadcast_ids=max_ids).select("order_id")
+        assert ("Broadcast" in final_plan(delta)) == is_weeded
+        assert bag(delta) == expected
