@@ -118,7 +118,7 @@ def load_monitor_job(feeds: Feeds) -> StreamJob:
     def store(all_hours: DataFrame, transaction: Transaction) -> None:
         transaction.replace(HOURLY_LOADS, all_hours)
 
-    return StreamJob("load_monitor", hours, store, output_mode="complete")
+    return StreamJob("load_monitor", hours, store, output_mode="complete", state_partitions=8)
 
 
 def category_demand_job(feeds: Feeds, days: int = DEMAND_WINDOW_DAYS) -> StreamJob:

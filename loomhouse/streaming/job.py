@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loomhouse.storage.warehouse import Snapshot, Transaction, Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -23,6 +26,8 @@ class StreamJob:
     stream: DataFrame
     apply_batch: Callable[[DataFrame, Transaction], None]
     output_mode: str = "append"
+    # For small state. Otherwise each of the session's shuffle partitions commits a state file per batch.
+    state_partitions: int | None = None
 
     def start(self, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
         """Look for new rows every `interval`, such as "5 minutes"; without one, end when none are left."""
@@ -40,15 +45,25 @@ class StreamJob:
                 transaction.mark_finished(self.name, batch_id)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(publish)
-            .start()
-        )
+        writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(publish)
+        with _partitions_set_to(self.stream.sparkSession, self.state_partitions):
+            return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, warehouse: Warehouse) -> Snapshot:
         """Process everything that has arrived, stop, and return the tables as they then are."""
         self.start(warehouse).awaitTermination()
         return warehouse.snapshot()
+
+
+@contextmanager
+def _partitions_set_to(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they need only hold for that moment."""
+    before = spark.conf.get(_PARTITIONS)
+    if partitions is None or before == str(partitions):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, before)

@@ -20,7 +20,7 @@ from loomhouse.storage.warehouse import Warehouse
 from loomhouse.streaming import facts, orders
 from tests.awkward import awkward_tables
 from tests.rows import customer, fact, product, wide_order
-from tests.support import assert_matches_sql, bag, write_tables
+from tests.support import assert_matches_sql, bag, settings, write_tables
 
 ORDER_TABLES = [system.orders for system in ORDER_SYSTEMS]
 # Per stream: the tables that arrive in parts, the table it keeps, and the statement of that table.
@@ -111,6 +111,14 @@ def test_a_running_stream_sees_products_that_were_added_since_it_started(spark,
     assert warehouse.read(facts.CATEGORY_DEMAND).first().count_order == 2
 
 
+def test_the_hourly_state_has_few_partitions_and_the_session_keeps_its_own(spark, sample_dir, warehouse):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        query = facts.load_monitor_job(TableFolder(spark, sample_dir)).start(warehouse)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 8
+
+
 def test_a_stream_does_not_start_without_the_checkpoint_of_its_published_batches(spark, empty_dir, warehouse):
     job = facts.load_monitor_job(TableFolder(spark, empty_dir))
     with warehouse.transaction() as transaction:
