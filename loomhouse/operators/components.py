@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loomhouse.operators.frames import observed
 from loomhouse.operators.joins import splittable_join
-from loomhouse.storage.scratch import Scratch
+from loomhouse.storage.scratch import Scratch, materialize
 
 # A task holds this many Arrow batches of edges at a time: 200,000 edges with Spark's default batch size.
 _BATCHES_AT_ONCE = 20
@@ -29,21 +29,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes; which one is not fixed.
     """
-    scratch = Scratch(edges.sparkSession)
-    passes = []
-    for seed in count():
-        edges, seen = observed(_flattened(edges.where(F.col("a") != F.col("b")), seed), edges=F.count("*"))
-        edges = scratch.table(edges)
-        if seen.get["edges"] == 0:
-            break
-        leaders = scratch.table(_leaders(edges, seed))
-        passes.append(leaders)
-        for end in ("a", "b"):
-            edges = edges.join(leaders.toDF(end, f"new_{end}"), end)
-        edges = edges.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        edges = edges.distinct()
-    labels = reduce(_follow, reversed(passes)) if passes else edges
-    return labels.toDF("node", "component")
+    with Scratch(edges.sparkSession) as scratch:
+        passes, spent = [], []
+        for seed in count():
+            stars, seen = observed(_flattened(edges.where(F.col("a") != F.col("b")), seed), edges=F.count("*"))
+            edges = scratch.table(stars)
+            scratch.free(*spent)
+            spent = [edges]
+            if seen.get["edges"] == 0:
+                break
+            leaders = scratch.table(_leaders(edges, seed))
+            passes.append(leaders)
+            for end in ("a", "b"):
+                edges = edges.join(leaders.toDF(end, f"new_{end}"), end)
+            edges = edges.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+            edges = edges.distinct()
+        labels = reduce(_follow, reversed(passes)) if passes else edges
+        return materialize(labels.toDF("node", "component"))
 
 
 def _rank(node: str, seed: int) -> Column:

@@ -7,12 +7,17 @@ cache, it survives the loss of executors; unlike a checkpoint, it keeps column p
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loomhouse.storage.files import TemporaryFolder
 
+_SCOPE: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
@@ -26,26 +31,52 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    scope = _SCOPE.get()
+    return TemporaryFolder(spark, scope.path if scope else shared_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch tables made within the block on leaving it. Write or collect results inside it."""
+    folder = _new_folder(spark)
+    outer = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        folder.remove()
+
+
 class Scratch:
     """A private folder of intermediate tables. As a context manager, it removes them on leaving."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = TemporaryFolder(spark, shared_folder(spark))
+        self._folder = _new_folder(spark)
+        self._tables: dict[DataFrame, TemporaryFolder] = {}
 
-    def __enter__(self) -> Scratch:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.free(*self._tables)
         self._folder.remove()
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return them as read from their files."""
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        folder = TemporaryFolder(self._spark, self._folder.path)
+        rows.write.parquet(f"{folder.path}/rows")
+        stored = self._spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        self._tables[stored] = folder
+        return stored
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that `table` returned and that nothing will read again."""
+        for stored in tables:
+            self._tables.pop(stored).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """A scratch table that lasts until Spark exits, for results that a caller reads later."""
+    """A scratch table for a caller to read later. It lasts as long as the `scratch_scope`, or else Spark."""
     return Scratch(rows.sparkSession).table(rows)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from loomhouse.schemas import STAR_TABLES, Table
 from loomhouse.sources.extracts import SOURCE_TABLES
@@ -70,18 +69,6 @@ def assert_matches_sql(rows: DataFrame, folder: str, sql: str, generated: Sequen
         assert len(ids) == actual.num_rows, f"{generated[0]} is not unique in {folder}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def final_plan(rows: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution ended with."""
     rows.collect()

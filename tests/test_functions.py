@@ -10,7 +10,7 @@ from loomhouse.functions import dates, money
 from loomhouse.functions.orders import stage_of
 from loomhouse.functions.text import digest, folded
 from loomhouse.operators.frames import small_frame
-from tests.support import settings
+from loomhouse.session import settings
 
 
 def evaluate(spark, ddl, rows, column):

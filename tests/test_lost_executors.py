@@ -8,8 +8,9 @@ from contextlib import contextmanager
 import pytest
 
 from loomhouse.registry import QUERIES
+from loomhouse.session import settings
 from loomhouse.statements import statement
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 from tests.test_queries import GENERATED_IDS
 
 MANY_SHUFFLES = {

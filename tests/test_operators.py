@@ -22,8 +22,9 @@ from loomhouse.operators.quantiles import Histogram
 from loomhouse.operators.upsert import upsert, without_keys
 from loomhouse.operators.winners import MostFrequent, greatest_row, value_counts
 from loomhouse.schemas import Table
+from loomhouse.session import settings
 from loomhouse.storage.scratch import Scratch
-from tests.support import bag, settings
+from tests.support import bag
 
 PAIRS = "key int, value string"
 

@@ -11,9 +11,10 @@ from loomhouse.plans.refresh import REFRESH_LOG, FavouritesFrom, RefreshPolicy,
 from loomhouse.report.delta import delta_orders
 from loomhouse.report.tables import MARK_LOG, QUARANTINE, REPORT
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, FACTS, PRODUCT
+from loomhouse.session import settings
 from loomhouse.sources.star import Star
 from tests.rows import LOADED, craftsman, customer, fact, product
-from tests.support import bag, final_plan, settings, write_tables
+from tests.support import bag, final_plan, write_tables
 
 RUN_DATE = date(2025, 1, 1)
 LATER = datetime(2024, 4, 1)

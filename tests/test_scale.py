@@ -25,11 +25,12 @@ from loomhouse.schemas import (
     PRODUCT,
     S1_WIDE,
 )
+from loomhouse.session import settings
 from loomhouse.sources.extracts import ACQUIRED_SITE, read_extracts, wide_rows
 from loomhouse.sources.star import Star, read_dimensions
 from loomhouse.sources.tables import TableFolder
 from tests.rows import craftsman, customer, product, wide_order
-from tests.support import bag, final_plan, settings, write_tables
+from tests.support import bag, final_plan, write_tables
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from loomhouse.load.adoption import adopt_star
 from loomhouse.registry import STREAMS
 from loomhouse.schemas import CUSTOMER, FACTS, PRODUCT, S1_WIDE, S2_LISTINGS, S2_ORDERS
+from loomhouse.session import settings
 from loomhouse.sources.extracts import ORDER_SYSTEMS
 from loomhouse.sources.tables import TableFolder
 from loomhouse.statements import statement
@@ -20,7 +21,7 @@ from loomhouse.storage.warehouse import Warehouse
 from loomhouse.streaming import facts, orders
 from tests.awkward import awkward_tables
 from tests.rows import customer, fact, product, wide_order
-from tests.support import assert_matches_sql, bag, settings, write_tables
+from tests.support import assert_matches_sql, bag, write_tables
 
 ORDER_TABLES = [system.orders for system in ORDER_SYSTEMS]
 # Per stream: the tables that arrive in parts, the table it keeps, and the statement of that table.
