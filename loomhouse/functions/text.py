@@ -14,11 +14,9 @@ def folded(text: Column | str) -> Column:
 
 
 def digest(columns: Iterable[str]) -> Column:
-    """A 128-bit hash that stands in for the columns' whole values in a shuffle or an index.
+    """A SHA-256 hash that stands in for the columns' whole values in a shuffle or an index.
 
-    Among a trillion different rows, the chance that any two share a digest is below one in 10**14.
+    Sellers write some of these texts, so the hash must hold up against values chosen to collide. The columns'
+    names are part of it.
     """
-    # Spark's hash skips nulls, so each value is accompanied by whether it is one.
-    values = [part for column in columns for part in (F.isnull(column), column)]
-    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in (1, 2))
-    return F.unhex(F.concat(*halves))
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
