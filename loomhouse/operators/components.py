@@ -20,32 +20,37 @@ from loomhouse.operators.frames import observed
 from loomhouse.operators.joins import splittable_join
 from loomhouse.storage.scratch import Scratch, materialize
 
-# A task holds this many Arrow batches of edges at a time: 200,000 edges with Spark's default batch size.
-_BATCHES_AT_ONCE = 20
+# A task holds about this many edges at a time.
+TASK_EDGES = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For edges between the nodes `a` and `b`: each `node` that has a neighbour, with a `component` label.
 
-    The label is one of the component's nodes; which one is not fixed.
+    The label is one of the component's nodes; which one is not fixed. Passes go on until no more than
+    `task_edges` are left, which one task finishes.
     """
     with Scratch(edges.sparkSession) as scratch:
         passes, spent = [], []
         for seed in count():
-            stars, seen = observed(_flattened(edges.where(F.col("a") != F.col("b")), seed), edges=F.count("*"))
-            edges = scratch.table(stars)
+            edges, seen = observed(edges.select("a", "b").where(F.col("a") != F.col("b")), edges=F.count("*"))
+            edges = scratch.table(edges)
             scratch.free(*spent)
-            spent = [edges]
-            if seen.get["edges"] == 0:
+            if seen.get["edges"] <= task_edges:
                 break
-            leaders = scratch.table(_leaders(edges, seed))
+            stars = scratch.table(_flattened(edges, seed, task_edges))
+            scratch.free(edges)
+            leaders = scratch.table(_leaders(stars, seed))
             passes.append(leaders)
-            for end in ("a", "b"):
-                edges = edges.join(leaders.toDF(end, f"new_{end}"), end)
-            edges = edges.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-            edges = edges.distinct()
-        labels = reduce(_follow, reversed(passes)) if passes else edges
-        return materialize(labels.toDF("node", "component"))
+            edges, spent = _contracted(stars, leaders), [stars]
+        last = _flattened(edges.coalesce(1), seed, task_edges).toDF("node", "leader")
+        return materialize(reduce(_follow, reversed(passes), last).toDF("node", "component"))
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        edges = edges.join(leaders.toDF(end, f"new_{end}"), end)
+    return edges.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
 
 
 def _rank(node: str, seed: int) -> Column:
@@ -64,15 +69,25 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return followed.select("node", F.coalesce("final", "leader").alias("leader"))
 
 
-def _flattened(edges: DataFrame, seed: int) -> DataFrame:
-    """Replace each bounded run of edges in a task by stars that connect the same nodes.
+def _flattened(edges: DataFrame, seed: int, task_edges: int) -> DataFrame:
+    """Replace each bounded run of edges in a task by an edge from each of its nodes to a centre.
 
     This is the map-side combiner of a pass. It saves the many late passes over a few long chains.
     """
 
-    # Nested, so that it is shipped by value and executors do not need this package.
+    # Nested, so that they are shipped by value and executors do not need this package.
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) > task_edges:
+                yield pd.concat(held)
+                held = []
+        if held:
+            yield pd.concat(held)
+
     def flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for run in map(pd.concat, batched(batches, _BATCHES_AT_ONCE)):
+        for run in runs(batches):
             ends = pd.concat([run.a, run.b], ignore_index=True)
             by_rank = np.argsort(np.concatenate([run.a_rank, run.b_rank]))
             nodes = pd.Index(ends.take(by_rank).unique())
@@ -82,9 +97,7 @@ def _flattened(edges: DataFrame, seed: int) -> DataFrame:
                 np.minimum.at(centre, np.maximum(centre[a], centre[b]), np.minimum(centre[a], centre[b]))
                 while (centre != centre[centre]).any():
                     centre = centre[centre]
-            is_leaf = centre != np.arange(len(nodes))
-            yield pd.DataFrame({"a": nodes[is_leaf], "b": nodes[centre[is_leaf]]})
+            yield pd.DataFrame({"a": nodes, "b": nodes[centre]})
 
-    edges = edges.select("a", "b")
     ranked = edges.withColumns({"a_rank": _rank("a", seed), "b_rank": _rank("b", seed)})
     return ranked.mapInPandas(flatten, edges.schema)

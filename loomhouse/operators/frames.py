@@ -7,6 +7,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loomhouse.functions.columns import aliased
@@ -17,6 +18,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def in_every(rows: DataFrame, column: str, count: int | Column) -> DataFrame:
+    """Each row `count` times, numbered from 0 in `column`. The count must be positive."""
+    return rows.withColumn(column, F.explode(F.sequence(F.lit(0), F.lit(count).cast("bigint") - 1)))
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Exactly the table's columns, in its order and with its types."""
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
