@@ -2,14 +2,19 @@
 
 Pairing up the items of every user is quadratic for a user who has nearly all of them. Such wide users are
 not paired. Each gets one bit of a mask per item instead, and two items share as many of them as their masks
-have bits in common.
+have bits in common. Masks are searched from the fullest down, and their pairs never become rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomhouse.operators.frames import in_every
 from loomhouse.operators.joins import splittable_join, tiled_join
 from loomhouse.operators.winners import top_rows
 from loomhouse.storage.scratch import materialize
@@ -17,6 +22,8 @@ from loomhouse.storage.scratch import materialize
 WIDE_FROM_ITEMS = 500
 # The bits of a bigint. Any further wide users are paired in tiles: slower, but as exact and still balanced.
 MASK_BITS = 63
+# A task searches at most about this many items on behalf of this many masks.
+TILE_ITEMS, TILE_MASKS = 1_000_000, 50_000
 
 
 def top_partners(
@@ -24,7 +31,7 @@ def top_partners(
 ) -> DataFrame:
     """For links of (`item`, `user_id`): each item's `count` best partners with at least `min_shared` users.
 
-    Returns `item`, `partner`, `shared` and `place`; ties go to the smaller partner. User ids are integers.
+    Returns `item`, `partner`, `shared` and `place`; ties go to the smaller partner. All ids are integers.
     """
     links = materialize(links.distinct())
     widths = links.groupBy("user_id").count().where(F.col("count") >= wide_from)
@@ -38,7 +45,7 @@ def top_partners(
     tile_rows = wide_from if len(widest) > MASK_BITS else None
     pairs = _with_an_ordinary_user(links.where(~is_masked), masks, min_shared, tile_rows)
     if len(widest) >= min_shared:
-        pairs = pairs.unionByName(_through_wide_users_alone(masks, count, min_shared, wide_from))
+        pairs = pairs.unionByName(_through_wide_users_alone(masks, count, min_shared))
         pairs = pairs.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
     return top_rows(pairs, ["item"], [F.desc("shared"), "partner"], count)
 
@@ -64,7 +71,7 @@ def _with_an_ordinary_user(
     )
 
 
-def _through_wide_users_alone(masks: DataFrame, count: int, min_shared: int, tile_rows: int) -> DataFrame:
+def _through_wide_users_alone(masks: DataFrame, count: int, min_shared: int) -> DataFrame:
     """Each item's best partners if only the masked users counted.
 
     Other users only raise counts. So a partner outside this list can reach the top only with their help,
@@ -72,19 +79,46 @@ def _through_wide_users_alone(masks: DataFrame, count: int, min_shared: int, til
     mask, one longer than asked because it may hold the item itself.
     """
     masks = materialize(masks.where(F.bit_count("mask") >= min_shared))
-    all_bits = F.sequence(F.lit(0), F.lit(MASK_BITS - 1))
-    each_bit = F.explode(F.filter(all_bits, lambda bit: F.getbit("mask", bit) == 1)).alias("bit")
-    seekers = masks.select("mask").distinct().select("mask", each_bit)
-    contenders = top_rows(masks, ["mask"], ["item"], count + 1).select(
-        F.col("item").alias("partner"), F.col("mask").alias("partner_mask"), each_bit
-    )
-    matches = (
-        tiled_join(seekers, contenders, "bit", "mask", tile_rows)
-        # Two masks meet once per common bit; only the meeting on the highest is kept.
-        .where("shiftright(mask & partner_mask, bit) = 1")
-        .select("mask", "partner", F.bit_count(_common_bits()).cast("bigint").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
+    items = masks.count()
+    groups, shards = items // TILE_MASKS + 1, items // TILE_ITEMS + 1
+    seekers = masks.select("mask").distinct().withColumn("group", F.pmod(F.xxhash64("mask"), groups))
+    contenders = top_rows(masks, ["mask"], ["item"], count + 1).withColumn("shard", F.pmod(F.xxhash64("item"), shards))
+    seekers = in_every(seekers, "shard", shards).groupBy("group", "shard")
+    contenders = in_every(contenders, "group", groups).groupBy("group", "shard")
+    search = mask_search(count + 1, min_shared)
+    matches = seekers.cogroup(contenders).applyInPandas(search, "mask bigint, partner bigint, shared bigint")
     best = top_rows(matches, ["mask"], [F.desc("shared"), "partner"], count + 1)
     listed = splittable_join(masks, best, ["mask"])
     return listed.where(F.col("item") != F.col("partner")).select("item", "partner", "shared")
+
+
+def mask_search(count: int, min_shared: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function that gives each seeker's `mask` its `count` best partners among the contenders.
+
+    Contenders are visited by falling bit count. A mask drops out once none of the rest could beat the last
+    of its best. The function is nested, so that it is shipped by value and executors do not need this package.
+    """
+    strip, at_once = 128, 8192
+
+    def search(seekers: pd.DataFrame, contenders: pd.DataFrame) -> pd.DataFrame:
+        # Shared bits and then the smaller item decide, so both go into one number: the higher the better.
+        contenders = contenders.sort_values("item", ascending=False)
+        items, theirs, own = contenders["item"].to_numpy(), contenders["mask"].to_numpy(), seekers["mask"].to_numpy()
+        unit = np.int64(len(items) + 1)
+        order = np.argsort(-(np.bitwise_count(theirs) * unit + np.arange(len(items))))
+        best_tiebreak = np.maximum.accumulate(order[::-1])[::-1]
+        best = np.full((len(own), count), max(min_shared, 1) * unit - 1)
+        for searching in np.array_split(np.arange(len(own)), len(own) // at_once + 1):
+            for start in range(0, len(items), strip):
+                most_bits = np.minimum(np.bitwise_count(own[searching]), np.bitwise_count(theirs[order[start]]))
+                searching = searching[most_bits * unit + best_tiebreak[start] > best[searching].min(axis=1)]
+                if not len(searching):
+                    break
+                visited = order[start : start + strip]
+                scores = np.bitwise_count(own[searching, None] & theirs[visited]) * unit + visited
+                best[searching] = np.partition(np.hstack([best[searching], scores]), -count)[:, -count:]
+        seeker, place = np.nonzero(best >= max(min_shared, 1) * unit)
+        shared, partner = np.divmod(best[seeker, place], unit)
+        return pd.DataFrame({"mask": own[seeker], "partner": items[partner], "shared": shared})
+
+    return search

@@ -8,12 +8,14 @@ from decimal import Decimal
 from itertools import product
 from statistics import median
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from loomhouse.operators.components import connected_components
 from loomhouse.operators.constraints import DuplicateKeyError, RowRules, require_unique
-from loomhouse.operators.cooccurrence import top_partners
+from loomhouse.operators.cooccurrence import mask_search, top_partners
 from loomhouse.operators.edit_join import within_two_edits
 from loomhouse.operators.frames import small_frame
 from loomhouse.operators.joins import HOT_FROM_ROWS, splittable_join, tiled_join, with_group_summary
@@ -137,15 +139,16 @@ def test_a_repeated_key_is_named_in_the_error(spark):
         require_unique(rows, ["key"], "pairs")
 
 
-@pytest.mark.parametrize("edges_per_batch", [1, 10_000])
-def test_components_follow_long_chains_and_large_stars(spark, edges_per_batch):
+@pytest.mark.parametrize(("edges_per_batch", "task_edges"), [(1, 20), (10_000, 500_000)])
+def test_components_follow_long_chains_and_large_stars(spark, edges_per_batch, task_edges):
     groups = [range(600), range(600, 1000), *(range(start, start + 2) for start in range(1000, 1100, 2))]
     edges = [(node, node + 1) for node in groups[0][:-1]] + [(5000, 5000)]
     edges += [(node, group[0]) for group in groups[1:] for node in group]
     random.Random(2).shuffle(edges)
     members = defaultdict(set)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)}):
-        for node, component in connected_components(small_frame(spark, "a long, b long", edges)).collect():
+        labels = connected_components(small_frame(spark, "a long, b long", edges), task_edges)
+        for node, component in labels.collect():
             members[component].add(node)
     assert sorted(map(sorted, members.values())) == [list(group) for group in groups]
 
@@ -165,6 +168,20 @@ def test_top_partners_equal_brute_force_for_any_number_of_wide_users(spark, wide
     assert bag(top_partners(rows, count=4, min_shared=2, wide_from=12)) == expected
 
 
+@pytest.mark.parametrize("bits", [6, 30, 63])
+def test_the_search_of_masks_stops_early_without_missing_a_partner(bits):
+    masks = np.random.default_rng(bits).integers(1 << bits, size=1500)
+    shared = np.bitwise_count(masks[:300, None] & masks).astype(int)
+    expected = {
+        (masks[seeker], partner, shared[seeker, partner])
+        for seeker, best in enumerate(np.argsort(-shared, kind="stable")[:, :5])
+        for partner in best
+        if shared[seeker, partner] >= 3
+    }
+    contenders = pd.DataFrame({"item": range(len(masks)), "mask": masks})
+    assert set(mask_search(5, 3)(contenders[:300], contenders).itertuples(index=False)) == expected
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, letter in enumerate(a, start=1):
