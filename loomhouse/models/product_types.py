@@ -1,21 +1,21 @@
-"""A product's category from the words of its name and description, by naive Bayes."""
+"""A product's category from the words of its name and description, by naive Bayes.
+
+The model is a table with a row per word, and products are scored by a join, so no vocabulary is too large.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomhouse.functions.dates import midnight
 from loomhouse.functions.text import folded
-from loomhouse.storage.scratch import materialize
+from loomhouse.operators.joins import splittable_join
+from loomhouse.operators.winners import first_by
+from loomhouse.storage.scratch import Scratch, materialize
 
-# The model has one weight per category and word, and keeps this many of the most common words.
-VOCABULARY_SIZE = 100_000
 # Runs of letters that stand alone, which leaves out sizes and article numbers.
 _WORD = r"(?U)\b\p{L}+\b"
 
@@ -25,32 +25,59 @@ def predict_types(products: DataFrame, cut: date) -> DataFrame:
     products = products.withColumn("known_type", folded("product_type"))
     is_example = F.isnotnull("known_type") & (F.col("load_dttm") < midnight(cut))
     # Every price of a good has a row of its own, but its text should teach only once.
-    texts = products.where(is_example).select("known_type", "product_name", "product_description").distinct()
-    examples = materialize(texts.select("known_type", _features().alias("words")))
-    others = products.where(~is_example).withColumn("words", _features())
-    if examples.isEmpty():
+    examples = products.where(is_example).select("known_type", "product_name", "product_description")
+    model, others = _fit(examples.distinct()), products.where(~is_example)
+    if model.isEmpty():
         return others.select("product_id", "known_type", F.lit(None).cast("string").alias("predicted_type"))
 
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="known_type", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-            NaiveBayes(),
-        ]
-    ).fit(examples)
-    types, vocabulary, classifier = model.stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
-    predicted = naming.transform(classifier.transform(vocabulary.transform(others)))
-    return predicted.select("product_id", "known_type", "predicted_type")
+    product = ["product_id", "known_type"]
+    known_words = splittable_join(others.select(*product, F.explode(_features()).alias("word")), model, ["word"])
+    per_type = (
+        known_words.select(*product, "word", F.posexplode("weights").alias("place", "weight"))
+        .groupBy(*product, F.col("weight.type"))
+        .agg(
+            F.sum("weight.gain").alias("gain"),
+            F.sum("weight.cost").alias("cost"),
+            F.count_if((F.col("place") == 0) & (F.col("word") != "")).alias("words"),
+        )
+    )
+    surprise = F.sum("words").over(Window.partitionBy(*product)) * F.col("cost") - F.col("gain")
+    best = first_by("type", "surprise").alias("predicted_type")
+    return per_type.withColumn("surprise", surprise).groupBy(*product).agg(best)
+
+
+def _fit(examples: DataFrame) -> DataFrame:
+    """Per `word`, its `weights`: what each `type` that it was seen with gains by it, with add-one smoothing.
+
+    The empty word carries each type's prior as its `gain`, and the `cost` that the type pays per known word.
+    """
+    mentions = examples.select(F.col("known_type").alias("type"), F.explode(_features()).alias("word"))
+    with Scratch(examples.sparkSession) as scratch:
+        counts = scratch.table(mentions.groupBy("word", "type").count())
+        is_word = F.col("word") != ""
+        vocabulary = counts.where(is_word).select("word").distinct().count()
+        priors = counts.groupBy("type").agg(
+            F.lit("").alias("word"),
+            _log(F.sum(F.when(~is_word, F.col("count")))).alias("gain"),
+            _log(F.zeroifnull(F.sum(F.when(is_word, F.col("count")))) + max(vocabulary, 1)).alias("cost"),
+        )
+        gains = counts.where(is_word).select("type", "word", _log(F.col("count") + 1).alias("gain"))
+        weights = F.collect_list(F.struct("type", "gain", "cost")).alias("weights")
+        return materialize(priors.unionByName(gains, allowMissingColumns=True).groupBy("word").agg(weights))
+
+
+def _log(count: Column) -> Column:
+    """In whole billionths, which add up the same in any order, so that equal texts get equal predictions."""
+    return (F.ln(count) * 1e9).cast("bigint")
 
 
 def _features() -> Column:
     """A word says more in the name than in the description, so the two are told apart.
 
-    The empty word, which every product has, gives the model a vocabulary even if no product has any text.
+    The empty word, which every product has, lets one without any known word meet every type.
     """
     name_words = F.transform(_words("product_name"), lambda word: F.concat(F.lit("name:"), word))
-    return F.concat(F.lit([""]), name_words, _words("product_description"))
+    return F.array_distinct(F.concat(F.lit([""]), name_words, _words("product_description")))
 
 
 def _words(text: str) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import count
+from itertools import combinations_with_replacement, count
+from string import ascii_lowercase
 
 import pytest
 
@@ -103,3 +104,16 @@ def test_recommendations_equal_scoring_every_craftsman_for_every_customer(spark,
     unusable = [fact(-1, craftsman_id=99, order_created_date=None), fact(-2, order_created_date=cut)]
     folder = write_tables(tmp_path, {FACTS: facts + unusable})
     assert sorted(queries.craftsman_recommendations(spark, folder).collect()) == expected
+
+
+def test_the_rarest_of_over_a_hundred_thousand_words_decides_a_type(spark, tmp_path):
+    words = ["".join(letters) for letters in combinations_with_replacement(ascii_lowercase, 5)]
+    filler = [" ".join(words[start::60]) for start in range(60)]
+    examples = [(kind, text) for kind in ("toys", "wool") for text in filler] + [("toys", "top"), ("wool", "qiviut")]
+    rows = [
+        product(number, product_name=None, product_type=kind, product_description=text)
+        for number, (kind, text) in enumerate([(None, "qiviut"), (None, "unheard"), *examples])
+    ]
+    predicted = queries.product_type_prediction(spark, write_tables(tmp_path, {PRODUCT.table: rows}))
+    assert len(words) > 100_000
+    assert sorted(predicted.collect()) == [(0, None, "wool"), (1, None, "toys")]
