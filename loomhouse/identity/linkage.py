@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 import pandas as pd
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import all_present
 from loomhouse.identity.accounts import ACCOUNT, FIELDS, account_rows
-from loomhouse.identity.weights import fit_weights
-from loomhouse.operators.frames import observed
-from loomhouse.operators.joins import splittable_join
+from loomhouse.identity.weights import MatchWeights, fit_weights
+from loomhouse.operators.edit_join import within_two_edits
+from loomhouse.operators.joins import null_safe_join, splittable_join, tiled_join
 from loomhouse.operators.numbering import with_new_ids
 from loomhouse.operators.winners import greatest_row
-from loomhouse.storage.scratch import Scratch
+from loomhouse.storage.scratch import Scratch, materialize
 
 
 def _first_name(name: Column | str) -> Column:
@@ -41,82 +41,92 @@ _PARTIAL_AGREEMENT = {
 }
 OUTCOMES = {f"{field}_match": ("same", *_PARTIAL_AGREEMENT.get(field, {}), "different") for field in FIELDS}
 
-# Accounts are paired within blocks that agree in some fields. A birthday alone says too little, but with
-# half of the name it finds people who were misspelt and have changed everything else.
 _TRAINING_FIELDS = ("name", "email", "address")
-_BLOCKS = [
-    *((field,) for field in _TRAINING_FIELDS),
-    *(fields for size in range(2, len(FIELDS) + 1) for fields in combinations(FIELDS, size)),
-    ("birthday", "first_name"),
-    ("birthday", "surname"),
-]
-_RANDOM_BLOCK = len(_BLOCKS)
 _RANDOM_BLOCK_SIZE = 16
+_TILE_ROWS = 200
 
 
 def link_accounts(origins: Mapping[str, DataFrame]) -> DataFrame:
     """Pairs of accounts from different origins, with how their fields compare and a `match_probability`.
 
-    For every combination of fields that an account shares with anyone in another origin, it is paired with
-    one such account. So its best-agreeing counterpart there is always scored, while a value that a million
-    accounts share costs a million pairs, not a million squared.
+    Every pair is scored that agrees in two fields, or has one birthday and names at most two edits apart.
+    One common value alone, such as an office's address, pairs nobody. Accounts of one origin that agree in
+    all fields form one *record*, which is paired and scored once for all of them.
     """
-    records = account_rows(origins).distinct()
-    scratch = Scratch(records.sparkSession)
-    records, seen = observed(records, **{name: F.count_if(F.col("origin") == name) for name in origins})
-    records, _ = with_new_ids(records, "record_id", 0, scratch)
-    sizes = seen.get
+    accounts = account_rows(origins).distinct()
+    with Scratch(accounts.sparkSession) as scratch:
+        records = records_of(accounts, scratch)
+        compared = _compared(_candidates(records, sorted(origins)), records)
+        pairs = scratch.table(compared.withColumn("match_probability", learn_weights(records).probability()))
 
-    pairs = scratch.table(_compared(_candidates(records, sizes), records))
+        holders = scratch.table(null_safe_join(accounts, records, ["origin", *FIELDS], "inner").drop(*FIELDS))
+        for side in "ab":
+            named = holders.select("record_id", *ACCOUNT).toDF(f"{side}_id", *(f"{c}_{side}" for c in ACCOUNT))
+            pairs = tiled_join(named, pairs, f"{side}_id", f"customer_id_{side}", _TILE_ROWS)
+        both_accounts = [f"{column}_{side}" for side in "ab" for column in ACCOUNT]
+        return materialize(greatest_row(pairs, both_accounts, ["match_probability", *OUTCOMES]))
+
+
+def records_of(accounts: DataFrame, scratch: Scratch) -> DataFrame:
+    return with_new_ids(accounts.select("origin", *FIELDS).distinct(), "record_id", 0, scratch)[0]
+
+
+def learn_weights(records: DataFrame) -> MatchWeights:
+    sizes = dict(records.groupBy("origin").count().collect())
     possible_pairs = sum(a * b for a, b in combinations(sizes.values(), 2))
-    weights = fit_weights(_patterns(pairs), OUTCOMES, possible_pairs)
-
-    alike = pairs.where(F.col("blocks") != 1 << _RANDOM_BLOCK)
-    scored = alike.withColumn("match_probability", weights.probability())
-    both_accounts = [f"{column}_{side}" for side in "ab" for column in ACCOUNT]
-    return greatest_row(scored, both_accounts, ["match_probability", *OUTCOMES])
-
-
-def _candidates(records: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """Each record with one record of every other origin in each of its blocks; `blocks` is a bit set."""
-    members = _block_members(records, random_blocks=sum(sizes.values()) // _RANDOM_BLOCK_SIZE + 1)
-    drawn = [F.min_by("record_id", F.when(F.col("origin") == name, F.col("draw"))) for name in sizes]
-    anchors = (
-        members.groupBy("key")
-        .agg(F.map_from_arrays(F.lit(list(sizes)), F.array(drawn)).alias("anchors"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .select("key", F.explode("anchors").alias("anchor_origin", "anchor_id"))
-        .where(F.isnotnull("anchor_id"))
+    pairs = _training_pairs(records, random_blocks=sum(sizes.values()) // _RANDOM_BLOCK_SIZE + 1)
+    return fit_weights(_patterns(_compared(pairs, records)), OUTCOMES, possible_pairs)
+
+
+def _candidates(records: DataFrame, origins: Sequence[str]) -> DataFrame:
+    """All pairs of records `a_id`, `b_id` that meet the rule, the first from the earlier origin by name."""
+    later_origins = F.filter(F.lit(list(origins)), lambda other: other > F.col("origin"))
+    seeking = records.select(F.col("record_id").alias("a_id"), *FIELDS, F.explode(later_origins).alias("origin"))
+    sought = records.withColumnRenamed("record_id", "b_id")
+
+    # A key holds the two values themselves, and nulls in the place of the other fields.
+    def key(agreeing: Sequence[str]) -> Column:
+        values = (F.when(F.lit(field in agreeing), F.col(field)).alias(field) for field in FIELDS)
+        return F.when(all_present(agreeing), F.struct("origin", *values))
+
+    keys = F.explode(F.array_compact(F.array([key(two) for two in combinations(FIELDS, 2)]))).alias("key")
+    agreeing = tiled_join(seeking.select("a_id", keys), sought.select("b_id", keys), "key", "a_id", _TILE_ROWS)
+
+    block, is_usable = ["origin", "birthday"], all_present(["name", "birthday"])
+    own_names = seeking.where(is_usable).select("a_id", *block, F.col("name").alias("own_name"))
+    names = sought.where(is_usable).select("b_id", *block, "name")
+    misspelt = within_two_edits(own_names, "own_name", names, "name", block)
+    return agreeing.select("a_id", "b_id").union(misspelt.select("a_id", "b_id")).distinct()
+
+
+def _training_pairs(records: DataFrame, random_blocks: int) -> DataFrame:
+    """A sample of pairs to learn from. It has no say in which pairs are scored.
+
+    Each record meets one drawn record of every other origin per kind of `block`: those with its name, its
+    email, its address, and lastly a random block of strangers.
+    """
+    keys = [F.when(F.isnotnull(field), F.xxhash64(field)) for field in _TRAINING_FIELDS]
+    each_block = F.posexplode(F.array(*keys, F.pmod("draw", random_blocks))).alias("block", "key")
+    records = records.withColumn("draw", F.xxhash64("origin", *FIELDS))
+    members = records.select("record_id", "origin", "draw", each_block).where(F.isnotnull("key"))
+    drawn = members.groupBy("block", "key", F.col("origin").alias("drawn_origin")).agg(
+        F.min_by("record_id", "draw").alias("drawn_id")
     )
-    own, anchor = F.col("record_id"), F.col("anchor_id")
-    comes_first = F.col("origin") < F.col("anchor_origin")
+    ends = ("record_id", "drawn_id")
     return (
-        splittable_join(members, anchors, ["key"])
-        .where(F.col("origin") != F.col("anchor_origin"))
-        .groupBy(
-            F.when(comes_first, own).otherwise(anchor).alias("a_id"),
-            F.when(comes_first, anchor).otherwise(own).alias("b_id"),
-        )
-        .agg(F.expr("bit_or(shiftleft(1, block))").alias("blocks"))
+        splittable_join(members, drawn, ["block", "key"])
+        .where(F.col("origin") != F.col("drawn_origin"))
+        .select("block", F.least(*ends).alias("a_id"), F.greatest(*ends).alias("b_id"))
+        .distinct()
     )
 
 
-def _block_members(records: DataFrame, random_blocks: int) -> DataFrame:
-    """Each record once per kind of `block`, with the `key` of its own and a repeatable random `draw`."""
-    name_parts = {"first_name": _first_name("name"), "surname": _surname("name")}
-    records = records.withColumns(name_parts | {"draw": F.xxhash64(*ACCOUNT, *FIELDS)})
-    keys = [F.when(all_present(fields), F.xxhash64(F.lit(str(fields)), *fields)) for fields in _BLOCKS]
-    keys.append(F.pmod("draw", random_blocks))
-    each_block = F.posexplode(F.array(keys)).alias("block", "key")
-    return records.select("record_id", "origin", "draw", each_block).where(F.isnotnull("key"))
-
-
 def _compared(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    contents = records.select("record_id", F.struct(*ACCOUNT, *FIELDS))
+    """The pairs with the outcome of each field."""
+    contents, joined = records.select("record_id", F.struct(*FIELDS)), pairs
     for side in "ab":
-        pairs = pairs.join(contents.toDF(f"{side}_id", side), f"{side}_id")
-    accounts = (F.col(side)[column].alias(f"{column}_{side}") for side in "ab" for column in ACCOUNT)
-    return pairs.select("blocks", *accounts, *(_outcome(field).alias(f"{field}_match") for field in FIELDS))
+        joined = splittable_join(joined, contents.toDF(f"{side}_id", side), [f"{side}_id"])
+    return joined.select(*pairs.columns, *(_outcome(field).alias(f"{field}_match") for field in FIELDS))
 
 
 def _outcome(field: str) -> Column:
@@ -130,11 +140,6 @@ def _outcome(field: str) -> Column:
 def _patterns(pairs: DataFrame) -> pd.DataFrame:
     """Pairs per block of one field, or random block, and combination of outcomes: under 1,000 rows."""
     paired_on = {block: f"{field}_match" for block, field in enumerate(_TRAINING_FIELDS)}
-    counts = (
-        pairs.withColumn("block", F.explode(F.lit([*paired_on, _RANDOM_BLOCK])))
-        .where(F.getbit("blocks", "block") == 1)
-        .groupBy("block", *OUTCOMES)
-        .count()
-    )
+    counts = pairs.groupBy("block", *OUTCOMES).count()
     rows = [(paired_on.get(block), *rest) for block, *rest in sorted(counts.collect())]
     return pd.DataFrame(rows, columns=["paired_on", *OUTCOMES, "pairs"])

@@ -8,10 +8,15 @@ from string import ascii_lowercase
 
 import pytest
 
+from loomhouse.identity.accounts import FIELDS, account_rows
+from loomhouse.identity.linkage import OUTCOMES, learn_weights, records_of
 from loomhouse.identity.queries import customer_linkage_model
+from loomhouse.operators.frames import small_frame
 from loomhouse.schemas import CUSTOMER, EXT_CUSTOMERS
+from loomhouse.sources.tables import TableFolder
+from loomhouse.storage.scratch import Scratch
 from tests.rows import customer
-from tests.support import write_tables
+from tests.support import bag, write_tables
 
 
 def made_up_people(draw: random.Random, count: int) -> list[dict]:
@@ -43,23 +48,47 @@ def second_account(draw: random.Random, person: dict) -> dict:
     return person | first | second
 
 
-def test_second_accounts_are_told_from_namesakes_and_neighbours(spark, tmp_path):
+@pytest.fixture(scope="module")
+def two_origins(tmp_path_factory) -> str:
+    """400 people have an account in both."""
     draw = random.Random(5)
     people = made_up_people(draw, 1500)
     stored, accounts = people[:1100], [second_account(draw, person) for person in people[700:]]
-    folder = write_tables(tmp_path, {CUSTOMER.table: stored, EXT_CUSTOMERS: accounts})
+    return write_tables(tmp_path_factory.mktemp("people"), {CUSTOMER.table: stored, EXT_CUSTOMERS: accounts})
 
-    pairs = customer_linkage_model(spark, folder).collect()
+
+def test_second_accounts_are_recognised(spark, two_origins):
+    pairs = customer_linkage_model(spark, two_origins).collect()
     verdicts = [pair.customer_id_a == pair.customer_id_b for pair in pairs if pair.match_probability > 0.5]
-    assert len(pairs) - len(verdicts) > 200
     assert sum(verdicts) >= 0.97 * len(verdicts)
     assert sum(verdicts) >= 0.97 * 400
 
 
-def test_a_shared_value_gives_pairs_in_proportion_to_its_accounts(spark, tmp_path):
-    accounts = [customer(number, customer_email="office@example.test") for number in range(600)]
-    folder = write_tables(tmp_path, {CUSTOMER.table: accounts[:300], EXT_CUSTOMERS: accounts[300:]})
-    assert len(accounts) - 1 <= customer_linkage_model(spark, folder).count() <= 3 * len(accounts)
+def test_namesakes_and_neighbours_are_taken_for_strangers(spark, two_origins):
+    folder = TableFolder(spark, two_origins)
+    accounts = account_rows({"dwh": folder.read(CUSTOMER.table), "ext": folder.read(EXT_CUSTOMERS)})
+    with Scratch(spark) as scratch:
+        weights = learn_weights(records_of(accounts, scratch))
+    one_agreement = [["same" if field == shared else "different" for field in FIELDS] for shared in ("name", "address")]
+    pairs = small_frame(spark, ", ".join(f"{name} string" for name in OUTCOMES), one_agreement)
+    assert all(chance < 0.1 for (chance,) in pairs.select(weights.probability()).collect())
+
+
+def test_every_partner_in_a_crowded_block_is_scored_but_one_common_value_pairs_nobody(spark, tmp_path):
+    def clerk(number: int, **changes) -> dict:
+        born = date(1970, 1, 1) + timedelta(number)
+        return customer(number, customer_email="office@example.test", customer_birthday=born) | changes
+
+    stored = [*map(clerk, range(300)), clerk(7, customer_id=1000), clerk(7, customer_id=1001)]
+    partners = [
+        clerk(7, customer_id=2000),
+        clerk(7, customer_id=2001),
+        clerk(2002, customer_address="7 Loom Lane"),
+        clerk(7, customer_id=2003, customer_name="custmoer 7", customer_email=None, customer_address="away"),
+    ]
+    folder = write_tables(tmp_path, {CUSTOMER.table: stored, EXT_CUSTOMERS: [*map(clerk, range(300, 600)), *partners]})
+    pairs = customer_linkage_model(spark, folder).select("customer_id_a", "customer_id_b")
+    assert bag(pairs) == {(a, b): 1 for a in (7, 1000, 1001) for b in range(2000, 2004)}
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
