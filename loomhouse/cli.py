@@ -16,7 +16,7 @@ from loomhouse.load.adoption import adopt_star
 from loomhouse.load.merge import MergePolicy, OnDuplicate
 from loomhouse.load.repair import collapse_duplicates
 from loomhouse.plans.load import backfill, load_warehouse
-from loomhouse.plans.maintenance import MAX_SEGMENTS, compact_tables, unused_folders
+from loomhouse.plans.maintenance import compact_tables, unused_folders
 from loomhouse.plans.nightly import load_and_refresh
 from loomhouse.plans.refresh import FavouritesFrom, RefreshPolicy, refresh_report
 from loomhouse.registry import QUERIES, STREAMS
@@ -24,7 +24,7 @@ from loomhouse.session import build_session
 from loomhouse.sources.extracts import ORDER_SYSTEMS, Extract, read_extracts
 from loomhouse.sources.star import Star
 from loomhouse.sources.tables import FORMAT_OPTIONS, CatalogTables, TableFolder, Tables, export
-from loomhouse.storage.warehouse import Warehouse
+from loomhouse.storage.warehouse import MAX_SEGMENTS, Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -73,7 +73,7 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small folders that streams and logs append."""
+    """Fold in amendments, and merge the small folders that streams and logs append."""
     compact_tables(_existing_warehouse(spark, args), args.max_segments)
 
 

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from loomhouse.storage.warehouse import Warehouse
-
-MAX_SEGMENTS = 32
+from loomhouse.storage.warehouse import MAX_SEGMENTS, Warehouse
 
 
 def compact_tables(warehouse: Warehouse, max_segments: int = MAX_SEGMENTS) -> None:
-    """Merge the many small folders that streams and logs append. No table's rows change."""
+    """Fold in amendments and merge the small folders that streams and logs append. No rows change."""
     with warehouse.transaction() as transaction:
         for table in transaction.tables:
             transaction.compact(table, max_segments)
@@ -25,11 +23,16 @@ def unused_folders(warehouse: Warehouse, keep_versions: int) -> Iterator[str]:
         raise ValueError("at least the last version must be kept")
     latest = warehouse.snapshot().manifest
     kept = (warehouse.snapshot(version).manifest for version in range(latest.version + 1)[-keep_versions:])
-    used = {segment.path for manifest in kept for listed in manifest.segments.values() for segment in listed}
+    used = {_name(each.path) for manifest in kept for listed in manifest.segments.values() for each in listed}
     for table in latest.tables:
         for folder in warehouse.written_folders(table, up_to_version=latest.version):
             partitions = warehouse.files.folders_in(folder)
-            if used.isdisjoint([folder, *partitions]):
+            if used.isdisjoint(map(_name, [folder, *partitions])):
                 yield folder
             else:
-                yield from (partition for partition in partitions if partition not in used)
+                yield from (partition for partition in partitions if _name(partition) not in used)
+
+
+def _name(path: str) -> tuple[str, ...]:
+    """The last two parts, which hold the write's unique name, by whatever route the folder was reached."""
+    return tuple(path.split("/")[-2:])

@@ -11,13 +11,17 @@ from loomhouse.functions.money import PRICE
 class Table:
     """A table's name and its columns with their SQL types.
 
-    `partition_by` is a SQL expression that yields letters, digits and dashes, never null. A large warehouse
-    keeps one folder per value of it, so that a write only replaces the folders it touches.
+    `partition_by` is a SQL expression that yields letters, digits and dashes, never null. A warehouse keeps
+    one folder per value of it, so that a write only replaces the folders it touches. Files are sorted by the
+    column `sort_by`, so that a scan for a few of its values skips the rest. A table with a unique `key` can
+    have single rows amended.
     """
 
     name: str
     types: dict[str, str] = field(hash=False)
     partition_by: str | None = None
+    sort_by: str | None = None
+    key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -51,6 +55,11 @@ def ids(*entities: str) -> dict[str, str]:
     return {f"{entity}_id": "bigint" for entity in entities}
 
 
+def by_bucket(*key: str) -> str:
+    """A `partition_by` for tables that are looked up by a key without any order to it."""
+    return f"concat('b', pmod(xxhash64({', '.join(key)}), 32))"
+
+
 def _person_columns(role: str) -> dict[str, str]:
     parts = {"id": "bigint", "name": "string", "address": "string", "birthday": "date", "email": "string"}
     return {f"{role}_{part}": sql_type for part, sql_type in parts.items()}
@@ -87,19 +96,19 @@ EXT_CUSTOMERS = Table("ext_customers", CUSTOMER_COLUMNS)
 
 CRAFTSMAN = Dimension(
     "craftsman",
-    Table("d_craftsman", CRAFTSMAN_COLUMNS | LOAD_TIME),
+    Table("d_craftsman", CRAFTSMAN_COLUMNS | LOAD_TIME, key=("craftsman_id",)),
     key=("craftsman_name", "craftsman_email"),
     values=("craftsman_address", "craftsman_birthday"),
 )
 CUSTOMER = Dimension(
     "customer",
-    Table("d_customer", CUSTOMER_COLUMNS | LOAD_TIME),
+    Table("d_customer", CUSTOMER_COLUMNS | LOAD_TIME, key=("customer_id",)),
     key=("customer_name", "customer_email"),
     values=("customer_address", "customer_birthday"),
 )
 PRODUCT = Dimension(
     "product",
-    Table("d_product", PRODUCT_COLUMNS | LOAD_TIME),
+    Table("d_product", PRODUCT_COLUMNS | LOAD_TIME, key=("product_id",)),
     key=("product_name", "product_description", "product_price"),
     values=("product_type",),
 )
@@ -109,6 +118,7 @@ FACTS = Table(
     "f_order",
     ids("order", "product", "craftsman", "customer") | ORDER_STATE_COLUMNS | LOAD_TIME,
     partition_by=BY_CREATED_MONTH,
+    sort_by="customer_id",
 )
 FACT_KEY = ("product_id", "craftsman_id", "customer_id", "order_created_date")
 FACT_VALUES = ("order_completion_date", "order_status")

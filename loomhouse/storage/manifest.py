@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain
+from typing import Any
 
 from loomhouse.schemas import Table
 
 
 @dataclass(frozen=True)
 class Segment:
-    """One Parquet folder of a table. Without a `partition`, it may hold rows of any."""
+    """One Parquet folder of a table, which adds `rows` to its size. Without a `partition`, it may hold any.
+
+    A folder of so many `amendments` holds changes to the folders before it rather than plain rows.
+    """
 
     path: str
     rows: int
     partition: str | None = None
+    amendments: int = 0
 
 
 @dataclass
@@ -31,14 +38,22 @@ class Manifest:
     last_ids: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
+    def to_json(self, root: str) -> str:
+        """Paths below `root` are stored relative to it, so a warehouse may be moved or mounted anywhere."""
+        fields = asdict(self)
+        for segment in chain.from_iterable(fields["segments"].values()):
+            segment["path"] = segment["path"].removeprefix(f"{root}/")
+        return json.dumps(fields)
 
     @classmethod
-    def from_json(cls, text: str) -> Manifest:
+    def from_json(cls, text: str, root: str) -> Manifest:
+        def table(key: Sequence[str] = (), **rest: Any) -> Table:
+            return Table(key=tuple(key), **rest)
+
+        def segment(path: str, **rest: Any) -> Segment:
+            return Segment(path if ":/" in path else f"{root}/{path}", **rest)
+
         fields = json.loads(text)
-        fields["tables"] = {name: Table(**table) for name, table in fields["tables"].items()}
-        fields["segments"] = {
-            name: [Segment(**segment) for segment in listed] for name, listed in fields["segments"].items()
-        }
+        fields["tables"] = {name: table(**each) for name, each in fields["tables"].items()}
+        fields["segments"] = {name: [segment(**each) for each in own] for name, own in fields["segments"].items()}
         return cls(**fields)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from loomhouse.functions.columns import aliased
 from loomhouse.operators.frames import conform, observed, small_frame
 from loomhouse.operators.numbering import with_new_ids
+from loomhouse.operators.upsert import without_keys
+from loomhouse.operators.winners import top_rows
 from loomhouse.schemas import Table
 from loomhouse.storage.files import Files
 from loomhouse.storage.manifest import Manifest, Segment
@@ -29,8 +31,10 @@ from loomhouse.storage.scratch import Scratch, shared_folder
 
 logger = logging.getLogger(__name__)
 
-# Until some table has this many rows, rewriting a table whole is cheaper than keeping many tiny partitions.
-PARTITION_FROM_ROWS = 50_000_000
+# Readers pay for amendments with a join, so those beyond this share of a partition's rows are folded into it.
+AMENDED_SHARE = 0.1
+MAX_SEGMENTS = 32
+_AMENDMENT = {"_action": "string", "_revision": "int"}
 _PARTITION = "part"
 _DATA_FOLDER = re.compile(r"/(?P<version>\d+)-[0-9a-f]{32}$")
 
@@ -74,12 +78,20 @@ class Snapshot:
 
     def _segments(self, table: Table, near: DataFrame | None = None) -> list[Segment]:
         segments = self.manifest.segments.get(table.name, [])
-        if near is None or all(segment.partition is None for segment in segments):
+        if near is None or not table.partition_by or not segments or not all(s.partition for s in segments):
             return segments
         touched = {row[0] for row in near.selectExpr(table.partition_by).distinct().collect()}
-        return [segment for segment in segments if segment.partition is None or segment.partition in touched]
+        return [segment for segment in segments if segment.partition in touched]
 
     def _read(self, table: Table, segments: list[Segment]) -> DataFrame:
+        rows = self._scan(table, [segment for segment in segments if not segment.amendments])
+        if amending := [segment for segment in segments if segment.amendments]:
+            changes = self._scan(table.with_columns(**_AMENDMENT), amending)
+            newest = top_rows(changes, table.key, [F.desc("_revision")], 1).where(F.col("_action") != "removed")
+            rows = without_keys(rows, changes, table.key).unionByName(newest.select(table.columns))
+        return rows
+
+    def _scan(self, table: Table, segments: list[Segment]) -> DataFrame:
         if not segments:
             return small_frame(self.spark, table.ddl, [])
         return self.spark.read.schema(table.ddl).parquet(*(segment.path for segment in segments))
@@ -142,57 +154,98 @@ class Transaction(Snapshot):
         touched = self._segments(table, near)
         return self._write(table, change(self._read(table, touched)), touched, metrics)
 
-    def compact(self, table: Table, max_segments: int) -> None:
-        """Rewrite the partitions that appends have scattered over more than `max_segments` folders."""
-        folders = Counter(segment.partition for segment in self._segments(table))
-        scattered = [each for each in self._segments(table) if folders[each.partition] > max_segments]
-        if scattered:
-            self._write(table, self._read(table, scattered).hint("rebalance"), scattered, {})
+    def amend(self, table: Table, changes: DataFrame, /, **metrics: Column) -> dict[str, Any]:
+        """Write only the changed rows of a table with a key, each with its `action`.
+
+        That is 'inserted', 'updated' or 'removed'. Readers lay the changes over the stored rows, until there
+        are enough of them to be worth folding in.
+        """
+        if not table.key:
+            raise ValueError(f"{table.name} has no key by which rows could be amended")
+        if not self._segments(table):
+            return self.append(table, changes, **metrics)
+        revisions = f"{table.name} revisions"
+        self.reserve_ids(revisions, self.last_id(revisions) + 1)
+        marks = {"_action": F.col("action"), "_revision": F.lit(self.last_id(revisions))}
+        values = self._write(table, changes.withColumns(marks), [], metrics, amending=True)
+        self.compact(table, MAX_SEGMENTS, AMENDED_SHARE)
+        return values
+
+    def compact(self, table: Table, max_segments: int, amended_share: float = 0) -> None:
+        """Rewrite the partitions with more than `max_segments` folders, or over that share of amendments.
+
+        A table that is not laid out as declared, such as an adopted one, is rewritten whole.
+        """
+        partitions = defaultdict(list)
+        for segment in self._segments(table):
+            partitions[segment.partition if table.partition_by else None].append(segment)
+
+        def is_untidy(own: list[Segment]) -> bool:
+            return len(own) > max_segments or sum(s.amendments - amended_share * s.rows for s in own) > 0
+
+        is_misplaced = table.partition_by and None in partitions
+        if untidy := [each for own in partitions.values() if is_misplaced or is_untidy(own) for each in own]:
+            rows = self._read(table, untidy)
+            self._write(table, rows if table.partition_by else rows.hint("rebalance"), untidy, {})
 
     def last_written(self, table: Table) -> DataFrame:
         """Only the rows of this run's latest write to the table."""
         return self._read(table, self._last_written[table.name])
 
     def _write(
-        self, table: Table, rows: DataFrame, replaced: list[Segment], metrics: dict[str, Column]
+        self,
+        table: Table,
+        rows: DataFrame,
+        replaced: list[Segment],
+        metrics: dict[str, Column],
+        amending: bool = False,
     ) -> dict[str, Any]:
         path = f"{self._warehouse.root}/{table.name}/{self.manifest.version}-{uuid.uuid4().hex}"
-        partitioned = table.partition_by is not None and self._is_large()
-        if partitioned:
+        folders = {_PARTITION: "string"} if table.partition_by else {}
+        stored = table.with_columns(**(_AMENDMENT if amending else {}), **folders)
+        if folders:
             # Unlike a repartition, a rebalance splits a partition that is too big for one task.
             rows = rows.withColumn(_PARTITION, F.expr(table.partition_by)).hint("rebalance", _PARTITION)
-        rows, seen = observed(rows, row_count=F.count("*"), **metrics)
-        folders = {_PARTITION: "string"} if partitioned else {}
-        conform(rows, table.with_columns(**folders)).write.partitionBy(*folders).parquet(path)
+        sizes = _sizes(amending)
+        rows, seen = observed(rows, **sizes, **metrics)
+        rows = conform(rows, stored)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*folders, table.sort_by)
+        rows.write.partitionBy(*folders).parquet(path)
+
         values = seen.get
-        written = self._partitions_in(path) if partitioned else [Segment(path, values["row_count"])]
-        self._record(table, [segment for segment in written if segment.rows], replaced)
+        written = [Segment(path, values["row_count"], None, values["amendments"])]
+        if folders:
+            counts = self.spark.read.schema(stored.ddl).parquet(path).groupBy(_PARTITION).agg(*aliased(sizes))
+            written = [
+                Segment(f"{path}/{_PARTITION}={name}", added, name, amendments)
+                for name, added, amendments in sorted(counts.collect())
+            ]
+        self._record(table, [segment for segment in written if segment.rows or segment.amendments], replaced)
         return values
 
-    def _partitions_in(self, path: str) -> list[Segment]:
-        sizes = self.spark.read.schema(f"{_PARTITION} string").parquet(path).groupBy(_PARTITION).count()
-        return [Segment(f"{path}/{_PARTITION}={name}", rows, name) for name, rows in sorted(sizes.collect())]
-
     def _record(self, table: Table, written: list[Segment], replaced: list[Segment]) -> None:
         gone = set(replaced)
         self.manifest.segments[table.name] = [s for s in self._segments(table) if s not in gone] + written
         self.manifest.tables[table.name] = table
         self._last_written[table.name] = written
 
-    def _is_large(self) -> bool:
-        return max(map(self.row_count, self.tables), default=0) >= self._warehouse.partition_from_rows
+
+def _sizes(amending: bool) -> dict[str, Column]:
+    """Aggregates for what written rows add to their table's size, and how many of them are amendments."""
+    if not amending:
+        return {"row_count": F.count("*"), "amendments": F.lit(0)}
+    added = F.count_if(F.col("_action") == "inserted") - F.count_if(F.col("_action") == "removed")
+    return {"row_count": added, "amendments": F.count("*")}
 
 
 class Warehouse:
     """The warehouse kept below `root`. Runs that write to it must follow one another."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, partition_from_rows: int = PARTITION_FROM_ROWS
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
-        self.partition_from_rows = partition_from_rows
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
@@ -206,7 +259,8 @@ class Warehouse:
         version = self._latest_version() if version is None else version
         if version == 0:
             return Snapshot(self.spark, Manifest())
-        return Snapshot(self.spark, Manifest.from_json(self.files.read_text(self._manifest_path(version))))
+        text = self.files.read_text(self._manifest_path(version))
+        return Snapshot(self.spark, Manifest.from_json(text, self.root))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -226,7 +280,7 @@ class Warehouse:
             yield transaction
         manifest = transaction.manifest
         try:
-            self.files.create_text(self._manifest_path(manifest.version), manifest.to_json())
+            self.files.create_text(self._manifest_path(manifest.version), manifest.to_json(self.root))
         except FileExistsError as error:
             raise ConcurrentRunError(f"{self.root} already has a version {manifest.version}") from error
 

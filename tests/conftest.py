@@ -28,15 +28,21 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """Enough rows for models to learn from and for sketches to be estimates."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -52,9 +58,3 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
-
-
-@pytest.fixture
-def partitioned_warehouse(spark, tmp_path) -> Warehouse:
-    """A warehouse that lays its tables out as a large one does."""
-    return Warehouse(spark, str(tmp_path / "partitioned"), partition_from_rows=0)

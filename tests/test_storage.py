@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from loomhouse.operators.frames import small_frame
 from loomhouse.plans.maintenance import compact_tables, unused_folders
 from loomhouse.schemas import Table
+from loomhouse.session import side_by_side
 from loomhouse.storage.files import Files
-from loomhouse.storage.scratch import Scratch, shared_folder
+from loomhouse.storage.scratch import Scratch, materialize, scratch_scope, shared_folder
 from loomhouse.storage.warehouse import ConcurrentRunError, Warehouse
 from tests.support import bag, final_plan
 
@@ -73,32 +76,32 @@ def test_the_latest_of_many_versions_is_found(warehouse):
         assert warehouse.snapshot().manifest.version == version
 
 
-def test_a_large_warehouse_rewrites_only_the_partitions_that_are_touched(spark, partitioned_warehouse):
-    append(partitioned_warehouse, ("01", 1), ("02", 2), ("02", 3))
-    files_before = set(partitioned_warehouse.read(SALES).inputFiles())
+def test_a_warehouse_rewrites_only_the_partitions_that_are_touched(spark, warehouse):
+    append(warehouse, ("01", 1), ("02", 2), ("02", 3))
+    files_before = set(warehouse.read(SALES).inputFiles())
     incoming = small_frame(spark, SALES.ddl, [("02", 4), ("03", 5)])
-    with partitioned_warehouse.transaction() as transaction:
+    with warehouse.transaction() as transaction:
         written = transaction.rewrite(SALES, near=incoming, change=incoming.unionByName)
 
-    after = partitioned_warehouse.snapshot()
+    after = warehouse.snapshot()
     untouched = files_before & set(after.read(SALES).inputFiles())
     assert {Path(path).parent.name for path in untouched} == {"part=01"}
     assert (written["row_count"], after.row_count(SALES)) == (4, 5)
     assert sorted(after.read(SALES).collect()) == [("01", 1), ("02", 2), ("02", 3), ("02", 4), ("03", 5)]
 
 
-def test_compaction_merges_scattered_partitions_and_keeps_the_rows(partitioned_warehouse):
+def test_compaction_merges_scattered_partitions_and_keeps_the_rows(warehouse):
     for row in [("01", 1), ("01", 2), ("01", 2), ("02", 3), ("02", 4)]:
-        append(partitioned_warehouse, row)
-    before = bag(partitioned_warehouse.read(SALES))
-    compact_tables(partitioned_warehouse, max_segments=2)
-    segments = partitioned_warehouse.snapshot().manifest.segments[SALES.name]
+        append(warehouse, row)
+    before = bag(warehouse.read(SALES))
+    compact_tables(warehouse, max_segments=2)
+    segments = warehouse.snapshot().manifest.segments[SALES.name]
     assert sorted(segment.partition for segment in segments) == ["01", "02", "02"]
-    assert bag(partitioned_warehouse.read(SALES)) == before
+    assert bag(warehouse.read(SALES)) == before
 
 
-def test_only_folders_that_no_kept_version_reads_are_listed_as_unused(spark, partitioned_warehouse):
-    warehouse, incoming = partitioned_warehouse, small_frame(spark, SALES.ddl, [("02", 3)])
+def test_only_folders_that_no_kept_version_reads_are_listed_as_unused(spark, warehouse):
+    incoming = small_frame(spark, SALES.ddl, [("02", 3)])
     append(warehouse, ("01", 1), ("02", 2))
     with pytest.raises(OSError, match="lost"), warehouse.transaction() as failing:
         failing.append(SALES, incoming)
@@ -114,6 +117,43 @@ def test_only_folders_that_no_kept_version_reads_are_listed_as_unused(spark, par
         assert list(unused_folders(warehouse, keep_versions=1)) == [replaced, abandoned]
 
 
+@pytest.mark.parametrize("reach", [os.symlink, shutil.copytree], ids=["link", "copy"])
+def test_a_warehouse_reached_by_another_path_reads_its_own_files_and_lists_none(spark, tmp_path, reach):
+    append(Warehouse(spark, str(tmp_path / "first")), ("01", 1), ("02", 2))
+    reach(tmp_path / "first", tmp_path / "second")
+    second = Warehouse(spark, str(tmp_path / "second"))
+    assert bag(second.read(SALES)) == {("01", 1): 1, ("02", 2): 1}
+    assert all("/second/" in path for path in second.read(SALES).inputFiles())
+    assert list(unused_folders(second, keep_versions=1)) == []
+
+
+@pytest.mark.parametrize("partition_by", [None, "concat('p', id % 2)"])
+def test_amendments_are_laid_over_the_stored_rows_until_they_are_folded_in(spark, warehouse, partition_by):
+    stock = Table("stock", {"id": "int", "amount": "int"}, partition_by, key=("id",))
+    expected = {}
+
+    def amend(*changes: tuple[int, int, str]) -> int:
+        with warehouse.transaction() as transaction:
+            transaction.amend(stock, small_frame(spark, f"{stock.ddl}, action string", changes))
+        expected.update({number: None if action == "removed" else amount for number, amount, action in changes})
+        rows = {row: 1 for row in expected.items() if row[1] is not None}
+        assert (bag(warehouse.read(stock)), transaction.row_count(stock)) == (rows, len(rows))
+        return sum(segment.amendments for segment in transaction.manifest.segments[stock.name])
+
+    assert amend(*((number, 0, "inserted") for number in range(100))) == 0
+    assert amend((1, 5, "updated"), (2, 0, "removed"), (200, 7, "inserted")) == 3
+    assert amend((1, 6, "updated"), (2, 8, "inserted"), (200, 0, "removed")) == 6
+    assert amend(*((number, 9, "updated") for number in range(10, 30))) == 0
+
+
+def test_a_scope_frees_the_scratch_tables_made_within_it_on_any_thread(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    lasting, before = materialize(spark.range(2)), set(shared.iterdir())
+    with scratch_scope(spark):
+        assert side_by_side(spark, lambda: materialize(spark.range(3)).count()) == [3]
+    assert (set(shared.iterdir()), lasting.count()) == (before, 2)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
