@@ -41,7 +41,7 @@ def merge_facts(
     """Upsert the order fact on its three ids and created date.
 
     The latest version of an order is the one with the greatest completion date, then status. Undated rows
-    cannot be recognised, so each is inserted. In a large warehouse only the months that come in are written.
+    cannot be recognised, so each is inserted. Only months with a fact to update or insert are written.
     """
     incoming = resolved.withColumn("conflicting", F.lit(False))
     if policy.on_duplicate is OnDuplicate.LATEST:

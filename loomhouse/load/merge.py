@@ -15,9 +15,9 @@ from loomhouse.functions.dates import wall_clock
 from loomhouse.operators.constraints import require_unique
 from loomhouse.operators.frames import observed
 from loomhouse.operators.joins import splittable_join
-from loomhouse.operators.upsert import upsert
+from loomhouse.operators.upsert import effective, upsert
 from loomhouse.schemas import Table
-from loomhouse.storage.warehouse import Transaction
+from loomhouse.storage.warehouse import AMENDED_SHARE, Transaction
 
 
 class OnDuplicate(StrEnum):
@@ -66,10 +66,11 @@ def merge(
 ) -> MergeCounts:
     """Upsert the table on `key`, overwriting `values`. Written rows get `run_time`, new ones an unused id.
 
-    Beside these columns, `incoming` has a flag `conflicting`.
+    Beside these columns, `incoming` has a flag `conflicting`. Only partitions with a row to write are
+    rewritten, and a table with a key of its own is merely amended if those rows are few.
     """
     id_column = table.columns[0]
-    incoming, seen = observed(incoming, conflicting_keys=F.count_if("conflicting"))
+    incoming, seen = observed(incoming, rows=F.count("*"), conflicting_keys=F.count_if("conflicting"))
     incoming = incoming.select(*key, *values, wall_clock(run_time).alias("load_dttm"))
     incoming = transaction.with_new_ids(incoming, id_column, sequence=id_column)
 
@@ -80,14 +81,25 @@ def merge(
         stored_keys = transaction.read(table, near=keyed).select(*key).distinct()
         require_unique(splittable_join(keyed, stored_keys, key), key, f"updates of {table.name}")
 
-    overwrite, if_changed = [*values, "load_dttm"], values if policy.changed_only else ()
-    written = transaction.rewrite(
-        table.with_columns(action="string") if policy.store_action else table,
-        near=keyed,
-        change=lambda stored: upsert(stored.drop("action"), incoming, key, overwrite, if_changed),
-        updated=F.count_if(F.col("action") == "updated"),
-        inserted=F.count_if(F.col("action") == "inserted"),
-    )
+    arriving = seen.get["rows"]
+    if policy.changed_only:
+        incoming = effective(incoming, transaction.read(table, near=keyed), key, values)
+        incoming = transaction.scratch.table(incoming)
+        keyed, arriving = incoming.where(all_present(key)), incoming.count()
+
+    def merged(stored: DataFrame) -> DataFrame:
+        if_changed = values if policy.changed_only else ()
+        return upsert(stored.drop("action"), incoming, key, [*values, "load_dttm"], if_changed)
+
+    target = table.with_columns(action="string") if policy.store_action else table
+    counts = {action: F.count_if(F.col("action") == action) for action in ("updated", "inserted")}
+    if not arriving and transaction.has(table):
+        written = dict.fromkeys(counts, 0)
+    elif table.key and arriving <= AMENDED_SHARE * transaction.row_count(table):
+        changes = merged(transaction.read(table, near=keyed)).where(F.col("action") != "kept")
+        written = transaction.amend(target, changes, **counts)
+    else:
+        written = transaction.rewrite(target, near=keyed, change=merged, **counts)
     return MergeCounts(
         table_name=table.name,
         updated_rows=written["updated"],

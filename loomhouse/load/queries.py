@@ -108,7 +108,7 @@ def _merged_dimension(folder: TableFolder, dimension: Dimension, run_time: datet
         # Repeats cannot change a key's winner. Leaving them in lets the scans skip all other columns.
         orders = wide_rows(read_extracts(folder))
         merge_dimension(transaction, dimension, orders, run_time, MergePolicy(store_action=True))
-    merged = warehouse.read(dimension.table.with_columns(action="string"))
+    merged = _with_actions(warehouse, dimension.table)
     return merged.select(*dimension.table.columns, _unless_inserted(dimension.id).alias("old_id"), "action")
 
 
@@ -117,9 +117,14 @@ def _merged_facts(folder: TableFolder, run_time: datetime, changed_only: bool) -
     warehouse = trial_warehouse(folder, [FACTS])
     with warehouse.transaction() as transaction:
         merge_facts(transaction, _resolved(folder), run_time, policy)
-    merged = warehouse.read(FACTS.with_columns(action="string"))
+    merged = _with_actions(warehouse, FACTS)
     return merged.select("order_id", _unless_inserted("order_id").alias("old_order_id"), *merged.columns[1:])
 
 
+def _with_actions(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Rows that the merge did not write have no stored action."""
+    return warehouse.read(table.with_columns(action="string")).fillna("kept", "action")
+
+
 def _unless_inserted(column: str) -> Column:
     return F.when(F.col("action") != "inserted", F.col(column))

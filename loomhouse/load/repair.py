@@ -14,10 +14,10 @@ from loomhouse.operators.joins import splittable_join
 from loomhouse.schemas import DIMENSIONS, FACT_KEY, FACTS, Dimension, Table
 from loomhouse.session import side_by_side
 from loomhouse.sources.star import Star
+from loomhouse.storage.scratch import materialize
 from loomhouse.storage.warehouse import Transaction, Warehouse
 
 SURVIVORS = Table("surviving_ids", {"entity": "string", "removed_id": "bigint", "surviving_id": "bigint"})
-_REPAIRED_FACTS = FACTS.with_columns(repointed="boolean")
 
 
 def collapse_duplicates(warehouse: Warehouse) -> DataFrame:
@@ -31,12 +31,12 @@ def collapse_duplicates(warehouse: Warehouse) -> DataFrame:
         removed = union_all(_removed_ids(transaction.read(each.table), each) for each in DIMENSIONS)
         transaction.append(SURVIVORS, removed)
         removed = transaction.last_written(SURVIVORS)
-        side_by_side(
+        repaired, *_ = side_by_side(
             warehouse.spark,
             partial(_repoint_facts, transaction, removed),
             *(partial(_drop_removed, transaction, dimension, removed) for dimension in DIMENSIONS),
         )
-    facts = _with_first_id(transaction.read(_REPAIRED_FACTS), FACT_KEY, "order_id")
+    facts = _with_first_id(repaired, FACT_KEY, "order_id")
     is_surplus = F.coalesce(F.col("order_id") > F.col("first_id"), F.lit(False))
     return facts.withColumn("surplus", is_surplus).drop("first_id")
 
@@ -74,11 +74,14 @@ def _drop_removed(transaction: Transaction, dimension: Dimension, removed: DataF
     transaction.replace(dimension.table, rows.join(_removed_from(dimension, removed), dimension.id, "anti"))
 
 
-def _repoint_facts(transaction: Transaction, removed: DataFrame) -> None:
+def _repoint_facts(transaction: Transaction, removed: DataFrame) -> DataFrame:
+    """Store the facts under the surviving ids, and return them with the flag `repointed`."""
     star = Star.read(transaction.base)
     facts = star.facts
     for dimension in DIMENSIONS:
         facts = star.hot_ids.join(facts, _removed_from(dimension, removed), [dimension.id], "left")
     new_ids = {each.id: F.coalesce(f"new_{each.id}", each.id) for each in DIMENSIONS}
     repointed = any_of(F.isnotnull(f"new_{each.id}") for each in DIMENSIONS)
-    transaction.replace(_REPAIRED_FACTS, facts.withColumns(new_ids | {"repointed": repointed}))
+    repaired = materialize(facts.withColumns(new_ids).select(*FACTS.columns, repointed.alias("repointed")))
+    transaction.replace(FACTS, repaired)
+    return repaired

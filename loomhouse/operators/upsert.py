@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomhouse.functions.columns import all_of, all_present
+from loomhouse.functions.columns import all_of, all_present, varies
 from loomhouse.operators.frames import fits_broadcast
 from loomhouse.operators.joins import null_safe_join, splittable_join
 
@@ -42,16 +42,28 @@ def upsert(
 
 
 def without_keys(stored: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key `other`, which holds each key once, does not hold. Null equals null."""
+    """The stored rows whose key `other` does not hold. Null equals null."""
     return null_safe_join(stored, other.select(*key), key, "left_anti")
 
 
+def effective(incoming: DataFrame, stored: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The incoming rows, less those whose `values` every stored row of their key already has."""
+    held = _of_keys_in(incoming, stored, key).groupBy(*key)
+    held = held.agg(F.when(~varies(values), F.min(F.struct(*values))).alias("_held"))
+    has_key = all_present(key)
+    compared = incoming.where(has_key).join(held, list(key), "left")
+    differing = compared.where(~F.equal_null("_held", F.struct(*values))).drop("_held")
+    return differing.unionByName(incoming.where(~has_key))
+
+
 def _unmatched(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    stored_keys, incoming_keys = stored.select(*key), incoming.select(*key)
-    if fits_broadcast(incoming_keys):
-        # A small batch picks out its keys during the scan, so that the stored table is never shuffled.
-        stored_keys = stored_keys.join(incoming_keys, list(key), "left_semi")
     # The anti join cannot be split, so neither copies of a stored key nor incoming null keys may enter it.
-    has_key = all_present(key)
+    has_key, stored_keys = all_present(key), _of_keys_in(incoming, stored.select(*key), key)
     unknown = incoming.where(has_key).join(stored_keys.distinct(), list(key), "left_anti")
     return unknown.unionByName(incoming.where(~has_key))
+
+
+def _of_keys_in(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A small batch picks out its keys during the scan, so that the stored table is never shuffled."""
+    keys = incoming.select(*key)
+    return stored.join(keys, list(key), "left_semi") if fits_broadcast(keys) else stored

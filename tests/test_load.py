@@ -18,7 +18,7 @@ from loomhouse.plans.nightly import load_and_refresh
 from loomhouse.plans.steps import Step
 from loomhouse.quality.integrity import check_star
 from loomhouse.report.tables import MARK_LOG, REPORT, log_mark
-from loomhouse.schemas import CRAFTSMAN, CUSTOMER, EXT_CUSTOMERS, EXT_ORDERS, FACTS, PRODUCT, S1_WIDE
+from loomhouse.schemas import CRAFTSMAN, CUSTOMER, EXT_CUSTOMERS, EXT_ORDERS, FACTS, PRODUCT, S1_WIDE, STAR_TABLES
 from loomhouse.sources.extracts import ACQUIRED_SITE, ORDER_SYSTEMS, read_extracts
 from loomhouse.sources.star import Star
 from loomhouse.sources.tables import TableFolder
@@ -117,8 +117,7 @@ def test_tables_cannot_be_adopted_over_existing_ones(spark, stocked, empty_dir):
         adopt_star(stocked, TableFolder(spark, empty_dir))
 
 
-def test_a_large_warehouse_leaves_other_months_alone_and_keeps_ids(partitioned_warehouse, deliver):
-    warehouse = partitioned_warehouse
+def test_a_load_leaves_other_months_alone_and_keeps_ids(warehouse, deliver):
     february = wide_order(2, order_created_date=date(2024, 2, 1))
     undated = wide_order(3, order_created_date=None)
     load_warehouse(deliver(wide_order(1), february, undated), warehouse, RUN_TIME)
@@ -134,6 +133,20 @@ def test_a_large_warehouse_leaves_other_months_alone_and_keeps_ids(partitioned_w
     assert len(bag(after.select("order_id"))) == 4
 
 
+def test_a_changed_only_load_writes_only_the_months_that_change(warehouse, deliver):
+    def files_written(day: int, *orders: dict) -> set[str]:
+        before = {path for table in STAR_TABLES for path in warehouse.read(table).inputFiles()}
+        load_warehouse(deliver(*orders), warehouse, datetime(2025, 1, day), MergePolicy(changed_only=True))
+        return {path for table in STAR_TABLES for path in warehouse.read(table).inputFiles()} - before
+
+    first, *others = (wide_order(month, order_created_date=date(2024, month, 1)) for month in (1, 2, 3))
+    assert len(files_written(1, first, *others)) == 6
+    assert files_written(2, first, *others) == set()
+    (path,) = files_written(3, first | {"order_status": "done"}, *others)
+    assert "/f_order/" in path and "2024-01" in path
+    assert bag(warehouse.read(FACTS).select("order_status")) == {("done",): 1, ("created",): 2}
+
+
 def test_a_stopped_backfill_goes_on_with_the_first_unpublished_year(spark, tmp_path, warehouse):
     days = [None, date(2023, 12, 31), date(2024, 1, 1)]
     orders = [wide_order(number, order_created_date=day) for number, day in enumerate(days)]
@@ -180,6 +193,7 @@ def test_a_repaired_warehouse_has_unique_keys_and_needs_no_second_repair(spark,
     before = failures()
     assert collapse_duplicates(warehouse).where("repointed").count() > 0
     after = failures()
+    assert FACTS in warehouse.snapshot().tables
 
     repeated = [(dimension.table.name, "repeated_key") for dimension in (CRAFTSMAN, CUSTOMER, PRODUCT)]
     assert [after[check] for check in repeated] == [0, 0, 0]
