@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,26 @@ from loomhouse.operators.frames import shuffle_partitions
 # is too small to matter.
 HOT_GROUPS = 1000
 HOT_FROM_ROWS = 200
+# Ids are written into a scan's filter up to the first number, and broadcast up to the second: about 50 MB.
+MAX_LISTED_IDS = 1000
+MAX_BROADCAST_IDS = 2_000_000
+
+Sieve = Callable[[DataFrame], DataFrame]
+
+
+def sieve(ids: DataFrame, count: int) -> Sieve:
+    """A cheap first cut of tables to the rows with one of the `count` ids, ahead of any shuffle.
+
+    A few ids even let the scan of sorted files skip most of them. Too many ids let all rows through, so a
+    join must follow.
+    """
+    (column,) = ids.columns
+    if count <= MAX_LISTED_IDS:
+        listed = F.col(column).isin([value for (value,) in ids.collect()])
+        return lambda rows: rows.where(listed)
+    if count <= MAX_BROADCAST_IDS:
+        return lambda rows: rows.join(F.broadcast(ids), column, "left_semi")
+    return lambda rows: rows
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:

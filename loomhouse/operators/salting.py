@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import all_of, all_present
 from loomhouse.operators.frames import fits_broadcast, shuffle_partitions
+from loomhouse.operators.joins import splittable_join
 
 # The sample only decides which keys get salted. Every row is joined, and no result depends on it.
 SAMPLE_SHARE = 0.01
@@ -29,8 +30,8 @@ def sample_of(table: DataFrame) -> DataFrame:
 class HotKeys:
     """Joins on any of the `keys` for the table that `sample` was drawn from, or for rows derived from it.
 
-    A key value is hot if its rows alone are more than one core's fair share of the join. The sample is read
-    once, and only when a join first meets a lookup that is too large to be broadcast.
+    A key value is hot if its rows alone are more than half a shuffle partition's fair share of the join. The
+    sample is read once, and only when a join first meets a lookup that is too large to be broadcast.
     """
 
     def __init__(self, sample: DataFrame, keys: Sequence[Sequence[str]], spread_by: str) -> None:
@@ -43,9 +44,11 @@ class HotKeys:
 
         Only the lookup rows of hot values are copied, once per salt. The key has one type on both sides.
         """
+        if fits_broadcast(lookup):
+            return rows.join(lookup, list(key), how)
         hot = [] if rows.isStreaming or fits_broadcast(lookup.select(*key)) else self._hashes[tuple(key)]
         if not hot:
-            return rows.join(lookup, list(key), how)
+            return splittable_join(rows, lookup, key, how)
         if rows.select(*key).dtypes != lookup.select(*key).dtypes:
             raise TypeError(f"the two sides of a salted join differ in the type of ({', '.join(key)})")
 
@@ -71,8 +74,7 @@ class HotKeys:
         frequent = counts.where(F.col("count") >= MIN_SIGHTINGS)
         largest = frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + len(self._keys))
         sampled = max((count for _, _, count in largest), default=0)
-        cores = self._sample.sparkSession.sparkContext.defaultParallelism
-        hot_from = sampled / min(cores, shuffle_partitions(self._sample))
+        hot_from = sampled / (2 * shuffle_partitions(self._sample))
         hot = {key: [] for key in self._keys}
         for index, value, count in largest:
             if value is not None and count >= hot_from:

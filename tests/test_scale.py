@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loomhouse.load.facts import resolve_keys
 from loomhouse.operators.frames import small_frame
-from loomhouse.operators.joins import splittable_join
+from loomhouse.operators.joins import MAX_BROADCAST_IDS, sieve, splittable_join
 from loomhouse.operators.salting import HotKeys, sample_of
 from loomhouse.operators.upsert import upsert
 from loomhouse.operators.winners import top_rows
@@ -100,6 +100,27 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
         hot_keys.join(rows, lookup.withColumn("key", F.col("key").cast("int")), ["key"], how)
 
 
+def test_a_key_with_a_tenth_of_the_rows_is_spread_however_few_cores_there_are(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    rows = spark.range(40_000).selectExpr("id", "if(id % 10 = 0, 0, id) AS key")
+    counts = rows.groupBy("key").count()
+    assert largest_task_share(HotKeys(sample_of(rows), [["key"]], "id").join(rows, counts, ["key"])) < 0.06
+
+
+def test_a_hot_key_that_the_sample_missed_can_still_be_split(skewed):
+    facts = skewed.read(FACTS)
+    unaware = HotKeys(facts.limit(0), [["customer_id"]], "order_id")
+    assert SPLIT_JOIN in final_plan(unaware.join(facts, facts.groupBy("customer_id").count(), ["customer_id"], "left"))
+
+
+@pytest.mark.parametrize(("count", "sign"), [(3, "In(customer_id"), (5000, "BroadcastHashJoin")])
+def test_a_sieve_cuts_rows_before_any_shuffle(spark, skewed, count, sign):
+    facts, ids = skewed.read(FACTS), spark.range(3).toDF("customer_id")
+    plan = final_plan(sieve(ids, count)(facts))
+    assert sign in plan and "hashpartitioning" not in plan
+    assert sieve(ids, MAX_BROADCAST_IDS + 1)(facts) is facts
+
+
 def test_lookups_that_are_broadcast_are_not_salted(spark, skewed):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert "_salt" not in final_plan(Star.read(skewed).orders())
