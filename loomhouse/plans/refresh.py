@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomhouse.operators.frames import observed
+from loomhouse.operators.joins import Sieve, sieve
 from loomhouse.plans.steps import Step, StepListener, log_step
 from loomhouse.report.delta import changed_since, delta_orders, newest_dimension_load, newest_load
 from loomhouse.report.measures import REPORT_KEY
@@ -98,8 +99,11 @@ def refresh_report(
         stored, customers = StoredRows(), 0
         if found["orders"]:
             touched = delta.select("customer_id").distinct()
-            rows = _rows_to_store(star, delta, transaction.read(REPORT), mark, policy.favourites_from)
-            stored, customers = side_by_side(spark, lambda: store_rows(transaction, rows), touched.count)
+            customers = touched.count()
+            of_touched = sieve(touched, customers)
+            report = of_touched(transaction.read(REPORT))
+            rows = _rows_to_store(star, of_touched, delta, report, mark, policy.favourites_from)
+            stored = store_rows(transaction, rows, of_touched)
         status = RefreshStatus(run_date, mark, found["day"] or run_date, found["orders"], customers, *stored)
         on_step(Step.REPORT_WRITTEN, status)
 
@@ -114,7 +118,7 @@ def refresh_report(
 
 
 def _rows_to_store(
-    star: Star, delta: DataFrame, report: DataFrame, mark: date, scope: FavouritesFrom
+    star: Star, of_touched: Sieve, delta: DataFrame, report: DataFrame, mark: date, scope: FavouritesFrom
 ) -> DataFrame:
     """Customers already in the report are recomputed from all their orders, new ones from the delta.
 
@@ -123,10 +127,11 @@ def _rows_to_store(
     recomputed = delta.select("customer_id", "customer_load_dttm").distinct()
     if scope is FavouritesFrom.DELTA:
         recomputed = recomputed.join(report, "customer_id", "left_semi")
-    history = star.with_facts(star.hot_ids.join(star.facts, recomputed, ["customer_id"])).purchases()
+    their_facts = star.hot_ids.join(of_touched(star.facts), recomputed, ["customer_id"])
+    history = star.with_facts(their_facts).purchases()
     orders = delta.unionByName(history.where(~changed_since(mark)).select(_DELTA_COLUMNS))
     return report_rows(
-        star.customers,
+        of_touched(star.customers),
         orders,
         favourites_from=delta if scope is FavouritesFrom.DELTA else orders,
         favourites_per=REPORT_KEY if scope is FavouritesFrom.MONTH else ["customer_id"],

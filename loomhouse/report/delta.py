@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import any_of
 from loomhouse.functions.dates import midnight
-from loomhouse.operators.frames import fits_broadcast, union_all
-from loomhouse.operators.joins import with_group_summary
+from loomhouse.operators.frames import union_all
+from loomhouse.operators.joins import MAX_BROADCAST_IDS, with_group_summary
 from loomhouse.schemas import DIMENSIONS, FACTS
 from loomhouse.sources.star import Star
 from loomhouse.storage.scratch import materialize
 
 # The mark of an empty log.
 FIRST_MARK = date(1900, 1, 1)
-# Changed dimension ids are broadcast only up to this many, about 50 MB as hash tables.
-MAX_BROADCAST_IDS = 2_000_000
 
 ORDER_DETAILS = (
     "order_id",
@@ -59,11 +57,10 @@ def changed_since(mark: date) -> Column:
 def delta_orders(star: Star, mark: date, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """The orders changed since the mark.
 
-    The condition spans four tables, so Spark would join every fact before testing it. If the dimensions are
-    large but few of their rows changed, those ids weed out the unchanged facts before any is shuffled.
+    The condition spans four tables, so Spark would join every fact before testing it. Instead the scan picks
+    out the newer facts, and older ones are read only if a dimension changed, to be weeded out by its ids.
     """
-    load_times = (rows.select(each.id, "load_dttm") for each, rows in star.dimensions.items())
-    if mark > FIRST_MARK and not all(map(fits_broadcast, load_times)):
+    if mark > FIRST_MARK:
         star = star.with_facts(_possibly_changed_facts(star, mark, max_broadcast_ids))
     return star.orders().where(changed_since(mark))
 
@@ -81,10 +78,15 @@ def delta_with_counts(star: Star, mark: date) -> DataFrame:
 def _possibly_changed_facts(star: Star, mark: date, max_broadcast_ids: int) -> DataFrame:
     is_newer = F.col("load_dttm") > midnight(mark)
     changed = {each.id: rows.where(is_newer).select(each.id) for each, rows in star.dimensions.items()}
-    if union_all(ids.toDF("id") for ids in changed.values()).count() > max_broadcast_ids:
+    columns = union_all(ids.select(F.lit(column).alias("column")) for column, ids in changed.items())
+    counts = dict(columns.groupBy("column").count().collect())
+    if not counts:
+        return star.facts.where(is_newer)
+    if sum(counts.values()) > max_broadcast_ids:
         return star.facts
-    facts = star.facts
-    for column, ids in changed.items():
-        facts = facts.join(F.broadcast(ids.withColumn(f"{column}_changed", F.lit(True))), column, "left")
-    any_dimension_changed = any_of(F.col(f"{column}_changed") for column in changed)
-    return facts.where(is_newer | any_dimension_changed).select(*FACTS.columns)
+    older = star.facts.where(~is_newer | F.isnull("load_dttm"))
+    for column in sorted(counts):
+        flagged = changed[column].withColumn(f"{column}_changed", F.lit(True))
+        older = older.join(F.broadcast(flagged), column, "left")
+    dragged_in = older.where(any_of(F.col(f"{column}_changed") for column in counts))
+    return star.facts.where(is_newer).unionByName(dragged_in.select(*FACTS.columns))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions.money import MONEY, PRICE
 from loomhouse.operators.constraints import VIOLATIONS, RowRules, require_unique
-from loomhouse.operators.upsert import without_keys
+from loomhouse.operators.joins import Sieve, null_safe_join
 from loomhouse.report.delta import FIRST_MARK
 from loomhouse.report.measures import MEDIAN_DAYS, REPORT_KEY, STATUS_COUNTS
 from loomhouse.schemas import CUSTOMER_COLUMNS, Table
@@ -29,11 +29,11 @@ _CONTENT = {
     **dict.fromkeys(STATUS_COUNTS, "bigint"),
     "report_period": "string",
 }
-REPORT = Table("customer_report", {"id": "bigint"} | _CONTENT)
+REPORT = Table("customer_report", {"id": "bigint"} | _CONTENT, sort_by="customer_id", key=REPORT_KEY)
 # A month has no median until one of its orders is completed.
 REPORT_RULES = RowRules(Table(REPORT.name, _CONTENT), nullable=["median_time_order_completed"])
 # Wide enough for the values that overflow the report.
-QUARANTINE = Table("customer_report_quarantine", _CONTENT).with_columns(
+QUARANTINE = Table("customer_report_quarantine", _CONTENT, key=REPORT_KEY).with_columns(
     customer_money=MONEY, avg_price_order=PRICE, violations=VIOLATIONS
 )
 MARK_LOG = Table("customer_report_marks", {"id": "bigint", "load_dttm": "date"})
@@ -64,36 +64,40 @@ def log_mark(transaction: Transaction, mark: date) -> None:
     transaction.log(MARK_LOG, (entry_id, mark))
 
 
-def store_rows(transaction: Transaction, rows: DataFrame) -> StoredRows:
+def store_rows(transaction: Transaction, rows: DataFrame, of_their_customers: Sieve) -> StoredRows:
     """Upsert candidate rows by customer and month, after checking them against the table's rules.
 
-    Stored rows keep their ids. A refused row leaves its stored version alone and waits in the quarantine
-    until a later refresh brings a newer candidate for that month.
+    Only these rows are written, and stored ones keep their ids. A refused row leaves its stored version alone
+    and waits in the quarantine until a later refresh brings a newer candidate for that month.
     """
     checked = rows.select(*_CONTENT, REPORT_RULES.are_broken().alias("is_refused"))
+    # The sequence starts above every stored id, so only the new ones need checking against each other.
     candidates = transaction.with_new_ids(checked, "id", sequence=REPORT.name)
-    require_unique(transaction.read(REPORT).select("id").union(candidates.select("id")), ["id"], REPORT.name)
-    (inserted, updated), refused = side_by_side(
+    stored, waiting = (of_their_customers(transaction.read(table)) for table in (REPORT, QUARANTINE))
+    (inserted, updated), refused, _ = side_by_side(
         transaction.spark,
-        lambda: _store_accepted(transaction, candidates),
-        lambda: _store_refused(transaction, candidates),
+        lambda: _store_accepted(transaction, candidates, stored),
+        lambda: _store_refused(transaction, candidates, waiting),
+        lambda: require_unique(candidates, ["id"], REPORT.name),
     )
     return StoredRows(inserted, updated, refused)
 
 
-def _store_accepted(transaction: Transaction, candidates: DataFrame) -> tuple[int, int]:
-    # Keys are unique and all values are replaced, so each side needs no more of the other than key and id.
-    stored, rows_before = transaction.read(REPORT), transaction.row_count(REPORT)
-    accepted = candidates.where(~F.col("is_refused"))
+def _store_accepted(transaction: Transaction, candidates: DataFrame, stored: DataFrame) -> tuple[int, int]:
     old_ids = stored.select(*REPORT_KEY, F.col("id").alias("old_id"))
-    newer = accepted.join(old_ids, list(REPORT_KEY), "left").withColumn("id", F.coalesce("old_id", "id"))
-    report = without_keys(stored, accepted, REPORT_KEY).unionByName(newer, allowMissingColumns=True)
-    written = transaction.replace(REPORT, report, updated=F.count("old_id"))
-    return written["row_count"] - rows_before, written["updated"]
-
-
-def _store_refused(transaction: Transaction, candidates: DataFrame) -> int:
-    waiting = without_keys(transaction.read(QUARANTINE), candidates, REPORT_KEY)
-    refused = candidates.where("is_refused").withColumn("violations", REPORT_RULES.violations())
-    quarantine = waiting.unionByName(refused, allowMissingColumns=True)
-    return transaction.replace(QUARANTINE, quarantine, refused=F.count("is_refused"))["refused"]
+    accepted = candidates.where(~F.col("is_refused")).join(old_ids, list(REPORT_KEY), "left")
+    is_new = F.isnull("old_id")
+    changes = {"id": F.coalesce("old_id", "id"), "action": F.when(is_new, "inserted").otherwise("updated")}
+    written = transaction.amend(REPORT, accepted.withColumns(changes), new=F.count_if(is_new), old=F.count("old_id"))
+    return written["new"], written["old"]
+
+
+def _store_refused(transaction: Transaction, candidates: DataFrame, waiting: DataFrame) -> int:
+    is_refused, is_waiting = F.col("is_refused"), F.isnotnull("waiting")
+    action = F.when(~is_refused, "removed").when(is_waiting, "updated").otherwise("inserted")
+    changes = (
+        null_safe_join(candidates, waiting.select(*REPORT_KEY, F.lit(True).alias("waiting")), REPORT_KEY, "left")
+        .where(is_refused | is_waiting)
+        .withColumns({"violations": REPORT_RULES.violations(), "action": action})
+    )
+    return transaction.amend(QUARANTINE, changes, refused=F.count_if(is_refused))["refused"]

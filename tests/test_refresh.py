@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 import pytest
 
+from loomhouse.plans.maintenance import compact_tables
 from loomhouse.plans.refresh import REFRESH_LOG, FavouritesFrom, RefreshPolicy, refresh_report
 from loomhouse.report.delta import delta_orders
 from loomhouse.report.tables import MARK_LOG, QUARANTINE, REPORT
@@ -91,6 +92,33 @@ def test_refreshing_from_history_gives_what_a_rebuild_does(spark, sample_dir, wa
     assert bag(refused, ["violations"]) == bag(warehouse.read(QUARANTINE), ["violations"])
 
 
+def test_one_changed_order_writes_only_its_customers_rows(warehouse, star_of):
+    customers, facts = list(map(customer, range(60))), [fact(10 + n, customer_id=n) for n in range(60)]
+    refresh_report(star_of(facts, customers), warehouse, RUN_DATE)
+    before = set(warehouse.read(REPORT).inputFiles())
+    refresh_report(star_of([*facts, SOAP], customers), warehouse, RUN_DATE)
+
+    after = set(warehouse.read(REPORT).inputFiles())
+    assert before < after
+    assert bag(warehouse.spark.read.parquet(*after - before).select("customer_id")) == {(1,): 2}
+    refreshed = bag(warehouse.read(REPORT))
+    assert refreshed.total() == warehouse.snapshot().row_count(REPORT) == 61
+    assert report(warehouse, "top_product_category")[1, "2024-01"] == ("soap",)
+
+    compact_tables(warehouse)
+    assert "Join" not in final_plan(warehouse.read(REPORT))
+    assert bag(warehouse.read(REPORT)) == refreshed
+
+
+@pytest.mark.parametrize(("customer_loaded", "fact_scans"), [(LOADED, 1), (LATER, 2)])
+def test_older_facts_are_scanned_only_if_a_dimension_changed(spark, star_of, customer_loaded, fact_scans):
+    delta = delta_orders(star_of([*TOYS, SOAP], [customer(1, load_dttm=customer_loaded)]), LOADED.date())
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        scans = [line for line in final_plan(delta).splitlines() if "f_order.parquet" in line]
+    assert len(scans) == fact_scans
+    assert "GreaterThan(load_dttm,2024-03-01" in scans[0]
+
+
 def test_an_empty_delta_changes_nothing_and_logs_the_run_date(warehouse, star_of):
     star = star_of(TOYS)
     refresh_report(star, warehouse, RUN_DATE)
