@@ -17,7 +17,7 @@ from loomhouse.operators.joins import splittable_join
 from loomhouse.operators.upsert import without_keys
 from loomhouse.report import measures
 from loomhouse.report.measures import REPORT_KEY
-from loomhouse.schemas import FACTS, PRODUCT, Table
+from loomhouse.schemas import FACTS, PRODUCT, Table, by_bucket
 from loomhouse.sources.star import Star, read_dimensions, with_products
 from loomhouse.sources.tables import Feeds
 from loomhouse.storage.warehouse import Transaction
@@ -62,7 +62,7 @@ HOURLY_LOADS = Table(
     },
 )
 CATEGORY_DEMAND = Table("category_demand", {"window_end": "date", "product_type": "string"} | _SPEND)
-DAILY_SPEND = Table("daily_spend", {"customer_id": "bigint", "day": "date"} | _SPEND)
+DAILY_SPEND = Table("daily_spend", {"customer_id": "bigint", "day": "date"} | _SPEND, by_bucket("customer_id"))
 MILESTONES = Table(
     "spend_milestones",
     {
@@ -72,6 +72,7 @@ MILESTONES = Table(
         "total_money": MONEY,
         "count_order": "bigint",
     },
+    partition_by=by_bucket("customer_id"),
 )
 
 
@@ -145,10 +146,14 @@ def milestones_job(feeds: Feeds, milestones: Sequence[int] = SPEND_MILESTONES) -
         transaction.append(DAILY_SPEND, _daily_spend(with_products(batch, priced), "customer_id"))
         new = transaction.last_written(DAILY_SPEND)
         touched = new.select("customer_id").distinct()
-        earlier = splittable_join(transaction.base.read(DAILY_SPEND), touched, ["customer_id"], "left_semi")
+        earlier = transaction.base.read(DAILY_SPEND, near=new)
+        earlier = splittable_join(earlier, touched, ["customer_id"], "left_semi")
         reached = _reached(new.unionByName(_summed_spend(earlier, "customer_id", "day")), milestones)
-        others = without_keys(transaction.read(MILESTONES), touched, ["customer_id"])
-        transaction.replace(MILESTONES, others.unionByName(reached))
+        transaction.rewrite(
+            MILESTONES,
+            near=new,
+            change=lambda stored: without_keys(stored, touched, ["customer_id"]).unionByName(reached),
+        )
 
     return StreamJob("milestones", feeds.stream(FACTS).where(is_done() & is_dated()), revise)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from loomhouse.schemas import (
     S2_ORDERS,
     WIDE_COLUMNS,
     Table,
+    by_bucket,
 )
 from loomhouse.session import side_by_side
 from loomhouse.sources.extracts import ORDER_SYSTEMS, S2_LISTING, read_extracts, wide_rows
@@ -38,18 +40,26 @@ def _wide(*columns: str) -> dict[str, str]:
 STREAMED_ORDERS = Table("streamed_orders", WIDE_COLUMNS | {"row_digest": "binary"}, BY_CREATED_MONTH)
 
 SEEN_ORDERS = Table(
-    "s2_seen_orders", _wide("order_id", "order_created_date", "order_status", "customer_id", *S2_LISTING.key)
+    "s2_seen_orders",
+    _wide("order_id", "order_created_date", "order_status", "customer_id", *S2_LISTING.key),
+    partition_by=by_bucket(*S2_LISTING.key),
 )
 SEEN_LISTINGS = Table(
     "s2_seen_listings",
     _wide(*S2_LISTING.key, "craftsman_email", "product_name", "product_type", "product_price"),
+    partition_by=by_bucket(*S2_LISTING.key),
 )
 LISTED_ORDERS = Table("s2_listed_orders", SEEN_ORDERS.types | SEEN_LISTINGS.types)
 
 _CUSTOMER_VERSION = ("order_created_date", *CUSTOMER.values)
 CUSTOMER_VERSIONS = Table(
-    "newest_customer_versions", _wide(*CUSTOMER.key, *_CUSTOMER_VERSION) | {"in_last_batch": "boolean"}
+    "newest_customer_versions",
+    _wide(*CUSTOMER.key, *_CUSTOMER_VERSION),
+    partition_by=by_bucket(*CUSTOMER.key),
+    key=CUSTOMER.key,
 )
+# The stream lays the dimension out in the same buckets, so that a batch reads only those of its own keys.
+_BUCKETED_CUSTOMER = replace(CUSTOMER, table=replace(CUSTOMER.table, partition_by=by_bucket(*CUSTOMER.key)))
 NAMELESS_ORDERS = Table("orders_without_customer_key", WIDE_COLUMNS)
 
 ORDER_STATES = Table(
@@ -93,8 +103,9 @@ def listing_join_job(feeds: Feeds) -> StreamJob:
             lambda: transaction.append(SEEN_ORDERS, batch.where(is_order).select(SEEN_ORDERS.columns)),
             lambda: transaction.append(SEEN_LISTINGS, batch.where(~is_order).select(SEEN_LISTINGS.columns)),
         )
-        of_new_orders = transaction.last_written(SEEN_ORDERS).join(transaction.read(SEEN_LISTINGS), key)
-        of_old_orders = transaction.base.read(SEEN_ORDERS).join(transaction.last_written(SEEN_LISTINGS), key)
+        new_orders, new_listings = map(transaction.last_written, (SEEN_ORDERS, SEEN_LISTINGS))
+        of_new_orders = new_orders.join(transaction.read(SEEN_LISTINGS, near=new_orders), key)
+        of_old_orders = transaction.base.read(SEEN_ORDERS, near=new_listings).join(new_listings, key)
         transaction.append(LISTED_ORDERS, of_new_orders.unionByName(of_old_orders))
 
     orders = feeds.stream(S2_ORDERS).select(*SEEN_ORDERS.columns, F.lit(True).alias("is_order"))
@@ -108,19 +119,23 @@ def customer_upsert_job(feeds: Feeds, clock: Callable[[], datetime] = datetime.n
     The dimension does not say which order its values came from, so the newest version of each customer is
     kept beside it. A late row loses against that and cannot bring back an old address.
     """
-    has_key = all_present(CUSTOMER.key)
+    key, has_key = list(CUSTOMER.key), all_present(CUSTOMER.key)
 
     def upsert_customers(batch: DataFrame, transaction: Transaction) -> None:
-        arrived = batch.where(has_key).select(*CUSTOMER.key, *_CUSTOMER_VERSION, F.lit(True).alias("arrived"))
-        versions = transaction.read(CUSTOMER_VERSIONS).unionByName(arrived, allowMissingColumns=True)
-        newest = greatest_row(versions, CUSTOMER.key, _CUSTOMER_VERSION, in_last_batch=F.count("arrived") > 0)
-        side_by_side(
+        arrived, _ = side_by_side(
             transaction.spark,
-            lambda: transaction.replace(CUSTOMER_VERSIONS, newest),
+            lambda: transaction.scratch.table(greatest_row(batch.where(has_key), key, _CUSTOMER_VERSION)),
             lambda: transaction.append(NAMELESS_ORDERS, batch.where(~has_key)),
         )
-        winners = transaction.read(CUSTOMER_VERSIONS).where("in_last_batch")
-        merge_dimension(transaction, CUSTOMER, winners, clock())
+        known = transaction.read(CUSTOMER_VERSIONS, near=arrived).join(arrived, key, "left_semi")
+        versions = known.withColumn("known", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
+        action = F.when(F.count("known") > 0, "updated").otherwise("inserted")
+        winners = transaction.scratch.table(greatest_row(versions, key, _CUSTOMER_VERSION, action=action))
+        side_by_side(
+            transaction.spark,
+            lambda: transaction.amend(CUSTOMER_VERSIONS, winners),
+            lambda: merge_dimension(transaction, _BUCKETED_CUSTOMER, winners, clock()),
+        )
 
     return StreamJob("customer_upsert", feeds.stream(S1_WIDE), upsert_customers)
 

@@ -12,15 +12,15 @@ from pyspark.errors import StreamingQueryException
 
 from loomhouse.load.adoption import adopt_star
 from loomhouse.registry import STREAMS
-from loomhouse.schemas import CUSTOMER, FACTS, PRODUCT, S1_WIDE, S2_LISTINGS, S2_ORDERS
+from loomhouse.schemas import CRAFTSMAN, CUSTOMER, FACTS, PRODUCT, S1_WIDE, S2_LISTINGS, S2_ORDERS
 from loomhouse.session import settings
 from loomhouse.sources.extracts import ORDER_SYSTEMS
 from loomhouse.sources.tables import TableFolder
 from loomhouse.statements import statement
-from loomhouse.storage.warehouse import Warehouse
+from loomhouse.storage.warehouse import Snapshot, Warehouse
 from loomhouse.streaming import facts, orders
 from tests.awkward import awkward_tables
-from tests.rows import customer, fact, product, wide_order
+from tests.rows import craftsman, customer, fact, product, wide_order
 from tests.support import assert_matches_sql, bag, write_tables
 
 ORDER_TABLES = [system.orders for system in ORDER_SYSTEMS]
@@ -40,7 +40,7 @@ class CrashingWarehouse(Warehouse):
     """Fails its first transaction just before it is published, and its second just after."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse.spark, warehouse.root, warehouse.partition_from_rows)
+        super().__init__(warehouse.spark, warehouse.root)
         self._attempts = count()
 
     @contextmanager
@@ -53,9 +53,7 @@ class CrashingWarehouse(Warehouse):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_shuffled_batches_and_crashes_neither_lose_nor_double_rows(
-    spark, tmp_path, partitioned_warehouse, name
-):
+def test_shuffled_batches_and_crashes_neither_lose_nor_double_rows(spark, tmp_path, warehouse, name):
     streamed, result, expected = CASES[name]
     tables, folder = awkward_tables(), tmp_path / "arriving"
     for table in streamed:
@@ -64,20 +62,43 @@ def test_shuffled_batches_and_crashes_neither_lose_nor_double_rows(
     job = STREAMS[name](TableFolder(spark, str(folder)))
 
     write_tables(folder, {table: tables[table][0::3] for table in streamed})
-    job.catch_up(partitioned_warehouse)
+    job.catch_up(warehouse)
 
     write_tables(folder, {table: tables[table][1::3] for table in streamed})
-    crashing = CrashingWarehouse(partitioned_warehouse)
+    crashing = CrashingWarehouse(warehouse)
     for moment in ("before", "after"):
         with pytest.raises(StreamingQueryException, match=f"crashed {moment}"):
             job.catch_up(crashing)
 
     write_tables(folder, {table: tables[table][2::3] for table in streamed})
-    published = job.catch_up(partitioned_warehouse)
+    published = job.catch_up(warehouse)
     assert published.manifest.version == 3
     assert_matches_sql(published.read(result).drop("row_digest"), str(folder), statement(expected))
 
 
+@pytest.mark.parametrize("name", ["staging", "listing_join", "customer_upsert", "monthly_measures", "milestones"])
+def test_a_batch_of_one_row_neither_rereads_nor_rewrites_the_state(spark, tmp_path, warehouse, monkeypatch, name):
+    def order(number: int, **changes) -> dict:
+        day = date(2023 + number % 24 // 12, number % 12 + 1, 1)
+        finished = wide_order(number, buyer=number, order_status="done", order_created_date=day)
+        return finished | product(number, "600") | changes
+
+    def size(segments) -> int:
+        return sum(segment.amendments or segment.rows for segment in segments)
+
+    arriving = (S1_WIDE, S2_ORDERS, S2_LISTINGS, FACTS)
+    tables = dict.fromkeys((*arriving, CUSTOMER.table, PRODUCT.table), list(map(order, range(1000))))
+    job = STREAMS[name](TableFolder(spark, write_tables(tmp_path / "in", tables | {CRAFTSMAN.table: [craftsman(1)]})))
+    before = set().union(*job.catch_up(warehouse).manifest.segments.values())
+
+    scanned, scan = set(), Snapshot._scan
+    monkeypatch.setattr(Snapshot, "_scan", lambda *arguments: scanned.update(arguments[-1]) or scan(*arguments))
+    write_tables(tmp_path / "in", dict.fromkeys(arriving, [order(7, order_id=5000, customer_address="new")]))
+    after = set().union(*job.catch_up(warehouse).manifest.segments.values())
+    assert 0 < size(scanned & before) < size(before) / 10
+    assert 0 < size(after - before) < size(before) / 20
+
+
 def test_a_late_order_cannot_bring_back_an_old_address(spark, tmp_path, warehouse):
     def order(buyer: int, day: int, address: str) -> dict:
         return wide_order(day, buyer, order_created_date=date(2024, 5, day), customer_address=address)
