@@ -33,6 +33,12 @@ def places(lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
 
 
+def entries_of(rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The positions of all values of the given rows."""
+    lengths = bounds[rows + 1] - bounds[rows]
+    return np.repeat(bounds[rows], lengths) + places(lengths)
+
+
 def group_starts(*keys: np.ndarray) -> np.ndarray:
     """Whether each entry differs from the one before it in any key."""
     differs = np.ones(len(keys[0]), dtype=bool)

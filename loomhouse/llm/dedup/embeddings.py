@@ -22,7 +22,7 @@ from loomhouse.llm.arrays import as_binaries, bounds_of, list_values, row_sums,
 from loomhouse.llm.frames import LeanScratch, least_in_component, long_id
 from loomhouse.llm.vectors import distinct_vectors
 from loomhouse.operators.components import connected_components
-from loomhouse.operators.frames import shuffle_partitions
+from loomhouse.operators.frames import in_every, shuffle_partitions
 from loomhouse.operators.joins import splittable_join
 from loomhouse.storage.scratch import scratch_scope
 
@@ -56,7 +56,8 @@ def similar_vector_groups(vectors: DataFrame, threshold: float = 0.95, block_row
 
         least = least_in_component(nodes, connected_components(links.select("node", "root").toDF("a", "b")), "least_id")
         degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-        grouped = splittable_join(vectors, nodes.join(least, "node").join(degrees, "node", "left"), ["embedding"], "left")
+        per_node = nodes.join(least, "node").join(degrees, "node", "left")
+        grouped = splittable_join(vectors, per_node, ["embedding"], "left")
         n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
         groups = grouped.select("vec_id", n_links.alias("n_links"), F.coalesce("least", "vec_id").alias("component_id"))
         return result.table(groups.withColumn("kept", F.equal_null("vec_id", "component_id")))
@@ -66,7 +67,7 @@ def _links(nodes: DataFrame, blocks: int, threshold: float, work: LeanScratch) -
     """Per tile and linked `node`: the rows that it `links` to there, and the `root` of its group there."""
     placed = nodes.select("node", "dimensions", (F.col("node") % blocks).alias("block"), "embedding")
     codes = work.table(placed.mapInArrow(partial(map, quantise), _CODES))
-    tiles = codes.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+    tiles = in_every(codes, "other", blocks).select(
         *codes.columns, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
     suspects = _by_tile(tiles).applyInArrow(lambda tile: _suspects(tile, threshold), tiles.schema)

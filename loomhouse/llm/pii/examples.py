@@ -28,7 +28,10 @@ _FORMS = {
         *("~ [at] ~ [dot] ^", "~.~ (at) ~ (dot) ^", "~[at]~[dot]^", "~.## [at] ~.^", "~ AT ~ DOT ^"),
     ),
     "ip": ("%.%.%.%", "%.%.%.%", "%[.]%[.]%[.]%", "%.%.%[.]%"),
-    "card": ("4###############", "5### #### #### ####", "4###-####-####-####", "4###.####.####.####", "37## ###### #####"),
+    "card": (
+        *("4###############", "5### #### #### ####", "4###-####-####-####"),
+        *("4###.####.####.####", "37## ###### #####"),
+    ),
     "phone": (
         *("+# (###) ###-####", "+## ## #### ####", "+###########", "+## ### #######", "(###) ###-####"),
         *("###-###-####", "###.###.####", "1-###-###-####", "0## #### ####", "0# ## ## ## ##", "0###/#######"),

@@ -54,7 +54,8 @@ def train_quality_model(
     labels are ignored, conflicting labels are averaged, and an id with several texts gives one example.
     Without any example, every document scores 0.5.
     """
-    known = labels.select(long_id(), F.col("label").cast("double")).dropna().groupBy("doc_id").agg(F.avg("label").alias("label"))
+    labels = labels.select(long_id(), F.col("label").cast("double")).dropna()
+    known = labels.groupBy("doc_id").agg(F.avg("label").alias("label"))
     drawn = (
         known.join(docs.select(long_id()).distinct(), "doc_id", "semi")
         .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
@@ -62,8 +63,8 @@ def train_quality_model(
     )
     described = docs.select(long_id(), variant(), whole_text(), _metadata_tokens(docs, metadata).alias("metadata"))
     featurised = map_slices(described.join(F.broadcast(drawn), "doc_id"), _examples, _EXAMPLES, size=_SLICE_BYTES)
-    one_per_id = featurised.groupBy("doc_id").agg(F.min_by(F.struct("label", "indices", "values"), "variant").alias("one"))
-    examples = one_per_id.select("doc_id", "one.*").toArrow().sort_by("doc_id")
+    one = F.min_by(F.struct("label", "indices", "values"), "variant").alias("one")
+    examples = featurised.groupBy("doc_id").agg(one).select("doc_id", "one.*").toArrow().sort_by("doc_id")
 
     (indices, lengths), (values, _) = list_values(examples["indices"]), list_values(examples["values"])
     features = Features(indices.to_numpy(), values.to_numpy(), bounds_of(lengths))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from loomhouse.llm.arrays import bounds_of, owners, places, row_sums
+from loomhouse.llm.arrays import bounds_of, entries_of, owners, row_sums
 from loomhouse.llm.optimiser import Adam
 from loomhouse.llm.quality.features import FEATURES, Features
 
@@ -70,8 +70,7 @@ def fit(features: Features, labels: np.ndarray, rank: int = 8, seed: int = 0) ->
 
 
 def _rows(features: Features, rows: np.ndarray) -> Features:
-    lengths = np.diff(features.bounds)[rows]
-    entries = np.repeat(features.bounds[rows], lengths) + places(lengths)
+    entries, lengths = entries_of(rows, features.bounds), np.diff(features.bounds)[rows]
     return Features(features.indices[entries], features.values[entries], bounds_of(lengths))
 
 

@@ -112,14 +112,15 @@ def is_held_out() -> Column:
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The model learned from the folder's labels that are not held out."""
-    labels = read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out()).withColumn("label", F.col("quality"))
     return train_quality_model(read_table(spark, data_dir, "documents"), labels, metadata=["n_chars"])
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
     """How likely each document is to be of good quality, and whether that is enough to keep it."""
     docs = read_table(spark, data_dir, "documents")
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), quality_model(spark, data_dir).score(docs).alias("score"))
+    score = quality_model(spark, data_dir).score(docs)
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

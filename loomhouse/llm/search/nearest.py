@@ -20,7 +20,7 @@ from loomhouse.llm.arrays import group_bounds, list_values, owners, places
 from loomhouse.llm.frames import long_id
 from loomhouse.llm.search.graph import NeighbourIndex
 from loomhouse.llm.vectors import is_usable, matrix
-from loomhouse.operators.frames import shuffle_partitions
+from loomhouse.operators.frames import in_every, shuffle_partitions
 from loomhouse.operators.joins import splittable_join
 from loomhouse.storage.scratch import materialize
 
@@ -65,7 +65,7 @@ def _search(index: NeighbourIndex, queries: DataFrame, k: int, search: _Search)
 
     asked = queries.withColumns({"variant": F.xxhash64("query"), "dimensions": F.size("query")})
     asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id", "variant"), F.lit(blocks)))
-    sides = (_in_every(asked, "shard", shards), _in_every(index.graph, "block", blocks))
+    sides = (in_every(asked, "shard", shards), in_every(index.graph, "block", blocks))
     asked, graph = (side.repartition(partitions, *_TILE).groupBy(*_TILE) for side in sides)
     # One more than k, since the query's own row may be among them.
     found = asked.cogroup(graph).applyInArrow(
@@ -85,10 +85,6 @@ def _search(index: NeighbourIndex, queries: DataFrame, k: int, search: _Search)
     )
 
 
-def _in_every(rows: DataFrame, column: str, count: int) -> DataFrame:
-    return rows.withColumn(column, F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("bigint"))))
-
-
 def _best_of_shard(queries: pa.Table, shard: pa.Table, k: int, search: _Search) -> pa.Table:
     """Each query's `k` best nodes, and any that tie with the last."""
     if not len(queries) or not len(shard):

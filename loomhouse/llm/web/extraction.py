@@ -29,7 +29,7 @@ from loomhouse.llm.web.blocks import ARTICLE, FURNITURE, Block, read_blocks
 from loomhouse.llm.web.suffixes import shared_substrings
 from loomhouse.llm.web.urls import host_of
 from loomhouse.llm.words import hash_words, rabin_karp, split_words, windows
-from loomhouse.operators.frames import shuffle_partitions
+from loomhouse.operators.frames import in_every, shuffle_partitions
 from loomhouse.operators.joins import splittable_join
 
 _SHARD = ["host", "shard"]
@@ -76,12 +76,12 @@ def extract_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFr
     # A shard needs enough pages for the shared percentage to mean more than one of them.
     most_shards = F.floor(F.count("*") * rules.shared_percent / 200)
     shards = F.least(F.ceil(F.sum(F.octet_length("html")) / rules.shard_bytes), most_shards)
-    hosts = work.table(pages.groupBy("host").agg(F.count("*").alias("total"), F.greatest(shards, F.lit(1)).alias("shards")))
+    sizes = F.count("*").alias("total"), F.greatest(shards, F.lit(1)).alias("shards")
+    hosts = work.table(pages.groupBy("host").agg(*sizes))
     sharded = _sharded(pages, work.table(hosts.where(F.col("shards") > 1))).groupBy(*_SHARD)
 
     def for_each_shard(substrings: DataFrame) -> GroupedData:
-        every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        return substrings.withColumn("shard", every_shard).groupBy(*_SHARD)
+        return in_every(substrings, "shard", F.col("shards")).groupBy(*_SHARD)
 
     proposed = sharded.applyInArrow(lambda shard: _propose(shard, rules), "host string, substring bigint")
     proposed = splittable_join(proposed.distinct(), hosts, ["host"])
@@ -95,7 +95,7 @@ def extract_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFr
         lambda shard, known: _extract(shard, known, rules),
         "page_id bigint, url string, copies bigint, text string, n_blocks bigint, n_shared_blocks bigint",
     )
-    return texts.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return in_every(texts, "copy", F.col("copies")).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_blocks", "n_shared_blocks"
     )
 
