@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
@@ -17,14 +18,15 @@ from loomhouse.llm.pii.tagger import Tagger
 
 _SLICE_BYTES = 1 << 20
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "learned": pa.bool_()}))
-_LONGEST_LEARNED = 320
+_LEARNED_LENGTHS = range(6, 320)
+_WORD = re.compile(r"[^\W_]*")
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Per input row its `doc_id` and `spans` (`kind`, `start`, `end`, `learned`), by kind and then start.
 
     Patterns and tagger both read the whole text. Every span of the patterns stays, even where two kinds
-    overlap. The tagger adds those of its spans that overlap none, split no word and are plausible.
+    overlap. The tagger adds those of its spans that, widened to whole words, overlap none and are plausible.
 
     Null and empty texts have no spans. Each row is treated on its own, so null or repeated ids do no harm.
     Other columns are ignored, and an empty table gives an empty result.
@@ -32,7 +34,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int,learned:boolean>>")
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([found for _, found in _detect(texts, tagger)], _SPANS)
+        return pa.array([found for _, found in detect(texts, tagger)], _SPANS)
 
     return docs.select("doc_id", spans(whole_text()).alias("spans"))
 
@@ -45,12 +47,13 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
-        return pa.array((_mask(*found) for found in _detect(texts, tagger)), pa.string(), size=len(texts))
+        return pa.array((_mask(*found) for found in detect(texts, tagger)), pa.string(), size=len(texts))
 
     return docs.withColumn("text", F.when(F.isnotnull("text"), masked(whole_text())))
 
 
-def _detect(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[Span]]]:
+def detect(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[Span]]]:
+    """Each text with its spans."""
     for part in slices(texts, _SLICE_BYTES):
         for text, tagged in zip(texts[part].to_pylist(), tagger.spans(texts[part]), strict=True):
             yield text, _reconcile(text, pattern_spans(text), tagged)
@@ -59,14 +62,21 @@ def _detect(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[Span]]]
 def _reconcile(text: str, certain: list[Span], tagged: list[Span]) -> list[Span]:
     certain = sorted(certain, key=lambda span: span.start)
     starts, reach = [span.start for span in certain], list(accumulate((span.end for span in certain), max, initial=0))
-    added = [span for span in tagged if reach[bisect_left(starts, span.end)] <= span.start and _is_sound(text, span)]
+    added, position = [], 0
+    for span in (_snapped(text, span) for span in tagged if span.end - span.start in _LEARNED_LENGTHS):
+        is_free = max(position, reach[bisect_left(starts, span.end)]) <= span.start
+        if is_free and is_plausible(span.kind, text[span.start : span.end]):
+            added.append(span)
+            position = span.end
     return sorted(certain + added, key=lambda span: (KINDS.index(span.kind), span.start))
 
 
-def _is_sound(text: str, span: Span) -> bool:
-    kind, start, end, _ = span
-    splits_word = text[max(start - 1, 0) : start].isalnum() or text[end : end + 1].isalnum()
-    return not splits_word and end - start <= _LONGEST_LEARNED and is_plausible(kind, text[start:end])
+def _snapped(text: str, span: Span) -> Span:
+    """The span widened to whole words, since the tagger is least sure of its first and last characters."""
+    slack = _LEARNED_LENGTHS.stop
+    before, after = text[max(span.start - slack, 0) : span.start + 1][::-1], text[span.end - 1 : span.end + slack]
+    left, right = (max(_WORD.match(side).end() - 1, 0) for side in (before, after))
+    return span._replace(start=span.start - left, end=span.end + right)
 
 
 def _mask(text: str, spans: list[Span]) -> str:

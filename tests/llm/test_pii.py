@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from loomhouse.llm.pii import crf, lstm
-from loomhouse.llm.pii.detection import find_personal_data, mask_personal_data
+from loomhouse.llm.pii.detection import detect, find_personal_data, mask_personal_data
 from loomhouse.llm.pii.examples import invent, weak_examples
 from loomhouse.llm.pii.patterns import KINDS, pattern_spans
 from loomhouse.llm.pii.tagger import Tagger, loss_and_gradients, train_tagger
@@ -99,7 +99,8 @@ def test_the_tagger_adds_nothing_to_unseen_documents_without_such_forms(spark, l
 def test_a_span_is_found_whole_wherever_the_windows_cut_it(tagger):
     lead, number = prose(Random(3), 120), "555-010-0199"
     starts = range(425, 460)
-    found = tagger.spans(pa.array([f"{lead[-start + 1:]} {number} {lead}" for start in starts]))
+    texts = pa.array([f"{lead[1 - start :]} {number} {lead}" for start in starts])
+    found = [spans for _, spans in detect(texts, tagger)]
     assert found == [[("phone", start, start + len(number), True)] for start in starts]
 
 
