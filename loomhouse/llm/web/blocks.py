@@ -16,6 +16,8 @@ _MARKUP = re.compile(
     r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?",
     re.IGNORECASE | re.DOTALL,
 )
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _IS_HIDDEN = re.compile(r"""^(?:"[^"]*+"|[^"])*?\shidden(?![\w-])|display:\s*none""")
 # Words that name page furniture in classes, ids and roles.
@@ -88,7 +90,7 @@ class _Reader:
     def text(self, raw: str) -> None:
         if self._stack[-1].zone != HIDDEN:
             self._holder = self._holder if self._pieces else self._stack[-1]
-            self._pieces.append(unescape(raw))
+            self._pieces.append(unescape(_ENDLESS_NUMBER.sub(r"&#\1", raw)))
             self._linked += len(raw.strip()) if self._open["a"] else 0
 
     def open(self, tag: str, attributes: str, position: int) -> None:

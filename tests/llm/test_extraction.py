@@ -67,6 +67,7 @@ def test_shared_substrings_are_those_on_several_distinct_pages(streams, length):
         ("<body class=sidebar><nav>menu</nav><p>body<aside>more</aside><form>join</form><footer>c", ["body"]),
         ("<div><a href=/>Home</a> <a href=/x>About</a></div><p hidden>no<p>body<div class='cookie-bar'>ok", ["body"]),
         ("<p>cut off<script>never closed", ["cut off"]),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"], id="endless references"),
     ],
 )
 def test_a_page_on_its_own_is_read_by_its_markup(page, expected):
