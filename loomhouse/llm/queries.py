@@ -24,8 +24,7 @@ from loomhouse.llm.search.nearest import nearest
 from loomhouse.llm.training.mixing import mix_schedule
 from loomhouse.llm.training.packing import pack
 from loomhouse.llm.web.extraction import extract_text
-from loomhouse.llm.web.url_filter import ALLOW, BLOCK, RULES, judge_urls
-from loomhouse.operators.frames import small_frame
+from loomhouse.llm.web.url_filter import ALLOW, BLOCK, judge_urls
 
 QUALITY_THRESHOLD = 0.3
 # The crawl's rules: host, path and verdict.
@@ -81,7 +80,8 @@ def minhash_dedup(spark: SparkSession, data_dir: str, shingle_words: int = 3, pe
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the crawl's rules or else by its host's reputation."""
-    return judge_urls(read_table(spark, data_dir, "pages"), small_frame(spark, RULES, URL_RULES))
+    rules = F.inline(F.array([F.struct(*map(F.lit, rule)) for rule in URL_RULES])).alias("host", "path", "verdict")
+    return judge_urls(read_table(spark, data_dir, "pages"), spark.range(1).select(rules))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +127,17 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = QUALIT
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and how often each document is read in a mix that evens out the sources."""
     return mix_schedule(read_table(spark, data_dir, "documents")).drop("variant")
+
+
+QUERIES = (
+    substring_dedup,
+    embedding_dedup,
+    nearest_neighbours,
+    packed_sequences,
+    minhash_dedup,
+    url_verdicts,
+    main_texts,
+    personal_data,
+    quality_scores,
+    source_mix,
+)

@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import hashlib
 from collections import Counter
 from itertools import groupby
 from random import Random
@@ -11,10 +10,8 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from loomhouse.llm.dedup.substrings import remove_repeats
-from loomhouse.llm.queries import read_table, substring_dedup
 from loomhouse.llm.words import hash_words, rabin_karp, split_words, windows
 from tests.llm.support import documents, prose, words_of
-from tests.support import bag
 
 
 def brute_force(rows, width: int) -> Counter:
@@ -74,10 +71,3 @@ def test_a_passage_in_a_third_of_the_documents_goes_from_all(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no words"])
 def test_nothing_to_compare(spark, rows):
     assert removed(spark, rows, 5) == brute_force(rows, 5)
-
-
-def test_the_query_on_the_sample_corpus(spark, sample_dir):
-    rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    expected = Counter((*row[:3], hashlib.sha256(row[4].encode()).hexdigest()) for row in brute_force(rows, 35))
-    assert any(n_removed for _, _, n_removed, _ in expected)
-    assert bag(substring_dedup(spark, sample_dir)) == expected
