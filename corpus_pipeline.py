@@ -6,6 +6,8 @@ All but the last return the columns of `documents`.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from loomhouse.llm.pii.tagger import train_tagger
 from loomhouse.llm.queries import QUALITY_THRESHOLD, quality_model, read_table, vocabulary_file
 from loomhouse.llm.training.mixing import mix
 from loomhouse.llm.training.packing import pack
+from loomhouse.session import build_session
 from loomhouse.storage.scratch import scratch_scope
 
 
@@ -65,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         results.free(*spent)
         spent = [docs]
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of the tables documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
