@@ -26,7 +26,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Per input row its `doc_id` and `spans` (`kind`, `start`, `end`, `learned`), by kind and then start.
 
     Patterns and tagger both read the whole text. Every span of the patterns stays, even where two kinds
-    overlap. The tagger adds those of its spans that, widened to whole words, overlap none and are plausible.
+    overlap. The tagger adds those of its spans that, fitted to whole words, overlap none and are plausible.
 
     Null and empty texts have no spans. Each row is treated on its own, so null or repeated ids do no harm.
     Other columns are ignored, and an empty table gives an empty result.
@@ -62,24 +62,48 @@ def detect(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[Span]]]:
 def _reconcile(text: str, certain: list[Span], tagged: list[Span]) -> list[Span]:
     certain = sorted(certain, key=lambda span: span.start)
     starts, reach = [span.start for span in certain], list(accumulate((span.end for span in certain), max, initial=0))
+    snapped = (_snapped(text, span) for span in tagged if span.end - span.start in _LEARNED_LENGTHS)
     added, position = [], 0
-    for span in (_snapped(text, span) for span in tagged if span.end - span.start in _LEARNED_LENGTHS):
-        is_free = max(position, reach[bisect_left(starts, span.end)]) <= span.start
-        if is_free and is_plausible(span.kind, text[span.start : span.end]):
+    for span in (part for whole in snapped for part in _plausible_parts(text, whole)):
+        if max(position, reach[bisect_left(starts, span.end)]) <= span.start:
             added.append(span)
             position = span.end
     return sorted(certain + added, key=lambda span: (KINDS.index(span.kind), span.start))
 
 
 def _snapped(text: str, span: Span) -> Span:
-    """The span widened to whole words, since the tagger is least sure of its first and last characters."""
-    slack = _LEARNED_LENGTHS.stop
-    before, after = text[max(span.start - slack, 0) : span.start + 1][::-1], text[span.end - 1 : span.end + slack]
+    """The span fitted to whole words, since the tagger is least sure of its first and last characters."""
+    value, slack = text[span.start : span.end], _LEARNED_LENGTHS.stop
+    start = span.end - len(value.lstrip())
+    end = start + len(value.strip())
+    before, after = text[max(start - slack, 0) : start + 1][::-1], text[end - 1 : end + slack]
     left, right = (max(_WORD.match(side).end() - 1, 0) for side in (before, after))
-    return span._replace(start=span.start - left, end=span.end + right)
+    return span._replace(start=start - left, end=end + right)
+
+
+def _plausible_parts(text: str, span: Span) -> list[Span]:
+    """The span if it is plausible, else the two values that the tagger ran together in it, else nothing."""
+    if is_plausible(span.kind, text[span.start : span.end]):
+        return [span]
+    for cut in (at for at in range(span.start, span.end) if text[at] == " "):
+        halves = [
+            next((Span(kind, start, end, True) for kind in KINDS if is_plausible(kind, text[start:end])), None)
+            for start, end in ((span.start, cut), (cut + 1, span.end))
+        ]
+        if all(halves):
+            return halves
+    return []
 
 
 def _mask(text: str, spans: list[Span]) -> str:
+    """A mark may part two numbers that the patterns had taken for one, so they get a second look."""
+    if not spans:
+        return text
+    masked = _replaced(text, spans)
+    return _replaced(masked, pattern_spans(masked))
+
+
+def _replaced(text: str, spans: list[Span]) -> str:
     pieces, position = [], 0
     for span in sorted(spans, key=lambda span: (span.start, -span.end)):
         if span.start >= position:

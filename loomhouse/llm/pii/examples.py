@@ -69,8 +69,11 @@ def _example(passage: str, random: Random) -> Example:
     if spans := pattern_spans(passage):
         return passage, spans
     words: list[tuple[str | None, str]] = [(None, word) for word in passage.split(" ")]
+    place = random.randint(0, len(words))
     for kind in random.choices(list(_FORMS), weights=(2, 1, 1, 2, 4), k=3):
-        words.insert(random.randint(0, len(words)), (kind, invent(kind, random)))
+        words.insert(place, (kind, invent(kind, random)))
+        # Some stand side by side, where the patterns would take two numbers for one.
+        place = place if random.random() < 0.15 else random.randint(0, len(words))
     text = ""
     for kind, word in words:
         if kind:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from functools import partial
 from itertools import pairwise, product
@@ -91,9 +92,14 @@ def test_the_tagger_finds_new_values_in_forms_that_the_patterns_miss(spark, tagg
     assert len(learned & planted) >= 0.95 * len(learned)
 
 
-def test_the_tagger_adds_nothing_to_unseen_documents_without_such_forms(spark, larger_dir, tagger):
-    results = find_personal_data(read_table(spark, larger_dir, "documents"), tagger).collect()
-    assert {(span.kind, span.learned) for row in results for span in row.spans} == {(kind, False) for kind in KINDS}
+def test_in_unseen_documents_the_tagger_adds_only_card_numbers_that_stand_side_by_side(spark, larger_dir, tagger):
+    docs = read_table(spark, larger_dir, "documents")
+    results = find_personal_data(docs, tagger).join(docs, "doc_id").collect()
+    assert {span.kind for row in results for span in row.spans if not span.learned} == set(KINDS)
+    for row in results:
+        pairs = re.finditer("([0-9]{16}) ([0-9]{16})", row.text)
+        expected = [("card", *pair.span(which)) for pair in pairs for which in (1, 2)]
+        assert [span[:3] for span in row.spans if span.learned] == expected
 
 
 def test_a_span_is_found_whole_wherever_the_windows_cut_it(tagger):
@@ -111,6 +117,8 @@ def test_masking_keeps_rows_and_columns_and_handles_odd_texts(spark, tagger):
         (2, "", ""),
         (None, "🙂é a@b.test or 555-010-0199 then", "🙂é <EMAIL> or <PHONE> then"),
         *[(3, "+192.168.100.200", "<PHONE>")] * 2,
+        (5, "4111111111111111 10.20.30.40", "<CARD> <IP>"),
+        (6, "call +1 (555) 010-0199 4111111111111111 now", "call <PHONE> <CARD> now"),
         (4, f"{long} 10.0.0.1", f"{long} <IP>"),
     ]
     docs = documents(spark, [case[:2] for case in cases])
