@@ -34,7 +34,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "variant": pa.int64(), "node": pa.in
 _Search = Callable[[pa.Table, list[np.ndarray]], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
-def nearest(index: NeighbourIndex, queries: DataFrame, k: int = 20, beam: int = 128) -> DataFrame:
+def nearest(index: NeighbourIndex, queries: DataFrame, k: int = 20, beam: int = 192) -> DataFrame:
     """The `k` best rows found for each query (`vec_id`, `embedding`): `query_id`, `rank`, `vec_id`, `score`.
 
     The score is the inner product in double precision, and ties go to the smaller id. A wider `beam` is
