@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ import corpus_pipeline
 from loomhouse.llm.pii.patterns import pattern_spans
 from loomhouse.llm.queries import read_table, vocabulary_file
 from loomhouse.operators.frames import small_frame
+from tests.llm.support import table
 
 ORIGINAL, NEAR_COPY, JUNK, NO_TEXT = range(10_000, 10_004)
 
@@ -74,3 +76,12 @@ def test_the_sequences_spell_out_the_mix(outputs):
     for row in mixed:
         *tokens, end = np.frombuffer(b"".join(own for doc_id, _, own in pieces if doc_id == row.doc_id), "<u4").tolist()
         assert (tokenizer.decode(tokens), end) == (row.text or "", 0)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_an_empty_table_with_clashing_columns(spark, sample_dir, monkeypatch, name, stage):
+    monkeypatch.setattr(corpus_pipeline, "train_tagger", partial(corpus_pipeline.train_tagger, steps=2))
+    docs = table(spark, read_table(spark, sample_dir, "documents").schema.toDDL(), [])
+    result = stage(spark, docs, sample_dir)
+    assert result.collect() == []
+    assert name == "packing" or result.dtypes == docs.dtypes
