@@ -1,7 +1,11 @@
 """From raw documents to training sequences: filter, deduplicate, mask, mix and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables.
-All but the last return the columns of `documents`.
+All but the last return the columns of `documents`, and any others untouched.
+
+A null text is scored and packed as an empty one, a null source is a source of its own, and a null id is kept
+like any other. Texts of any length are read whole. Of repeated rows, one outlasts the second stage. An empty
+table gives an empty result at every stage.
 """
 
 from __future__ import annotations
