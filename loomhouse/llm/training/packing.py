@@ -22,8 +22,6 @@ from loomhouse.llm.frames import LeanScratch, long_id, whole_text
 from loomhouse.llm.training.tokens import Encoder
 from loomhouse.operators.frames import small_frame
 
-# The more text the encoder sees at once, the fewer words it encodes twice.
-_SLICE_BYTES = 20 << 20
 _PIECES = "doc_id bigint, start bigint, doc_tokens bigint, ids binary, bucket int, writer int, place bigint"
 
 
@@ -82,7 +80,7 @@ def _pieces(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, buckets: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     written = np.zeros(buckets, dtype=np.int64)
-    for docs in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
+    for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
         ids, bounds = encoder.encode(docs["text"])
         ids, doc_tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         doc, bucket = decompose(doc_tokens, buckets)

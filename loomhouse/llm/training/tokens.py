@@ -8,12 +8,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from loomhouse.llm.arrays import as_binaries, as_lists, bounds_of, list_values, text_bytes
 
 _WORDS_AT_ONCE = 256
 _TEXTS_AT_ONCE = 64
+_REMEMBERED_BYTES = 6 << 20
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
 # Bytes that surely begin something other than white space; the four left out begin Unicode's other spaces.
 _IS_SOLID = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
@@ -23,11 +25,12 @@ class Encoder:
     """Gives the ids that the tokenizer gives, without special tokens; their names are ordinary text.
 
     Byte-level BPE never merges across the space that leads a word. For such a vocabulary each distinct word
-    of a batch is encoded only once, which is several times faster. Any other encodes the texts as they are.
+    is encoded once and, within a bounded memory, remembered. Any other encodes the texts as they are.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
+        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
         parts = json.loads(definition)
         splitter = parts.get("pre_tokenizer") or {}
         self._words_stand_alone = (
@@ -50,9 +53,20 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binaries(data, cuts).dictionary_encode()
-        ids, lengths = list_values(self._encode_words(words.dictionary).take(words.indices))
+        ids, lengths = list_values(self._ids_of(words.dictionary).take(words.indices))
         return ids.to_numpy(), bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        place = pc.index_in(words, self._known_words).fill_null(-1).to_numpy()
+        is_new = place < 0
+        new = words.filter(is_new)
+        place = np.where(is_new, len(self._known_words) + np.cumsum(is_new) - 1, place)
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        # Common words come early, so a full memory is kept rather than cleared.
+        if self._known_words.nbytes < _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(place)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode the words in long runs, and tell their ids apart by the bytes that each id stands for."""
         data, bounds = text_bytes(words)
