@@ -1,66 +1,92 @@
-"""An exact search for similar sets that lie in different components, without trying all pairs.
+"""The links that star-shaped candidates leave open, found exactly and without making rows of pairs.
 
-This is positional prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008). Order all shingles from rare to
-common. At the first shingle that two similar sets share, both must have enough shingles left to reach the
-similarity. Sets that merely quote the same passage fail that test and are never paired.
+A bucket is unsettled if its members lie in several components. Buckets in which the same component is the
+largest are pooled, since they hold mostly the same nodes. Each pool's outsiders are then compared with all its
+members, in tiles of bounded size. A tile returns only the edges that join two components.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from loomhouse.operators.joins import splittable_join, tiled_join
+from loomhouse.llm.arrays import bounds_of, entries_of, list_values, owners
+from loomhouse.operators.frames import in_every
+from loomhouse.operators.joins import splittable_join
 from loomhouse.storage.scratch import Scratch
 
-_TILE_ROWS = 200
+TILE_SHINGLES = 500_000
+_TILE = ["pool", "row", "column"]
 
 
-def possible_bridges(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Pairs `a`, `b` among the rows (`node`, `component`, `shingles`) that are worth confirming.
+def bridges(
+    members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch, tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """Confirmed links `a`, `b` that connect all components which any link within a bucket would connect.
 
-    They include every pair of different components whose Jaccard similarity is at least `percent`.
+    `members` holds `bucket`, `node`, `component` and `size`; `sets` holds each `node`'s `shingles`.
     """
-    prefixes = scratch.table(_prefixes(sets, percent))
-    # Most holders of a shingle are usually copies in one component. They need not be tried on each other.
-    majorities = prefixes.groupBy("shingle", "component").count().groupBy("shingle")
-    majorities = majorities.agg(F.max(F.struct("count", "component"))["component"].alias("majority"))
-    holders = scratch.table(splittable_join(prefixes, majorities, ["shingle"]))
-    in_majority = F.col("component") == F.col("majority")
-
-    smaller = holders.where(F.col("largest_partner") >= F.col("size"))
-    pairs = _paired(smaller.where(~in_majority), holders).union(
-        _paired(smaller.where(in_majority), holders.where(~in_majority))
+    pools = (
+        members.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "component"))["component"].alias("pool"), F.count("*").alias("components"))
+        .where(F.col("components") > 1)
     )
-    return pairs.distinct()
+    is_outsider = (F.col("component") != F.col("pool")).alias("is_outsider")
+    pooled = splittable_join(members, pools, ["bucket"]).select("pool", "node", "size", is_outsider)
+    pooled = scratch.table(pooled.distinct())
+    grids = pooled.groupBy("pool").agg(
+        F.ceil(F.sum(F.when(F.col("is_outsider"), F.col("size"))) / tile_shingles).alias("rows"),
+        F.ceil(F.sum("size") / tile_shingles).alias("columns"),
+    )
+    placed = splittable_join(pooled, grids, ["pool"]).join(sets, "node")
 
+    def in_tiles(nodes: DataFrame, own: str, across: str) -> GroupedData:
+        nodes = nodes.withColumn(own, F.pmod(F.xxhash64("node"), f"{own}s"))
+        nodes = in_every(nodes, across, F.col(f"{across}s")).select(*_TILE, "node", "is_outsider", "shingles")
+        # Naming the columns anew lets Spark tell the two sides apart.
+        return nodes.toDF(*nodes.columns).groupBy(*_TILE)
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's leading shingles, with the size of the `largest_partner` that could first meet it there."""
-    held = sets.select(
-        "node", "component", F.size("shingles").cast("bigint").alias("size"), F.explode("shingles").alias("shingle")
-    )
-    # A shingle found in one component only can add nothing to an overlap, so it counts as rarest of all.
-    shared = (
-        held.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("crosses"))
-        .where("crosses")
-        .drop("crosses")
-    )
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("bigint")
-    largest_partner = F.floor(left * (100 + percent) / percent) - F.col("size")
-    return (
-        splittable_join(held, shared, ["shingle"])
-        .select("shingle", "node", "component", "size", largest_partner.alias("largest_partner"))
-        .where(100 * F.col("largest_partner") >= percent * F.col("size"))
-    )
+    tiles = in_tiles(placed.where("is_outsider"), "row", "column").cogroup(in_tiles(placed, "column", "row"))
+    return tiles.applyInArrow(lambda outsiders, others: _joining(outsiders, others, percent), "a bigint, b bigint")
 
 
-def _paired(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-    others = larger.select("shingle", F.struct("node", "component", "size", "largest_partner").alias("other"))
-    fitting = tiled_join(smaller, others, "shingle", "node", _TILE_ROWS).where(
-        (F.col("component") != F.col("other.component"))
-        & F.col("other.size").between(F.col("size"), F.col("largest_partner"))
-        & (F.col("size") <= F.col("other.largest_partner"))
-    )
-    return fitting.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+def _joining(outsiders: pa.Table, others: pa.Table, percent: int) -> pa.Table:
+    tile = pa.concat_tables([outsiders, others], promote_options="default")
+    shingles, sizes = list_values(tile["shingles"])
+    sizes, node = sizes.astype(np.int64), tile["node"].to_numpy()
+    row, mark = _departures(owners(sizes), shingles.to_numpy(), len(tile))
+    own_counts = np.bincount(row, minlength=len(tile))
+    own_bounds, holder_bounds, holders = bounds_of(own_counts), bounds_of(np.bincount(mark)), row[np.argsort(mark)]
+
+    label, edges = np.where(tile["is_outsider"].to_numpy(), node, -1), []
+    for outsider in range(len(outsiders)):
+        own = mark[own_bounds[outsider] : own_bounds[outsider + 1]]
+        common = np.bincount(holders[entries_of(own, holder_bounds)], minlength=len(tile))
+        differing = len(own) + own_counts - 2 * common
+        linked = np.flatnonzero((100 + percent) * differing <= (100 - percent) * (sizes[outsider] + sizes))
+        linked = linked[label[linked] != label[outsider]]
+        if len(linked):
+            joined, first = np.unique(label[linked], return_index=True)
+            edges += [(node[outsider], partner) for partner in node[linked[first]]]
+            label[np.isin(label, joined)] = label[outsider]
+    return pa.table(list(np.array(edges, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def _departures(row: np.ndarray, shingles: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each set as the rare shingles that it has and the common ones that it lacks, numbered from 0.
+
+    Two sets differ in as many of these marks as shingles, but near-copies have very few marks to compare.
+    """
+    _, mark, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    is_common = 2 * holders > rows
+    held = is_common[mark]
+    lacks = np.ones((rows, is_common.sum()), dtype=bool)
+    lacks[row[held], (np.cumsum(is_common) - 1)[mark[held]]] = False
+    lacking_row, lacked = np.nonzero(lacks)
+    row, mark = np.append(row[~held], lacking_row), np.append(mark[~held], np.flatnonzero(is_common)[lacked])
+    order = np.argsort(row, kind="stable")
+    return row[order], mark[order]

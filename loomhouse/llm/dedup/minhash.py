@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomhouse.llm.arrays import as_lists
-from loomhouse.llm.dedup.bridges import possible_bridges
+from loomhouse.llm.dedup.bridges import bridges
 from loomhouse.llm.dedup.signatures import band_keys, band_shape, shingle_sets, signatures
 from loomhouse.llm.frames import (
     LeanScratch,
@@ -33,7 +33,7 @@ from loomhouse.llm.frames import (
 )
 from loomhouse.operators.components import connected_components
 from loomhouse.operators.joins import null_safe_join, splittable_join
-from loomhouse.operators.numbering import with_positions
+from loomhouse.operators.numbering import with_new_ids
 from loomhouse.storage.scratch import scratch_scope
 
 _SKETCH = "doc_id bigint, variant bigint, n_shingles bigint, digest binary, buckets array<bigint>"
@@ -83,12 +83,9 @@ def _with_keepers(docs: DataFrame, likeness: Likeness) -> DataFrame:
     with scratch_scope(spark):
         work = LeanScratch(spark)
         sketches = work.table(map_slices(texts, partial(_sketch, likeness=likeness), _SKETCH))
-        distinct = (
-            sketches.where(F.col("n_shingles") > 0)
-            .groupBy("digest")
-            .agg(F.min(identity).alias("document"), F.first("buckets").alias("buckets"))
-        )
-        nodes, _ = with_positions(distinct, "node", ["digest"])
+        distinct = sketches.where(F.col("n_shingles") > 0).groupBy("digest", F.col("n_shingles").alias("size"))
+        distinct = distinct.agg(F.min(identity).alias("document"), F.first("buckets").alias("buckets"))
+        nodes, _ = with_new_ids(distinct, "node", 0, work)
         members = work.table(_shared_buckets(nodes))
         sets = work.table(_sets(texts, nodes.join(members, "node", "semi"), likeness.shingle_words))
         labels = _components(members, sets, likeness.percent, work)
@@ -100,7 +97,7 @@ def _with_keepers(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The `node`s of each `bucket` that has several, with the least of them as its `centre`."""
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     extent = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
     return splittable_join(members, extent.where(F.col("centre") < F.col("last")).drop("last"), ["bucket"])
 
@@ -114,14 +111,10 @@ def _sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
 def _components(members: DataFrame, sets: DataFrame, percent: int, work: LeanScratch) -> DataFrame:
     leaves = members.where(F.col("node") != F.col("centre"))
-    stars = work.table(_confirmed(leaves.select("node", "centre").distinct().toDF("a", "b"), sets, percent))
-    labels = connected_components(stars)
-
-    leaves = work.table(with_component(leaves, labels))
-    mixed = leaves.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    unsettled = splittable_join(leaves, mixed, ["bucket"]).select("node", "component").distinct()
-    bridges = work.table(_confirmed(possible_bridges(sets.join(unsettled, "node"), percent, work), sets, percent))
-    return labels if bridges.isEmpty() else connected_components(bridges.union(labels))
+    stars = leaves.select("node", "centre").distinct().toDF("a", "b")
+    labels = connected_components(_confirmed(stars, sets, percent))
+    further = work.table(bridges(with_component(leaves, labels), sets, percent, work))
+    return labels if further.isEmpty() else connected_components(further.union(labels))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
