@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from loomhouse.llm.arrays import bounds_of, group_bounds, text_bytes
+from loomhouse.llm.arrays import group_bounds, text_bytes
 from loomhouse.llm.optimiser import Adam
 from loomhouse.llm.pii import crf, lstm
 from loomhouse.llm.pii.patterns import KINDS, Span

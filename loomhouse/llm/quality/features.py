@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loomhouse.llm.arrays import bounds_of, group_bounds, list_values, owners, row_sums, text_bytes
+from loomhouse.llm.arrays import bounds_of, group_bounds, list_values, owners, text_bytes
 from loomhouse.llm.words import hash_words, rabin_karp, scramble, split_words, windows
 
 # The classes of bytes whose shares of a text are measured.
