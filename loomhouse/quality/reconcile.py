@@ -1,7 +1,7 @@
 """Matching source orders with stored facts.
 
 The two sides share no ids, only natural keys: six texts, a price and a date. The texts are replaced by one
-digest per dimension before any fact is shuffled, so a fact moves as under a hundred bytes however long its
+digest per dimension before any fact is shuffled, so a fact moves as about 150 bytes however long its
 product's description is.
 """
 
