@@ -19,6 +19,7 @@ from loomhouse.llm.pii.tagger import Example
 
 _PASSAGE_CHARACTERS = 240
 _EXAMPLES = 8000
+_DRAWS = 1 << 60
 
 # Forms of each kind, and under None of harmless look-alikes. `#` is a digit, `%` a number up to 255, `~` a
 # word, `^` a top-level domain and `*` a run of hexadecimal digits.
@@ -49,17 +50,20 @@ def weak_examples(docs: DataFrame, max_passages: int = 4000, seed: int = 0) -> l
 
     Documents with a digit or `@` are preferred, and their passage lies around the first one.
     """
-    text = F.col("text")
-    draw, sign = F.pmod(F.xxhash64(F.lit(seed), text), F.lit(1 << 30)), F.regexp_instr(text, F.lit("[0-9@]"))
-    drawn = docs.select(whole_text()).where(text != "").select(text, draw.alias("draw"), sign.alias("sign"))
-    has_sign = F.col("sign") > 0
+    text, has_sign = F.col("text"), F.col("sign") > 0
+    draw = F.pmod(F.xxhash64(F.lit(seed), text), F.lit(_DRAWS)).alias("draw")
+    sign = F.regexp_instr(text, F.lit("[0-9@]")).alias("sign")
+    drawn = docs.select(whole_text()).where(text != "").select(text, draw, sign)
     middle = F.when(has_sign, F.col("sign")).otherwise(F.col("draw") % F.length(text))
     passage = F.substring(text, F.greatest(middle - _PASSAGE_CHARACTERS // 2, F.lit(1)), _PASSAGE_CHARACTERS)
-    ranked = drawn.select((F.col("draw") / F.when(has_sign, 4).otherwise(1)).alias("rank"), passage.alias("passage"))
-    passages = [row.passage for row in ranked.orderBy("rank", "passage").take(max_passages)]
+    rank = F.col("draw") / _DRAWS / F.when(has_sign, 4).otherwise(1)
+    ranked = drawn.select(rank.alias("rank"), passage.alias("passage"))
+    # Without this first cut, every task would send in a full sample of its own.
+    likely = ranked.where(F.col("rank") < 2 * max_passages / max(docs.count(), 1)).distinct()
+    passages = [row.passage for row in likely.orderBy("rank", "passage").take(max_passages)]
 
     # The words at either end may be cut short, which could leave personal data without a label.
-    passages = [passage.partition(" ")[2].rpartition(" ")[0] for passage in dict.fromkeys(passages)] or [""]
+    passages = [passage.partition(" ")[2].rpartition(" ")[0] for passage in passages] or [""]
     random = Random(seed)
     return [_example(random.choice(passages), random) for _ in range(_EXAMPLES)]
 
