@@ -1,7 +1,8 @@
 """A bidirectional LSTM over characters, in numpy: scores for each tag at each position, and their gradients.
 
-The gates are piecewise linear (hard sigmoid and hard tanh), which costs a tenth of the smooth ones. Arrays are
-laid out as (position, feature, window), so that each step works on contiguous rows of many windows.
+The gates are piecewise linear (hard sigmoid and hard tanh), which costs a tenth of the smooth ones. The cell is
+clipped too, so that in long windows it cannot drift beyond anything that short training windows have shown it.
+Arrays are laid out as (position, feature, window), so that each step works on contiguous rows of many windows.
 """
 
 from __future__ import annotations
@@ -56,8 +57,7 @@ def _steps(weights: Weights, symbols: np.ndarray, direction: int) -> Iterator[tu
         cell, before = before, cell
         np.multiply(keep, before, out=cell)
         cell += np.multiply(admit, offer, out=state)
-        cell.clip(-1, 1, out=state)
-        state *= show
+        np.multiply(cell.clip(-1, 1, out=cell), show, out=state)
         yield position, state, (inputs, gates, cell, before)
 
 
@@ -72,8 +72,8 @@ def gradients(weights: Weights, symbols: np.ndarray, tape: list, by_score: np.nd
             admit, keep, show, offer = gates.reshape(4, hidden, -1)
             result["readout"][direction] += by_score[position] @ state.T
             by_state = by_state + weights["readout"][direction].T @ by_score[position]
-            by_cell = by_cell + by_state * show * (np.abs(cell) < 1)
-            by_gates = np.concatenate([by_cell * offer, by_cell * before, by_state * cell.clip(-1, 1), by_cell * admit])
+            by_cell = (by_cell + by_state * show) * (np.abs(cell) < 1)
+            by_gates = np.concatenate([by_cell * offer, by_cell * before, by_state * cell, by_cell * admit])
             by_gates *= (gates != 0) & (np.abs(gates) < 1)
             result["gates"][direction] += by_gates @ inputs.T
             by_inputs = weights["gates"][direction].T @ by_gates
