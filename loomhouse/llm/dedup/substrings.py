@@ -1,8 +1,8 @@
 """Removing passages that occur more than once in a corpus.
 
 Every window of a fixed number of words gets a Rabin-Karp fingerprint. Spark deals the fingerprints into
-buckets of bounded size and finds the repeats in each. The repeated windows of a document then merge into
-maximal intervals, which are cut from its text.
+buckets of bounded size and finds the repeats in each. These are dealt again by document and merge into maximal
+intervals, which are cut from the text.
 
 A corpus has about as many windows as words, so they travel in compressed parcels rather than a row each. A
 task settles its own repeats first and sends one copy of each to its bucket, so no passage can swell a bucket.
@@ -17,18 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from loomhouse.llm.arrays import (
-    as_lists,
-    bounds_of,
-    covered,
-    group_bounds,
-    group_starts,
-    list_values,
-    row_sums,
-)
+from loomhouse.llm.arrays import as_lists, bounds_of, covered, group_bounds, group_starts, list_values, row_sums
 from loomhouse.llm.frames import LeanScratch, long_id, map_slices, variant
 from loomhouse.llm.words import hash_words, rabin_karp, scramble, split_words, windows
 from loomhouse.operators.frames import shuffle_partitions
@@ -40,9 +32,9 @@ BUCKET_TEXT_BYTES = 8 << 20
 _WINDOW = np.dtype(
     [("hash", "<u8"), ("check", "<u2"), ("key", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("repeated", "?")]
 )
-_RESULT = (
-    "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start:int,end:int>>, kept_text string"
-)
+_PARCELS = "bucket int, parcel binary"
+_INTERVALS = "array<struct<start:int,end:int>>"
+_RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, removed {_INTERVALS}, kept_text string"
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -63,32 +55,42 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     tiebreak = F.lit(0).cast("bigint").alias("variant") if ids == rows else variant()
     keyed = docs.select(long_id(), F.coalesce(long_id(), F.lit(0)).alias("key"), tiebreak, "text")
 
-    parcels = map_slices(keyed, partial(_parcels, width=window, buckets=buckets), "bucket bigint, parcel binary")
-    repeats = parcels.groupBy("bucket").applyInArrow(_repeats, "key bigint, variant bigint, starts array<int>")
-    starts = repeats.groupBy("key", "variant").agg(F.sort_array(F.flatten(F.collect_set("starts"))).alias("at"))
-    intervals = LeanScratch(docs.sparkSession).table(
-        starts.select("key", "variant", _merged(F.col("at"), window).alias("removed"))
+    # Sorted, a task's rows make the same parcels again if the task has to be repeated.
+    ordered = keyed.sortWithinPartitions("key", "variant")
+    by_window = map_slices(ordered, partial(_fingerprints, width=window, buckets=buckets), _PARCELS)
+    by_document = _by_bucket(by_window).applyInArrow(lambda bucket: _repeats(bucket, buckets), _PARCELS)
+    intervals = _by_bucket(by_document).applyInArrow(
+        lambda bucket: _intervals(bucket, window), f"key bigint, variant bigint, removed {_INTERVALS}"
     )
+    # The intervals grow with the corpus, and their files understate their size, so they are never broadcast.
+    intervals = LeanScratch(docs.sparkSession).table(intervals).hint("merge")
     return map_slices(keyed.join(intervals, ["key", "variant"], "left"), _cut, _RESULT)
 
 
-def _parcels(docs: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
+def _by_bucket(parcels: DataFrame) -> GroupedData:
+    """Buckets are of one size, so dealing them out in turn is more even than hashing them."""
+    return parcels.repartitionById(shuffle_partitions(parcels), "bucket").groupBy("bucket")
+
+
+def _fingerprints(docs: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     words, bounds = split_words(docs["text"])
     doc, begin = windows(bounds, width)
     first, second = (rabin_karp(hashes, begin, begin + width) for hashes in hash_words(words))
     second = scramble(second)
-    keys, variants = docs["key"].to_numpy(), docs["variant"].to_numpy()
 
     found = np.empty(len(doc), _WINDOW)
     found["hash"], found["check"], found["start"] = first, second >> 48, begin - bounds[doc]
-    found["key"], found["variant"] = keys[doc], variants[doc]
+    found["key"], found["variant"] = docs["key"].to_numpy()[doc], docs["variant"].to_numpy()[doc]
     found["repeated"], is_first = _compare(found)
     # Further copies are already settled. They only need a ride, so they shed their hash and stay together.
     found["hash"][~is_first] = found["check"][~is_first] = 0
-    bucket = np.where(is_first, second, scramble((keys ^ variants).view(np.uint64))[doc]) % buckets
+    return _parcels(found, np.where(is_first, second, scramble((found["key"] + doc).view(np.uint64))), buckets)
 
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    found, bucket = found.take(order), bucket[order].astype(np.int64)
+
+def _parcels(found: np.ndarray, address: np.ndarray, buckets: int) -> pa.RecordBatch:
+    bucket = (address % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    found, bucket = found.take(order), bucket[order].astype(np.int32)
     edges = group_bounds(bucket)
     parcels = [_pack(found[begin:end]) for begin, end in pairwise(edges)]
     return pa.record_batch({"bucket": bucket[edges[:-1]], "parcel": pa.array(parcels, pa.binary())})
@@ -111,25 +113,32 @@ def _pack(found: np.ndarray) -> bytes:
     return zstandard.compress(found.view(np.uint8).reshape(len(found), -1).T.tobytes(), 1)
 
 
-def _unpack(parcel: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(_WINDOW.itemsize, -1).T.ravel()
+def _unpack(bucket: pa.Table) -> np.ndarray:
+    planes = (np.frombuffer(zstandard.decompress(parcel.as_py()), np.uint8) for parcel in bucket["parcel"])
+    return np.concatenate([plane.reshape(_WINDOW.itemsize, -1).T.ravel() for plane in planes]).view(_WINDOW)
+
+
+def _repeats(bucket: pa.Table, buckets: int) -> pa.Table:
+    """The bucket's repeated windows, parcelled by document. Those of repeated rows go once."""
+    found = _unpack(bucket)
+    found = _in_order(found.compress(found["repeated"] | _compare(found)[0]))
+    found["hash"] = found["check"] = found["repeated"] = 0
+    return pa.table(_parcels(found, scramble((found["key"] ^ found["variant"]).view(np.uint64)), buckets))
 
 
-def _repeats(bucket: pa.Table) -> pa.Table:
-    found = np.concatenate([_unpack(parcel.as_py()) for parcel in bucket["parcel"]]).view(_WINDOW)
-    found = found.compress(found["repeated"] | _compare(found)[0])
+def _in_order(found: np.ndarray) -> np.ndarray:
     found = found.take(np.lexsort((found["start"], found["variant"], found["key"])))
-    found = found.compress(group_starts(found["key"], found["variant"], found["start"]))
-    bounds = group_bounds(found["key"], found["variant"])
-    docs = found[bounds[:-1]]
-    return pa.table({"key": docs["key"], "variant": docs["variant"], "starts": as_lists(found["start"], bounds)})
+    return found.compress(group_starts(found["key"], found["variant"], found["start"]))
 
 
-def _merged(starts: Column, width: int) -> Column:
-    """The maximal intervals that windows at the sorted `starts` cover. Touching windows merge too."""
-    opening = F.filter(starts, lambda start, i: (i == 0) | (start - F.get(starts, i - 1) > width))
-    closing = F.filter(starts, lambda start, i: F.coalesce(F.get(starts, i + 1) - start > width, F.lit(True)))
-    return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), (b + width).alias("end")))
+def _intervals(bucket: pa.Table, width: int) -> pa.Table:
+    """Per document, the maximal intervals that its repeated windows cover. Touching windows merge too."""
+    found = _in_order(_unpack(bucket))
+    start, is_new_doc = found["start"], group_starts(found["key"], found["variant"])
+    opens = is_new_doc | (np.diff(start, prepend=0) > width)
+    intervals = pa.StructArray.from_arrays([start[opens], start[np.roll(opens, -1)] + width], ["start", "end"])
+    docs, bounds = found[is_new_doc], np.append(np.flatnonzero(is_new_doc[opens]), len(intervals))
+    return pa.table({"key": docs["key"], "variant": docs["variant"], "removed": as_lists(intervals, bounds)})
 
 
 def _cut(docs: pa.RecordBatch) -> pa.RecordBatch:
