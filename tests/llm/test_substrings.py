@@ -61,7 +61,8 @@ def test_odd_rows_have_defined_results(spark):
     assert removed(spark, rows, 5) == brute_force(rows, 5)
 
 
-def test_a_passage_in_a_third_of_the_documents_goes_from_all(spark):
+def test_a_passage_in_a_third_of_the_documents_goes_from_all_across_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr("loomhouse.llm.dedup.substrings.BUCKET_TEXT_BYTES", 700)
     draw = Random(3)
     passage = prose(draw, 40)
     rows = [(number, f"{prose(draw, 20)} {'' if number % 3 else passage} {number}") for number in range(900)]
