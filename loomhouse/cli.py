@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loomhouse.load.adoption import adopt_star
 from loomhouse.load.merge import MergePolicy, OnDuplicate
 from loomhouse.load.repair import collapse_duplicates
+from loomhouse.plans.erasure import erase_dormant_customers
 from loomhouse.plans.load import backfill, load_warehouse
 from loomhouse.plans.maintenance import compact_tables, unused_folders
 from loomhouse.plans.nightly import load_and_refresh
@@ -55,7 +56,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring the customer report up to date."""
     warehouse = _existing_warehouse(spark, args)
-    policy = RefreshPolicy(args.favourites_from, args.mark_follows_facts)
+    policy = RefreshPolicy(args.favourites_from, args.mark_follows_facts, args.start_feed)
     star = Star.read(warehouse.snapshot())
     status = refresh_report(star, warehouse, args.run_date, policy, rebuild=args.rebuild)
     print(json.dumps(asdict(status), default=str))
@@ -63,8 +64,15 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Load the source extracts, then refresh the report."""
-    warehouse = Warehouse(spark, args.warehouse)
-    load_and_refresh(_extracts(spark, args), warehouse, args.run_time, _policy(args), args.favourites_from)
+    extracts, warehouse, policy = _extracts(spark, args), Warehouse(spark, args.warehouse), _policy(args)
+    load_and_refresh(extracts, warehouse, args.run_time, policy, args.favourites_from, start_feed=args.start_feed)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the personal data of dormant buyers, and list the folders of older versions that may still hold it."""
+    extracts, warehouse = read_extracts(_input_tables(spark, args)), _existing_warehouse(spark, args)
+    erasure = erase_dormant_customers(extracts, warehouse, args.run_time, args.idle_months)
+    print(json.dumps({"erased_rows": erasure.erased_rows, "folders_to_remove": erasure.folders_to_remove}))
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -173,26 +181,31 @@ def _add_input(parser: ArgumentParser) -> None:
     _add_format(parser)
 
 
-def _add_load_options(parser: ArgumentParser) -> None:
-    _add_input(parser)
-    parser.add_argument(
-        "--system", choices=[system.name for system in ORDER_SYSTEMS], action="append", help="default: all"
-    )
+def _add_run_time(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
         default=datetime.now(),
         help="the load time to stamp; pass the same one when retrying (default: now)",
     )
+
+
+def _add_load_options(parser: ArgumentParser) -> None:
+    _add_input(parser)
+    _add_run_time(parser)
+    parser.add_argument(
+        "--system", choices=[system.name for system in ORDER_SYSTEMS], action="append", help="default: all"
+    )
     parser.add_argument("--on-duplicate", type=OnDuplicate, choices=OnDuplicate, default=OnDuplicate.LATEST)
     parser.add_argument("--changed-only", action="store_true", help="stamp only rows whose values change")
     parser.add_argument("--quarantine-null-keys", action="store_true", help="load only rows with whole keys")
 
 
-def _add_favourites(parser: ArgumentParser) -> None:
+def _add_report_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--favourites-from", type=FavouritesFrom, choices=FavouritesFrom, default=FavouritesFrom.DELTA
     )
+    parser.add_argument("--start-feed", action="store_true", help="from now on, keep a feed of the report's changes")
 
 
 def _parser() -> ArgumentParser:
@@ -206,15 +219,18 @@ def _parser() -> ArgumentParser:
             add_options(subparser)
         return subparser
 
-    command("nightly", _nightly, _add_warehouse, _add_load_options, _add_favourites)
+    command("nightly", _nightly, _add_warehouse, _add_load_options, _add_report_options)
     command("load", _load, _add_warehouse, _add_load_options)
     command("backfill", _backfill, _add_warehouse, _add_load_options)
 
-    refresh = command("refresh", _refresh, _add_warehouse, _add_favourites)
+    refresh = command("refresh", _refresh, _add_warehouse, _add_report_options)
     refresh.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     refresh.add_argument("--rebuild", action="store_true", help="start from an empty report")
     refresh.add_argument("--mark-follows-facts", action="store_true", help="use after --changed-only loads")
 
+    erase = command("erase", _erase, _add_warehouse, _add_input, _add_run_time)
+    erase.add_argument("--idle-months", type=int, default=24)
+
     command("adopt", _adopt, _add_warehouse, _add_input)
     command("repair", _repair, _add_warehouse)
     compact = command("compact", _compact, _add_warehouse)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from loomhouse.storage.warehouse import MAX_SEGMENTS, Warehouse
 
@@ -14,17 +14,18 @@ def compact_tables(warehouse: Warehouse, max_segments: int = MAX_SEGMENTS) -> No
             transaction.compact(table, max_segments)
 
 
-def unused_folders(warehouse: Warehouse, keep_versions: int) -> Iterator[str]:
+def unused_folders(warehouse: Warehouse, keep_versions: int, tables: Sequence[str] = ()) -> Iterator[str]:
     """The data folders of older versions and failed runs, which the last `keep_versions` do not read.
 
-    Nothing is deleted. Folders of a run that may still be working are not listed.
+    Nothing is deleted. Folders of a run that may still be working are not listed. Naming `tables` leaves
+    out the others.
     """
     if keep_versions < 1:
         raise ValueError("at least the last version must be kept")
     latest = warehouse.snapshot().manifest
     kept = (warehouse.snapshot(version).manifest for version in range(latest.version + 1)[-keep_versions:])
     used = {_name(each.path) for manifest in kept for listed in manifest.segments.values() for each in listed}
-    for table in latest.tables:
+    for table in tables or latest.tables:
         for folder in warehouse.written_folders(table, up_to_version=latest.version):
             partitions = warehouse.files.folders_in(folder)
             if used.isdisjoint(map(_name, [folder, *partitions])):

@@ -22,6 +22,7 @@ def load_and_refresh(
     policy: MergePolicy = DEFAULT_POLICY,
     favourites_from: FavouritesFrom = FavouritesFrom.DELTA,
     *,
+    start_feed: bool = False,
     on_step: StepListener = log_step,
 ) -> None:
     """Create the report tables if they are missing, load the extracts, and refresh from what was published.
@@ -37,6 +38,6 @@ def load_and_refresh(
 
     published, run_name = warehouse.snapshot(), f"refresh {run_time.isoformat()}"
     if not published.has_finished(run_name):
-        refresh = RefreshPolicy(favourites_from, mark_follows_facts=policy.changed_only)
+        refresh = RefreshPolicy(favourites_from, mark_follows_facts=policy.changed_only, start_feed=start_feed)
         star = Star.read(published)
         refresh_report(star, warehouse, run_time.date(), refresh, run_name=run_name, on_step=on_step)

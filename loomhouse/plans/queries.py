@@ -35,7 +35,7 @@ def warehouse_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     load_warehouse(read_extracts(folder), warehouse, run_time)
     return _described_facts(warehouse).select(
         "order_id",
-        _if_known(before, "order_id").alias("old_order_id"),
+        if_known(before, "order_id").alias("old_order_id"),
         "product_id",
         "craftsman_id",
         "customer_id",
@@ -111,7 +111,7 @@ def sources_to_report_refresh(spark: SparkSession, data_dir: str, run_time: date
     before = warehouse.snapshot()
     load_and_refresh(read_extracts(folder), warehouse, run_time)
     columns = [
-        _if_known(before, "customer_id").alias("old_customer_id"),
+        if_known(before, "customer_id").alias("old_customer_id"),
         "customer_name",
         "customer_email",
         "report_period",
@@ -125,7 +125,8 @@ def sources_to_report_refresh(spark: SparkSession, data_dir: str, run_time: date
     return months.where(F.isnotnull("report_period"))
 
 
-def _if_known(before: Snapshot, id_column: str) -> Column:
+def if_known(before: Snapshot, id_column: str) -> Column:
+    """The id, or null if it was handed out after the snapshot."""
     return F.when(F.col(id_column) <= before.last_id(id_column), F.col(id_column))
 
 

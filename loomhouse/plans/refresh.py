@@ -13,13 +13,14 @@ from loomhouse.operators.frames import observed
 from loomhouse.operators.joins import Sieve, sieve
 from loomhouse.plans.steps import Step, StepListener, log_step
 from loomhouse.report.delta import changed_since, delta_orders, newest_dimension_load, newest_load
+from loomhouse.report.feed import CHANGE_FEED, feed_changes
 from loomhouse.report.measures import REPORT_KEY
 from loomhouse.report.rows import REPORTED_COLUMNS, report_rows
-from loomhouse.report.tables import REPORT, StoredRows, create_tables, log_mark, read_mark, store_rows
-from loomhouse.schemas import Table
+from loomhouse.report.tables import ERASURE_LOG, REPORT, StoredRows, create_tables, log_mark, read_mark, store_rows
+from loomhouse.schemas import CUSTOMER, Table
 from loomhouse.session import side_by_side
 from loomhouse.sources.star import Star
-from loomhouse.storage.warehouse import Warehouse
+from loomhouse.storage.warehouse import Snapshot, Warehouse
 
 _DELTA_COLUMNS = [*REPORTED_COLUMNS, "customer_load_dttm"]
 
@@ -37,10 +38,12 @@ class RefreshPolicy:
     """By default the next mark follows the dimensions' load times, which every full load moves on.
 
     After loads that stamp changed rows only, set `mark_follows_facts`, or the mark may stop moving.
+    `start_feed` opens the change feed. From then on every refresh keeps it up, so that it never has a gap.
     """
 
     favourites_from: FavouritesFrom = FavouritesFrom.DELTA
     mark_follows_facts: bool = False
+    start_feed: bool = False
 
 
 DEFAULT_REFRESH = RefreshPolicy()
@@ -82,15 +85,18 @@ def refresh_report(
 ) -> RefreshStatus:
     """Bring the report in `warehouse` up to date with the orders of `star` changed since the logged mark.
 
-    Report, quarantine and logs are published together, so a mark is never logged for rows that were not
+    Report, quarantine, feed and logs are published together, so a mark is never logged for rows that were not
     stored. The next mark is the day of the newest load in the delta, or `run_date` if the delta is empty.
-    `rebuild` starts from empty tables; readers keep the old report until the new one is whole.
+    `rebuild` starts from empty tables; readers keep the old report until the new one is whole, and a
+    feed announces every row anew. Erased customers are left out.
     """
     spark = warehouse.spark
     with warehouse.transaction() as transaction:
         if rebuild or not transaction.has(REPORT):
             create_tables(transaction)
-        mark = read_mark(transaction)
+        if policy.start_feed and not transaction.has(CHANGE_FEED):
+            transaction.create(CHANGE_FEED)
+        star, mark = _without_erased(star, transaction), read_mark(transaction)
         loaded = newest_load() if policy.mark_follows_facts else newest_dimension_load()
         delta, seen = observed(delta_orders(star, mark), orders=F.count("*"), day=F.max(loaded).cast("date"))
         delta = transaction.scratch.table(delta.select(_DELTA_COLUMNS))
@@ -101,8 +107,9 @@ def refresh_report(
             touched = delta.select("customer_id").distinct()
             customers = touched.count()
             of_touched = sieve(touched, customers)
-            report = of_touched(transaction.read(REPORT))
-            rows = _rows_to_store(star, of_touched, delta, report, mark, policy.favourites_from)
+            rows = _rows_to_store(star, of_touched, delta, transaction, mark, policy.favourites_from)
+            if transaction.has(CHANGE_FEED):
+                rows = feed_changes(transaction, rows, of_touched)
             stored = store_rows(transaction, rows, of_touched)
         status = RefreshStatus(run_date, mark, found["day"] or run_date, found["orders"], customers, *stored)
         on_step(Step.REPORT_WRITTEN, status)
@@ -117,16 +124,23 @@ def refresh_report(
     return status
 
 
+def _without_erased(star: Star, stored: Snapshot) -> Star:
+    if not stored.row_count(ERASURE_LOG):
+        return star
+    return star.with_dimension(CUSTOMER, star.customers.join(stored.read(ERASURE_LOG), "customer_id", "left_anti"))
+
+
 def _rows_to_store(
-    star: Star, of_touched: Sieve, delta: DataFrame, report: DataFrame, mark: date, scope: FavouritesFrom
+    star: Star, of_touched: Sieve, delta: DataFrame, stored: Snapshot, mark: date, scope: FavouritesFrom
 ) -> DataFrame:
     """Customers already in the report are recomputed from all their orders, new ones from the delta.
 
-    Favourites that do not come from the delta need the earlier orders of the new customers too.
+    Favourites that do not come from the delta need the earlier orders of the new customers too. So does a
+    feed, which also follows customers whose rows are all in the quarantine.
     """
     recomputed = delta.select("customer_id", "customer_load_dttm").distinct()
-    if scope is FavouritesFrom.DELTA:
-        recomputed = recomputed.join(report, "customer_id", "left_semi")
+    if scope is FavouritesFrom.DELTA and not stored.has(CHANGE_FEED):
+        recomputed = recomputed.join(of_touched(stored.read(REPORT)), "customer_id", "left_semi")
     their_facts = star.hot_ids.join(of_touched(star.facts), recomputed, ["customer_id"])
     history = star.with_facts(their_facts).purchases()
     orders = delta.unionByName(history.where(~changed_since(mark)).select(_DELTA_COLUMNS))

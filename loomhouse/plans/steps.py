@@ -16,6 +16,7 @@ class Step(StrEnum):
     DIMENSIONS_MERGED = "dimensions merged"
     FACTS_MERGED = "facts merged"
     REPORT_WRITTEN = "report written"
+    CUSTOMERS_ERASED = "customers erased"
 
 
 # Called with each step and the figures it produced.

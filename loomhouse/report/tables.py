@@ -1,4 +1,4 @@
-"""The stored report, its quarantine and its log of marks."""
+"""The stored report, its quarantine, its log of marks, and the log of customers whom it leaves out."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions.money import MONEY, PRICE
 from loomhouse.operators.constraints import VIOLATIONS, RowRules, require_unique
+from loomhouse.operators.frames import conform
 from loomhouse.operators.joins import Sieve, null_safe_join
+from loomhouse.operators.upsert import without_keys
 from loomhouse.report.delta import FIRST_MARK
 from loomhouse.report.measures import MEDIAN_DAYS, REPORT_KEY, STATUS_COUNTS
 from loomhouse.schemas import CUSTOMER_COLUMNS, Table
@@ -33,10 +35,12 @@ REPORT = Table("customer_report", {"id": "bigint"} | _CONTENT, sort_by="customer
 # A month has no median until one of its orders is completed.
 REPORT_RULES = RowRules(Table(REPORT.name, _CONTENT), nullable=["median_time_order_completed"])
 # Wide enough for the values that overflow the report.
-QUARANTINE = Table("customer_report_quarantine", _CONTENT, key=REPORT_KEY).with_columns(
-    customer_money=MONEY, avg_price_order=PRICE, violations=VIOLATIONS
-)
+CANDIDATES = Table("customer_report_candidates", _CONTENT).with_columns(customer_money=MONEY, avg_price_order=PRICE)
+QUARANTINE = Table("customer_report_quarantine", CANDIDATES.types | {"violations": VIOLATIONS}, key=REPORT_KEY)
 MARK_LOG = Table("customer_report_marks", {"id": "bigint", "load_dttm": "date"})
+ERASURE_LOG = Table(
+    "erasure_log", {"customer_id": "bigint", "erased_dttm": "timestamp_ntz", "months_removed": "bigint"}
+)
 
 
 class StoredRows(NamedTuple):
@@ -64,6 +68,12 @@ def log_mark(transaction: Transaction, mark: date) -> None:
     transaction.log(MARK_LOG, (entry_id, mark))
 
 
+def newest_rows(snapshot: Snapshot, of_customers: Sieve) -> DataFrame:
+    """Each customer month as last computed: from the quarantine if it waits there, or else from the report."""
+    stored, waiting = (conform(of_customers(snapshot.read(table)), CANDIDATES) for table in (REPORT, QUARANTINE))
+    return without_keys(stored, waiting, REPORT_KEY).unionByName(waiting)
+
+
 def store_rows(transaction: Transaction, rows: DataFrame, of_their_customers: Sieve) -> StoredRows:
     """Upsert candidate rows by customer and month, after checking them against the table's rules.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -72,15 +72,17 @@ class Extract:
     def sample(self) -> Extract:
         return replace(self, orders=sample_of(self.orders))
 
-    def wide_rows(self) -> DataFrame:
+    def wide_rows(self, columns: Collection[str] = WIDE_COLUMNS) -> DataFrame:
         """Each order row with every different lookup row it refers to; a broken link drops the order.
 
         Copies of a lookup row are removed first, or they would multiply with the orders of a busy account.
+        Given fewer `columns`, no others are read, and lookup rows that agree in these count as copies.
         """
         rows = self.orders
         for lookup, table in self.lookups.items():
-            rows = self.hot_ids.join(rows, table.distinct(), lookup.key)
-        return rows.select(*WIDE_COLUMNS)
+            needed = [name for name in table.columns if name in columns or name in lookup.key]
+            rows = self.hot_ids.join(rows, table.select(needed).distinct(), lookup.key)
+        return rows.select(*columns)
 
 
 def read_extracts(
@@ -98,10 +100,10 @@ def read_extracts(
     return extracts
 
 
-def wide_rows(extracts: Sequence[Extract]) -> DataFrame:
+def wide_rows(extracts: Sequence[Extract], columns: Collection[str] = WIDE_COLUMNS) -> DataFrame:
     """The wide rows of all extracts, repeats included, each with the name of its `source`."""
     return union_all(
-        extract.wide_rows().select(F.lit(extract.system.name).alias("source"), "*") for extract in extracts
+        extract.wide_rows(columns).select(F.lit(extract.system.name).alias("source"), "*") for extract in extracts
     )
 
 

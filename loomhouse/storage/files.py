@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,7 @@ class Files:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
@@ -24,6 +26,21 @@ class Files:
         entries = self._system.listStatus(self._path(parent))
         return sorted(f"{parent}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
 
+    def new_folder(self, prefix: str) -> str:
+        """A unique path that starts with `prefix`, for a folder that the caller is about to write."""
+        path = prefix + uuid.uuid4().hex
+        self._made.add(path)
+        return path
+
+    def remove_own(self, unwanted: Collection[str]) -> set[str]:
+        """Delete the unwanted ones of the folders that `new_folder` named, and return them. No other is touched."""
+        removed = {folder for folder in self._made if folder in unwanted}
+        for folder in removed:
+            if not self._system.delete(self._path(folder), True):
+                raise OSError(f"could not delete {folder}")
+        self._made -= removed
+        return removed
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

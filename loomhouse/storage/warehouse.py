@@ -200,7 +200,7 @@ class Transaction(Snapshot):
         metrics: dict[str, Column],
         amending: bool = False,
     ) -> dict[str, Any]:
-        path = f"{self._warehouse.root}/{table.name}/{self.manifest.version}-{uuid.uuid4().hex}"
+        path = self._warehouse.files.new_folder(f"{self._warehouse.root}/{table.name}/{self.manifest.version}-")
         folders = {_PARTITION: "string"} if table.partition_by else {}
         stored = table.with_columns(**(_AMENDMENT if amending else {}), **folders)
         if folders:
