@@ -6,12 +6,15 @@ intervals, which are cut from the text.
 
 A corpus has about as many windows as words, so they travel in compressed parcels rather than a row each. A
 task settles its own repeats first and sends one copy of each to its bucket, so no passage can swell a bucket.
+With millions of buckets a parcel would hold a single window, so beyond `FAN_OUT` they travel in two hops.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +29,29 @@ from loomhouse.llm.words import hash_words, rabin_karp, scramble, split_words, w
 from loomhouse.operators.frames import shuffle_partitions
 
 BUCKET_TEXT_BYTES = 8 << 20
+FAN_OUT = 8192
 
 # Windows count as equal if they agree in `hash`, `check` and bucket. Since buckets multiply with the corpus,
 # the chance of even one accidental match stays near 1e-5 at 100 TB.
-_WINDOW = np.dtype(
-    [("hash", "<u8"), ("check", "<u2"), ("key", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("repeated", "?")]
-)
+_FINGERPRINT = [("hash", "<u8"), ("check", "<u2"), ("column", "<u2")]
+_WINDOW = np.dtype([*_FINGERPRINT, ("key", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("repeated", "?")])
 _PARCELS = "bucket int, parcel binary"
 _INTERVALS = "array<struct<start:int,end:int>>"
 _RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, removed {_INTERVALS}, kept_text string"
 
 
+class _Grid(NamedTuple):
+    """The buckets, numbered row by row. A window goes to any bucket of its row, and from there to its column."""
+
+    rows: int
+    columns: int
+
+    @classmethod
+    def of(cls, buckets: int) -> _Grid:
+        columns = math.ceil(buckets / FAN_OUT)
+        return cls(math.ceil(buckets / columns), columns)
+
+
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Cut each word that lies in a run of `window` words which also starts anywhere else in `docs`.
 
@@ -50,16 +65,16 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("a window holds at least one word")
     rows, ids, size = docs.agg(F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))).first()
-    buckets = max(shuffle_partitions(docs), (size or 0) // BUCKET_TEXT_BYTES)
+    grid = _Grid.of(max(shuffle_partitions(docs), (size or 0) // BUCKET_TEXT_BYTES))
     # Unique ids need no variant, and a constant one takes no room in the parcels.
     tiebreak = F.lit(0).cast("bigint").alias("variant") if ids == rows else variant()
     keyed = docs.select(long_id(), F.coalesce(long_id(), F.lit(0)).alias("key"), tiebreak, "text")
 
     # Sorted, a task's rows make the same parcels again if the task has to be repeated.
     ordered = keyed.sortWithinPartitions("key", "variant")
-    by_window = map_slices(ordered, partial(_fingerprints, width=window, buckets=buckets), _PARCELS)
-    by_document = _by_bucket(by_window).applyInArrow(lambda bucket: _repeats(bucket, buckets), _PARCELS)
-    intervals = _by_bucket(by_document).applyInArrow(
+    by_window = map_slices(ordered, partial(_fingerprints, width=window, grid=grid), _PARCELS)
+    by_document = _delivered(by_window, grid).applyInArrow(lambda bucket: _repeats(bucket, grid), _PARCELS)
+    intervals = _delivered(by_document, grid).applyInArrow(
         lambda bucket: _intervals(bucket, window), f"key bigint, variant bigint, removed {_INTERVALS}"
     )
     # The intervals grow with the corpus, and their files understate their size, so they are never broadcast.
@@ -67,12 +82,21 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     return map_slices(keyed.join(intervals, ["key", "variant"], "left"), _cut, _RESULT)
 
 
+def _delivered(parcels: DataFrame, grid: _Grid) -> GroupedData:
+    """The windows by their own bucket, from parcels that are addressed to its row."""
+    if grid.columns > 1:
+        stop = F.col("bucket") * grid.columns + F.pmod(F.hash("parcel"), F.lit(grid.columns))
+        stops = _by_bucket(parcels.withColumn("bucket", stop))
+        parcels = stops.applyInArrow(lambda arrived: _forwarded(arrived, grid), _PARCELS)
+    return _by_bucket(parcels)
+
+
 def _by_bucket(parcels: DataFrame) -> GroupedData:
     """Buckets are of one size, so dealing them out in turn is more even than hashing them."""
     return parcels.repartitionById(shuffle_partitions(parcels), "bucket").groupBy("bucket")
 
 
-def _fingerprints(docs: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
+def _fingerprints(docs: pa.RecordBatch, width: int, grid: _Grid) -> pa.RecordBatch:
     words, bounds = split_words(docs["text"])
     doc, begin = windows(bounds, width)
     first, second = (rabin_karp(hashes, begin, begin + width) for hashes in hash_words(words))
@@ -84,13 +108,22 @@ def _fingerprints(docs: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBa
     found["repeated"], is_first = _compare(found)
     # Further copies are already settled. They only need a ride, so they shed their hash and stay together.
     found["hash"][~is_first] = found["check"][~is_first] = 0
-    return _parcels(found, np.where(is_first, second, scramble((found["key"] + doc).view(np.uint64))), buckets)
+    return _addressed(found, np.where(is_first, second, scramble((found["key"] + doc).view(np.uint64))), grid)
+
+
+def _addressed(found: np.ndarray, address: np.ndarray, grid: _Grid) -> pa.RecordBatch:
+    row, found["column"] = np.divmod(address % (grid.rows * grid.columns), grid.columns)
+    return _parcels(found, row.astype(np.uint16))
+
+
+def _forwarded(arrived: pa.Table, grid: _Grid) -> pa.Table:
+    found, row = _unpack(arrived), arrived["bucket"][0].as_py() // grid.columns
+    return pa.table(_parcels(found, found["column"], row * grid.columns))
 
 
-def _parcels(found: np.ndarray, address: np.ndarray, buckets: int) -> pa.RecordBatch:
-    bucket = (address % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    found, bucket = found.take(order), bucket[order].astype(np.int32)
+def _parcels(found: np.ndarray, place: np.ndarray, first_bucket: int = 0) -> pa.RecordBatch:
+    order = np.argsort(place, kind="stable")
+    found, bucket = found.take(order), first_bucket + place[order].astype(np.int32)
     edges = group_bounds(bucket)
     parcels = [_pack(found[begin:end]) for begin, end in pairwise(edges)]
     return pa.record_batch({"bucket": bucket[edges[:-1]], "parcel": pa.array(parcels, pa.binary())})
@@ -118,12 +151,12 @@ def _unpack(bucket: pa.Table) -> np.ndarray:
     return np.concatenate([plane.reshape(_WINDOW.itemsize, -1).T.ravel() for plane in planes]).view(_WINDOW)
 
 
-def _repeats(bucket: pa.Table, buckets: int) -> pa.Table:
+def _repeats(bucket: pa.Table, grid: _Grid) -> pa.Table:
     """The bucket's repeated windows, parcelled by document. Those of repeated rows go once."""
     found = _unpack(bucket)
     found = _in_order(found.compress(found["repeated"] | _compare(found)[0]))
     found["hash"] = found["check"] = found["repeated"] = 0
-    return pa.table(_parcels(found, scramble((found["key"] ^ found["variant"]).view(np.uint64)), buckets))
+    return pa.table(_addressed(found, scramble((found["key"] ^ found["variant"]).view(np.uint64)), grid))
 
 
 def _in_order(found: np.ndarray) -> np.ndarray:

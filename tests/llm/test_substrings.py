@@ -61,11 +61,14 @@ def test_odd_rows_have_defined_results(spark):
     assert removed(spark, rows, 5) == brute_force(rows, 5)
 
 
-def test_a_passage_in_a_third_of_the_documents_goes_from_all_across_many_buckets(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [1000, 23], ids=["one hop", "two hops"])
+def test_common_and_rare_passages_go_from_all_documents_across_many_buckets(spark, monkeypatch, fan_out):
+    monkeypatch.setattr("loomhouse.llm.dedup.substrings.FAN_OUT", fan_out)
     monkeypatch.setattr("loomhouse.llm.dedup.substrings.BUCKET_TEXT_BYTES", 700)
     draw = Random(3)
     passage = prose(draw, 40)
     rows = [(number, f"{prose(draw, 20)} {'' if number % 3 else passage} {number}") for number in range(900)]
+    rows += [(1000 + 2 * pair + side, text) for pair in range(40) for side, text in enumerate([prose(draw, 35)] * 2)]
     assert removed(spark, rows, 35) == brute_force(rows, 35)
 
 
