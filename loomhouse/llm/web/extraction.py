@@ -1,18 +1,17 @@
 """Extracting the main text of pages by learning what their host repeats.
 
 The token streams of a host's pages are concatenated, and a suffix array finds the long substrings that occur
-on many distinct pages. Blocks covered by them are boilerplate; the runs of blocks with text of their own are
+on several distinct pages. Blocks covered by them are boilerplate; the runs of blocks with text of their own are
 the article. Markup that declares a part of the page is believed too, since repetition cannot see reader
 comments, nor anything on a host with one page.
 
-A large host is split into shards, without changing the result. A substring on some share of the host's pages
-is on that share of at least one shard's, so the shards' suffix arrays between them propose every such
-substring. The proposals are then counted exactly over all shards.
+A large host is split into shards, without changing the result. A repeat may be on just one page of each shard,
+so every shard counts its pages for all of its substrings. The counts travel in parcels to buckets, as many as the
+host has shards, and are added up there. A shard hears back only of the repeats that it holds.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,10 +19,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomhouse.llm.arrays import bounds_of, covered, list_values, row_sums
+from loomhouse.llm.arrays import as_lists, bounds_of, covered, group_bounds, list_values, row_sums
 from loomhouse.llm.frames import LeanScratch, long_id, map_slices, whole_text
 from loomhouse.llm.web.blocks import ARTICLE, FURNITURE, Block, read_blocks
 from loomhouse.llm.web.suffixes import shared_substrings
@@ -42,19 +41,21 @@ _PAGES = (
     "page_id bigint, url string, host string, draw bigint, copies bigint, "
     "blocks array<struct<text:string,zone:tinyint,container:int,kind:string,is_links:boolean>>"
 )
+_COUNTS = "host string, shard bigint, total bigint, bucket bigint, substrings array<bigint>, pages array<bigint>"
+_REPEATS = "host string, shard bigint, substrings array<bigint>, is_template array<boolean>"
 
 
 @dataclass(frozen=True)
 class Boilerplate:
     """What counts as repeated on a host.
 
-    A substring of `min_tokens` is *shared* if it is on two pages and on `shared_percent` of the host's pages.
+    A substring of `min_tokens` is *shared* if it is on `shared_pages` pages, however many the host has.
     It is *template* if it is on `template_pages` pages and on `template_percent`. A block is either if such
     substrings cover `coverage` of it. `shard_bytes` of HTML make a shard, which affects only speed.
     """
 
     min_tokens: int = 5
-    shared_percent: int = 1
+    shared_pages: int = 2
     template_percent: int = 75
     template_pages: int = 5
     coverage: float = 0.8
@@ -73,25 +74,13 @@ def extract_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFr
     """
     work = LeanScratch(pages.sparkSession)
     pages = pages.select(long_id("page_id"), "url", host_of("url").alias("host"), whole_text("html"))
-    # A shard needs enough pages for the shared percentage to mean more than one of them.
-    most_shards = F.floor(F.count("*") * rules.shared_percent / 200)
-    shards = F.least(F.ceil(F.sum(F.octet_length("html")) / rules.shard_bytes), most_shards)
-    sizes = F.count("*").alias("total"), F.greatest(shards, F.lit(1)).alias("shards")
-    hosts = work.table(pages.groupBy("host").agg(*sizes))
+    shards = F.least(F.ceil(F.sum(F.octet_length("html")) / rules.shard_bytes), F.count("*"))
+    hosts = pages.groupBy("host").agg(F.count("*").alias("total"), shards.alias("shards"))
     sharded = _sharded(pages, work.table(hosts.where(F.col("shards") > 1))).groupBy(*_SHARD)
 
-    def for_each_shard(substrings: DataFrame) -> GroupedData:
-        return in_every(substrings, "shard", F.col("shards")).groupBy(*_SHARD)
-
-    proposed = sharded.applyInArrow(lambda shard: _propose(shard, rules), "host string, substring bigint")
-    proposed = splittable_join(proposed.distinct(), hosts, ["host"])
-    counts = sharded.cogroup(for_each_shard(proposed)).applyInArrow(
-        lambda shard, wanted: _count(shard, wanted, rules), f"{proposed.schema.toDDL()}, pages bigint"
-    )
-    counts = counts.groupBy(*proposed.columns).agg(F.sum("pages").alias("pages"))
-    shared = counts.where(_is_on(2, rules.shared_percent))
-    shared = shared.withColumn("is_template", _is_on(rules.template_pages, rules.template_percent))
-    texts = sharded.cogroup(for_each_shard(shared)).applyInArrow(
+    counts = sharded.applyInArrow(lambda shard: _count(shard, rules), _COUNTS)
+    repeats = counts.groupBy("host", "bucket").applyInArrow(lambda bucket: _repeats(bucket, rules), _REPEATS)
+    texts = sharded.cogroup(repeats.groupBy(*_SHARD)).applyInArrow(
         lambda shard, known: _extract(shard, known, rules),
         "page_id bigint, url string, copies bigint, text string, n_blocks bigint, n_shared_blocks bigint",
     )
@@ -100,16 +89,12 @@ def extract_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFr
     )
 
 
-def _is_on(pages: int, percent: int) -> Column:
-    return (F.col("pages") >= pages) & (100 * F.col("pages") >= percent * F.col("total"))
-
-
 def _sharded(pages: DataFrame, split_hosts: DataFrame) -> DataFrame:
-    """The pages' blocks by shard. All three passes read this one shuffle, which carries no markup."""
+    """The pages' blocks by shard. Both passes read this one shuffle, which carries no markup."""
     parsed = map_slices(pages.withColumn("draw", F.xxhash64("page_id", "url", "html")), _parse, _PAGES, "html")
     shard = F.pmod("draw", F.coalesce("shards", F.lit(1))).alias("shard")
     placed = splittable_join(parsed, split_hosts, ["host"], "left").select(
-        "host", shard, F.isnull("shards").alias("is_whole_host"), "page_id", "url", "copies", "blocks"
+        "host", shard, "shards", "total", "page_id", "url", "copies", "blocks"
     )
     return placed.repartition(shuffle_partitions(pages), *_SHARD)
 
@@ -141,11 +126,11 @@ class _Stream:
         """Fingerprints by which other shards know the substrings at these starts."""
         return rabin_karp(self.tokens, starts, starts + self._width).view(np.int64)
 
-    def find(self, substrings: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each occurrence of the named substrings: which of them it is, its page and its start."""
-        page, start = windows(self.page_tokens, self._width)
+    def find(self, substrings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each occurrence of the named substrings: which of them it is, and its start."""
+        _, start = windows(self.page_tokens, self._width)
         which = pc.index_in(self.names(start), substrings).fill_null(-1).to_numpy().astype(np.int64)
-        return which[which >= 0], page[which >= 0], start[which >= 0]
+        return which[which >= 0], start[which >= 0]
 
     def coverage(self, starts: np.ndarray) -> np.ndarray:
         """The share of each block that the substrings at these starts cover."""
@@ -153,28 +138,47 @@ class _Stream:
         return row_sums(is_covered, self._block_tokens) / np.diff(self._block_tokens)
 
 
-def _propose(shard: pa.Table, rules: Boilerplate) -> pa.Table:
+def _count(shard: pa.Table, rules: Boilerplate) -> pa.Table:
+    """On how many of the shard's pages each substring is, by bucket. Only a whole host can tell which are rare."""
     stream = _Stream(shard, rules.min_tokens)
-    copies = shard["copies"].to_numpy()
-    min_pages = math.ceil(copies.sum() * rules.shared_percent / 100)
-    if shard["is_whole_host"][0].as_py():
-        min_pages = max(min_pages, 2)
-    starts = shared_substrings(stream.tokens, stream.page_tokens, copies, rules.min_tokens, min_pages)
-    return pa.table({"host": pa.repeat(shard["host"][0], len(starts)), "substring": stream.names(starts)})
-
-
-def _count(shard: pa.Table, wanted: pa.Table, rules: Boilerplate) -> pa.Table:
-    which, page, _ = _Stream(shard, rules.min_tokens).find(wanted["substring"])
-    _, first = np.unique(which * len(shard) + page, return_index=True)
-    pages = np.bincount(which[first], shard["copies"].to_numpy()[page[first]], len(wanted)).astype(np.int64)
-    return wanted.drop_columns("shard").append_column("pages", pa.array(pages)).filter(pages > 0)
+    copies, shards = shard["copies"].to_numpy(), shard["shards"][0].as_py() or 1
+    total, min_pages = (shard["total"][0], 1) if shards > 1 else (copies.sum(), rules.shared_pages)
+    starts, pages = shared_substrings(stream.tokens, stream.page_tokens, copies, rules.min_tokens, min_pages)
+    names = stream.names(starts)
+    sender = {"host": shard["host"][0], "shard": shard["shard"][0], "total": total}
+    return _parcels(sender, "bucket", names % shards, substrings=names, pages=pages)
+
+
+def _repeats(bucket: pa.Table, rules: Boilerplate) -> pa.Table:
+    """The bucket's substrings that the host shares, for each shard that holds them."""
+    names, lengths = list_values(bucket["substrings"])
+    names, holders = names.to_numpy(), np.repeat(bucket["shard"].to_numpy(), lengths)
+    _, which = np.unique(names, return_inverse=True)
+    pages = np.bincount(which, list_values(bucket["pages"])[0].to_numpy())[which]
+    is_template = (pages >= rules.template_pages) & (100 * pages >= rules.template_percent * bucket["total"][0].as_py())
+    shared, sender = pages >= rules.shared_pages, {"host": bucket["host"][0]}
+    return _parcels(sender, "shard", holders[shared], substrings=names[shared], is_template=is_template[shared])
+
+
+def _parcels(sender: dict[str, object], column: str, addresses: np.ndarray, **contents: np.ndarray) -> pa.Table:
+    """A row per distinct address: the sender's values, the address in `column`, and its contents as lists."""
+    order = np.argsort(addresses, kind="stable")
+    bounds = group_bounds(addresses[order])
+    return pa.table(
+        {
+            **{name: pa.repeat(value, len(bounds) - 1) for name, value in sender.items()},
+            column: addresses[order[bounds[:-1]]],
+            **{name: as_lists(values[order], bounds) for name, values in contents.items()},
+        }
+    )
 
 
 def _extract(shard: pa.Table, known: pa.Table, rules: Boilerplate) -> pa.Table:
     stream = _Stream(shard, rules.min_tokens)
-    which, _, start = stream.find(known["substring"])
+    which, start = stream.find(list_values(known["substrings"])[0])
+    in_template = list_values(known["is_template"])[0].to_numpy(zero_copy_only=False)[which]
     is_shared = stream.coverage(start) >= rules.coverage
-    is_template = stream.coverage(start[known["is_template"].to_numpy().astype(bool)[which]]) >= rules.coverage
+    is_template = stream.coverage(start[in_template]) >= rules.coverage
     blocks = list(map(Block, *(field.to_numpy(zero_copy_only=False).tolist() for field in stream.blocks.flatten())))
     texts = [
         "\n".join(main_text(blocks[begin:end], is_shared[begin:end], is_template[begin:end]))

@@ -33,8 +33,8 @@ def common_prefixes(tokens: np.ndarray, order: np.ndarray, depth: int) -> np.nda
 
 def shared_substrings(
     tokens: np.ndarray, bounds: np.ndarray, copies: np.ndarray, length: int, min_pages: int
-) -> np.ndarray:
-    """One start of each substring of `length` tokens that occurs on at least `min_pages` distinct pages.
+) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each substring of `length` tokens that is on at least `min_pages` distinct pages, and on how many.
 
     `tokens` are the pages' streams one after another, and each stands for its number of `copies`. A longer
     repeat shows as a chain of these substrings.
@@ -48,4 +48,5 @@ def shared_substrings(
     opens_interval = common_prefixes(tokens, order, length) < length
     sightings = np.sort((np.cumsum(opens_interval) - 1) * len(bounds) + page[order])
     interval, seen_on = np.divmod(sightings[group_starts(sightings)], len(bounds))
-    return order[opens_interval][np.bincount(interval, copies[seen_on]) >= min_pages]
+    pages = np.bincount(interval, copies[seen_on]).astype(np.int64)
+    return order[opens_interval][pages >= min_pages], pages[pages >= min_pages]

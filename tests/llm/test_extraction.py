@@ -51,9 +51,10 @@ def test_shared_substrings_are_those_on_several_distinct_pages(streams, length):
     runs = ({tuple(page[at : at + length]) for at in range(len(page) - length + 1)} for page in streams)
     on_pages = Counter(run for own in runs for run in own)
     tokens = np.array([token for page in streams for token in page], np.uint64)
-    starts = shared_substrings(tokens, bounds_of(np.array(list(map(len, streams)))), np.ones(len(streams)), length, 2)
-    found = [tuple(tokens[start : start + length].tolist()) for start in starts]
-    assert sorted(found) == sorted(run for run, count in on_pages.items() if count >= 2)
+    bounds = bounds_of(np.array(list(map(len, streams))))
+    starts, counts = shared_substrings(tokens, bounds, np.ones(len(streams)), length, 2)
+    found = zip((tuple(tokens[start : start + length].tolist()) for start in starts), counts, strict=True)
+    assert sorted(found) == sorted((run, count) for run, count in on_pages.items() if count >= 2)
 
 
 @pytest.mark.parametrize(
@@ -85,13 +86,20 @@ def test_repetition_alone_finds_the_article(spark, shard_bytes):
     assert bag(found.select("url", "text", "n_chars", "n_shared_blocks")) == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 30, 1 << 15], ids=["whole host", "split host"])
+def test_adverts_on_a_tiny_share_of_a_large_host_are_removed(spark, shard_bytes):
+    site = undeclared_site(Random(4), "large.test", 5000)
+    found = extract_text(pages(spark, site), Boilerplate(shard_bytes=shard_bytes))
+    assert bag(found.select("url", "text")) == Counter((url, text) for (_, url, _), text in site.items())
+
+
 def test_a_split_host_counts_pages_exactly_at_the_threshold(spark):
     draw = Random(2)
-    notices = [prose(draw, 8) for _ in range(2)]
-    extras = [notices[0]] * 10 + [notices[1]] * 9 + [""] * 981
+    notices = [prose(draw, 8) for _ in range(4)]
+    extras = [notices[0]] * 10 + [notices[1]] * 9 + [notices[2]] * 2 + [notices[3]] + [""] * 978
     rows = [(number, "http://a.test/", f"<p>{prose(draw, 9)}<p>{extra}") for number, extra in enumerate(extras)]
     found = extract_text(pages(spark, rows), Boilerplate(shard_bytes=1)).where("n_shared_blocks > 0")
-    assert sorted(row.page_id for row in found.collect()) == list(range(10))
+    assert sorted(row.page_id for row in found.collect()) == list(range(21))
 
 
 def test_odd_rows_have_defined_results(spark):
