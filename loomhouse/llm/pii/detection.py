@@ -18,8 +18,22 @@ from loomhouse.llm.pii.tagger import Tagger
 
 _SLICE_BYTES = 1 << 20
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "learned": pa.bool_()}))
-_LEARNED_LENGTHS = range(6, 320)
+_MIN_LEARNED_LENGTH = 6
+_SNAP_REACH = 320
 _WORD = re.compile(r"[^\W_]*")
+_PIECE = re.compile(r"\S+")
+# The longest number has 19 digits. At worst each stands alone, with a lone sign between every two.
+_MAX_DIGITS = 19
+_MAX_PIECES = 2 * _MAX_DIGITS - 1
+# How values of each kind are usually written when they hold white space.
+_SPACED_FORMS = {
+    "email": re.compile(r"\S+\s+(?:\W?at\W?|@)\s+\S+(?:\s+\W?dot\W?\s+\S+)*", re.IGNORECASE),
+    "ip": re.compile(r"\W*\d+(?:\s*\W?\.\W?\s*\d+){3}\W*"),
+    "card": re.compile(r"\W*\d{4}(?:(?:\s+\d{4}){2}\s+(?:\d{1,4}|\d{4}\s+\d{1,3})|\s+\d{6}\s+\d{4,5})\W*"),
+    "phone": re.compile(r"\W?[+(0][^+]*"),
+}
+# Part of a mistyped card number has as many digits as a phone number, but is none.
+_CARD_GROUPS = re.compile(r"\W*\d{4,6}(?:\s+\d{4,6})+\W*")
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -27,6 +41,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     Patterns and tagger both read the whole text. Every span of the patterns stays, even where two kinds
     overlap. The tagger adds those of its spans that, fitted to whole words, overlap none and are plausible.
+    A span that runs several values together, however many, is split into them at white space.
 
     Null and empty texts have no spans. Each row is treated on its own, so null or repeated ids do no harm.
     Other columns are ignored, and an empty table gives an empty result.
@@ -62,18 +77,40 @@ def detect(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[Span]]]:
 def _reconcile(text: str, certain: list[Span], tagged: list[Span]) -> list[Span]:
     certain = sorted(certain, key=lambda span: span.start)
     starts, reach = [span.start for span in certain], list(accumulate((span.end for span in certain), max, initial=0))
-    snapped = (_snapped(text, span) for span in tagged if span.end - span.start in _LEARNED_LENGTHS)
     added, position = [], 0
-    for span in (part for whole in snapped for part in _plausible_parts(text, whole)):
+    for span in (value for run in _runs(tagged) for value in _values(text, run)):
         if max(position, reach[bisect_left(starts, span.end)]) <= span.start:
             added.append(span)
             position = span.end
     return sorted(certain + added, key=lambda span: (KINDS.index(span.kind), span.start))
 
 
+def _runs(tagged: list[Span]) -> list[list[Span]]:
+    """The spans, grouped where they touch."""
+    runs: list[list[Span]] = []
+    for span in tagged:
+        if not runs or runs[-1][-1].end < span.start:
+            runs.append([])
+        runs[-1].append(span)
+    return runs
+
+
+def _values(text: str, run: list[Span]) -> list[Span]:
+    """The tagger may change its mind about the kind within a value, so the run is read as one if that finds more."""
+
+    def read(spans: list[Span]) -> list[Span]:
+        snapped = (_snapped(text, span) for span in spans if span.end - span.start >= _MIN_LEARNED_LENGTH)
+        return [part for whole in snapped for part in _plausible_parts(text, whole)]
+
+    if len(run) == 1:
+        return read(run)
+    joined = max(run, key=lambda span: span.end - span.start)._replace(start=run[0].start, end=run[-1].end)
+    return max(read(run), read([joined]), key=lambda parts: sum(part.end - part.start for part in parts))
+
+
 def _snapped(text: str, span: Span) -> Span:
     """The span fitted to whole words, since the tagger is least sure of its first and last characters."""
-    value, slack = text[span.start : span.end], _LEARNED_LENGTHS.stop
+    value, slack = text[span.start : span.end], _SNAP_REACH
     start = span.end - len(value.lstrip())
     end = start + len(value.strip())
     before, after = text[max(start - slack, 0) : start + 1][::-1], text[end - 1 : end + slack]
@@ -82,17 +119,48 @@ def _snapped(text: str, span: Span) -> Span:
 
 
 def _plausible_parts(text: str, span: Span) -> list[Span]:
-    """The span if it is plausible, else the two values that the tagger ran together in it, else nothing."""
-    if is_plausible(span.kind, text[span.start : span.end]):
+    """The span if it is one plausible value, else the values that the tagger ran together in it."""
+    is_value = is_plausible(span.kind, text[span.start : span.end])
+    # A list of e-mail addresses is as plausible as one, so only splitting tells them apart.
+    if is_value and span.kind != "email":
         return [span]
-    for cut in (at for at in range(span.start, span.end) if text[at] == " "):
-        halves = [
-            next((Span(kind, start, end, True) for kind in KINDS if is_plausible(kind, text[start:end])), None)
-            for start, end in ((span.start, cut), (cut + 1, span.end))
-        ]
-        if all(halves):
-            return halves
-    return []
+    parts = _best_reading(text, span)
+    if len(parts) > 1:
+        return parts
+    # Nearly any long number would pass for a phone number, so a lone one must have been tagged as such.
+    return [span] if is_value else [part for part in parts if part.kind != "phone" or span.kind == "phone"]
+
+
+def _best_reading(text: str, span: Span) -> list[Span]:
+    """Cut the span at white space into plausible values, skipping what belongs to none, in linear time.
+
+    Groups of digits can often be read in several ways. The reading with the most pieces in usual forms wins,
+    then with the most in any value, then in values of the tagged kind, then the one with the most values.
+    """
+    pieces = [piece.span() for piece in _PIECE.finditer(text, span.start, span.end)]
+    digits = list(accumulate((sum("0" <= char <= "9" for char in text[start:end]) for start, end in pieces), initial=0))
+    kinds = [kind for kind in KINDS if kind != "email" or is_plausible(kind, text[span.start : span.end])]
+    # For each number of leading pieces: the best reading's score, where its last step began, and that step's value.
+    best: list[tuple[tuple[int, ...], int, Span | None]] = [((0, 0, 0, 0), 0, None)]
+    for stop, (_, end) in enumerate(pieces, 1):
+        steps = [(best[-1][0], stop - 1, None)]
+        for first in reversed(range(max(stop - _MAX_PIECES, 0), stop)):
+            start, size = pieces[first][0], stop - first
+            for kind in (kind for kind in kinds if is_plausible(kind, text[start:end])):
+                is_usual = size == 1 or bool(_SPACED_FORMS[kind].fullmatch(text, start, end))
+                if (kind, span.kind) == ("phone", "card") and not is_usual and _CARD_GROUPS.fullmatch(text, start, end):
+                    continue
+                gain = size * is_usual, size, size * (kind == span.kind), 1
+                score = tuple(map(sum, zip(best[first][0], gain, strict=True)))
+                steps.append((score, first, Span(kind, start, end, True)))
+            if "email" not in kinds and digits[stop] - digits[first] > _MAX_DIGITS:
+                break
+        best.append(max(steps, key=lambda step: step[0]))
+    parts, stop = [], len(pieces)
+    while stop:
+        _, stop, part = best[stop]
+        parts.append(part)
+    return [part for part in reversed(parts) if part]
 
 
 def _mask(text: str, spans: list[Span]) -> str:

@@ -7,6 +7,7 @@ from collections import Counter
 from functools import partial
 from itertools import pairwise, product
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pytest
 from loomhouse.llm.pii import crf, lstm
 from loomhouse.llm.pii.detection import detect, find_personal_data, mask_personal_data
 from loomhouse.llm.pii.examples import invent, weak_examples
-from loomhouse.llm.pii.patterns import KINDS, pattern_spans
+from loomhouse.llm.pii.patterns import KINDS, Span, luhn_sum, pattern_spans
 from loomhouse.llm.pii.tagger import Tagger, loss_and_gradients, train_tagger
 from loomhouse.llm.queries import read_table
 from tests.llm.support import documents, prose
@@ -27,6 +28,12 @@ def tagger(spark, sample_dir) -> Tagger:
     return train_tagger(weak_examples(read_table(spark, sample_dir, "documents")))
 
 
+def found_in(text: str, *tagged: Span) -> list[tuple[str, str]]:
+    """The kinds and values that are found if the tagger gives just these spans."""
+    ((_, spans),) = detect(pa.array([text]), SimpleNamespace(spans=lambda texts: [list(tagged)]))
+    return [(span.kind, text[span.start : span.end]) for span in spans]
+
+
 def path_score(scores: np.ndarray, transitions: np.ndarray, path: tuple[int, ...]) -> float:
     return scores[path, range(len(path))].sum() + sum(transitions[step] for step in pairwise((0, *path, 0)))
 
@@ -110,6 +117,37 @@ def test_a_span_is_found_whole_wherever_the_windows_cut_it(tagger):
     assert found == [[("phone", start, start + len(number), True)] for start in starts]
 
 
+@pytest.mark.parametrize("count", [3, 30])
+@pytest.mark.parametrize("gap", [" ", "\n", "\t", " \r\n", "\u00a0"])
+@pytest.mark.parametrize("kind", ["card", "ip", "email"])
+def test_a_tagged_run_is_split_into_all_its_values(kind, gap, count):
+    # The values are made up for the test.
+    draw = Random(count)
+    values = [invent(kind, draw) for _ in range(count)]
+    text = gap.join(values)
+    # Each is found as if it stood alone, where a pattern's span goes before the tagger's.
+    alone = [found for value in values for found in found_in(value, Span(kind, 0, len(value), True))]
+    assert len(alone) == count
+    assert found_in(text, Span(kind, 0, len(text), True)) == alone
+
+
+def test_a_mistyped_number_or_a_change_of_tag_loses_no_other_value_of_a_run():
+    # The numbers are made up for the test; the second fails the checksum.
+    card = "4111 1111 1111 1111"
+    text = f"{card} 4111 1111 1111 1112 {card} 555-010-0199 {card}"
+    tagged = Span("card", 0, len(text) - 7, True), Span("phone", len(text) - 7, len(text), True)
+    assert found_in(text, *tagged) == [*[("card", card)] * 3, ("phone", "555-010-0199")]
+
+
+@pytest.mark.parametrize("count", [3, 30])
+def test_every_card_number_of_a_list_is_masked(spark, tagger, count):
+    # The card numbers are made up for the test.
+    stems = map(str, Random(count).sample(range(4 * 10**14, 5 * 10**14), count))
+    cards = [stem + str(-luhn_sum(stem + "0") % 10) for stem in stems]
+    masked = mask_personal_data(documents(spark, [(1, f"paid with {' '.join(cards)} today")]), tagger)
+    assert masked.first().text == f"paid with {'<CARD> ' * count}today"
+
+
 def test_masking_keeps_rows_and_columns_and_handles_odd_texts(spark, tagger):
     long = prose(Random(4), 200_000)
     cases = [
