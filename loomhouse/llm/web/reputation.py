@@ -2,7 +2,11 @@
 
 Trust is personalised PageRank from trusted seeds along the links (Gyöngyi, Garcia-Molina and Pedersen, VLDB
 2004). Distrust flows the same way from blocked seeds against the links, to those who link to them (Krishnan
-and Raj, AIRWeb 2006). Both travel in one table, so a step costs one join and one aggregation.
+and Raj, AIRWeb 2006).
+
+A host's distrust is divided among all who link to it, so it fades as a link farm grows. Exposure starts from
+the same seeds, but a host takes the mean of those that it links to, however many others link to them as well.
+All three travel in one table, so a step costs one join and one aggregation.
 """
 
 from __future__ import annotations
@@ -14,7 +18,8 @@ from loomhouse.llm.frames import LeanScratch
 from loomhouse.llm.web.urls import host_of, linked_hosts, site_of
 from loomhouse.operators.joins import splittable_join
 
-_SCORES = ("trust", "distrust")
+_SCORES = ("trust", "distrust", "exposure")
+_LINK_WEIGHT = 1.0
 _STEPS_PER_TABLE = 4
 
 
@@ -25,7 +30,7 @@ def host_edges(pages: DataFrame, site_weight: float = 0.25) -> DataFrame:
     and its registered domain mostly have one owner, so they are tied both ways with `site_weight`.
     """
     hosts = pages.select(host_of("url").alias("source"), "html")
-    links = hosts.select("source", F.explode(linked_hosts("html")).alias("target"), F.lit(1.0).alias("weight"))
+    links = hosts.select("source", F.explode(linked_hosts("html")).alias("target"), F.lit(_LINK_WEIGHT).alias("weight"))
     sites = hosts.select("source").distinct().select("source", site_of("source").alias("target"), F.lit(site_weight))
     edges = links.union(sites).union(sites.select("target", "source", F.lit(site_weight)))
     is_real = (F.col("source") != "") & (F.col("target") != "") & (F.col("source") != F.col("target"))
@@ -33,14 +38,16 @@ def host_edges(pages: DataFrame, site_weight: float = 0.25) -> DataFrame:
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20) -> DataFrame:
-    """The `trust` and `distrust` of every `host` within reach of the seeds, which have the same columns.
+    """The `trust`, `distrust` and `exposure` of every `host` within reach of the seeds, which have all but the last.
 
     In each step a host keeps 1 - `damping` of its seed and passes `damping` of its score on, divided by the
-    weights of its edges. What reaches a host without edges goes no further.
+    weights of its edges. Exposure is divided by the receiver's instead. What reaches a host without edges goes
+    no further.
     """
     work = LeanScratch(edges.sparkSession)
     edges = work.table(edges)
     flows = work.table(_flows(edges, damping))
+    seeds = seeds.withColumn("exposure", F.col("distrust"))
     kept = work.table(seeds.select("host", *(((1 - damping) * F.col(name)).alias(name) for name in _SCORES)))
 
     scores, spent = kept, [edges]
@@ -58,12 +65,14 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps:
 
 
 def _flows(edges: DataFrame, damping: float) -> DataFrame:
-    """The shares of its trust and of its distrust that a `host` passes to a `receiver`."""
-
-    def shares(sender: str, receiver: str, name: str) -> DataFrame:
-        totals = edges.groupBy(sender).agg(F.sum("weight").alias("total"))
-        share = damping * F.col("weight") / F.col("total")
-        return splittable_join(edges, totals, [sender]).select(sender, receiver, share).toDF("host", "receiver", name)
-
-    forward, backward = shares("source", "target", "trust_share"), shares("target", "source", "distrust_share")
+    """The shares of its trust, distrust and exposure that a `host` passes to a `receiver`."""
+    shares = edges
+    for end in ("source", "target"):
+        shares = splittable_join(shares, edges.groupBy(end).agg(F.sum("weight").alias(f"{end}_total")), [end])
+    of_source, of_target = (damping * F.col("weight") / F.col(f"{end}_total") for end in ("source", "target"))
+    # A site's trust is divided among its subdomains, so they must not each inherit its whole exposure.
+    exposure = F.when(F.col("weight") >= _LINK_WEIGHT, of_source).otherwise(F.least(of_source, of_target))
+    forward = shares.select("source", "target", of_source).toDF("host", "receiver", "trust_share")
+    backward = shares.select("target", "source", of_target, exposure)
+    backward = backward.toDF("host", "receiver", "distrust_share", "exposure_share")
     return forward.unionByName(backward, allowMissingColumns=True).fillna(0.0)

@@ -21,9 +21,12 @@ RULES = "host string, path string, verdict string"
 
 @dataclass(frozen=True)
 class ReputationPolicy:
-    """A host is blocked if its distrust is at least `min_distrust` and over `distrust_ratio` times its trust.
+    """A host is blocked if it is close to blocked hosts and its distrust is over `distrust_ratio` times its trust.
 
-    For scale: a wholly blocked host starts with a distrust of 1 - `damping`.
+    It is close if its distrust or its exposure is at least `min_distrust`. Distrust finds the few who link to a
+    blocked host, whatever else they link to; exposure finds a farm of any size.
+
+    For scale: a wholly blocked host starts with a distrust and an exposure of 1 - `damping`.
     """
 
     min_distrust: float = 0.02
@@ -53,7 +56,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, policy: ReputationPolicy = Re
     scores = propagate(host_edges(pages, policy.site_weight), seeds, policy.damping, policy.steps)
 
     distrust = F.col("distrust")
-    is_shady = (distrust >= policy.min_distrust) & (distrust > policy.distrust_ratio * F.col("trust"))
+    is_close = F.greatest(distrust, "exposure") >= policy.min_distrust
+    is_shady = is_close & (distrust > policy.distrust_ratio * F.col("trust"))
     verdict = F.coalesce("verdict", F.when(is_shady, BLOCK).otherwise(ALLOW)).alias("verdict")
     judged = splittable_join(ruled, scores, ["host"], "left")
     return judged.select("page_id", "host", "path", "rule", verdict, "trust", "distrust")

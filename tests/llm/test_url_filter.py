@@ -63,6 +63,28 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted_ones_vouch(s
     assert blocked == {"spam.test", "farm.test", "feeder.test"}
 
 
+@pytest.mark.parametrize("size", [5, 500])
+def test_a_link_farm_is_blocked_whatever_its_size(spark, size):
+    farm = {f"farm{number}.test": links_to("spam.test") for number in range(size)}
+    others = {
+        "good.test": links_to("news.test"),
+        "news.test": links_to("spam.test"),
+        "spam.test": links_to("victim.test"),
+        "victim.test": "",
+    }
+    crawl = pages(spark, [(1, f"https://{host}/", html) for host, html in (farm | others).items()])
+    rules = small_frame(spark, RULES, [("good.test", "/", "allow"), ("spam.test", "/", "block")])
+    blocked = {row.host for row in judge_urls(crawl, rules, FEW_STEPS).where("verdict = 'block'").collect()}
+    assert blocked == {"spam.test", *farm}
+
+
+def test_a_blocked_path_of_a_site_does_not_block_its_many_subdomains(spark):
+    urls = ["https://blogs.test/spam/", *(f"https://user{number}.blogs.test/" for number in range(50))]
+    rules = small_frame(spark, RULES, [("blogs.test", "/spam/", "block")])
+    judged = judge_urls(pages(spark, [(1, url, "") for url in urls]), rules, FEW_STEPS)
+    assert [row.host for row in judged.where("verdict = 'block'").collect()] == ["blogs.test"]
+
+
 def test_edges_count_each_linked_host_once_and_tie_subdomains_to_their_site(spark):
     html = links_to("b.test", "B.test", "www.shop.co.uk") + "<A HREF=//c.test><a href='/d.test'><a data-href=//e.test>"
     crawl = pages(spark, [*[(1, "http://www.shop.co.uk/", html)] * 2, (2, "http://10.0.0.1/", "")])
