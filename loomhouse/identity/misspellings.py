@@ -11,6 +11,7 @@ from loomhouse.operators.edit_join import within_two_edits
 from loomhouse.operators.joins import splittable_join
 from loomhouse.operators.winners import first_by
 from loomhouse.schemas import CUSTOMER
+from loomhouse.storage.scratch import materialize
 
 
 def suggest_matches(accounts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def suggest_matches(accounts: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_id"), F.count("*").alias("customers"))
     )
     return (
-        within_two_edits(unknown, "ext_name", namesakes, "name", block=["birthday"])
+        within_two_edits(materialize(unknown), "ext_name", materialize(namesakes), "name", block=["birthday"])
         .groupBy("ext_customer_id", "first_id", "customers")
         .agg(F.min("distance").alias("distance"))
         .groupBy("ext_customer_id")

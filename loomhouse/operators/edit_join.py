@@ -1,6 +1,7 @@
 """An exact similarity join: all pairs of texts at most two edits apart, without comparing all pairs.
 
-Cut one text into segments. Two edits spoil at most two of them, so what lies before, between and after those
+In a small block each text meets a bounded number of others, which is cheaper than any index. In a crowded one,
+cut one text into segments. Two edits spoil at most two of them, so what lies before, between and after those
 two also stands in the other text, at nearly the same place. Each text yields one signature per way this can
 happen, a fixed number however long it is, and only texts with an equal signature are compared.
 """
@@ -15,7 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomhouse.operators.frames import union_all
+from loomhouse.operators.joins import splittable_join
+from loomhouse.storage.scratch import materialize
+
 MAX_EDITS = 2
+CROWDED_FROM_ROWS = 2000
 # A signature then covers three fifths of the text, which stays selective inside a very large block.
 SEGMENTS = 5
 
@@ -43,21 +49,41 @@ _EDITED = sorted(
 
 
 def within_two_edits(
-    left: DataFrame, left_text: str, right: DataFrame, right_text: str, block: Sequence[str]
+    left: DataFrame,
+    left_text: str,
+    right: DataFrame,
+    right_text: str,
+    block: Sequence[str],
+    crowded_from: int = CROWDED_FROM_ROWS,
 ) -> DataFrame:
     """Distinct pairs of rows that agree in `block` and whose texts are close, with their `distance`.
 
     An edit inserts, deletes or replaces one code point. `left` yields more signatures, so pass the smaller
-    side there. Apart from `block`, the two sides must not share column names.
+    side there. Apart from `block`, the two sides must not share column names. Both are read more than once.
     """
-    return (
-        _signed(left, left_text, _EDITED)
-        .join(_signed(right, right_text, _UNEDITED), [*block, "_signature"])
-        .drop("_signature")
-        .withColumn("distance", F.levenshtein(left_text, right_text, MAX_EDITS))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
+    sizes = union_all(side.groupBy(*block).count() for side in (left, right))
+    crowded = materialize(sizes.where(F.col("count") >= crowded_from).select(*block).distinct())
+    distance = F.levenshtein(left_text, right_text, MAX_EDITS)
+
+    # Spark's size estimates ignore that a row becomes dozens of signatures, so it must not choose to broadcast.
+    found = []
+    if not crowded.isEmpty():
+        own, others = (splittable_join(side, crowded, block, "left_semi") for side in (left, right))
+        own, others = _signed(own, left_text, _EDITED), _signed(others, right_text, _UNEDITED)
+        found.append(own.join(others.hint("merge"), [*block, "_signature"]).drop("_signature").where(distance >= 0))
+        left, right = (splittable_join(side, crowded, block, "left_anti") for side in (left, right))
+
+    # An edit changes at most two bits of a text's letters, which rules out most pairs at almost no cost.
+    is_alike = F.bit_count(F.col("_own").bitwiseXOR(F.col("_other"))) <= 2 * MAX_EDITS
+    own, others = left.withColumn("_own", _letters(left_text)), right.withColumn("_other", _letters(right_text))
+    found.append(own.join(others.hint("merge"), list(block)).where(is_alike & (distance >= 0)).drop("_own", "_other"))
+    return union_all(found).withColumn("distance", distance).distinct()
+
+
+def _letters(text: str) -> Column:
+    """A bit for each code point in the text, modulo 64."""
+    bits = F.transform(F.split(text, ""), lambda letter: F.call_function("shiftleft", F.expr("1L"), F.ascii(letter)))
+    return F.zeroifnull(F.aggregate(bits, F.expr("0L"), lambda seen, bit: seen.bitwiseOR(bit)))
 
 
 def _signed(rows: DataFrame, text: str, alignments: Sequence[_Alignment]) -> DataFrame:

@@ -205,11 +205,8 @@ def test_edit_join_misses_no_pair(spark):
     left = short | {edited(text) for text in longer for _ in range(25)}
     right = short | set(longer)
     distances = {(1, a, b, edit_distance(a, b)) for a in left for b in right if abs(len(a) - len(b)) <= 2}
-    found = within_two_edits(
-        small_frame(spark, "block int, a string", [(1, text) for text in [*left, None]] + [(2, "a")]),
-        "a",
-        small_frame(spark, "block int, b string", [(1, text) for text in [*right, None]]),
-        "b",
-        block=["block"],
-    )
+    own = small_frame(spark, "block int, a string", [(1, text) for text in [*left, None]] + [(2, "a")])
+    others = small_frame(spark, "block int, b string", [(1, text) for text in [*right, None]])
+    found = within_two_edits(own, "a", others, "b", block=["block"])
     assert bag(found) == Counter(row for row in distances if row[-1] <= 2)
+    assert bag(within_two_edits(own, "a", others, "b", block=["block"], crowded_from=2)) == bag(found)
