@@ -36,10 +36,20 @@ def sieve(ids: DataFrame, count: int) -> Sieve:
     return lambda rows: rows
 
 
-def null_safe_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on columns of the same name, in which null equals null."""
+def null_safe_join(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, shuffle_by: str | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join on columns of the same name, in which null equals null.
+
+    `shuffle_by` names a key column with few rows per value, such as the customer of a monthly report. Those
+    rows then stay neighbours in the shuffle, where the texts they share are compressed away.
+    """
     aliases = {column: f"_other_{column}" for column in key}
     same_key = all_of(F.equal_null(column, alias) for column, alias in aliases.items())
+    if shuffle_by:
+        # Written as a sum, the other comparisons do not become keys of the shuffle.
+        differences = sum((~F.equal_null(column, alias)).cast("int") for column, alias in aliases.items())
+        same_key = F.equal_null(shuffle_by, aliases[shuffle_by]) & (differences == 0)
     return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

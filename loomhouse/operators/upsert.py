@@ -41,9 +41,9 @@ def upsert(
     return old_rows.unionByName(new_rows)
 
 
-def without_keys(stored: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+def without_keys(stored: DataFrame, other: DataFrame, key: Sequence[str], shuffle_by: str | None = None) -> DataFrame:
     """The stored rows whose key `other` does not hold. Null equals null."""
-    return null_safe_join(stored, other.select(*key), key, "left_anti")
+    return null_safe_join(stored, other.select(*key), key, "left_anti", shuffle_by)
 
 
 def effective(incoming: DataFrame, stored: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -30,7 +30,7 @@ def feed_changes(transaction: Transaction, candidates: DataFrame, of_their_custo
     report or the quarantine holds it. Null equals null. Undated orders belong to no month and are not fed.
     """
     stored = newest_rows(transaction, of_their_customers).select(*REPORT_KEY, F.struct("*").alias("old"))
-    compared = null_safe_join(conform(candidates, CANDIDATES), stored, REPORT_KEY, "left")
+    compared = null_safe_join(conform(candidates, CANDIDATES), stored, REPORT_KEY, "left", shuffle_by="customer_id")
     changed = transaction.scratch.table(compared.where(_differs_in(CANDIDATES.columns)))
 
     entries = F.when(F.isnull("old"), F.array(_entry("inserted"))).otherwise(

@@ -31,7 +31,9 @@ _CONTENT = {
     **dict.fromkeys(STATUS_COUNTS, "bigint"),
     "report_period": "string",
 }
-REPORT = Table("customer_report", {"id": "bigint"} | _CONTENT, sort_by="customer_id", key=REPORT_KEY)
+REPORT = Table(
+    "customer_report", {"id": "bigint"} | _CONTENT, sort_by="customer_id", key=REPORT_KEY, shuffle_by="customer_id"
+)
 # A month has no median until one of its orders is completed.
 REPORT_RULES = RowRules(Table(REPORT.name, _CONTENT), nullable=["median_time_order_completed"])
 # Wide enough for the values that overflow the report.
@@ -71,7 +73,7 @@ def log_mark(transaction: Transaction, mark: date) -> None:
 def newest_rows(snapshot: Snapshot, of_customers: Sieve) -> DataFrame:
     """Each customer month as last computed: from the quarantine if it waits there, or else from the report."""
     stored, waiting = (conform(of_customers(snapshot.read(table)), CANDIDATES) for table in (REPORT, QUARANTINE))
-    return without_keys(stored, waiting, REPORT_KEY).unionByName(waiting)
+    return without_keys(stored, waiting, REPORT_KEY, shuffle_by="customer_id").unionByName(waiting)
 
 
 def store_rows(transaction: Transaction, rows: DataFrame, of_their_customers: Sieve) -> StoredRows:
@@ -95,7 +97,8 @@ def store_rows(transaction: Transaction, rows: DataFrame, of_their_customers: Si
 
 def _store_accepted(transaction: Transaction, candidates: DataFrame, stored: DataFrame) -> tuple[int, int]:
     old_ids = stored.select(*REPORT_KEY, F.col("id").alias("old_id"))
-    accepted = candidates.where(~F.col("is_refused")).join(old_ids, list(REPORT_KEY), "left")
+    accepted = candidates.where(~F.col("is_refused"))
+    accepted = null_safe_join(accepted, old_ids, REPORT_KEY, "left", shuffle_by="customer_id")
     is_new = F.isnull("old_id")
     changes = {"id": F.coalesce("old_id", "id"), "action": F.when(is_new, "inserted").otherwise("updated")}
     written = transaction.amend(REPORT, accepted.withColumns(changes), new=F.count_if(is_new), old=F.count("old_id"))
@@ -105,8 +108,9 @@ def _store_accepted(transaction: Transaction, candidates: DataFrame, stored: Dat
 def _store_refused(transaction: Transaction, candidates: DataFrame, waiting: DataFrame) -> int:
     is_refused, is_waiting = F.col("is_refused"), F.isnotnull("waiting")
     action = F.when(~is_refused, "removed").when(is_waiting, "updated").otherwise("inserted")
+    waiting = waiting.select(*REPORT_KEY, F.lit(True).alias("waiting"))
     changes = (
-        null_safe_join(candidates, waiting.select(*REPORT_KEY, F.lit(True).alias("waiting")), REPORT_KEY, "left")
+        null_safe_join(candidates, waiting, REPORT_KEY, "left", shuffle_by="customer_id")
         .where(is_refused | is_waiting)
         .withColumns({"violations": REPORT_RULES.violations(), "action": action})
     )

@@ -14,7 +14,7 @@ class Table:
     `partition_by` is a SQL expression that yields letters, digits and dashes, never null. A warehouse keeps
     one folder per value of it, so that a write only replaces the folders it touches. Files are sorted by the
     column `sort_by`, so that a scan for a few of its values skips the rest. A table with a unique `key` can
-    have single rows amended.
+    have single rows amended. They are matched by `null_safe_join`, which explains `shuffle_by`.
     """
 
     name: str
@@ -22,6 +22,7 @@ class Table:
     partition_by: str | None = None
     sort_by: str | None = None
     key: tuple[str, ...] = ()
+    shuffle_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -88,7 +88,7 @@ class Snapshot:
         if amending := [segment for segment in segments if segment.amendments]:
             changes = self._scan(table.with_columns(**_AMENDMENT), amending)
             newest = top_rows(changes, table.key, [F.desc("_revision")], 1).where(F.col("_action") != "removed")
-            rows = without_keys(rows, changes, table.key).unionByName(newest.select(table.columns))
+            rows = without_keys(rows, changes, table.key, table.shuffle_by).unionByName(newest.select(table.columns))
         return rows
 
     def _scan(self, table: Table, segments: list[Segment]) -> DataFrame:

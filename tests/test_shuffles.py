@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from loomhouse.operators.edit_join import within_two_edits
 from loomhouse.operators.frames import small_frame
+from loomhouse.operators.joins import null_safe_join
 from loomhouse.session import settings
 from tests.support import bag, final_plan
 
@@ -44,3 +45,13 @@ def test_only_crowded_blocks_get_signatures_and_these_are_never_broadcast(spark)
     assert "_signature" not in final_plan(plain)
     assert re.search("SortMergeJoin.*_signature", final_plan(mixed))
     assert bag(plain) == bag(mixed) == {(1, "loom", "look", 1): 1, (2, "wool", "wood", 1): 1}
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_join_shuffled_by_part_of_its_key_still_matches_on_all_of_it(spark, no_broadcasts, how):
+    key, ddl = ["buyer", "month"], "buyer int, month string"
+    rows = small_frame(spark, ddl, [(1, "a"), (1, "b"), (1, None), (None, "a"), (None, "b"), (2, "a")])
+    other = small_frame(spark, f"{ddl}, found int", [(1, "a", 1), (1, "a", 2), (1, None, 3), (None, "b", 4)])
+    joined = null_safe_join(rows, other, key, how, shuffle_by="buyer")
+    assert ["month" in by for by in shuffles(final_plan(joined))] == [False, False]
+    assert bag(joined) == bag(null_safe_join(rows, other, key, how))
