@@ -46,23 +46,32 @@ class HotKeys:
         """
         if fits_broadcast(lookup):
             return rows.join(lookup, list(key), how)
-        hot = [] if rows.isStreaming or fits_broadcast(lookup.select(*key)) else self._hashes[tuple(key)]
-        if not hot:
+        if rows.isStreaming or fits_broadcast(lookup.select(*key)) or not self.any_in(key):
             return splittable_join(rows, lookup, key, how)
+        left, right = self.salted(rows, lookup, key)
+
+        # Spark shuffles and sorts by one hash, which is quick, and need not store it. The keys are compared exactly.
+        aliases = {column: f"_lookup_{column}" for column in (*key, "_salt")}
+        same_key = all_of(F.col(column) == F.col(alias) for column, alias in aliases.items())
+        condition = (F.xxhash64(*aliases) == F.xxhash64(*aliases.values())) & F.coalesce(same_key, F.lit(False))
+        return left.join(right.withColumnsRenamed(aliases), condition, how).drop("_salt", *aliases.values())
+
+    def salted(self, rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Both sides with a column `_salt`, to be joined on beside the key. Equal rows get the same salt."""
         if rows.select(*key).dtypes != lookup.select(*key).dtypes:
             raise TypeError(f"the two sides of a salted join differ in the type of ({', '.join(key)})")
-
-        salts = F.when(F.xxhash64(*key).isin(hot), shuffle_partitions(rows)).otherwise(1).cast("bigint")
-        route = F.xxhash64(*key, "_salt")
-        left = rows.withColumn("_salt", F.pmod(F.xxhash64(self._spread_by), salts))
-        right = lookup.where(all_present(key)).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        left, right = (side.withColumn("_route", route).drop("_salt") for side in (left, right))
-
-        # Spark shuffles and sorts by the route alone, which is quick. The keys are then compared exactly.
-        aliases = {column: f"_lookup_{column}" for column in (*key, "_route")}
-        *same_key, same_route = (F.col(column) == F.col(alias) for column, alias in aliases.items())
-        condition = same_route & F.coalesce(all_of(same_key), F.lit(False))
-        return left.join(right.withColumnsRenamed(aliases), condition, how).drop("_route", *aliases.values())
+        salts = F.when(self.is_hot(key), shuffle_partitions(rows)).otherwise(1).cast("bigint")
+        return (
+            rows.withColumn("_salt", F.pmod(F.xxhash64(self._spread_by), salts)),
+            lookup.where(all_present(key)).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
+
+    def any_in(self, key: Sequence[str]) -> bool:
+        return bool(self._hashes[tuple(key)])
+
+    def is_hot(self, key: Sequence[str]) -> Column:
+        """Whether a row has a hot value of the key. Never null."""
+        return F.xxhash64(*key).isin(self._hashes[tuple(key)])
 
     @cached_property
     def _hashes(self) -> dict[tuple[str, ...], list[int]]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomhouse import schemas
-from loomhouse.operators.frames import union_all
+from loomhouse.operators.frames import fits_broadcast, union_all
 from loomhouse.operators.salting import HotKeys, sample_of
 from loomhouse.schemas import WIDE_COLUMNS, Table
 from loomhouse.sources.tables import Tables
@@ -55,6 +55,7 @@ ORDER_SYSTEMS = (
     ACQUIRED_SITE,
 )
 SOURCE_TABLES = tuple(table for system in ORDER_SYSTEMS for table in system.tables)
+_ACCOUNT_COLUMNS = (*schemas.CUSTOMER.key, *schemas.CUSTOMER.values)
 
 
 @dataclass(frozen=True)
@@ -108,5 +109,42 @@ def wide_rows(extracts: Sequence[Extract], columns: Collection[str] = WIDE_COLUM
 
 
 def consolidate(extracts: Sequence[Extract]) -> DataFrame:
-    """Every different wide row once, whichever system it came from. These are the rows a load stages."""
-    return wide_rows(extracts).drop("source").distinct()
+    """Every different wide row once, whichever system it came from. These are the rows a load stages.
+
+    Equal rows have the same customer. So where accounts are too many to broadcast, the shuffle that takes orders
+    to their accounts also brings the repeats together, and the wide rows need no shuffle of their own.
+    """
+    orders, lookups = zip(*(_accounts_apart(each, number) for number, each in enumerate(extracts)), strict=True)
+    lookups = [lookup for lookup in lookups if lookup is not None]
+    if all(map(fits_broadcast, lookups)):
+        return wide_rows(extracts).drop("source").distinct()
+
+    key = ["customer_id"]
+    sample = union_all(sample_of(extract.orders).select(key) for extract in extracts)
+    rows, accounts = HotKeys(sample, [key], "order_id").salted(union_all(orders), union_all(lookups), key)
+    # Ids of different systems mean different people. The coalesce keeps that test out of the shuffle's keys.
+    same_system = F.coalesce(F.col("_looks_in") == F.col("_system"), F.lit(False))
+    joined = rows.join(
+        accounts.withColumnsRenamed({"customer_id": "_account_id", "_salt": "_account_salt"}),
+        (F.col("customer_id") == F.col("_account_id")) & (F.col("_salt") == F.col("_account_salt")) & same_system,
+        "left",
+    )
+    return (
+        joined.where(F.isnull("_looks_in") | F.isnotnull("_system"))
+        .withColumns({name: F.coalesce(name, f"_account_{name}") for name in _ACCOUNT_COLUMNS})
+        .select(*WIDE_COLUMNS, "_salt")
+        .distinct()
+        .drop("_salt")
+    )
+
+
+def _accounts_apart(extract: Extract, number: int) -> tuple[DataFrame, DataFrame | None]:
+    """The wide rows less their account's columns, and the table of accounts, if the system keeps one."""
+    for lookup, table in extract.lookups.items():
+        if lookup.key == ("customer_id",) and dict(table.dtypes) == schemas.CUSTOMER_COLUMNS:
+            others = {other: rows for other, rows in extract.lookups.items() if other != lookup}
+            orders = extract.orders.withColumns(dict.fromkeys(_ACCOUNT_COLUMNS, F.lit(None)))
+            rows = replace(extract, orders=orders, lookups=others).wide_rows()
+            accounts = table.distinct().withColumnsRenamed({name: f"_account_{name}" for name in _ACCOUNT_COLUMNS})
+            return rows.withColumn("_looks_in", F.lit(number)), accounts.withColumn("_system", F.lit(number))
+    return extract.wide_rows().withColumn("_looks_in", F.lit(None)), None

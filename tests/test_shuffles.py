@@ -11,6 +11,8 @@ from loomhouse.operators.edit_join import within_two_edits
 from loomhouse.operators.frames import small_frame
 from loomhouse.operators.joins import null_safe_join
 from loomhouse.session import settings
+from loomhouse.sources.extracts import consolidate, read_extracts, wide_rows
+from loomhouse.sources.tables import TableFolder
 from tests.support import bag, final_plan
 
 
@@ -55,3 +57,10 @@ def test_a_join_shuffled_by_part_of_its_key_still_matches_on_all_of_it(spark, no
     joined = null_safe_join(rows, other, key, how, shuffle_by="buyer")
     assert ["month" in by for by in shuffles(final_plan(joined))] == [False, False]
     assert bag(joined) == bag(null_safe_join(rows, other, key, how))
+
+
+def test_repeats_are_removed_in_the_shuffle_that_finds_the_accounts(spark, no_broadcasts, awkward_dir):
+    extracts = read_extracts(TableFolder(spark, awkward_dir))
+    staged = consolidate(extracts)
+    assert not any("order_status" in by for by in shuffles(final_plan(staged)))
+    assert bag(staged) == bag(wide_rows(extracts).drop("source").distinct())
