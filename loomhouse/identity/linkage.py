@@ -56,7 +56,7 @@ def link_accounts(origins: Mapping[str, DataFrame]) -> DataFrame:
     accounts = account_rows(origins).distinct()
     with Scratch(accounts.sparkSession) as scratch:
         records = records_of(accounts, scratch)
-        compared = _compared(_candidates(records, sorted(origins)), records)
+        compared = _compared(_candidates(records, sorted(origins)), records).where(_meets_rule())
         pairs = scratch.table(compared.withColumn("match_probability", learn_weights(records).probability()))
 
         holders = scratch.table(null_safe_join(accounts, records, ["origin", *FIELDS], "inner").drop(*FIELDS))
@@ -78,16 +78,21 @@ def learn_weights(records: DataFrame) -> MatchWeights:
     return fit_weights(_patterns(_compared(pairs, records)), OUTCOMES, possible_pairs)
 
 
+def _meets_rule() -> Column:
+    agreements = sum((F.col(outcome) == "same").cast("int") for outcome in OUTCOMES)
+    return (agreements >= 2) | ((F.col("birthday_match") == "same") & (F.col("name_match") == "misspelt"))
+
+
 def _candidates(records: DataFrame, origins: Sequence[str]) -> DataFrame:
     """All pairs of records `a_id`, `b_id` that meet the rule, the first from the earlier origin by name."""
     later_origins = F.filter(F.lit(list(origins)), lambda other: other > F.col("origin"))
     seeking = records.select(F.col("record_id").alias("a_id"), *FIELDS, F.explode(later_origins).alias("origin"))
     sought = records.withColumnRenamed("record_id", "b_id")
 
-    # A key holds the two values themselves, and nulls in the place of the other fields.
+    # A key is a hash of the two values above the origin's number. A collision only adds a pair that fails the rule.
     def key(agreeing: Sequence[str]) -> Column:
-        values = (F.when(F.lit(field in agreeing), F.col(field)).alias(field) for field in FIELDS)
-        return F.when(all_present(agreeing), F.struct("origin", *values))
+        values = F.shiftleft(F.xxhash64(F.lit(" ".join(agreeing)), *agreeing), len(origins).bit_length())
+        return F.when(all_present(agreeing), values + F.array_position(F.lit(list(origins)), F.col("origin")))
 
     keys = F.explode(F.array_compact(F.array([key(two) for two in combinations(FIELDS, 2)]))).alias("key")
     agreeing = tiled_join(seeking.select("a_id", keys), sought.select("b_id", keys), "key", "a_id", _TILE_ROWS)

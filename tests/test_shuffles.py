@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from loomhouse.operators.edit_join import within_two_edits
 from loomhouse.operators.frames import small_frame
 from loomhouse.operators.joins import null_safe_join
+from loomhouse.registry import QUERIES
 from loomhouse.session import settings
 from loomhouse.sources.extracts import consolidate, read_extracts, wide_rows
 from loomhouse.sources.tables import TableFolder
@@ -64,3 +65,9 @@ def test_repeats_are_removed_in_the_shuffle_that_finds_the_accounts(spark, no_br
     staged = consolidate(extracts)
     assert not any("order_status" in by for by in shuffles(final_plan(staged)))
     assert bag(staged) == bag(wide_rows(extracts).drop("source").distinct())
+
+
+def test_accounts_are_paired_without_shuffling_their_texts_for_every_key(spark, awkward_dir, written_plans):
+    QUERIES["customer_linkage_model"](spark, awkward_dir)
+    keys = [line for plan in written_plans for line in plan.splitlines() if re.search(r"Generate.*\[key#", line)]
+    assert keys and all(re.search(r"\[key#\d+L\]", line) for line in keys)
