@@ -17,6 +17,7 @@ from loomhouse.schemas import CRAFTSMAN, CUSTOMER, FACT_KEY, FACT_VALUES, FACTS,
 from loomhouse.storage.warehouse import Transaction
 
 FACT_STAGING = Table("staged_facts", {column: FACTS.types[column] for column in FACT_KEY + FACT_VALUES})
+_KEY_BY_DATE = ("order_created_date", "customer_id", "craftsman_id", "product_id")
 
 
 def resolve_keys(
@@ -48,4 +49,4 @@ def merge_facts(
         dated = resolved.where(is_dated())
         latest = greatest_row(dated, FACT_KEY, FACT_VALUES, conflicting=varies(FACT_VALUES))
         incoming = latest.unionByName(incoming.where(~is_dated()))
-    return merge(transaction, FACTS, incoming, FACT_KEY, FACT_VALUES, run_time, policy)
+    return merge(transaction, FACTS, incoming, _KEY_BY_DATE, FACT_VALUES, run_time, policy, key_follows_layout=True)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from loomhouse.functions.columns import all_present
 from loomhouse.functions.dates import wall_clock
 from loomhouse.operators.constraints import require_unique
-from loomhouse.operators.frames import observed
+from loomhouse.operators.frames import fits_broadcast, observed
 from loomhouse.operators.joins import splittable_join
-from loomhouse.operators.upsert import effective, upsert
+from loomhouse.operators.salting import HotKeys, sample_of
+from loomhouse.operators.upsert import effective, upsert, upsert_in_order
 from loomhouse.schemas import Table
 from loomhouse.storage.warehouse import AMENDED_SHARE, Transaction
 
@@ -63,11 +64,13 @@ def merge(
     values: Sequence[str],
     run_time: datetime,
     policy: MergePolicy,
+    key_follows_layout: bool = False,
 ) -> MergeCounts:
     """Upsert the table on `key`, overwriting `values`. Written rows get `run_time`, new ones an unused id.
 
     Beside these columns, `incoming` has a flag `conflicting`. Only partitions with a row to write are
-    rewritten, and a table with a key of its own is merely amended if those rows are few.
+    rewritten, and a table with a key of its own is merely amended if those rows are few. If the table's
+    partitions are ranges of the key, `key_follows_layout` lets one shuffle both merge and lay out a large batch.
     """
     id_column = table.columns[0]
     incoming, seen = observed(incoming, rows=F.count("*"), conflicting_keys=F.count_if("conflicting"))
@@ -87,9 +90,15 @@ def merge(
         incoming = transaction.scratch.table(incoming)
         keyed, arriving = incoming.where(all_present(key)), incoming.count()
 
+    in_order = False
+    if key_follows_layout and arriving and transaction.row_count(table) and not fits_broadcast(incoming):
+        sample = sample_of(transaction.read(table, near=keyed)).where(all_present(key))
+        in_order = not HotKeys(sample, [key], id_column).any_in(key)
+
     def merged(stored: DataFrame) -> DataFrame:
         if_changed = values if policy.changed_only else ()
-        return upsert(stored.drop("action"), incoming, key, [*values, "load_dttm"], if_changed)
+        method = upsert_in_order if in_order else upsert
+        return method(stored.drop("action"), incoming, key, [*values, "load_dttm"], if_changed)
 
     target = table.with_columns(action="string") if policy.store_action else table
     counts = {action: F.count_if(F.col("action") == action) for action in ("updated", "inserted")}
@@ -99,7 +108,7 @@ def merge(
         changes = merged(transaction.read(table, near=keyed)).where(F.col("action") != "kept")
         written = transaction.amend(target, changes, **counts)
     else:
-        written = transaction.rewrite(target, near=keyed, change=merged, **counts)
+        written = transaction.rewrite(target, near=keyed, change=merged, arranged=in_order, **counts)
     return MergeCounts(
         table_name=table.name,
         updated_rows=written["updated"],

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import all_of, all_present, varies
@@ -28,19 +28,46 @@ def upsert(
     This takes a left and an anti join. A single full join could neither broadcast a small batch nor have
     a hot key split.
     """
-    applies = F.isnotnull("_new")
-    if if_changed:
-        applies &= ~all_of(F.equal_null(name, f"_new.{name}") for name in if_changed)
-    changes = {name: F.when(applies, F.col(f"_new.{name}")).otherwise(F.col(name)) for name in overwrite}
-    old_rows = (
-        splittable_join(stored, incoming.select(*key, F.struct(*overwrite).alias("_new")), key, "left")
-        .withColumns(changes | {"action": F.when(applies, "updated").otherwise("kept")})
-        .drop("_new")
-    )
+    matched = splittable_join(stored, incoming.select(*key, F.struct(*overwrite).alias("_new")), key, "left")
+    old_rows = _overwritten(matched, overwrite, if_changed)
     new_rows = _unmatched(incoming, stored, key).select(*stored.columns, F.lit("inserted").alias("action"))
     return old_rows.unionByName(new_rows)
 
 
+def upsert_in_order(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    overwrite: Sequence[str],
+    if_changed: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of `upsert` from a single shuffle, each task holding one range of the key.
+
+    This suits a large batch. All rows of a key meet in one task, so no key may be hot. Rows with a null in their
+    key are spread by the table's first column.
+    """
+    is_new, lone = F.col("_is_new"), F.when(~all_present(key), F.col(stored.columns[0]))
+    both = stored.withColumn("_is_new", F.lit(False)).unionByName(
+        incoming.select(*stored.columns, F.lit(True).alias("_is_new"))
+    )
+    # The incoming rows of a key come first, so its two ends tell whether both sides have it.
+    whole = Window.partitionBy(*key, "_lone").orderBy(is_new.desc())
+    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = {
+        "_new": F.first(F.when(is_new & all_present(key), F.struct(*overwrite))).over(whole),
+        "_is_unknown": F.last(is_new).over(whole),
+    }
+    matched = (
+        both.withColumn("_lone", lone)
+        .repartitionByRange(*key, "_lone")
+        .withColumns(ends)
+        .where(~is_new | F.col("_is_unknown") | ~all_present(key))
+        .withColumn("_new", F.when(~is_new, F.col("_new")))
+    )
+    action = F.when(is_new, "inserted").otherwise(F.col("action")).alias("action")
+    return _overwritten(matched, overwrite, if_changed).select(*stored.columns, action)
+
+
 def without_keys(stored: DataFrame, other: DataFrame, key: Sequence[str], shuffle_by: str | None = None) -> DataFrame:
     """The stored rows whose key `other` does not hold. Null equals null."""
     return null_safe_join(stored, other.select(*key), key, "left_anti", shuffle_by)
@@ -56,6 +83,14 @@ def effective(incoming: DataFrame, stored: DataFrame, key: Sequence[str], values
     return differing.unionByName(incoming.where(~has_key))
 
 
+def _overwritten(matched: DataFrame, overwrite: Sequence[str], if_changed: Sequence[str]) -> DataFrame:
+    applies = F.isnotnull("_new")
+    if if_changed:
+        applies &= ~all_of(F.equal_null(name, f"_new.{name}") for name in if_changed)
+    changes = {name: F.when(applies, F.col(f"_new.{name}")).otherwise(F.col(name)) for name in overwrite}
+    return matched.withColumns(changes | {"action": F.when(applies, "updated").otherwise("kept")}).drop("_new")
+
+
 def _unmatched(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     # The anti join cannot be split, so neither copies of a stored key nor incoming null keys may enter it.
     has_key, stored_keys = all_present(key), _of_keys_in(incoming, stored.select(*key), key)

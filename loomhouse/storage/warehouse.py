@@ -102,7 +102,7 @@ class Transaction(Snapshot):
 
     A write stores exactly the table's declared columns and types. It takes aggregates as keywords, which may
     use further columns, and returns their values at no extra pass. Different tables may be written from
-    different threads.
+    different threads. Rows that are `arranged`, with each task holding few partitions, are not shuffled again.
     """
 
     def __init__(self, warehouse: Warehouse, scratch: Scratch) -> None:
@@ -148,11 +148,16 @@ class Transaction(Snapshot):
         self.append(table, small_frame(self.spark, table.ddl, entries).coalesce(1))
 
     def rewrite(
-        self, table: Table, near: DataFrame, change: Callable[[DataFrame], DataFrame], **metrics: Column
+        self,
+        table: Table,
+        near: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        arranged: bool = False,
+        **metrics: Column,
     ) -> dict[str, Any]:
         """Pass the partitions that rows of `near` belong to through `change`; leave the others alone."""
         touched = self._segments(table, near)
-        return self._write(table, change(self._read(table, touched)), touched, metrics)
+        return self._write(table, change(self._read(table, touched)), touched, metrics, arranged=arranged)
 
     def amend(self, table: Table, changes: DataFrame, /, **metrics: Column) -> dict[str, Any]:
         """Write only the changed rows of a table with a key, each with its `action`.
@@ -199,13 +204,16 @@ class Transaction(Snapshot):
         replaced: list[Segment],
         metrics: dict[str, Column],
         amending: bool = False,
+        arranged: bool = False,
     ) -> dict[str, Any]:
         path = self._warehouse.files.new_folder(f"{self._warehouse.root}/{table.name}/{self.manifest.version}-")
         folders = {_PARTITION: "string"} if table.partition_by else {}
         stored = table.with_columns(**(_AMENDMENT if amending else {}), **folders)
         if folders:
+            rows = rows.withColumn(_PARTITION, F.expr(table.partition_by))
+        if folders and not arranged:
             # Unlike a repartition, a rebalance splits a partition that is too big for one task.
-            rows = rows.withColumn(_PARTITION, F.expr(table.partition_by)).hint("rebalance", _PARTITION)
+            rows = rows.hint("rebalance", _PARTITION)
         sizes = _sizes(amending)
         rows, seen = observed(rows, **sizes, **metrics)
         rows = conform(rows, stored)

@@ -10,11 +10,14 @@ from pyspark.sql import DataFrameWriter
 from loomhouse.operators.edit_join import within_two_edits
 from loomhouse.operators.frames import small_frame
 from loomhouse.operators.joins import null_safe_join
+from loomhouse.operators.upsert import upsert, upsert_in_order
 from loomhouse.registry import QUERIES
 from loomhouse.session import settings
 from loomhouse.sources.extracts import consolidate, read_extracts, wide_rows
 from loomhouse.sources.tables import TableFolder
-from tests.support import bag, final_plan
+from loomhouse.statements import statement
+from tests.support import assert_matches_sql, bag, final_plan
+from tests.test_queries import GENERATED_IDS
 
 
 @pytest.fixture
@@ -71,3 +74,22 @@ def test_accounts_are_paired_without_shuffling_their_texts_for_every_key(spark,
     QUERIES["customer_linkage_model"](spark, awkward_dir)
     keys = [line for plan in written_plans for line in plan.splitlines() if re.search(r"Generate.*\[key#", line)]
     assert keys and all(re.search(r"\[key#\d+L\]", line) for line in keys)
+
+
+@pytest.mark.parametrize("if_changed", [[], ["value"]])
+def test_an_upsert_in_order_gives_the_same_rows_from_one_shuffle(spark, if_changed):
+    ddl = "id int, key int, value string"
+    stored = small_frame(spark, ddl, [(1, 1, "a"), (2, 1, None), (3, 2, "c"), (4, None, "d"), (4, None, "d")])
+    incoming = small_frame(spark, ddl, [(5, 1, None), (6, 3, "e"), (7, 3, "f"), (4, None, "g")])
+    merged = upsert_in_order(stored, incoming, ["key"], ["value"], if_changed)
+    assert len(shuffles(final_plan(merged))) == 1
+    assert bag(merged) == bag(upsert(stored, incoming, ["key"], ["value"], if_changed))
+
+
+def assert_right(spark, name: str, folder: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, folder), folder, statement(name), GENERATED_IDS.get(name, ()))
+
+
+def test_a_large_load_shuffles_the_stored_facts_once(spark, no_broadcasts, awkward_dir, written_plans):
+    assert_right(spark, "warehouse_load", awkward_dir)
+    assert [len(shuffles(plan)) for plan in written_plans if "undated" in plan] == [1]
