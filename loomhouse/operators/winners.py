@@ -46,9 +46,14 @@ def value_counts(
 
     A result row counts one value of the column named in `counted` as `frequency`; the other columns are null.
     """
-    counted = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
-    return rows.groupingSets([[*key, column] for column in columns], *key, *columns).agg(
-        counted.alias("counted"), F.count("*").alias("frequency"), *aliased(aggregates)
+    # Unlike grouping sets, an explode lets Spark keep any partitioning by the key that the rows already have.
+    which = F.col("_which")
+    values = {column: F.when(which == index, F.col(column)) for index, column in enumerate(columns)}
+    return (
+        rows.withColumn("_which", F.explode(F.lit(list(range(len(columns))))))
+        .groupBy(*key, *aliased(values), which)
+        .agg(F.count("*").alias("frequency"), *aliased(aggregates))
+        .select(*key, *columns, F.get(F.lit(list(columns)), which).alias("counted"), "frequency", *aggregates)
     )
 
 

@@ -9,8 +9,9 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomhouse.operators.frames import observed
+from loomhouse.operators.frames import fits_broadcast, observed
 from loomhouse.operators.joins import Sieve, sieve
+from loomhouse.operators.sizing import small_tasks
 from loomhouse.plans.steps import Step, StepListener, log_step
 from loomhouse.report.delta import changed_since, delta_orders, newest_dimension_load, newest_load
 from loomhouse.report.feed import CHANGE_FEED, feed_changes
@@ -91,7 +92,7 @@ def refresh_report(
     feed announces every row anew. Erased customers are left out.
     """
     spark = warehouse.spark
-    with warehouse.transaction() as transaction:
+    with small_tasks(star.facts), warehouse.transaction() as transaction:
         if rebuild or not transaction.has(REPORT):
             create_tables(transaction)
         if policy.start_feed and not transaction.has(CHANGE_FEED):
@@ -149,4 +150,5 @@ def _rows_to_store(
         orders,
         favourites_from=delta if scope is FavouritesFrom.DELTA else orders,
         favourites_per=REPORT_KEY if scope is FavouritesFrom.MONTH else ["customer_id"],
+        hot_ids=None if fits_broadcast(star.facts) else star.hot_ids,
     )

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from loomhouse.operators.salting import HotKeys
 from loomhouse.report.favourites import favourites
 from loomhouse.report.measures import TALLY_KEY, monthly_measures
 
@@ -18,10 +19,19 @@ def report_rows(
     orders: DataFrame,
     favourites_from: DataFrame,
     favourites_per: Sequence[str] = ("customer_id",),
+    hot_ids: HotKeys | None = None,
 ) -> DataFrame:
     """One candidate row per customer and month of `orders`: attributes, measures and favourites.
 
     Every join follows an aggregation, so the busiest customer brings no more rows than there are months.
+    Given `hot_ids`, only the orders of hot customers are reduced before they are shuffled. Those of the others
+    hardly shrink that way, and one shuffle by customer serves all their groupings. The orders are read twice then.
     """
+    if hot_ids:
+        is_hot, inputs = hot_ids.is_hot(["customer_id"]), (customers, orders, favourites_from)
+        rows = report_rows(*(each.where(~is_hot).repartition("customer_id") for each in inputs), favourites_per)
+        if hot_ids.any_in(["customer_id"]):
+            rows = rows.unionByName(report_rows(*(each.where(is_hot) for each in inputs), favourites_per))
+        return rows
     liked = favourites(favourites_from, favourites_per)
     return monthly_measures(orders).join(liked, list(favourites_per), "left").join(customers, "customer_id")

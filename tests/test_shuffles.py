@@ -10,12 +10,17 @@ from pyspark.sql import DataFrameWriter
 from loomhouse.operators.edit_join import within_two_edits
 from loomhouse.operators.frames import small_frame
 from loomhouse.operators.joins import null_safe_join
+from loomhouse.operators.salting import HotKeys
+from loomhouse.operators.sizing import TASK_BYTES, small_tasks
 from loomhouse.operators.upsert import upsert, upsert_in_order
 from loomhouse.registry import QUERIES
+from loomhouse.report.rows import report_rows
 from loomhouse.session import settings
 from loomhouse.sources.extracts import consolidate, read_extracts, wide_rows
+from loomhouse.sources.star import Star
 from loomhouse.sources.tables import TableFolder
 from loomhouse.statements import statement
+from loomhouse.storage.scratch import materialize
 from tests.support import assert_matches_sql, bag, final_plan
 from tests.test_queries import GENERATED_IDS
 
@@ -93,3 +98,26 @@ def assert_right(spark, name: str, folder: str) -> None:
 def test_a_large_load_shuffles_the_stored_facts_once(spark, no_broadcasts, awkward_dir, written_plans):
     assert_right(spark, "warehouse_load", awkward_dir)
     assert [len(shuffles(plan)) for plan in written_plans if "undated" in plan] == [1]
+
+
+def test_only_hot_customers_are_shuffled_by_more_than_their_id(spark, awkward_dir):
+    star = Star.open(spark, awkward_dir)
+    orders = materialize(star.purchases())
+    one_customer = spark.range(50).selectExpr(f"{star.orders().first().customer_id}L AS customer_id")
+    none_hot, one_hot = (
+        report_rows(star.customers, orders, orders, hot_ids=HotKeys(sample, [["customer_id"]], "order_id"))
+        for sample in (one_customer.limit(0), one_customer)
+    )
+    assert not any("report_period" in by for by in shuffles(final_plan(none_hot)))
+    assert any("report_period" in by for by in shuffles(final_plan(one_hot)))
+    assert bag(none_hot) == bag(one_hot) == bag(report_rows(star.customers, orders, orders))
+
+
+def test_overlapping_blocks_of_small_tasks_give_the_settings_back(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    before, first = spark.conf.get(name), small_tasks(spark.range(1))
+    first.__enter__()
+    with small_tasks(spark.range(1)):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == str(TASK_BYTES)
+    assert spark.conf.get(name) == before
