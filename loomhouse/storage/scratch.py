@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loomhouse.storage.files import TemporaryFolder
 
+COMPRESSION = "zstd"
 _SCOPE: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -66,7 +67,7 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return them as read from their files."""
         folder = TemporaryFolder(self._spark, self._folder.path)
-        rows.write.parquet(f"{folder.path}/rows")
+        rows.write.parquet(f"{folder.path}/rows", compression=COMPRESSION)
         stored = self._spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
         self._tables[stored] = folder
         return stored

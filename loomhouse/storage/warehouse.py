@@ -27,7 +27,7 @@ from loomhouse.operators.winners import top_rows
 from loomhouse.schemas import Table
 from loomhouse.storage.files import Files
 from loomhouse.storage.manifest import Manifest, Segment
-from loomhouse.storage.scratch import Scratch, shared_folder
+from loomhouse.storage.scratch import COMPRESSION, Scratch, shared_folder
 
 logger = logging.getLogger(__name__)
 
@@ -219,7 +219,7 @@ class Transaction(Snapshot):
         rows = conform(rows, stored)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*folders, table.sort_by)
-        rows.write.partitionBy(*folders).parquet(path)
+        rows.write.partitionBy(*folders).parquet(path, compression=COMPRESSION)
 
         values = seen.get
         written = [Segment(path, values["row_count"], None, values["amendments"])]

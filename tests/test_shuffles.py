@@ -15,6 +15,7 @@ from loomhouse.operators.sizing import TASK_BYTES, small_tasks
 from loomhouse.operators.upsert import upsert, upsert_in_order
 from loomhouse.registry import QUERIES
 from loomhouse.report.rows import report_rows
+from loomhouse.schemas import Table
 from loomhouse.session import settings
 from loomhouse.sources.extracts import consolidate, read_extracts, wide_rows
 from loomhouse.sources.star import Star
@@ -121,3 +122,11 @@ def test_overlapping_blocks_of_small_tasks_give_the_settings_back(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name) == str(TASK_BYTES)
     assert spark.conf.get(name) == before
+
+
+def test_scratch_and_published_tables_are_tightly_compressed(spark, warehouse):
+    table = Table("numbers", {"id": "bigint"})
+    with warehouse.transaction() as transaction:
+        transaction.replace(table, spark.range(9))
+    for rows in (warehouse.read(table), materialize(spark.range(9))):
+        assert {name.split(".")[-2] for name in rows.inputFiles()} == {"zstd"}
