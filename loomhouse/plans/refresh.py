@@ -21,7 +21,7 @@ from loomhouse.report.tables import ERASURE_LOG, REPORT, StoredRows, create_tabl
 from loomhouse.schemas import CUSTOMER, Table
 from loomhouse.session import side_by_side
 from loomhouse.sources.star import Star
-from loomhouse.storage.warehouse import Snapshot, Warehouse
+from loomhouse.storage.warehouse import Snapshot, Transaction, Warehouse
 
 _DELTA_COLUMNS = [*REPORTED_COLUMNS, "customer_load_dttm"]
 
@@ -132,7 +132,7 @@ def _without_erased(star: Star, stored: Snapshot) -> Star:
 
 
 def _rows_to_store(
-    star: Star, of_touched: Sieve, delta: DataFrame, stored: Snapshot, mark: date, scope: FavouritesFrom
+    star: Star, of_touched: Sieve, delta: DataFrame, stored: Transaction, mark: date, scope: FavouritesFrom
 ) -> DataFrame:
     """Customers already in the report are recomputed from all their orders, new ones from the delta.
 
@@ -143,8 +143,9 @@ def _rows_to_store(
     if scope is FavouritesFrom.DELTA and not stored.has(CHANGE_FEED):
         recomputed = recomputed.join(of_touched(stored.read(REPORT)), "customer_id", "left_semi")
     their_facts = star.hot_ids.join(of_touched(star.facts), recomputed, ["customer_id"])
-    history = star.with_facts(their_facts).purchases()
-    orders = delta.unionByName(history.where(~changed_since(mark)).select(_DELTA_COLUMNS))
+    history = star.with_facts(their_facts).purchases().where(~changed_since(mark)).select(*REPORTED_COLUMNS)
+    # Several groupings read these orders, and each would otherwise join them to the dimensions anew.
+    orders = delta.select(*REPORTED_COLUMNS).unionByName(stored.scratch.table(history))
     return report_rows(
         of_touched(star.customers),
         orders,

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomhouse.functions.columns import aliased
-from loomhouse.operators.frames import conform, observed, small_frame
+from loomhouse.operators.frames import conform, fits_broadcast, observed, small_frame
 from loomhouse.operators.numbering import with_new_ids
 from loomhouse.operators.upsert import without_keys
 from loomhouse.operators.winners import top_rows
@@ -87,7 +87,8 @@ class Snapshot:
         rows = self._scan(table, [segment for segment in segments if not segment.amendments])
         if amending := [segment for segment in segments if segment.amendments]:
             changes = self._scan(table.with_columns(**_AMENDMENT), amending)
-            newest = top_rows(changes, table.key, [F.desc("_revision")], 1).where(F.col("_action") != "removed")
+            gathered = changes.repartition(table.shuffle_by) if table.shuffle_by else changes
+            newest = top_rows(gathered, table.key, [F.desc("_revision")], 1).where(F.col("_action") != "removed")
             rows = without_keys(rows, changes, table.key, table.shuffle_by).unionByName(newest.select(table.columns))
         return rows
 
@@ -191,7 +192,11 @@ class Transaction(Snapshot):
         is_misplaced = table.partition_by and None in partitions
         if untidy := [each for own in partitions.values() if is_misplaced or is_untidy(own) for each in own]:
             rows = self._read(table, untidy)
-            self._write(table, rows if table.partition_by else rows.hint("rebalance"), untidy, {})
+            # Many amendments are laid over the rows in a shuffle, which already leaves them in tasks of a good size.
+            amended_keys = self._scan(table, [segment for segment in untidy if segment.amendments]).select(*table.key)
+            if not table.partition_by and fits_broadcast(amended_keys):
+                rows = rows.hint("rebalance", *filter(None, [table.shuffle_by]))
+            self._write(table, rows, untidy, {})
 
     def last_written(self, table: Table) -> DataFrame:
         """Only the rows of this run's latest write to the table."""

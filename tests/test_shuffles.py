@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,6 +15,7 @@ from loomhouse.operators.joins import null_safe_join
 from loomhouse.operators.salting import HotKeys
 from loomhouse.operators.sizing import TASK_BYTES, small_tasks
 from loomhouse.operators.upsert import upsert, upsert_in_order
+from loomhouse.plans.refresh import FavouritesFrom, RefreshPolicy, refresh_report
 from loomhouse.registry import QUERIES
 from loomhouse.report.rows import report_rows
 from loomhouse.schemas import Table
@@ -130,3 +133,20 @@ def test_scratch_and_published_tables_are_tightly_compressed(spark, warehouse):
         transaction.replace(table, spark.range(9))
     for rows in (warehouse.read(table), materialize(spark.range(9))):
         assert {name.split(".")[-2] for name in rows.inputFiles()} == {"zstd"}
+
+
+def test_a_refresh_joins_earlier_orders_to_their_products_once(spark, awkward_dir, warehouse, written_plans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        policy = RefreshPolicy(FavouritesFrom.HISTORY)
+        refresh_report(Star.open(spark, awkward_dir), warehouse, date(2025, 1, 1), policy)
+    assert [plan.count("d_product.parquet") for plan in written_plans if "d_product.parquet" in plan] == [1, 1]
+
+
+def test_many_amendments_are_folded_in_without_a_further_shuffle(spark, no_broadcasts, warehouse, written_plans):
+    table = Table("months", dict.fromkeys(("buyer", "month", "spent"), "int"), key=("buyer", "month"))
+    table = replace(table, shuffle_by="buyer")
+    with warehouse.transaction() as transaction:
+        transaction.replace(table, small_frame(spark, table.ddl, [(1, 1, 5), (1, 2, 5)]))
+        transaction.amend(table, small_frame(spark, f"{table.ddl}, action string", [(1, 2, 7, "updated")]))
+    assert all("buyer" in by and "month" not in by for by in re.findall("- Exchange.*", written_plans[-1]))
+    assert bag(warehouse.read(table)) == {(1, 1, 5): 1, (1, 2, 7): 1}
