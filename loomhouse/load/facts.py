@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomhouse.functions.columns import varies
+from loomhouse.functions.columns import all_present, varies
 from loomhouse.functions.orders import is_dated
 from loomhouse.load.merge import DEFAULT_POLICY, MergeCounts, MergePolicy, OnDuplicate, merge
+from loomhouse.operators.frames import fits_broadcast, union_all
 from loomhouse.operators.salting import HotKeys, sample_of
 from loomhouse.operators.winners import greatest_row
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, FACT_KEY, FACT_VALUES, FACTS, PRODUCT, Dimension, Table
@@ -21,21 +22,49 @@ _KEY_BY_DATE = ("order_created_date", "customer_id", "craftsman_id", "product_id
 
 
 def resolve_keys(
-    staged: DataFrame, dimensions: Mapping[Dimension, DataFrame], sample: DataFrame | None = None
+    staged: DataFrame,
+    dimensions: Mapping[Dimension, DataFrame],
+    sample: DataFrame | None = None,
+    all_known: bool = False,
 ) -> DataFrame:
     """Swap the natural keys of staged rows for warehouse ids, one row per combination that matches.
 
     Hot keys are looked for in a sample of `staged`. Pass another `sample` if reading that twice is costly.
+
+    `all_known` promises that the dimensions hold every whole staged key, as they do after their merge. If no two
+    of their keys share a hash, the hash then identifies a key exactly, and the orders' texts are not shuffled.
     """
-    keys = [dimension.key for dimension in dimensions]
-    hot_keys = HotKeys(sample_of(staged) if sample is None else sample, keys, "order_id")
+    sample = sample_of(staged) if sample is None else sample
+    keys = {dimension: dimension.key for dimension in dimensions}
+    if all_known and not all(map(fits_broadcast, dimensions.values())) and _hashes_are_exact(staged, dimensions):
+        keys = {dimension: (f"_{dimension.entity}_hash",) for dimension in dimensions}
+        hashes = {name: _key_hash(dimension) for dimension, (name,) in keys.items()}
+        staged, sample = staged.withColumns(hashes), sample.withColumns(hashes)
+        dimensions = {each: dimensions[each].withColumn(name, hashes[name]) for each, (name,) in keys.items()}
+
+    hot_keys = HotKeys(sample, list(keys.values()), "order_id")
     rows = staged.drop(*(dimension.id for dimension in dimensions))
     # Products go first, so that their long descriptions pass through one shuffle only.
     for dimension in (PRODUCT, CRAFTSMAN, CUSTOMER):
-        rows = hot_keys.join(rows, dimensions[dimension].select(dimension.id, *dimension.key), dimension.key)
+        rows = hot_keys.join(rows, dimensions[dimension].select(dimension.id, *keys[dimension]), keys[dimension])
     return rows.select(*FACT_STAGING.columns)
 
 
+def _key_hash(dimension: Dimension) -> Column:
+    return F.when(all_present(dimension.key), F.xxhash64(*dimension.key))
+
+
+def _hashes_are_exact(staged: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> bool:
+    """Whether equal keys hash alike on both sides, and no dimension has two different keys with one hash."""
+    if any(staged.select(*each.key).dtypes != rows.select(*each.key).dtypes for each, rows in dimensions.items()):
+        return False
+    hashes = union_all(
+        rows.where(all_present(each.key)).groupBy(_key_hash(each).alias("hash")).agg(varies(each.key).alias("shared"))
+        for each, rows in dimensions.items()
+    )
+    return hashes.where("shared").count() == 0
+
+
 def merge_facts(
     transaction: Transaction, resolved: DataFrame, run_time: datetime, policy: MergePolicy = DEFAULT_POLICY
 ) -> MergeCounts:

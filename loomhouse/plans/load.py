@@ -78,7 +78,8 @@ def load_warehouse(
         dimensions = side_by_side(warehouse.spark, *merges)
         on_step(Step.DIMENSIONS_MERGED, dimensions)
 
-        facts = merge_facts(transaction, resolve_keys(staged, read_dimensions(transaction)), run_time, policy)
+        resolved = resolve_keys(staged, read_dimensions(transaction), all_known=True)
+        facts = merge_facts(transaction, resolved, run_time, policy)
         on_step(Step.FACTS_MERGED, facts)
 
         run = (run_name, batch, run_time)

@@ -8,7 +8,9 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from loomhouse.load.facts import resolve_keys
 from loomhouse.operators.edit_join import within_two_edits
 from loomhouse.operators.frames import small_frame
 from loomhouse.operators.joins import null_safe_join
@@ -18,14 +20,15 @@ from loomhouse.operators.upsert import upsert, upsert_in_order
 from loomhouse.plans.refresh import FavouritesFrom, RefreshPolicy, refresh_report
 from loomhouse.registry import QUERIES
 from loomhouse.report.rows import report_rows
-from loomhouse.schemas import Table
+from loomhouse.schemas import CRAFTSMAN, CUSTOMER, PRODUCT, S1_WIDE, Table
 from loomhouse.session import settings
 from loomhouse.sources.extracts import consolidate, read_extracts, wide_rows
-from loomhouse.sources.star import Star
+from loomhouse.sources.star import Star, read_dimensions
 from loomhouse.sources.tables import TableFolder
 from loomhouse.statements import statement
 from loomhouse.storage.scratch import materialize
-from tests.support import assert_matches_sql, bag, final_plan
+from tests.rows import product, wide_order
+from tests.support import assert_matches_sql, bag, final_plan, write_tables
 from tests.test_queries import GENERATED_IDS
 
 
@@ -150,3 +153,14 @@ def test_many_amendments_are_folded_in_without_a_further_shuffle(spark, no_broad
         transaction.amend(table, small_frame(spark, f"{table.ddl}, action string", [(1, 2, 7, "updated")]))
     assert all("buyer" in by and "month" not in by for by in re.findall("- Exchange.*", written_plans[-1]))
     assert bag(warehouse.read(table)) == {(1, 1, 5): 1, (1, 2, 7): 1}
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_known_keys_travel_as_hashes_unless_two_share_one(spark, no_broadcasts, tmp_path, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr("loomhouse.load.facts._key_hash", lambda dimension: F.length(dimension.key[0]))
+    tables = dict.fromkeys((S1_WIDE, CUSTOMER.table, CRAFTSMAN.table), [wide_order(1)])
+    folder = TableFolder(spark, write_tables(tmp_path, tables | {PRODUCT.table: [product(1), product(2)]}))
+    resolved = resolve_keys(folder.read(S1_WIDE), read_dimensions(folder), all_known=True)
+    assert any("product_description" in by for by in shuffles(final_plan(resolved))) == colliding
+    assert [row.product_id for row in resolved.collect()] == [1]
