@@ -20,7 +20,7 @@ from loomhouse.plans.nightly import load_and_refresh
 from loomhouse.plans.refresh import refresh_report
 from loomhouse.report.queries import RUN_DATE
 from loomhouse.report.tables import QUARANTINE, REPORT
-from loomhouse.schemas import DIMENSIONS, ORDER_STATE_COLUMNS
+from loomhouse.schemas import CRAFTSMAN, CUSTOMER, ORDER_STATE_COLUMNS, PRODUCT
 from loomhouse.sources.extracts import ACQUIRED_SITE, read_extracts
 from loomhouse.sources.star import Star
 from loomhouse.sources.tables import TableFolder
@@ -132,5 +132,6 @@ def if_known(before: Snapshot, id_column: str) -> Column:
 
 def _described_facts(warehouse: Warehouse) -> DataFrame:
     """All published facts with the attributes of those dimension rows that exist."""
-    facts = Star.read(warehouse.snapshot()).joined_to(*DIMENSIONS, how="left")
+    # Each join's texts pass through all later shuffles. Products add the least, and craftsmen are often broadcast.
+    facts = Star.read(warehouse.snapshot()).joined_to(PRODUCT, CUSTOMER, CRAFTSMAN, how="left")
     return facts.withColumnRenamed("fact_load_dttm", "load_dttm")

@@ -164,3 +164,9 @@ def test_known_keys_travel_as_hashes_unless_two_share_one(spark, no_broadcasts,
     resolved = resolve_keys(folder.read(S1_WIDE), read_dimensions(folder), all_known=True)
     assert any("product_description" in by for by in shuffles(final_plan(resolved))) == colliding
     assert [row.product_id for row in resolved.collect()] == [1]
+
+
+def test_the_sellers_texts_are_added_to_the_facts_last(spark, no_broadcasts, awkward_dir):
+    facts = QUERIES["warehouse_first_load"](spark, awkward_dir)
+    assert "craftsman_id" in shuffles(final_plan(facts))[0]
+    assert_matches_sql(facts, awkward_dir, statement("warehouse_first_load"), ["order_id"])
