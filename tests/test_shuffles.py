@@ -170,3 +170,8 @@ def test_the_sellers_texts_are_added_to_the_facts_last(spark, no_broadcasts, awk
     facts = QUERIES["warehouse_first_load"](spark, awkward_dir)
     assert "craftsman_id" in shuffles(final_plan(facts))[0]
     assert_matches_sql(facts, awkward_dir, statement("warehouse_first_load"), ["order_id"])
+
+
+def test_many_changed_facts_are_merged_in_one_shuffle(spark, no_broadcasts, awkward_dir, written_plans):
+    assert_right(spark, "merge_fact_changed_only", awkward_dir)
+    assert len(shuffles(written_plans[-1])) == 1
