@@ -30,7 +30,7 @@ def monthly_report(star: Star) -> DataFrame:
     category = MostFrequent("product_type")
     sales = money.total(category.own(F.col("money")))
     median_days = F.percentile("diff_order_date", 0.5, F.col("frequency"))
-    return counts.groupBy(key).agg(
+    report = counts.groupBy(key).agg(
         sales.alias("sales_money"),
         money.commission(sales).alias("platform_money"),
         category.total().alias("count_order"),
@@ -40,6 +40,7 @@ def monthly_report(star: Star) -> DataFrame:
         F.sum(category.own(F.col("not_done"))).alias("count_order_not_done"),
         category.value().alias("top_product_category"),
     )
+    return star.computed(report)
 
 
 def backlog(star: Star, as_of: date) -> DataFrame:

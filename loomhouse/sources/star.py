@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from loomhouse.functions.dates import month_number, period_of
 from loomhouse.functions.orders import days_to_complete
 from loomhouse.operators.salting import HotKeys, sample_of
+from loomhouse.operators.sizing import small_tasks
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACTS, PRODUCT, Dimension
 from loomhouse.sources.tables import Tables, open_tables
+from loomhouse.storage.scratch import materialize
 
 
 def read_dimensions(tables: Tables) -> dict[Dimension, DataFrame]:
@@ -70,6 +72,11 @@ class Star:
         """The aggregated rows whose customer has a dimension row."""
         return rows.join(self.customers, "customer_id", "left_semi")
 
+    def computed(self, result: DataFrame) -> DataFrame:
+        """Compute a result that groups the facts finely now, in tasks that do not grow with their number."""
+        with small_tasks(self.facts):
+            return materialize(result)
+
     def joined_to(self, *dimensions: Dimension, how: str = "inner") -> DataFrame:
         """The facts with the columns of these dimensions.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loomhouse.load.facts import resolve_keys
 from loomhouse.operators.edit_join import within_two_edits
-from loomhouse.operators.frames import small_frame
+from loomhouse.operators.frames import estimated_bytes, small_frame
 from loomhouse.operators.joins import null_safe_join
 from loomhouse.operators.salting import HotKeys
 from loomhouse.operators.sizing import TASK_BYTES, small_tasks
@@ -175,3 +175,20 @@ def test_the_sellers_texts_are_added_to_the_facts_last(spark, no_broadcasts, awk
 def test_many_changed_facts_are_merged_in_one_shuffle(spark, no_broadcasts, awkward_dir, written_plans):
     assert_right(spark, "merge_fact_changed_only", awkward_dir)
     assert len(shuffles(written_plans[-1])) == 1
+
+
+@pytest.fixture
+def tiny_tasks(spark, awkward_dir, monkeypatch):
+    """Make the few facts fill a dozen tasks."""
+    size = estimated_bytes(Star.open(spark, awkward_dir).facts)
+    monkeypatch.setattr("loomhouse.operators.sizing.TASK_BYTES", size // 6)
+
+
+def assert_more_partitions(spark, plan: str) -> None:
+    counts = {int(re.search(r"(\d+)\), [A-Z_]+, ", by)[1]) for by in shuffles(plan)}
+    assert min(counts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_sellers_report_takes_more_tasks_for_more_facts(spark, awkward_dir, tiny_tasks, written_plans):
+    assert_right(spark, "craftsman_monthly_report", awkward_dir)
+    assert_more_partitions(spark, written_plans[-1])
