@@ -102,7 +102,8 @@ def backfill(
     Each year is published on its own, and a restart goes on with the first that is not.
     """
     name = f"backfill {extract.system.name}"
-    years = extract.wide_rows().select(F.coalesce(F.year(created_on()), F.lit(UNDATED_BATCH))).distinct()
+    dates = extract.wide_rows(["order_created_date"])
+    years = dates.select(F.coalesce(F.year(created_on()), F.lit(UNDATED_BATCH))).distinct()
     for (year,) in sorted(years.collect()):
         orders = extract.where(_in_batch(year))
         load_warehouse([orders], warehouse, run_time, policy, run_name=name, batch=year, on_step=on_step)

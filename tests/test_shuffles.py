@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -17,12 +17,13 @@ from loomhouse.operators.joins import null_safe_join
 from loomhouse.operators.salting import HotKeys
 from loomhouse.operators.sizing import TASK_BYTES, small_tasks
 from loomhouse.operators.upsert import upsert, upsert_in_order
+from loomhouse.plans.load import backfill
 from loomhouse.plans.refresh import FavouritesFrom, RefreshPolicy, refresh_report
 from loomhouse.registry import QUERIES
 from loomhouse.report.rows import report_rows
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, PRODUCT, S1_WIDE, Table
 from loomhouse.session import settings
-from loomhouse.sources.extracts import consolidate, read_extracts, wide_rows
+from loomhouse.sources.extracts import ACQUIRED_SITE, consolidate, read_extracts, wide_rows
 from loomhouse.sources.star import Star, read_dimensions
 from loomhouse.sources.tables import TableFolder
 from loomhouse.statements import statement
@@ -192,3 +193,13 @@ def assert_more_partitions(spark, plan: str) -> None:
 def test_the_sellers_report_takes_more_tasks_for_more_facts(spark, awkward_dir, tiny_tasks, written_plans):
     assert_right(spark, "craftsman_monthly_report", awkward_dir)
     assert_more_partitions(spark, written_plans[-1])
+
+
+def test_a_backfill_finds_its_years_without_reading_the_accounts_texts(spark, awkward_dir, warehouse, monkeypatch):
+    (extract,) = read_extracts(TableFolder(spark, awkward_dir), [ACQUIRED_SITE])
+    unreadable, years = F.raise_error(F.col("customer_name")).cast("string"), []
+    lookups = {lookup: rows.withColumn("customer_name", unreadable) for lookup, rows in extract.lookups.items()}
+    monkeypatch.setattr("loomhouse.plans.load.load_warehouse", lambda *_, batch, **options: years.append(batch))
+    backfill(replace(extract, lookups=lookups), warehouse, datetime(2025, 1, 1))
+    days = extract.wide_rows().select("order_created_date").collect()
+    assert years == sorted({day.year if day else 0 for (day,) in days})
