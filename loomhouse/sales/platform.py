@@ -39,7 +39,7 @@ def revenue_rollup(star: Star) -> DataFrame:
         F.count("craftsman_id").alias("craftsmen"),
         money.total("money").alias("customer_money"),
     )
-    return totals.select(
+    return star.computed(totals).select(
         F.get(F.lit(LEVELS), "level").alias("level"),
         period_of_month("month_number").alias("report_period"),
         "product_type",

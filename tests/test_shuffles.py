@@ -203,3 +203,8 @@ def test_a_backfill_finds_its_years_without_reading_the_accounts_texts(spark, aw
     backfill(replace(extract, lookups=lookups), warehouse, datetime(2025, 1, 1))
     days = extract.wide_rows().select("order_created_date").collect()
     assert years == sorted({day.year if day else 0 for (day,) in days})
+
+
+def test_the_revenue_rollup_takes_more_tasks_for_more_facts(spark, awkward_dir, tiny_tasks, written_plans):
+    assert_right(spark, "platform_revenue_rollup", awkward_dir)
+    assert_more_partitions(spark, written_plans[-1])
