@@ -208,3 +208,8 @@ def test_a_backfill_finds_its_years_without_reading_the_accounts_texts(spark, aw
 def test_the_revenue_rollup_takes_more_tasks_for_more_facts(spark, awkward_dir, tiny_tasks, written_plans):
     assert_right(spark, "platform_revenue_rollup", awkward_dir)
     assert_more_partitions(spark, written_plans[-1])
+
+
+def test_many_stamped_facts_are_merged_in_one_shuffle(spark, no_broadcasts, awkward_dir, written_plans):
+    assert_right(spark, "merge_fact_order", awkward_dir)
+    assert len(shuffles(written_plans[-1])) == 1
