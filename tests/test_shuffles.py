@@ -213,3 +213,8 @@ def test_the_revenue_rollup_takes_more_tasks_for_more_facts(spark, awkward_dir,
 def test_many_stamped_facts_are_merged_in_one_shuffle(spark, no_broadcasts, awkward_dir, written_plans):
     assert_right(spark, "merge_fact_order", awkward_dir)
     assert len(shuffles(written_plans[-1])) == 1
+
+
+def test_resolving_keys_needs_no_shuffle_for_repeats(spark, no_broadcasts, awkward_dir, written_plans):
+    assert_right(spark, "resolve_fact_keys", awkward_dir)
+    assert not any("order_status" in by for by in shuffles(written_plans[-1]))
