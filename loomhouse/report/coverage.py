@@ -17,14 +17,14 @@ from loomhouse.sources.star import Star
 def rule_violations(star: Star) -> DataFrame:
     """Each value that would keep a row out of the report in a full build."""
     refused = _candidates(star).where(REPORT_RULES.are_broken())
-    return refused.select(*REPORT_KEY, F.inline(REPORT_RULES.violations()))
+    return star.computed(refused.select(*REPORT_KEY, F.inline(REPORT_RULES.violations())))
 
 
 def coverage(star: Star) -> DataFrame:
     """Per created month: how many facts a full build reports, refuses, or never sees for a broken link."""
     facts = star.facts.groupBy(period_of(created_on()).alias("report_period")).count()
     is_accepted, orders, spent = F.col("is_accepted"), F.col("count_order"), F.col("customer_money")
-    return (
+    return star.computed(
         _candidates(star)
         .withColumn("is_accepted", ~REPORT_RULES.are_broken())
         .unionByName(facts, allowMissingColumns=True)

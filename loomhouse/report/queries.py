@@ -24,7 +24,7 @@ TRIAL_MARKS = (delta.FIRST_MARK, MARK, date(2024, 11, 30), date(2024, 12, 1), da
 def customer_monthly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, commission, mean price, median completion time and status counts per customer and month."""
     star = Star.open(spark, data_dir)
-    return star.of_known_customers(monthly_measures(star.purchases().where(is_dated())))
+    return star.computed(star.of_known_customers(monthly_measures(star.purchases().where(is_dated()))))
 
 
 def report_delta(spark: SparkSession, data_dir: str, mark: date = MARK) -> DataFrame:

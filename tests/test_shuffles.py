@@ -218,3 +218,8 @@ def test_many_stamped_facts_are_merged_in_one_shuffle(spark, no_broadcasts, awkw
 def test_resolving_keys_needs_no_shuffle_for_repeats(spark, no_broadcasts, awkward_dir, written_plans):
     assert_right(spark, "resolve_fact_keys", awkward_dir)
     assert not any("order_status" in by for by in shuffles(written_plans[-1]))
+
+
+def test_monthly_measures_take_more_tasks_for_more_facts(spark, awkward_dir, tiny_tasks, written_plans):
+    assert_right(spark, "customer_monthly_measures", awkward_dir)
+    assert_more_partitions(spark, written_plans[-1])
