@@ -37,7 +37,7 @@ def favourites(orders: DataFrame, key: Sequence[str] = ("customer_id",)) -> Data
 
 
 def lifetime_favourites(star: Star) -> DataFrame:
-    return star.of_known_customers(favourites(star.purchases()))
+    return star.computed(star.of_known_customers(favourites(star.purchases())))
 
 
 def favourites_by_month(star: Star) -> DataFrame:
@@ -47,7 +47,7 @@ def favourites_by_month(star: Star) -> DataFrame:
     has_earlier_month = F.isnotnull(F.lag("report_period").over(timeline))
     same_category = F.equal_null("top_product_category", F.lag("top_product_category").over(timeline))
     changed = (has_earlier_month & ~same_category).alias("category_changed")
-    return months.select(*REPORT_KEY, "top_product_category", "top_craftsman", changed)
+    return star.computed(months.select(*REPORT_KEY, "top_product_category", "top_craftsman", changed))
 
 
 def drift(star: Star, mark: date) -> DataFrame:
@@ -56,7 +56,7 @@ def drift(star: Star, mark: date) -> DataFrame:
     category, craftsman = (MostFrequent(column, frequency="in_delta") for column in _COUNTED)
     same_category = F.equal_null("delta_category", "history_category")
     same_craftsman = F.equal_null("delta_craftsman", "history_craftsman")
-    return (
+    return star.computed(
         counts.groupBy("customer_id")
         .agg(
             category.total().alias("delta_orders"),

@@ -223,3 +223,8 @@ def test_resolving_keys_needs_no_shuffle_for_repeats(spark, no_broadcasts, awkwa
 def test_monthly_measures_take_more_tasks_for_more_facts(spark, awkward_dir, tiny_tasks, written_plans):
     assert_right(spark, "customer_monthly_measures", awkward_dir)
     assert_more_partitions(spark, written_plans[-1])
+
+
+def test_monthly_favourites_take_more_tasks_for_more_facts(spark, awkward_dir, tiny_tasks, written_plans):
+    assert_right(spark, "monthly_favourites", awkward_dir)
+    assert_more_partitions(spark, written_plans[-1])
