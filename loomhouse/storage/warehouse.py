@@ -141,8 +141,8 @@ class Transaction(Snapshot):
     def replace(self, table: Table, rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
         return self._write(table, rows, self._segments(table), metrics)
 
-    def append(self, table: Table, rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
-        return self._write(table, rows, [], metrics)
+    def append(self, table: Table, rows: DataFrame, /, arranged: bool = False, **metrics: Column) -> dict[str, Any]:
+        return self._write(table, rows, [], metrics, arranged=arranged)
 
     def log(self, table: Table, *entries: Sequence[object]) -> None:
         """Append a few rows, given as their values, in one file."""

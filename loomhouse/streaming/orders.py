@@ -78,13 +78,17 @@ def staging_job(feeds: Feeds) -> StreamJob:
     """
 
     def append_unseen(batch: DataFrame, transaction: Transaction) -> None:
+        is_first = not transaction.row_count(STREAMED_ORDERS)
+        if is_first:
+            # The backlog is the largest batch. One shuffle brings its repeats together and lays out its months.
+            batch = batch.repartitionByRange("order_created_date", "order_id")
         rows = batch.distinct().withColumn("row_digest", digest(WIDE_COLUMNS))
-        if transaction.row_count(STREAMED_ORDERS):
+        if not is_first:
             # Only the digests of the batch's months are read, and a small batch spares them the shuffle.
             rows = transaction.scratch.table(rows)
             repeats = transaction.read(STREAMED_ORDERS, near=rows).join(rows, "row_digest", "left_semi")
             rows = rows.join(repeats, "row_digest", "left_anti")
-        transaction.append(STREAMED_ORDERS, rows)
+        transaction.append(STREAMED_ORDERS, rows, arranged=is_first)
 
     extracts = read_extracts(feeds, read_orders=feeds.stream)
     return StreamJob("staging", wide_rows(extracts).drop("source"), append_unseen)
