@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions.text import folded
 from loomhouse.operators.cooccurrence import top_partners
+from loomhouse.operators.sizing import small_tasks
 from loomhouse.schemas import PRODUCT
 from loomhouse.sources.star import Star
+from loomhouse.storage.scratch import materialize
 
 # Stands for "any category" in every basket. No real category is empty.
 _ANY = ""
@@ -49,5 +51,6 @@ def category_affinity(star: Star) -> DataFrame:
 def craftsmen_bought_together(facts: DataFrame, count: int, min_shared: int) -> DataFrame:
     """For each craftsman, the `count` others with the most buyers in common. Wholesale buyers count too."""
     links = facts.select("craftsman_id", "customer_id").toDF("item", "user_id")
-    partners = top_partners(links, count, min_shared).select("item", "place", "partner", "shared")
+    with small_tasks(facts):
+        partners = materialize(top_partners(links, count, min_shared).select("item", "place", "partner", "shared"))
     return partners.toDF("craftsman_id", "place", "other_craftsman_id", "shared_buyers")

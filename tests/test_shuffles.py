@@ -233,3 +233,8 @@ def test_monthly_favourites_take_more_tasks_for_more_facts(spark, awkward_dir, t
 def test_the_backlog_of_the_staging_stream_is_shuffled_once(spark, awkward_dir, written_plans):
     assert_right(spark, "stream_consolidate_sources", awkward_dir)
     assert [len(shuffles(plan)) for plan in written_plans] == [1]
+
+
+def test_shared_buyers_are_counted_in_more_tasks_for_more_facts(spark, awkward_dir, tiny_tasks, written_plans):
+    assert_right(spark, "craftsmen_bought_together", awkward_dir)
+    assert_more_partitions(spark, written_plans[-1])
