@@ -8,6 +8,7 @@ product's description is.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,8 +20,9 @@ from loomhouse.functions.dates import period_of
 from loomhouse.functions.orders import created_on, stage_of
 from loomhouse.functions.text import digest
 from loomhouse.operators.joins import splittable_join
+from loomhouse.operators.salting import HotKeys
 from loomhouse.operators.winners import greatest_row
-from loomhouse.schemas import DIMENSIONS, FACT_VALUES
+from loomhouse.schemas import DIMENSIONS, FACT_KEY, FACT_VALUES, PRODUCT
 from loomhouse.sources.extracts import Extract, wide_rows
 from loomhouse.sources.star import Star
 from loomhouse.storage.scratch import materialize
@@ -77,9 +79,11 @@ def status_transitions(extracts: Sequence[Extract], star: Star) -> DataFrame:
     incoming = greatest_row(_source_orders(extracts), _KEY, FACT_VALUES).withColumnsRenamed(
         {"order_completion_date": "new_completion_date", "order_status": "new_status"}
     )
+    # The sources' orders take the warehouse's ids, so the stored facts are shuffled once and without digests.
+    incoming = _with_ids(incoming, star, sample=_source_orders([extract.sample() for extract in extracts]))
     completion_differs = ~F.equal_null("order_completion_date", "new_completion_date")
     return (
-        splittable_join(_stored_orders(star), incoming, _KEY)
+        splittable_join(star.facts, incoming, FACT_KEY)
         .groupBy(F.col("order_status").alias("old_status"), "new_status")
         .agg(F.count("*").alias("facts"), F.count_if(completion_differs).alias("completion_changed"))
         .withColumn("backwards", stage_of("new_status").between(1, stage_of("old_status") - 1))
@@ -88,8 +92,31 @@ def status_transitions(extracts: Sequence[Extract], star: Star) -> DataFrame:
 
 def _source_orders(extracts: Sequence[Extract]) -> DataFrame:
     """Rows with a null among the digested texts are left out, since null must match nothing."""
-    rows = wide_rows(extracts).where(all_present(text for texts in _DIGESTED.values() for text in texts))
-    return rows.withColumns({name: digest(texts) for name, texts in _DIGESTED.items()})
+    digested = []
+    for extract in extracts:
+        lookups = {lookup: _with_digests(rows) for lookup, rows in extract.lookups.items()}
+        digested.append(replace(extract, orders=_with_digests(extract.orders), lookups=lookups))
+    return wide_rows(digested, [*_KEY, *FACT_VALUES])
+
+
+def _with_digests(table: DataFrame) -> DataFrame:
+    """The rows with a digest for each dimension whose texts the table holds, less those with a null in them."""
+    for name, texts in _DIGESTED.items():
+        if set(texts) <= set(table.columns):
+            # Unless a digest is known not to be null, every join on it computes it again for a null test.
+            table = table.where(all_present(texts)).withColumn(name, F.coalesce(digest(texts), F.lit(b"")))
+    return table
+
+
+def _with_ids(orders: DataFrame, star: Star, sample: DataFrame) -> DataFrame:
+    """Each order once for every combination of dimension rows that match it, with their ids."""
+    keys = {dimension: [f"{dimension.entity}_digest"] for dimension in DIMENSIONS}
+    keys[PRODUCT].append("product_price")
+    hot_keys = HotKeys(sample, list(keys.values()), "order_created_date")
+    for dimension in DIMENSIONS:
+        ids = _with_digests(star.dimensions[dimension]).select(dimension.id, *keys[dimension])
+        orders = hot_keys.join(orders, ids, keys[dimension])
+    return orders
 
 
 def _stored_orders(star: Star) -> DataFrame:

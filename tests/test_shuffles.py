@@ -238,3 +238,9 @@ def test_the_backlog_of_the_staging_stream_is_shuffled_once(spark, awkward_dir,
 def test_shared_buyers_are_counted_in_more_tasks_for_more_facts(spark, awkward_dir, tiny_tasks, written_plans):
     assert_right(spark, "craftsmen_bought_together", awkward_dir)
     assert_more_partitions(spark, written_plans[-1])
+
+
+def test_stored_facts_meet_their_next_status_by_ids(spark, no_broadcasts, awkward_dir):
+    moves = QUERIES["order_status_transitions"](spark, awkward_dir)
+    assert any("product_id" in by and "order_created_date" in by for by in shuffles(final_plan(moves)))
+    assert_matches_sql(moves, awkward_dir, statement("order_status_transitions"))
