@@ -51,6 +51,8 @@ class Encoder:
             return self._encode_whole(as_binaries(data, text_bounds))
         is_cut = np.zeros(len(data) + 1, dtype=bool)
         is_cut[:-2] = _IS_SPACE[data[:-1]] & _IS_SOLID[data[1:]]
+        # A text's last byte leads no word, whatever the next text begins with.
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binaries(data, cuts).dictionary_encode()

@@ -48,6 +48,12 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     check()
 
 
+def test_trailing_white_space_is_encoded_regardless_of_the_next_text(ids_of):
+    texts = ["\n\n", "0", "a\n\n", "", "b"]
+    ids, bounds = Encoder(Path(vocabulary_file()).read_text("utf-8")).encode(pa.array(texts))
+    assert [[*ids[begin:end], 0] for begin, end in pairwise(bounds)] == list(map(ids_of, texts))
+
+
 def test_pieces_are_the_binary_digits_of_each_document_and_fill_even_batches(spark, ids_of):
     draw = Random(1)
     rows = [
