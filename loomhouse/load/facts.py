@@ -15,6 +15,7 @@ from loomhouse.operators.frames import fits_broadcast, union_all
 from loomhouse.operators.salting import HotKeys, sample_of
 from loomhouse.operators.winners import greatest_row
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, FACT_KEY, FACT_VALUES, FACTS, PRODUCT, Dimension, Table
+from loomhouse.sources.digests import KEY_DIGESTS, Digests
 from loomhouse.storage.warehouse import Transaction
 
 FACT_STAGING = Table("staged_facts", {column: FACTS.types[column] for column in FACT_KEY + FACT_VALUES})
@@ -26,6 +27,7 @@ def resolve_keys(
     dimensions: Mapping[Dimension, DataFrame],
     sample: DataFrame | None = None,
     all_known: bool = False,
+    digests: Digests | None = None,
 ) -> DataFrame:
     """Swap the natural keys of staged rows for warehouse ids, one row per combination that matches.
 
@@ -33,10 +35,14 @@ def resolve_keys(
 
     `all_known` promises that the dimensions hold every whole staged key, as they do after their merge. If no two
     of their keys share a hash, the hash then identifies a key exactly, and the orders' texts are not shuffled.
+    Nor are they if `staged` and `sample` were shortened by `digests`, which needs no such promise.
     """
     sample = sample_of(staged) if sample is None else sample
     keys = {dimension: dimension.key for dimension in dimensions}
-    if all_known and not all(map(fits_broadcast, dimensions.values())) and _hashes_are_exact(staged, dimensions):
+    if digests:
+        keys = {dimension: (KEY_DIGESTS[dimension],) for dimension in dimensions}
+        dimensions = {each: _shortened(rows.select(each.id, *each.key), digests) for each, rows in dimensions.items()}
+    elif all_known and not all(map(fits_broadcast, dimensions.values())) and _hashes_are_exact(staged, dimensions):
         keys = {dimension: (f"_{dimension.entity}_hash",) for dimension in dimensions}
         hashes = {name: _key_hash(dimension) for dimension, (name,) in keys.items()}
         staged, sample = staged.withColumns(hashes), sample.withColumns(hashes)
@@ -50,6 +56,12 @@ def resolve_keys(
     return rows.select(*FACT_STAGING.columns)
 
 
+def _shortened(lookup: DataFrame, digests: Digests) -> DataFrame:
+    """Spark takes a digest to be longer than the texts it stands for, so their size decides on a broadcast."""
+    short = digests.shorten(lookup)
+    return F.broadcast(short) if fits_broadcast(lookup) else short
+
+
 def _key_hash(dimension: Dimension) -> Column:
     return F.when(all_present(dimension.key), F.xxhash64(*dimension.key))
 

@@ -18,8 +18,10 @@ from loomhouse.load.history import attribute_history
 from loomhouse.load.merge import MergePolicy
 from loomhouse.load.repair import collapse_duplicates
 from loomhouse.load.staging import NULL_KEY_QUARANTINE, STAGING, stage_all_rows, stage_keyed_rows
+from loomhouse.operators.sizing import small_tasks
 from loomhouse.schemas import CRAFTSMAN, CUSTOMER, FACT_KEY, FACTS, PRODUCT, STAR_TABLES, Dimension, Table
-from loomhouse.sources.extracts import consolidate, read_extracts, wide_rows
+from loomhouse.sources.digests import Digests
+from loomhouse.sources.extracts import SOURCE_TABLES, consolidate, read_extracts, wide_rows
 from loomhouse.sources.star import read_dimensions
 from loomhouse.sources.tables import TableFolder
 from loomhouse.storage.warehouse import Warehouse
@@ -69,9 +71,9 @@ def merge_product(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
 
 def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the orders under the ids that the stored dimensions have for them."""
-    warehouse = Warehouse.fresh(spark)
-    with warehouse.transaction() as transaction:
-        transaction.replace(FACT_STAGING, _resolved(TableFolder(spark, data_dir)))
+    warehouse, folder = Warehouse.fresh(spark), TableFolder(spark, data_dir)
+    with warehouse.transaction() as transaction, small_tasks(*map(folder.read, SOURCE_TABLES)):
+        transaction.replace(FACT_STAGING, _resolved(folder))
     return warehouse.read(FACT_STAGING)
 
 
@@ -97,9 +99,10 @@ def customer_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resolved(folder: TableFolder) -> DataFrame:
-    extracts = read_extracts(folder)
+    digests = Digests()
+    extracts = [extract.shortened(digests) for extract in read_extracts(folder)]
     hot_key_sample = wide_rows([extract.sample() for extract in extracts])
-    return resolve_keys(consolidate(extracts), read_dimensions(folder), hot_key_sample)
+    return resolve_keys(consolidate(extracts), read_dimensions(folder), hot_key_sample, digests=digests)
 
 
 def _merged_dimension(folder: TableFolder, dimension: Dimension, run_time: datetime) -> DataFrame:
@@ -115,7 +118,7 @@ def _merged_dimension(folder: TableFolder, dimension: Dimension, run_time: datet
 def _merged_facts(folder: TableFolder, run_time: datetime, changed_only: bool) -> DataFrame:
     policy = MergePolicy(changed_only=changed_only, store_action=True)
     warehouse = trial_warehouse(folder, [FACTS])
-    with warehouse.transaction() as transaction:
+    with warehouse.transaction() as transaction, small_tasks(*map(folder.read, SOURCE_TABLES)):
         merge_facts(transaction, _resolved(folder), run_time, policy)
     merged = _with_actions(warehouse, FACTS)
     return merged.select("order_id", _unless_inserted("order_id").alias("old_order_id"), *merged.columns[1:])

@@ -28,13 +28,13 @@ _applied: defaultdict[SparkSession, ExitStack] = defaultdict(ExitStack)
 
 
 @contextmanager
-def small_tasks(table: DataFrame) -> Iterator[None]:
-    """Within the block, the number of tasks grows with the table instead of their size.
+def small_tasks(table: DataFrame, *others: DataFrame) -> Iterator[None]:
+    """Within the block, the number of tasks grows with the tables instead of their size.
 
     Blocks may overlap in different threads. The session gets its settings back when the last one ends.
     """
     spark = table.sparkSession
-    partitions = min(2 * estimated_bytes(table) // TASK_BYTES, MAX_PARTITIONS)
+    partitions = min(2 * sum(map(estimated_bytes, (table, *others))) // TASK_BYTES, MAX_PARTITIONS)
     with _lock:
         values = {name: str(min(_in_bytes(spark.conf.get(name)), TASK_BYTES)) for name in _TASK_SIZES}
         values["spark.sql.shuffle.partitions"] = str(max(shuffle_partitions(table), partitions))

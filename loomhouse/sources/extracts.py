@@ -12,6 +12,7 @@ from loomhouse import schemas
 from loomhouse.operators.frames import fits_broadcast, union_all
 from loomhouse.operators.salting import HotKeys, sample_of
 from loomhouse.schemas import WIDE_COLUMNS, Table
+from loomhouse.sources.digests import Digests
 from loomhouse.sources.tables import Tables
 
 
@@ -56,16 +57,21 @@ ORDER_SYSTEMS = (
 )
 SOURCE_TABLES = tuple(table for system in ORDER_SYSTEMS for table in system.tables)
 _ACCOUNT_COLUMNS = (*schemas.CUSTOMER.key, *schemas.CUSTOMER.values)
+_ACCOUNT_TYPES = (
+    schemas.CUSTOMER_COLUMNS,
+    schemas.ids("customer") | dict.fromkeys(Digests.columns(_ACCOUNT_COLUMNS), "binary"),
+)
 
 
 @dataclass(frozen=True)
 class Extract:
-    """One delivery of an order system's tables."""
+    """One delivery of an order system's tables, and the `columns` of its wide rows."""
 
     system: OrderSystem
     orders: DataFrame
     lookups: Mapping[Lookup, DataFrame]
     hot_ids: HotKeys
+    columns: tuple[str, ...] = tuple(WIDE_COLUMNS)
 
     def where(self, condition: Column) -> Extract:
         return replace(self, orders=self.orders.where(condition))
@@ -73,13 +79,22 @@ class Extract:
     def sample(self) -> Extract:
         return replace(self, orders=sample_of(self.orders))
 
-    def wide_rows(self, columns: Collection[str] = WIDE_COLUMNS) -> DataFrame:
+    def shortened(self, digests: Digests) -> Extract:
+        """The orders with whole natural keys, their texts replaced by digests as each table is scanned."""
+        return replace(
+            self,
+            orders=digests.shorten(self.orders),
+            lookups={lookup: digests.shorten(table) for lookup, table in self.lookups.items()},
+            columns=tuple(digests.columns(self.columns)),
+        )
+
+    def wide_rows(self, columns: Collection[str] | None = None) -> DataFrame:
         """Each order row with every different lookup row it refers to; a broken link drops the order.
 
         Copies of a lookup row are removed first, or they would multiply with the orders of a busy account.
         Given fewer `columns`, no others are read, and lookup rows that agree in these count as copies.
         """
-        rows = self.orders
+        rows, columns = self.orders, self.columns if columns is None else columns
         for lookup, table in self.lookups.items():
             needed = [name for name in table.columns if name in columns or name in lookup.key]
             rows = self.hot_ids.join(rows, table.select(needed).distinct(), lookup.key)
@@ -101,7 +116,7 @@ def read_extracts(
     return extracts
 
 
-def wide_rows(extracts: Sequence[Extract], columns: Collection[str] = WIDE_COLUMNS) -> DataFrame:
+def wide_rows(extracts: Sequence[Extract], columns: Collection[str] | None = None) -> DataFrame:
     """The wide rows of all extracts, repeats included, each with the name of its `source`."""
     return union_all(
         extract.wide_rows(columns).select(F.lit(extract.system.name).alias("source"), "*") for extract in extracts
@@ -129,10 +144,12 @@ def consolidate(extracts: Sequence[Extract]) -> DataFrame:
         (F.col("customer_id") == F.col("_account_id")) & (F.col("_salt") == F.col("_account_salt")) & same_system,
         "left",
     )
+    columns = extracts[0].columns
+    of_accounts = [name for name in columns if f"_account_{name}" in accounts.columns]
     return (
         joined.where(F.isnull("_looks_in") | F.isnotnull("_system"))
-        .withColumns({name: F.coalesce(name, f"_account_{name}") for name in _ACCOUNT_COLUMNS})
-        .select(*WIDE_COLUMNS, "_salt")
+        .withColumns({name: F.coalesce(name, f"_account_{name}") for name in of_accounts})
+        .select(*columns, "_salt")
         .distinct()
         .drop("_salt")
     )
@@ -141,10 +158,11 @@ def consolidate(extracts: Sequence[Extract]) -> DataFrame:
 def _accounts_apart(extract: Extract, number: int) -> tuple[DataFrame, DataFrame | None]:
     """The wide rows less their account's columns, and the table of accounts, if the system keeps one."""
     for lookup, table in extract.lookups.items():
-        if lookup.key == ("customer_id",) and dict(table.dtypes) == schemas.CUSTOMER_COLUMNS:
+        if lookup.key == ("customer_id",) and dict(table.dtypes) in _ACCOUNT_TYPES:
+            columns = [name for name in table.columns if name not in lookup.key]
             others = {other: rows for other, rows in extract.lookups.items() if other != lookup}
-            orders = extract.orders.withColumns(dict.fromkeys(_ACCOUNT_COLUMNS, F.lit(None)))
+            orders = extract.orders.withColumns(dict.fromkeys(columns, F.lit(None)))
             rows = replace(extract, orders=orders, lookups=others).wide_rows()
-            accounts = table.distinct().withColumnsRenamed({name: f"_account_{name}" for name in _ACCOUNT_COLUMNS})
+            accounts = table.distinct().withColumnsRenamed({name: f"_account_{name}" for name in columns})
             return rows.withColumn("_looks_in", F.lit(number)), accounts.withColumn("_system", F.lit(number))
     return extract.wide_rows().withColumn("_looks_in", F.lit(None)), None
