@@ -20,6 +20,9 @@ from loomhouse.operators.upsert import effective, upsert, upsert_in_order
 from loomhouse.schemas import Table
 from loomhouse.storage.warehouse import AMENDED_SHARE, Transaction
 
+# The probe only decides in which step a row is compared. Every row is, and no result depends on it.
+PROBE_ROWS = 20_000
+
 
 class OnDuplicate(StrEnum):
     """What a merge does with a key that comes in with several different values."""
@@ -86,7 +89,7 @@ def merge(
 
     arriving = seen.get["rows"]
     if policy.changed_only:
-        incoming = effective(incoming, transaction.read(table, near=keyed), key, values)
+        incoming = _worth_merging(transaction, table, incoming, arriving, key, values)
         incoming = transaction.scratch.table(incoming)
         keyed, arriving = incoming.where(all_present(key)), incoming.count()
 
@@ -116,3 +119,23 @@ def merge(
         rows_after=transaction.row_count(table),
         conflicting_keys=seen.get["conflicting_keys"],
     )
+
+
+def _worth_merging(
+    transaction: Transaction, table: Table, incoming: DataFrame, count: int, key: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The `count` incoming rows, less unchanged ones for which a partition would be rewritten in vain.
+
+    One change is enough to rewrite a partition, and the rewrite compares its rows anyway. So where a probe of a
+    large batch finds a change, the stored rows are not shuffled for a comparison beforehand.
+    """
+    keyed = incoming.where(all_present(key))
+    stored = transaction.read(table, near=keyed)
+    if table.key or not table.partition_by or not count or fits_broadcast(incoming.select(*key)):
+        return effective(incoming, stored, key, values)
+    probe = transaction.scratch.table(keyed.sample(min(PROBE_ROWS / count, 1.0), seed=0))
+    probed = stored.join(F.broadcast(probe.select(*key)), list(key), "left_semi")
+    changing = effective(probe, probed, key, values).selectExpr(table.partition_by).distinct()
+    is_rewritten = F.expr(table.partition_by).isin([name for (name,) in changing.collect()])
+    others = effective(incoming.where(~is_rewritten), stored.where(~is_rewritten), key, values)
+    return others.unionByName(incoming.where(is_rewritten))
