@@ -6,8 +6,10 @@ the article. Markup that declares a part of the page is believed too, since repe
 comments, nor anything on a host with one page.
 
 A large host is split into shards, without changing the result. A repeat may be on just one page of each shard,
-so every shard counts its pages for all of its substrings. The counts travel in parcels to buckets, as many as the
-host has shards, and are added up there. A shard hears back only of the repeats that it holds.
+so every shard announces all of its substrings, each by a short tag. The tags travel in parcels to buckets, as many
+as the host has shards. A substring whose tag no other shard has is on no other shard, and its own shard can judge
+it. For all others, whole fingerprints and page counts follow and are added up in the buckets. A shard hears back
+only of the repeats that it holds.
 """
 
 from __future__ import annotations
@@ -22,9 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomhouse.llm.arrays import as_lists, bounds_of, covered, group_bounds, list_values, row_sums
+from loomhouse.llm.arrays import as_lists, bounds_of, covered, group_bounds, group_starts, list_values, row_sums
 from loomhouse.llm.frames import LeanScratch, long_id, map_slices, whole_text
 from loomhouse.llm.web.blocks import ARTICLE, FURNITURE, Block, read_blocks
+from loomhouse.llm.web.parcels import pack_ascending, pack_blocks, unpack_ascending, unpack_blocks
 from loomhouse.llm.web.suffixes import shared_substrings
 from loomhouse.llm.web.urls import host_of
 from loomhouse.llm.words import hash_words, rabin_karp, split_words, windows
@@ -32,15 +35,10 @@ from loomhouse.operators.frames import in_every, shuffle_partitions
 from loomhouse.operators.joins import splittable_join
 
 _SHARD = ["host", "shard"]
-_BLOCKS = pa.list_(
-    pa.struct(
-        {"text": pa.string(), "zone": pa.int8(), "container": pa.int32(), "kind": pa.string(), "is_links": pa.bool_()}
-    )
-)
-_PAGES = (
-    "page_id bigint, url string, host string, draw bigint, copies bigint, "
-    "blocks array<struct<text:string,zone:tinyint,container:int,kind:string,is_links:boolean>>"
-)
+# A bucket gets about half a million tags, so a few in a hundred meet by chance. That costs only their counts.
+_TAG_BITS = 24
+_PAGES = "page_id bigint, url string, host string, draw bigint, copies bigint, blocks binary"
+_TAGS = "host string, shard bigint, bucket bigint, tags binary"
 _COUNTS = "host string, shard bigint, total bigint, bucket bigint, substrings array<bigint>, pages array<bigint>"
 _REPEATS = "host string, shard bigint, substrings array<bigint>, is_template array<boolean>"
 
@@ -78,7 +76,11 @@ def extract_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFr
     hosts = pages.groupBy("host").agg(F.count("*").alias("total"), shards.alias("shards"))
     sharded = _sharded(pages, work.table(hosts.where(F.col("shards") > 1))).groupBy(*_SHARD)
 
-    counts = sharded.applyInArrow(lambda shard: _count(shard, rules), _COUNTS)
+    tags = sharded.applyInArrow(lambda shard: _announce(shard, rules), _TAGS)
+    common = tags.groupBy("host", "bucket").applyInArrow(lambda bucket: _common_tags(bucket), _TAGS)
+    counts = sharded.cogroup(common.groupBy(*_SHARD)).applyInArrow(
+        lambda shard, elsewhere: _count(shard, elsewhere, rules), _COUNTS
+    )
     repeats = counts.groupBy("host", "bucket").applyInArrow(lambda bucket: _repeats(bucket, rules), _REPEATS)
     texts = sharded.cogroup(repeats.groupBy(*_SHARD)).applyInArrow(
         lambda shard, known: _extract(shard, known, rules),
@@ -90,7 +92,7 @@ def extract_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFr
 
 
 def _sharded(pages: DataFrame, split_hosts: DataFrame) -> DataFrame:
-    """The pages' blocks by shard. Both passes read this one shuffle, which carries no markup."""
+    """The pages' blocks by shard. All passes read this one shuffle, which carries no markup."""
     parsed = map_slices(pages.withColumn("draw", F.xxhash64("page_id", "url", "html")), _parse, _PAGES, "html")
     shard = F.pmod("draw", F.coalesce("shards", F.lit(1))).alias("shard")
     placed = splittable_join(parsed, split_hosts, ["host"], "left").select(
@@ -102,7 +104,7 @@ def _sharded(pages: DataFrame, split_hosts: DataFrame) -> DataFrame:
 def _parse(pages: pa.RecordBatch) -> pa.RecordBatch:
     """Repeated rows would all meet in one shard, so they travel as one row with a number of copies."""
     distinct = pa.table(pages).group_by(pages.column_names, use_threads=False).aggregate([([], "count_all")])
-    blocks = pa.array([read_blocks(html) for html in distinct["html"].to_pylist()], _BLOCKS)
+    blocks = pack_blocks(map(read_blocks, distinct["html"].to_pylist()))
     columns = {name: distinct[name].combine_chunks() for name in ("page_id", "url", "host", "draw")}
     return pa.record_batch({**columns, "copies": distinct["count_all"].combine_chunks(), "blocks": blocks})
 
@@ -114,10 +116,11 @@ class _Stream:
     """
 
     def __init__(self, shard: pa.Table, width: int) -> None:
-        self.blocks, blocks_per_page = list_values(shard["blocks"])
+        self.blocks, blocks_per_page = unpack_blocks(shard["blocks"])
         self.page_blocks = bounds_of(blocks_per_page)
-        mark = pc.binary_join_element_wise("<", pc.replace_substring(self.blocks.field("kind"), " ", ""), "")
-        marked = pc.binary_join_element_wise(mark, self.blocks.field("text"), mark, " ")
+        kinds, texts = (pa.array(self.blocks[name], pa.string()) for name in ("kind", "text"))
+        mark = pc.binary_join_element_wise("<", pc.replace_substring(kinds, " ", ""), "")
+        marked = pc.binary_join_element_wise(mark, texts, mark, " ")
         words, self._block_tokens = split_words(pc.replace_substring_regex(marked, "[0-9]+", "0"))
         self.tokens, self.page_tokens = hash_words(words)[0], self._block_tokens[self.page_blocks]
         self._width = width
@@ -138,13 +141,48 @@ class _Stream:
         return row_sums(is_covered, self._block_tokens) / np.diff(self._block_tokens)
 
 
-def _count(shard: pa.Table, rules: Boilerplate) -> pa.Table:
-    """On how many of the shard's pages each substring is, by bucket. Only a whole host can tell which are rare."""
+def _tags(names: np.ndarray, shards: int) -> np.ndarray:
+    """Each fingerprint's bucket and its leading bits, as one number."""
+    return (names % shards << _TAG_BITS) + (names >> 64 - _TAG_BITS) % (1 << _TAG_BITS)
+
+
+def _announce(shard: pa.Table, rules: Boilerplate) -> pa.Table:
+    """The distinct tags of the shard's substrings, by bucket. A whole host has nobody to tell."""
+    tags = np.empty(0, np.int64)
+    if shards := shard["shards"][0].as_py():
+        stream = _Stream(shard, rules.min_tokens)
+        tags = np.sort(_tags(stream.names(windows(stream.page_tokens, rules.min_tokens)[1]), shards))
+    buckets, tags = np.divmod(tags[group_starts(tags)], 1 << _TAG_BITS)
+    return _tag_parcels(shard["host"][0], np.full(len(tags), shard["shard"][0].as_py()), buckets, tags)
+
+
+def _common_tags(bucket: pa.Table) -> pa.Table:
+    """The bucket's tags that several shards have, for each of these shards."""
+    tags, lengths = unpack_ascending(bucket["tags"])
+    _, which, holders = np.unique(tags, return_inverse=True, return_counts=True)
+    is_common = holders[which] > 1
+    shards, buckets = (np.repeat(bucket[name].to_numpy(), lengths)[is_common] for name in ("shard", "bucket"))
+    return _tag_parcels(bucket["host"][0], shards, buckets, tags[is_common])
+
+
+def _tag_parcels(host: pa.Scalar, shards: np.ndarray, buckets: np.ndarray, tags: np.ndarray) -> pa.Table:
+    """A row for each run of ascending tags that have the same shard and bucket."""
+    bounds = group_bounds(shards, buckets)
+    addresses = {"shard": shards[bounds[:-1]], "bucket": buckets[bounds[:-1]]}
+    return pa.table({"host": pa.repeat(host, len(bounds) - 1), **addresses, "tags": pack_ascending(tags, bounds)})
+
+
+def _count(shard: pa.Table, elsewhere: pa.Table, rules: Boilerplate) -> pa.Table:
+    """On how many of the shard's pages each substring is, by bucket, unless it is rare here and nowhere else."""
     stream = _Stream(shard, rules.min_tokens)
     copies, shards = shard["copies"].to_numpy(), shard["shards"][0].as_py() or 1
     total, min_pages = (shard["total"][0], 1) if shards > 1 else (copies.sum(), rules.shared_pages)
     starts, pages = shared_substrings(stream.tokens, stream.page_tokens, copies, rules.min_tokens, min_pages)
     names = stream.names(starts)
+    tags, lengths = unpack_ascending(elsewhere["tags"])
+    common = pa.array((np.repeat(elsewhere["bucket"].to_numpy(), lengths) << _TAG_BITS) + tags)
+    may_repeat = (pages >= rules.shared_pages) | pc.is_in(_tags(names, shards), common).to_numpy(zero_copy_only=False)
+    names, pages = names[may_repeat], pages[may_repeat]
     sender = {"host": shard["host"][0], "shard": shard["shard"][0], "total": total}
     return _parcels(sender, "bucket", names % shards, substrings=names, pages=pages)
 
@@ -179,7 +217,7 @@ def _extract(shard: pa.Table, known: pa.Table, rules: Boilerplate) -> pa.Table:
     in_template = list_values(known["is_template"])[0].to_numpy(zero_copy_only=False)[which]
     is_shared = stream.coverage(start) >= rules.coverage
     is_template = stream.coverage(start[in_template]) >= rules.coverage
-    blocks = list(map(Block, *(field.to_numpy(zero_copy_only=False).tolist() for field in stream.blocks.flatten())))
+    blocks = list(map(Block, *stream.blocks.values()))
     texts = [
         "\n".join(main_text(blocks[begin:end], is_shared[begin:end], is_template[begin:end]))
         for begin, end in pairwise(stream.page_blocks)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -15,7 +16,9 @@ from loomhouse.llm.arrays import bounds_of
 from loomhouse.llm.queries import main_texts, read_table
 from loomhouse.llm.web.blocks import read_blocks
 from loomhouse.llm.web.extraction import Boilerplate, extract_text, main_text
+from loomhouse.llm.web.parcels import pack_ascending, unpack_ascending
 from loomhouse.llm.web.suffixes import shared_substrings, suffix_array
+from loomhouse.storage.scratch import materialize
 from tests.llm.support import prose, table
 from tests.support import bag
 
@@ -102,6 +105,28 @@ def test_a_split_host_counts_pages_exactly_at_the_threshold(spark):
     assert sorted(row.page_id for row in found.collect()) == list(range(21))
 
 
+def test_a_split_host_shuffles_fewer_bytes_than_its_pages_have(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    draw = Random(5)
+    rows = [(number, "http://a.test/", prose(draw, 500)) for number in range(400)]
+    stored = materialize(pages(spark, rows))
+    before = shuffle_files()
+    found = extract_text(stored, Boilerplate(shard_bytes=1 << 18)).select("page_id", "url", "text")
+    assert sorted(found.collect()) == rows
+    assert 0 < sum(path.stat().st_size for path in shuffle_files() - before) < sum(len(row[2]) for row in rows)
+
+
+@settings(deadline=None, database=None)
+@given(strategies.lists(strategies.lists(strategies.integers(0, 2**32 - 1)).map(sorted)))
+def test_packed_numbers_come_back_unchanged(rows):
+    values, lengths = [value for row in rows for value in row], list(map(len, rows))
+    packed = pack_ascending(np.array(values, np.int64), bounds_of(np.array(lengths, np.int64)))
+    assert [part.tolist() for part in unpack_ascending(packed)] == [values, lengths]
+
+
 def test_odd_rows_have_defined_results(spark):
     long, copied = prose(Random(3), 100_000), "an article that is copied whole 🙂"
     cases = [
