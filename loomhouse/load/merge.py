@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
@@ -16,6 +17,7 @@ from loomhouse.operators.constraints import require_unique
 from loomhouse.operators.frames import fits_broadcast, observed
 from loomhouse.operators.joins import splittable_join
 from loomhouse.operators.salting import HotKeys, sample_of
+from loomhouse.operators.sizing import small_tasks
 from loomhouse.operators.upsert import effective, upsert, upsert_in_order
 from loomhouse.schemas import Table
 from loomhouse.storage.warehouse import AMENDED_SHARE, Transaction
@@ -111,7 +113,8 @@ def merge(
         changes = merged(transaction.read(table, near=keyed)).where(F.col("action") != "kept")
         written = transaction.amend(target, changes, **counts)
     else:
-        written = transaction.rewrite(target, near=keyed, change=merged, arranged=in_order, **counts)
+        with small_tasks(transaction.read(table), incoming) if in_order else nullcontext():
+            written = transaction.rewrite(target, near=keyed, change=merged, arranged=in_order, **counts)
     return MergeCounts(
         table_name=table.name,
         updated_rows=written["updated"],

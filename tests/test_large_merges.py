@@ -51,3 +51,13 @@ def test_only_months_without_an_evident_change_are_compared_beforehand(spark, st
     expected = {(n, "done", RUN_TIME) if n in changed else (n, "created", LOADED): 1 for n in range(900)}
     assert bag(stocked.read(FACTS).select("order_id", "order_status", "load_dttm")) == expected
     assert before & set(stocked.read(FACTS).inputFiles()) == {path for path in before if "2024-03" in path}
+
+
+def test_a_merge_takes_more_tasks_for_more_facts(spark, stocked, monkeypatch):
+    monkeypatch.setattr("loomhouse.operators.sizing.TASK_BYTES", 1024)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        with stocked.transaction() as transaction:
+            merge_facts(transaction, facts(spark, STORED, FACT_STAGING), RUN_TIME)
+    tasks = {path.rsplit("/", 1)[1].split("-")[1] for path in stocked.read(FACTS).inputFiles()}
+    assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert bag(stocked.read(FACTS).select("order_id", "load_dttm")) == {(n, RUN_TIME): 1 for n in range(900)}
